@@ -38,13 +38,8 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries in which a relative glob pattern, such as ``*/_SUCCESS``, matches."""
-        hadoop = self.spark._jvm.org.apache.hadoop
-        matches = self._file_system().globStatus((self / pattern)._hadoop_path())
-        if not matches:
-            return []
-        # One call for the whole listing, as every call into the JVM takes time.
-        paths = hadoop.util.StringUtils.join("\n", self.spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(matches)))
-        return sorted({path.split("/")[-1 - pattern.count("/")] for path in paths.split("\n")})
+        matches = self._file_system().globStatus((self / pattern)._hadoop_path()) or []
+        return sorted({match.getPath().toString().split("/")[-1 - pattern.count("/")] for match in matches})
 
     def finished_names(self) -> list[str]:
         """The sorted names of the subfolders whose write has run to its end."""
