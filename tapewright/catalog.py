@@ -1,7 +1,8 @@
 """Finding the named queries, and the SQL that states their results.
 
 A named query is a function of ``(spark, data_dir)`` in a package's ``queries`` module. Where its result is
-fixed, ``sql/<name>.sql`` beside it says the same in DuckDB's SQL, written for clarity and not for scale.
+fixed, ``sql/<name>.sql`` beside it says the same in DuckDB's SQL. The tests compare the two. That SQL is
+written to be plainly right on small data, and no job runs it.
 """
 
 import inspect
@@ -18,6 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
+    """Every named query, package by package."""
     modules = [import_module(f"tapewright.{package}.queries") for package in PACKAGES]
     return {
         name: function
@@ -32,15 +34,8 @@ def has_sql(name: str) -> bool:
 
 
 def sql_statement(name: str) -> str:
-    """One self-contained statement: the file, after those that its ``-- uses:`` line names, and theirs."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sql_files()[step].read_text()})" for step in _with_inputs(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _with_inputs(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.+)$", _sql_files()[name].read_text(), re.MULTILINE)
-    inputs = [step for used in uses[1].split(", ") for step in _with_inputs(used)] if uses else []
-    return list(dict.fromkeys([*inputs, name]))
+    """The statement in ``<name>.sql``, with the statement of ``other`` as a subquery in place of ``${other}``."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{sql_statement(used[1])})", _sql_files()[name].read_text())
 
 
 def _sql_files() -> dict[str, Path]:
