@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewright.analytics.bars import BAR_SERIES, LONG_BLOCK, are_positive, closes, distinct_bars, has_volume
 from tapewright.analytics.candles import traded_volume
+from tapewright.functions.evaluation import computed_once
 from tapewright.operators.series import Series, greatest_of, total_of, with_decayed_sums, with_history, with_lookback
 
 # The same series, ordered by the number of bars that came before.
@@ -40,8 +41,7 @@ def volume_spikes(minute_bars: DataFrame, length: int = 20, factor: float = 5.0)
     volume, baseline, ordered = F.col("volume"), F.col("baseline"), F.col("recent")
     # Nulls sort first, so the first element shows whether there were enough earlier bars.
     median = F.when(ordered[0].isNotNull(), (ordered[(length - 1) // 2] + ordered[length // 2]) / 2)
-    # Filters are not pushed through a generator, so the volumes are sorted once and not once per condition.
-    compared = windows.where(~F.col("is_lookback")).withColumn("baseline", F.explode(F.array(median)))
+    compared = windows.where(~F.col("is_lookback")).withColumn("baseline", computed_once(median))
     spikes = compared.where((baseline > 0) & (volume > factor * baseline))
     return spikes.select("ticker", "bar_time", volume, baseline, (volume / baseline).alias("spike_ratio"))
 

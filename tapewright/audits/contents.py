@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.documents import json_type
+from tapewright.functions.evaluation import unpacked
 from tapewright.functions.numbers import finite, parse_double
 from tapewright.functions.times import utc_date
 from tapewright.models.prices import MEASURE_KEYS, MEASURES, PRICES, transaction_id
@@ -33,7 +34,7 @@ def tick_field_profile(raw: DataFrame) -> DataFrame:
     """Per load day and measure, how many values are missing, null, numbers, numbers as text, or unusable."""
     keys = list(MEASURE_KEYS.values())
     measures = F.from_json("record_content", ", ".join(f"{key} variant" for key in keys))
-    ticks = raw.select(utc_date("ingestion_time").alias("load_date"), F.inline(F.array(measures)))
+    ticks = raw.select(utc_date("ingestion_time").alias("load_date"), unpacked(measures))
     value = F.col("value")
     values = ticks.unpivot("load_date", keys, "field", "value").select(
         "load_date",
@@ -54,7 +55,7 @@ def tick_field_profile(raw: DataFrame) -> DataFrame:
 def company_key_census(raw: DataFrame) -> DataFrame:
     """Every key of the company documents by the JSON type of its values: how common it is, and when it was seen."""
     envelope = F.from_json("record_content", "ticker string, raw_data map<string,variant>")
-    members = raw.select("ingestion_time", F.inline(F.array(envelope))).select(
+    members = raw.select("ingestion_time", unpacked(envelope)).select(
         "ingestion_time", "ticker", F.explode("raw_data").alias("key_name", "value")
     )
     return members.groupBy("key_name", json_type(F.col("value")).alias("value_type")).agg(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take "1.5d", "0x1p3" and "NaN", so the shape of the text is checked first.
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-# Nearly every value has this narrower shape, which needs no check of its range.
-PLAIN_DECIMAL_TEXT = r"^-?\d{1,18}(\.\d+)?\z"
+# Below this size a double holds every whole number exactly.
+EXACT_INTEGER_LIMIT = 2.0**53
 
 
 def is_finite(value: Column | str) -> Column:
@@ -21,8 +21,7 @@ def finite(value: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The finite decimal number that the text holds, or null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(PLAIN_DECIMAL_TEXT), value).when(text.rlike(DECIMAL_TEXT), finite(value))
+    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
 
 
 def parse_integer(text: Column) -> Column:
@@ -33,9 +32,7 @@ def parse_integer(text: Column) -> Column:
     whole = text.try_cast("decimal(38,0)").try_cast("long")
     # Rescaling a decimal such as 1e-999999999 would stall the task, so tiny values skip that cast.
     is_tiny = F.abs(text.try_cast("double")) < 0.25
-    return F.when(text.rlike(PLAIN_DECIMAL_TEXT), whole).when(
-        text.rlike(DECIMAL_TEXT), F.when(is_tiny, 0).otherwise(whole)
-    )
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(is_tiny, 0).otherwise(whole))
 
 
 def safe_double(text: Column, default: float | None = 0.0) -> Column:
@@ -49,5 +46,7 @@ def safe_integer(text: Column, default: int | None = 0) -> Column:
 
 
 def nearest_integer(value: Column) -> Column:
-    """A double as a long, with halves going away from zero. Null if it does not fit 64 bits."""
-    return F.when((value >= -(2.0**63)) & (value < 2.0**63), F.round(value).cast("long"))
+    """A double as a long, with halves going away from zero. Null if it is NaN or does not fit 64 bits."""
+    # Casts cut towards zero. Unlike ``round``, they do not make a big decimal of every value.
+    rounded = value.cast("long") + (value % 1 * 2).cast("long")
+    return F.when((value >= -(2.0**63)) & (value < 2.0**63), rounded)

@@ -13,8 +13,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
-_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_DATE_AND_TIME = r"^(?!0000)(\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
+_OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 
 
 def micros(length: timedelta) -> int:
@@ -29,7 +29,7 @@ def datetime_from_micros(count: int) -> datetime:
 
 def parse_wall_clock(text: Column) -> Column:
     """The clock reading of an ISO date and time, any offset dropped. Null if the text is not one."""
-    return F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}?\z"), _cast_iso(text, "timestamp_ntz"))
+    return F.regexp_extract(text, rf"{_DATE_AND_TIME}{_OFFSET}?\z", 1).try_cast("timestamp_ntz")
 
 
 def parse_instant(text: Column) -> Column:
@@ -37,7 +37,9 @@ def parse_instant(text: Column) -> Column:
     zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text).when(
         text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
-    return _cast_iso(zoned, "timestamp")
+    # Spark reads an offset only after seconds, so "14:30Z" gets a second try as "14:30:00Z".
+    with_seconds = F.regexp_replace(zoned, r"^(.{16})(?!:)", "$1:00")
+    return F.coalesce(zoned.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
 
 
 def wall_clock_micros(wall_clock: Column) -> Column:
@@ -96,9 +98,3 @@ def iso_timestamp(instant: Column | str, separator: str = "T", decimals: int = 6
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def _cast_iso(text: Column, data_type: str) -> Column:
-    # Spark reads an offset only after seconds, so "14:30Z" gets a second try as "14:30:00Z".
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
-    return F.coalesce(text.try_cast(data_type), with_seconds.try_cast(data_type))

@@ -11,9 +11,9 @@ from tapewright.functions.times import iso_timestamp
 from tapewright.operators.joins import select_tickers
 from tapewright.operators.rows import split_bad_records
 from tapewright.sources.folders import Folder
+from tapewright.sources.logs import AppendLog, RawLog
 from tapewright.sources.scratch import cached
 from tapewright.sources.stage import load_once, stage_ndjson
-from tapewright.sources.tables import AppendLog, RawLog
 
 
 def company_envelope(docs: DataFrame) -> DataFrame:

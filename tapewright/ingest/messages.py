@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.documents import is_json_object, json_fields, rejection_reason, with_member
 from tapewright.functions.times import iso_timestamp
-from tapewright.lake import Lake
 from tapewright.models.prices import TICK_COLUMNS, screen_ticks
-from tapewright.operators.rows import split_bad_records
-from tapewright.sources.scratch import cached
+from tapewright.operators.rows import if_rejected, split_bad_records
 
 STAMP_KEY = "INGESTION_TIME"
 # The texts that tell one send of a bar from every other, in the topic and in the raw log alike.
@@ -26,28 +24,15 @@ def stamp_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("record_content", with_member(F.col("payload"), STAMP_KEY, stamp))
 
 
-def land_messages(messages: DataFrame, lake: Lake, load: str) -> None:
-    """Append messages that have an ``ingestion_time`` to the raw price log, and the bad ones to quarantine."""
-    with cached(screen_messages(messages)) as screened:
-        accepted, rejected = split_bad_records(screened)
-        lake.raw_prices.append(stamp_payload(accepted), load)
-        lake.rejected_messages().append(rejected, load)
-
-
 def screen_feed(messages: DataFrame) -> DataFrame:
     """Messages as typed ticks ingested at ``sent_at``, with the ``reason`` why they cannot be landed or typed.
 
     Only the rejected ones keep their ``payload``.
     """
-    raw = screen_messages(messages).withColumnsRenamed({"reason": "message_reason", "payload": "record_content"})
-    ticks = screen_ticks(raw.withColumn("ingestion_time", F.col("sent_at")))
-    return ticks.withColumn("reason", F.coalesce("message_reason", "reason")).select(
-        "message_offset",
-        "sent_at",
-        *TICK_COLUMNS,
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("record_content")).alias("payload"),
-    )
+    landable = screen_messages(messages).withColumnRenamed("reason", "message_reason")
+    raw = landable.withColumns({"record_content": F.col("payload"), "ingestion_time": F.col("sent_at")})
+    ticks = screen_ticks(raw).withColumn("reason", F.coalesce("message_reason", "reason"))
+    return ticks.select("message_offset", "sent_at", *TICK_COLUMNS, "reason", if_rejected("payload"))
 
 
 def feed_ticks(messages: DataFrame) -> DataFrame:

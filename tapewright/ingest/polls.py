@@ -15,11 +15,6 @@ from tapewright.models.prices import MEASURE_KEYS
 from tapewright.operators.rows import latest_per_key, nan_to_null
 from tapewright.sources.topics import Sink
 
-TICK_SCHEMA = (
-    "Open double, High double, Low double, Close double, Volume double, "
-    "ticker string, event_time string, processing_time string"
-)
-
 
 def frame_tickers(frames: DataFrame) -> list[str]:
     """The tickers that have a column group in the frames, in upper case."""

@@ -11,7 +11,7 @@ from tapewright.ingest.company_docs import ingest_companies
 from tapewright.ingest.messages import screen_messages
 from tapewright.ingest.staged_files import load_staged_lines
 from tapewright.lake import scratch_lake
-from tapewright.models.prices import MEASURE_KEYS
+from tapewright.models.prices import MEASURE_KEYS, TICK_SCHEMA
 from tapewright.operators.joins import select_tickers
 from tapewright.operators.rows import split_bad_records
 from tapewright.sources import datasets
@@ -27,7 +27,7 @@ def publish_latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = datasets.bar_frames(spark, data_dir)
     topic = TextTopic(scratch_folder(spark, "topic").path)
     polls.publish_ticks(frames, polls.frame_tickers(frames), topic)
-    messages = spark.read.json(topic.path, polls.TICK_SCHEMA, mode="FAILFAST")
+    messages = spark.read.json(topic.path, TICK_SCHEMA, mode="FAILFAST")
     measures = (F.col(key).alias(name) for name, key in MEASURE_KEYS.items())
     return messages.select("ticker", "event_time", "processing_time", *measures)
 

@@ -9,8 +9,9 @@ from tapewright.models.prices import trade_date
 from tapewright.sources import datasets
 from tapewright.sources.datasets import RAW_SCHEMA
 from tapewright.sources.folders import Folder
+from tapewright.sources.logs import AppendLog, RawLog
 from tapewright.sources.scratch import scratch_folder
-from tapewright.sources.tables import AppendLog, RawLog, Table
+from tapewright.sources.tables import Table
 
 MEASURES_SCHEMA = "close_price double, open_price double, high_price double, low_price double, volume bigint"
 PRICE_STAGING_SCHEMA = (

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tapewright.analytics.bars import are_positive
 from tapewright.functions.times import utc_date
+from tapewright.sources.days import distinct_days
 from tapewright.sources.scratch import materialize, store
-from tapewright.sources.tables import distinct_days
 
 # Ship this module's functions with the tasks, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.evaluation import unpacked
 from tapewright.learning.fitting import Scored, fit_and_save
 from tapewright.operators.rows import latest_per_key
 from tapewright.sources.scratch import materialize
@@ -18,7 +19,7 @@ TEST_KEY_DIGITS = ("0", "1", "2", "3")
 def described_companies(raw: DataFrame, dimension: DataFrame) -> DataFrame:
     """The companies that have a ``description``, with their ``split``: train, test or unlabelled."""
     envelope = F.from_json("record_content", "ticker string, raw_data struct<longBusinessSummary string>")
-    stated = raw.select("ingestion_time", F.inline(F.array(envelope))).select(
+    stated = raw.select("ingestion_time", unpacked(envelope)).select(
         "ticker", "ingestion_time", F.col("raw_data.longBusinessSummary").alias("description")
     )
     latest = latest_per_key(stated.where(F.col("description") != ""), ["ticker"], ["ingestion_time", "description"])

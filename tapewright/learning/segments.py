@@ -1,6 +1,7 @@
 """Segmenting tickers by how they trade."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def cluster_profiles(profiles: DataFrame, model_path: str, clusters: int = 5, at
     if not scales:
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     standardised = {f"z_{name}": (F.col(name) - scales[name].mean) * scales[name].factor for name in FEATURES}
-    points = profiles.withColumns(standardised).withColumn("features", F.array(*standardised))
+    points = profiles.withColumns(standardised).withColumn("features", array_to_vector(F.array(*standardised)))
     fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster_no", tol=0.01).fit(points) for seed in range(attempts))
     members = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     means = members.groupBy("cluster_no").agg(*(F.avg(f"z_{name}").alias(f"centre_{name}") for name in FEATURES))

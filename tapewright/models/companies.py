@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.documents import holds_object
+from tapewright.functions.evaluation import unpacked
 from tapewright.functions.numbers import parse_integer
 from tapewright.functions.times import HOUR, floor_instant, parse_instant
 from tapewright.operators.rows import fail_on_bad_records, latest_per_key, split_bad_records
@@ -32,8 +33,7 @@ def screen_companies(raw: DataFrame) -> DataFrame:
     """Add the typed fields of each envelope to the raw rows, and the ``reason`` why it is unusable, if it is."""
     document = ", ".join(f"{key} string" for key in ATTRIBUTE_KEYS.values())
     envelope = F.from_json("record_content", f"ticker string, extracted_at string, raw_data struct<{document}>")
-    # Filters are not pushed through a generator, so each document is parsed once and not once per filter.
-    fields = raw.select("*", F.inline(F.array(envelope)))
+    fields = raw.select("*", unpacked(envelope))
     texts = {name: F.col("raw_data")[key] for name, key in ATTRIBUTE_KEYS.items()}
     typed = fields.withColumns(
         texts | {"market_cap": parse_integer(texts["market_cap"]), "extracted_at": parse_instant(F.col("extracted_at"))}

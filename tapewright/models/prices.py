@@ -1,21 +1,20 @@
 """From raw tick documents to typed one-minute bars."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.functions.documents import holds_object, json_fields
+from tapewright.functions.documents import holds_object
+from tapewright.functions.evaluation import computed_once, unpacked
 from tapewright.functions.keys import key_part, surrogate_key
-from tapewright.functions.numbers import finite, is_finite, nearest_integer, safe_double, safe_integer
-from tapewright.functions.times import (
-    floor_instant,
-    parse_instant,
-    parse_wall_clock,
-    utc_instant,
-    utc_wall_clock,
-    wall_clock_text,
+from tapewright.functions.numbers import (
+    EXACT_INTEGER_LIMIT,
+    finite,
+    is_finite,
+    nearest_integer,
+    safe_double,
+    safe_integer,
 )
+from tapewright.functions.times import parse_instant, parse_wall_clock, utc_instant, utc_wall_clock, wall_clock_text
 from tapewright.operators.rows import fail_on_bad_records, latest_per_key, split_bad_records
 
 # The keys under which a tick carries its measures.
@@ -26,6 +25,10 @@ MEASURE_KEYS = {
     "close_price": "Close",
     "volume": "Volume",
 }
+TICK_SCHEMA = (
+    "Open double, High double, Low double, Close double, Volume double, "
+    "ticker string, event_time string, processing_time string"
+)
 PRICES = ("close_price", "open_price", "high_price", "low_price")
 MEASURES = (*PRICES, "volume")
 
@@ -42,14 +45,12 @@ def screen_ticks(raw: DataFrame, default: int | None = 0) -> DataFrame:
     An unusable measure becomes ``default``. The bar's time comes both as ``trade_timestamp``, the clock
     reading that the sender wrote, and as ``trade_time``, the instant that it means.
     """
-    keys = ("ticker", *MEASURE_KEYS.values(), "event_time", "processing_time")
-    typed = raw.select("*", json_fields("record_content", *keys)).select(
+    typed = _tick_fields(raw).select(
         *raw.columns,
         "ticker",
         "event_time",
-        *(safe_double(F.col(MEASURE_KEYS[price]), default).alias(price) for price in PRICES),
-        safe_integer(F.col(MEASURE_KEYS["volume"]), default).alias("volume"),
-        parse_wall_clock(F.col("event_time")).alias("trade_timestamp"),
+        *(_measure(name, default) for name in MEASURES),
+        computed_once(parse_wall_clock(F.col("event_time"))).alias("trade_timestamp"),
         parse_instant(F.col("event_time")).alias("trade_time"),
         parse_wall_clock(F.col("processing_time")).alias("processing_time"),
     )
@@ -72,7 +73,7 @@ def transaction_id() -> Column:
 
 def bar_identity() -> list[Column]:
     """Values that are equal exactly where ``transaction_id`` is, and cheaper to compute, sort and shuffle."""
-    return [floor_instant(utc_instant(F.col("trade_timestamp")), timedelta(milliseconds=1)), key_part(F.col("ticker"))]
+    return [F.unix_millis(utc_instant(F.col("trade_timestamp"))), key_part(F.col("ticker"))]
 
 
 def latest_versions(ticks: DataFrame) -> DataFrame:
@@ -115,3 +116,23 @@ def provider_bars_as_staging(minute_bars: DataFrame) -> DataFrame:
         utc_wall_clock("bar_time").alias("trade_timestamp"),
     )
     return bars.distinct().select("*", F.lit(None).cast("timestamp").alias("ingestion_time"), transaction_id())
+
+
+def _tick_fields(raw: DataFrame) -> DataFrame:
+    """Add the fields of ``TICK_SCHEMA``, and ``measure_texts`` where those do not tell the whole story.
+
+    Nearly all measures are JSON numbers, which the parser reads straight into doubles. Only a tick with some
+    other value, or with a volume too great for a double, is parsed a second time, for the texts of its measures.
+    """
+    tick = F.from_json("record_content", f"{TICK_SCHEMA}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"})
+    needs_texts = F.col("_misfit").isNotNull() | (F.abs(MEASURE_KEYS["volume"]) >= EXACT_INTEGER_LIMIT)
+    as_texts = ", ".join(f"{key} string" for key in MEASURE_KEYS.values())
+    texts = F.try_parse_json(F.when(needs_texts, F.col("record_content"))).try_cast(f"struct<{as_texts}>")
+    return raw.select("*", unpacked(tick)).withColumn("measure_texts", texts)
+
+
+def _measure(name: str, default: int | None) -> Column:
+    """One typed measure of ``_tick_fields``."""
+    key, texts = MEASURE_KEYS[name], F.col("measure_texts")
+    from_number, from_text = (nearest_integer, safe_integer) if name == "volume" else (finite, safe_double)
+    return F.coalesce(F.when(texts.isNull(), from_number(F.col(key))), from_text(texts[key], default)).alias(name)

@@ -10,7 +10,7 @@ from tapewright.functions.times import datetime_from_micros
 from tapewright.operators.rows import latest_per_key
 
 
-def high_water_mark(rows: DataFrame, column: str = "ingestion_time") -> datetime | None:
+def high_water_mark(rows: DataFrame, column: str) -> datetime | None:
     """The latest instant in a column, or None if it has none.
 
     As a plain value, unlike a subquery, the mark lets Spark skip folders and row groups.
@@ -19,11 +19,16 @@ def high_water_mark(rows: DataFrame, column: str = "ingestion_time") -> datetime
     return None if latest is None else datetime_from_micros(latest)
 
 
+def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:
+    """The rows strictly later than a ``high_water_mark``. Without a mark, all of them."""
+    return rows if mark is None else rows.where(F.col(column) > mark)
+
+
 def merge_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Update or insert whole rows. Each side has one row per key, and a null key matches a null key.
+    """Update or insert whole rows. A null key matches a null key.
 
-    The incoming row wins, unless ``order_by`` is given: then the row with the greater values does, which
-    makes the result independent of the order in which updates arrive.
+    Without ``order_by`` there is one update per key, and it wins. With it a key may have several, and the row
+    with the greatest values wins, stored or not, so that the order in which updates arrive does not matter.
     """
     if order_by:
         return latest_per_key(target.unionByName(updates), key, order_by)

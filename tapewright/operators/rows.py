@@ -20,6 +20,11 @@ def split_bad_records(screened: DataFrame) -> Split:
     return Split(screened.where(reason.isNull()).drop("reason"), screened.where(reason.isNotNull()))
 
 
+def if_rejected(text: str) -> Column:
+    """A column of original text, kept only where the row has a ``reason``, so that good rows travel light."""
+    return F.when(F.col("reason").isNotNull(), F.col(text)).alias(text)
+
+
 def fail_on_bad_records(screened: DataFrame, text: str) -> DataFrame:
     """The strict way: reading a row that has a ``reason`` fails the run, showing the row's ``text``."""
     error = F.raise_error(F.concat_ws(": ", "reason", text))

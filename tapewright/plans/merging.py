@@ -1,14 +1,18 @@
 """A merge into a stored table that reports what it did."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.operators.merge import with_match
-from tapewright.sources.scratch import cached, materialize
+from tapewright.sources.scratch import materialize
 from tapewright.sources.tables import Table
 
 
-def find_changes(stored: DataFrame, updates: DataFrame, key: list[str], update_if: Column | None = None) -> DataFrame:
+def find_changes(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], update_if: Column | None = None
+) -> DataFrame:
     """The updates that a merge would write, with their ``merge_action`` and the row they replace as ``old``.
 
     A row with a new key is inserted. Any other is updated if ``update_if``, which may use ``old``, allows it.
@@ -22,9 +26,9 @@ def find_changes(stored: DataFrame, updates: DataFrame, key: list[str], update_i
 
 def merge_into(table: Table, updates: DataFrame, update_if: Column | None = None) -> DataFrame:
     """Write the rows of ``find_changes`` to the table, and return them."""
-    with cached(updates):
-        stored = table.read_for_update(table.days_of(updates))
-        changes = materialize(find_changes(stored, updates, list(table.key), update_if))
+    table.recover()
+    stored = table.read(table.days_of(updates))
+    changes = materialize(find_changes(stored, updates, table.key, update_if))
     table.upsert(changes)
     return changes
 

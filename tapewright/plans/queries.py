@@ -37,7 +37,7 @@ def stg_stock_prices_incremental(spark: SparkSession, data_dir: str) -> DataFram
     lake = scratch_lake(spark, data_dir)
     price_staging(lake).refresh()
     load_staged_lines(datasets.staged_lines(spark, data_dir), lake)
-    return with_merge_action(lake.price_staging, price_staging(lake).refresh())
+    return with_merge_action(lake.price_staging, price_staging(lake).refresh_with_changes())
 
 
 def stg_company_info_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stg_company_info_incremental(spark: SparkSession, data_dir: str) -> DataFram
     lake = scratch_lake(spark, data_dir)
     company_staging(lake).refresh()
     load_staged_lines(datasets.staged_lines(spark, data_dir), lake)
-    return with_merge_action(lake.company_staging, company_staging(lake).refresh())
+    return with_merge_action(lake.company_staging, company_staging(lake).refresh_with_changes())
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +98,7 @@ def fact_incremental_refresh(
     """Bring a stored fact up to date, and return its new and changed rows beside their former values."""
     lake = scratch_lake(spark, data_dir)
     star.build_star_schema(lake, before=stored_until)
-    company_staging(lake).refresh()
-    price_staging(lake).refresh()
-    star.publish_dimension(lake)
+    star.build_fact_inputs(lake)
     former = {"old_close_price": F.col("old.close_price"), "old_company_pk": F.col("old.company_pk")}
     return star.refresh_fact(lake).withColumns(former).drop("old")
 

@@ -15,8 +15,8 @@ from tapewright.models import prices
 from tapewright.operators.joins import lookup, select_tickers
 from tapewright.plans.merging import merge_into
 from tapewright.sources.datasets import COMPANY_LOG, PRICE_LOG
+from tapewright.sources.logs import RawLog
 from tapewright.sources.scratch import materialize
-from tapewright.sources.tables import RawLog
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def restate_trade_dates(lake: Lake, first: date, last: date) -> None:
     """
     days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
     ticks = prices.parse_ticks(lake.raw_prices.read()).where(prices.trade_date().between(first, last))
-    lake.price_staging.replace_days(prices.latest_versions(ticks), days)
+    lake.price_staging.replace(prices.latest_versions(ticks), days)
 
 
 def backfill_provider_bars(lake: Lake, minute_bars: DataFrame, tickers: DataFrame | Sequence[str]) -> DataFrame:
@@ -48,12 +48,13 @@ def compact_ticks(raw: DataFrame, before: datetime) -> DataFrame:
 
     Staging builds the same table from the result as from the whole log. Unusable rows all stay.
     """
+    time, last_load = F.col("ingestion_time"), F.col("last_load")
     bar = F.when(F.col("reason").isNull(), F.struct(*prices.bar_identity()))
-    rows = prices.screen_ticks(raw).select("record_content", "ingestion_time", bar.alias("bar"))
-    last_loads = rows.groupBy("bar").agg(F.max("ingestion_time").alias("last_load"))
-    time = F.col("ingestion_time")
-    stays = F.col("last_load").isNull() | (time == F.col("last_load")) | (time >= before)
-    return lookup(rows, last_loads, "bar").where(stays).select("record_content", "ingestion_time").distinct()
+    rows = prices.screen_ticks(raw).select("record_content", time, bar.alias("bar"))
+    last_loads = rows.groupBy("bar").agg(F.max(time).alias("last_load"))
+    old = lookup(rows.where(time < before), last_loads, "bar").where(last_load.isNull() | (time == last_load))
+    recent = raw.where(time >= before)
+    return old.select("record_content", time).union(recent.select("record_content", time)).distinct()
 
 
 def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compaction:

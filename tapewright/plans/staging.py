@@ -1,6 +1,7 @@
 """Keeping the two staging tables in step with the raw logs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,60 +10,88 @@ from pyspark.sql import functions as F
 
 from tapewright.lake import Lake
 from tapewright.models import companies, prices
-from tapewright.operators.merge import high_water_mark
-from tapewright.operators.rows import fail_on_bad_records, split_bad_records
+from tapewright.operators.rows import fail_on_bad_records, if_rejected, split_bad_records
 from tapewright.plans.merging import merge_into
-from tapewright.sources.tables import RawLog, Table
+from tapewright.sources.logs import RawLog
+from tapewright.sources.scratch import cached
+from tapewright.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Staging:
-    """A staging table with its source: ``screen`` types the raw rows, and ``reduce`` keeps one per key."""
+    """A staging table with its source: ``screen`` adds the ``typed`` columns, and ``reduce`` keeps a row per key."""
 
     log: RawLog
     table: Table
     rejects: Table
     screen: Callable[[DataFrame], DataFrame]
+    typed: Sequence[str]
     reduce: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, full: bool = False, before: datetime | None = None, strict: bool = False) -> DataFrame:
-        """Bring the table up to date, and return the rows written with their ``merge_action``.
+    def refresh(self, full: bool = False, before: datetime | None = None, strict: bool = False) -> None:
+        """Bring the table up to date.
 
         Only raw rows strictly later than the table's latest ``ingestion_time`` are read. Each replaces the
         whole stored row of its key or is inserted. The whole log is read if the table is missing or empty,
-        or with ``full``. Rows from ``before`` on wait for a later run. Unusable rows go to quarantine, or
-        with ``strict`` fail the run and leave the table as it was.
+        or with ``full``, which also drops the stored rows. Rows from ``before`` on wait for a later run.
+        Unusable rows go to quarantine, and with ``strict`` they also fail the run before the table changes.
         """
-        is_incremental = not full and self.table.exists_for_update()
-        mark = high_water_mark(self.table.read()) if is_incremental else None
-        screened = self.screen(self.log.between(mark, before))
-        accepted, rejected = split_bad_records(screened)
-        # The rejects go first: once the table has changed, its mark hides them from a retry.
-        self._quarantine(rejected, mark)
-        latest = self.reduce(fail_on_bad_records(screened, "record_content") if strict else accepted)
-        if mark is not None:
+        mark = None if full else self.mark()
+        with self._arrivals(mark, before, strict) as latest:
+            if full or not self.table.exists():
+                self.table.replace(latest)
+            else:
+                self.table.upsert(latest)
+
+    def refresh_with_changes(self) -> DataFrame:
+        """An incremental ``refresh`` that returns the rows it wrote, with their ``merge_action``."""
+        with self._arrivals(self.mark()) as latest:
             return merge_into(self.table, latest)
-        self.table.replace(latest)
-        return self.table.read().withColumn("merge_action", F.lit("inserted"))
+
+    def mark(self) -> datetime | None:
+        """The table's high-water mark: its latest ``ingestion_time``."""
+        self.table.recover()
+        return self.table.high_water_mark("ingestion_time") if self.table.exists() else None
+
+    @contextmanager
+    def _arrivals(
+        self, mark: datetime | None, before: datetime | None = None, strict: bool = False
+    ) -> Iterator[DataFrame]:
+        """Quarantine the unusable rows beyond the mark, and give the others, reduced. The JSON is parsed once."""
+        screened = self.screen(self.log.between(mark, before))
+        with cached(screened.select(*self.typed, "reason", if_rejected("record_content"))) as rows:
+            accepted, rejected = split_bad_records(rows)
+            # The rejects go first: once the table has changed, its mark hides them from a retry.
+            self._quarantine(rejected, mark)
+            yield self.reduce(fail_on_bad_records(rows, "record_content") if strict else accepted)
 
     def _quarantine(self, rejected: DataFrame, mark: datetime | None) -> None:
         if mark is None:
-            self.rejects.replace(rejected)
+            self.rejects.overwrite(rejected)
             return
+        self.rejects.recover()
         # Rejected rows do not advance the mark, so those beyond it come again and replace their earlier copies.
-        settled = self.rejects.read_for_update([mark.date()]).where(F.col("ingestion_time") <= mark)
-        self.rejects.replace_days(settled.unionByName(rejected.select(settled.columns)), [mark.date()])
+        settled = self.rejects.read([mark.date()]).where(F.col("ingestion_time") <= mark)
+        self.rejects.replace(settled.unionByName(rejected.select(settled.columns)), [mark.date()])
 
 
 def price_staging(lake: Lake) -> Staging:
-    return Staging(lake.raw_prices, lake.price_staging, lake.rejected_ticks, prices.screen_ticks, prices.latest_versions)
+    return Staging(
+        log=lake.raw_prices,
+        table=lake.price_staging,
+        rejects=lake.rejected_ticks,
+        screen=prices.screen_ticks,
+        typed=prices.TICK_COLUMNS,
+        reduce=prices.latest_versions,
+    )
 
 
 def company_staging(lake: Lake) -> Staging:
     return Staging(
-        lake.raw_companies,
-        lake.company_staging,
-        lake.rejected_companies,
-        companies.screen_companies,
-        companies.latest_snapshots,
+        log=lake.raw_companies,
+        table=lake.company_staging,
+        rejects=lake.rejected_companies,
+        screen=companies.screen_companies,
+        typed=companies.SNAPSHOT_COLUMNS,
+        reduce=companies.latest_snapshots,
     )

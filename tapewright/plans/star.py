@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from tapewright.models.prices import trade_date
 from tapewright.operators.merge import without_keys
 from tapewright.plans.merging import find_changes
 from tapewright.plans.staging import company_staging, price_staging
+from tapewright.sources.days import Days, distinct_days
 from tapewright.sources.scratch import materialize
-from tapewright.sources.tables import Days, distinct_days
 
 logger = logging.getLogger(__name__)
 
@@ -33,22 +35,38 @@ class CheckOutcome:
 
 
 def publish_dimension(lake: Lake) -> None:
-    lake.dimension.replace(marts.dim_company(lake.company_staging.read_for_update()))
+    """Rebuild the dimension from company staging."""
+    lake.company_staging.recover()
+    lake.dimension.replace(marts.dim_company(lake.company_staging.read()))
 
 
 def publish_fact(lake: Lake) -> None:
-    lake.fact.replace(_full_fact(lake))
+    """Rebuild the fact from price staging and the dimension."""
+    lake.fact.overwrite(_full_fact(lake))
 
 
 def publish_company_history(lake: Lake) -> None:
+    """Rebuild the type 2 dimension from the raw company log."""
     lake.company_history.replace(companies.company_history(companies.parse_companies(lake.raw_companies.read())))
 
 
+def build_fact_inputs(lake: Lake, full: bool = False, before: datetime | None = None) -> None:
+    """Refresh both staging tables and replace the dimension. The small company side runs beside the price side."""
+
+    @inheritable_thread_target(lake.spark)
+    def build_company_side() -> None:
+        company_staging(lake).refresh(full, before)
+        publish_dimension(lake)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        company_side = pool.submit(build_company_side)
+        price_staging(lake).refresh(full, before)
+        company_side.result()
+
+
 def build_star_schema(lake: Lake, full: bool = False, before: datetime | None = None) -> None:
-    """Refresh both staging tables, then replace the dimension, then the fact."""
-    company_staging(lake).refresh(full, before)
-    price_staging(lake).refresh(full, before)
-    publish_dimension(lake)
+    """``build_fact_inputs``, then replace the fact."""
+    build_fact_inputs(lake, full, before)
     publish_fact(lake)
 
 
@@ -72,9 +90,10 @@ def refresh_fact(lake: Lake) -> DataFrame:
     """Make the stored fact equal to a rebuild by writing only what differs, and return the rows upserted.
 
     Comparing content, unlike following a high-water mark, also catches repairs of staging and companies
-    that arrived after their prices. Days that did not change are scanned, but not joined or rewritten.
+    that arrived after their prices. Unchanged days are only summed up, not compared row by row or rewritten.
     """
-    days = _changed_days(lake.fact.read_for_update(), _full_fact(lake))
+    lake.fact.recover()
+    days = _changed_days(lake.fact.read(), _full_fact(lake))
     stored, wanted = lake.fact.read(days), _full_fact(lake, days)
     differs = F.struct("close_price", "company_pk") != F.struct("old.close_price", "old.company_pk")
     changes = materialize(find_changes(stored, wanted, ["transaction_id"], differs))
@@ -84,7 +103,9 @@ def refresh_fact(lake: Lake) -> DataFrame:
 
 
 def _full_fact(lake: Lake, days: Days | None = None) -> DataFrame:
-    return marts.fact_stock_prices(lake.price_staging.read_for_update(days), lake.dimension.read_for_update())
+    lake.price_staging.recover()
+    lake.dimension.recover()
+    return marts.fact_stock_prices(lake.price_staging.read(days), lake.dimension.read())
 
 
 def _changed_days(stored: DataFrame, wanted: DataFrame) -> Days:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewright.operators.sizing import spread
+
 RAW_SCHEMA = "record_content string, ingestion_time timestamp"
 MESSAGE_SCHEMA = "message_offset bigint, sent_at timestamp, payload string"
 
@@ -11,23 +13,23 @@ COMPANY_LOG = "company_info_json"
 
 def price_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only log of landed ticks."""
-    return read_dataset(spark, data_dir, PRICE_LOG, RAW_SCHEMA)
+    return spread(read_dataset(spark, data_dir, PRICE_LOG, RAW_SCHEMA))
 
 
 def company_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only log of company envelopes."""
-    return read_dataset(spark, data_dir, COMPANY_LOG, RAW_SCHEMA)
+    return spread(read_dataset(spark, data_dir, COMPANY_LOG, RAW_SCHEMA))
 
 
 def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the tick topic."""
-    return read_dataset(spark, data_dir, "tick_messages", MESSAGE_SCHEMA)
+    return spread(read_dataset(spark, data_dir, "tick_messages", MESSAGE_SCHEMA))
 
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that wait in the stage shared by both feeds."""
     schema = "file_id bigint, file_name string, put_at timestamp, line_text string"
-    return read_dataset(spark, data_dir, "staged_lines", schema)
+    return spread(read_dataset(spark, data_dir, "staged_lines", schema))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

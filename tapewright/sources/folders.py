@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,11 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path, with the session through which it is read and written."""
@@ -26,46 +32,64 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        path, file_system = self._in_hadoop()
+        return file_system.exists(path)
 
     def create(self) -> None:
-        self._file_system().mkdirs(self._hadoop_path())
+        path, file_system = self._in_hadoop()
+        file_system.mkdirs(path)
 
     def is_finished(self) -> bool:
         """Whether a write to this folder has run to its end."""
         return (self / FINISHED_MARKER).exists()
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries in which a relative glob pattern, such as ``*/_SUCCESS``, matches."""
-        matches = self._file_system().globStatus((self / pattern)._hadoop_path()) or []
-        return sorted({match.getPath().toString().split("/")[-1 - pattern.count("/")] for match in matches})
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern such as ``*/day=*``."""
+        path, file_system = (self / pattern)._in_hadoop()
+        found = (match.getPath().toString() for match in file_system.globStatus(path) or [])
+        return sorted("/".join(full.split("/")[-1 - pattern.count("/") :]) for full in found)
 
-    def finished_names(self) -> list[str]:
-        """The sorted names of the subfolders whose write has run to its end."""
-        return self.names(f"*/{FINISHED_MARKER}")
+    def holding(self, entry: str) -> list[str]:
+        """The sorted names of the subfolders that hold an entry."""
+        return [path.partition("/")[0] for path in self.glob(f"*/{entry}")]
 
-    def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def read_parquet(self, schema: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some subfolders. The others are not even listed."""
+        if not parts:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*((self / part).path for part in parts), recursiveFileLookup=True)
 
-    def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _in_hadoop(self) -> tuple:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(Folder):
     """A new folder with a unique name. Only such a folder can be removed, and only by the run that made it."""
 
     def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        super().__init__(parent.spark, (parent / unique_name(label)).path)
         self.create()
 
     def remove(self) -> None:
-        self._file_system().delete(self._hadoop_path(), True)
+        path, file_system = self._in_hadoop()
+        file_system.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        self._file_system().deleteOnExit(self._hadoop_path())
+        path, file_system = self._in_hadoop()
+        file_system.deleteOnExit(path)
 
     def rename(self, old_name: str, new_name: str) -> None:
         """Rename an entry inside this folder."""
-        if not self._file_system().rename((self / old_name)._hadoop_path(), (self / new_name)._hadoop_path()):
+        (old, file_system), (new, _) = (self / old_name)._in_hadoop(), (self / new_name)._in_hadoop()
+        if not file_system.rename(old, new):
             raise OSError(f"Cannot rename {old_name} to {new_name} in {self.path}")
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"

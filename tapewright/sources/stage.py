@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.documents import on_one_line
-from tapewright.sources.folders import Folder, marking_writer
-from tapewright.sources.tables import RawLog
+from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
+from tapewright.sources.logs import RawLog
 
 
 def stage_ndjson(documents: DataFrame, upload: Folder) -> None:
@@ -27,7 +27,7 @@ def load_once(stage: Folder, log: RawLog, now: datetime) -> list[str]:
 
     A load is named after its upload, so the log itself records which uploads have been consumed.
     """
-    waiting = sorted(set(stage.finished_names()) - set(log.loads()))
+    waiting = sorted(set(stage.holding(FINISHED_MARKER)) - set(log.loads()))
     for name in waiting:
         log.append(load_raw_json(stage / name, now), name)
     return waiting

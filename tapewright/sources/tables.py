@@ -1,32 +1,23 @@
-"""Plain Parquet tables whose writes can be repeated after a stop. Each table has one writer at a time."""
+"""Plain Parquet tables that are replaced or upserted, by one writer at a time."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from tapewright.functions.times import utc_date
-from tapewright.operators.merge import merge_by_key, without_keys
-from tapewright.sources.datasets import RAW_SCHEMA
-from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, marking_writer
-
-DAY_COLUMN = "day"
-Days = Collection[date | None]
+from tapewright.operators.merge import high_water_mark, merge_by_key, newer_than, without_keys
+from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, day_of_folder, distinct_days
+from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty_frame, marking_writer, unique_name
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table that is replaced or upserted.
+    """A folder of Parquet files with a declared schema and, for upserts, a ``key``.
 
     With ``day``, an expression over its columns, the rows are filed in one folder per day, and a change
     rewrites only the days that it touches. A row's key must determine its day.
-
-    Spark replaces folders one after the other, so a stop could leave some days new, some old and one
-    missing. A change is therefore first written in full as a draft beside the table, and copied in from
-    there. The next writer completes the copy if it finds a finished draft.
     """
 
     folder: Folder
@@ -37,186 +28,111 @@ class Table:
     def exists(self) -> bool:
         return self.folder.is_finished()
 
+    def days(self) -> list[date | None]:
+        """The days that have a folder."""
+        return [day_of_folder(name) for name in self.folder.glob(ANY_DAY_FOLDER)]
+
+    def days_of(self, rows: DataFrame) -> Days | None:
+        """The days under which these rows would be filed, or None if the table has no days."""
+        return None if self.day is None else distinct_days(rows, self.day)
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The stored rows, or those of some days. A table that does not exist is empty."""
         if not self.exists():
             return empty_frame(self.folder.spark, self.schema)
-        return _of_days(self._scan(self.folder), days)
+        if days is None:
+            return self._scan(self.folder).drop(DAY_COLUMN)
+        return self.folder.read_parquet(self.schema, self._day_folders(days))
 
-    def exists_for_update(self) -> bool:
-        """``exists`` for the table's writer, which must not mistake a half-published table for a missing one."""
-        self._recover()
-        return self.exists()
+    def high_water_mark(self, column: str) -> datetime | None:
+        """The latest instant in a column, or None if it has none.
 
-    def read_for_update(self, days: Days | None = None) -> DataFrame:
-        """``read`` for the table's writer, which must not build on a half-published change."""
-        self._recover()
-        return self.read(days)
+        The last day nearly always holds it. With that day's mark as a filter, Parquet's statistics rule out
+        the rest of the table without its rows being read.
+        """
+        last_day = max(filter(None, self.days()), default=None)
+        likely = high_water_mark(self.read([last_day]), column) if last_day else None
+        return high_water_mark(newer_than(self.read(), column, likely), column) or likely
 
-    def days_of(self, rows: DataFrame) -> Days | None:
-        """The days under which these rows would be filed, or None if the table has no days."""
-        return None if self.day is None else distinct_days(rows, self.day)
+    def overwrite(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Make these rows the whole table, or the given days and any other on which they fall.
 
-    def days_from(self, first: date) -> Days:
-        """The stored days from ``first`` on, for the table's writer."""
-        self._recover()
-        stored = (date.fromisoformat(name.partition("=")[2]) for name in self.folder.names(f"{DAY_COLUMN}=[0-9]*"))
-        return [day for day in stored if day >= first]
+        Spark swaps the days one after the other, so a stop can leave some new, some old and one missing.
+        This suits rows that a rerun builds again from other tables. For any others use ``replace``.
+        """
+        self.recover()
+        change = unique_name("overwrite")
+        self._flag(days, change)
+        self._swap_in(self._filed(rows), change)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._recover()
-        self._rewrite(rows, self.folder.names(f"{DAY_COLUMN}=*"))
+    def replace(self, rows: DataFrame, days: Days | None = None) -> None:
+        """An ``overwrite`` that is all or nothing, and whose rows may come from the table itself.
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Replace the given days, and any other day on which ``rows`` fall, with these rows."""
-        self._recover()
-        self._rewrite(rows, [_day_folder(day) for day in days])
+        They are first written in full as a draft beside the table, which ``recover`` can copy in again.
+        """
+        self.recover()
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        draft = OwnFolder(self._drafts, "draft")
+        self._flag(days, draft.name)
+        self._writer(self._filed(rows)).parquet((draft / "rows").path)
+        self._publish(draft)
+        draft.remove()
 
-    def upsert(self, updates: DataFrame, order_by: Sequence[str] = (), deleting: DataFrame | None = None) -> None:
-        """Apply ``merge_by_key`` to the stored rows, after dropping those named by ``deleting``.
+    def upsert(
+        self, updates: DataFrame, order_by: Sequence[str] = (), deleting: DataFrame | None = None
+    ) -> Days | None:
+        """Apply ``merge_by_key`` to the stored rows, without those named by ``deleting``. Returns the days touched.
 
-        The arguments are read more than once, so they should be cached or stored.
+        The arguments are read more than once, so they should rest on cached or stored rows.
         """
+        self.recover()
         touched = updates if deleting is None else updates.unionByName(deleting, allowMissingColumns=True)
         days = self.days_of(touched)
-        stored = self.read_for_update(days)
         if self.exists() and (touched.isEmpty() if days is None else not days):
-            return
-        if deleting is not None:
-            stored = without_keys(stored, deleting, self.key)
-        merged = merge_by_key(stored, updates.select(stored.columns), self.key, order_by)
-        self._rewrite(merged, [] if deleting is None else [_day_folder(day) for day in days or ()])
+            return days
+        stored = self.read(days) if deleting is None else without_keys(self.read(days), deleting, self.key)
+        self.replace(merge_by_key(stored, updates.select(stored.columns), self.key, order_by), days)
+        return days
+
+    def recover(self) -> None:
+        """Finish a ``replace`` that was stopped while it copied. A job calls this before it builds on the table."""
+        for name in self._drafts.holding(f"rows/{FINISHED_MARKER}"):
+            if not (self._drafts / name / "published").exists():
+                self._publish(self._drafts / name)
 
     @property
     def _drafts(self) -> Folder:
         return Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}.drafts")
 
-    def _rewrite(self, rows: DataFrame, replaced_folders: Sequence[str]) -> None:
-        if not self.exists():
-            self._write(rows, self.folder)
-            return
-        draft = OwnFolder(self._drafts, "draft")
-        for name in replaced_folders:
-            (draft / "replaces" / name).create()
-        self._write(rows, draft / "rows")
-        self._publish(draft)
-        draft.remove()
+    def _publish(self, draft: Folder) -> None:
+        self._swap_in(self._scan(draft / "rows"), draft.name)
+        (draft / "published").create()
 
-    def _recover(self) -> None:
-        for name in self._drafts.names(f"*/rows/{FINISHED_MARKER}"):
-            if not (self._drafts / name / "published").exists():
-                self._publish(self._drafts / name)
+    def _flag(self, days: Days | None, change: str) -> None:
+        """Put a hidden flag in the folders that a change replaces. It goes when Spark swaps the folder."""
+        for name in self._day_folders(days):
+            (self.folder / name / f"_{change}").create()
 
-    def _publish(self, draft: Folder) -> None:
-        writer = marking_writer(self._scan(draft / "rows"))
-        if self.day is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN)
-        writer.parquet(self.folder.path)
+    def _swap_in(self, filed: DataFrame, change: str) -> None:
+        mode = "dynamic" if self.exists() else "static"
+        self._writer(filed).option("partitionOverwriteMode", mode).parquet(self.folder.path)
         # A dynamic overwrite passes over the days that have lost all their rows.
-        for name in set((draft / "replaces").names()) - set((draft / "rows").names()):
-            if (self.folder / name).exists():
-                marking_writer(empty_frame(self.folder.spark, self.schema)).parquet((self.folder / name).path)
-        (draft / "published").create()
+        for name in self.folder.holding(f"_{change}"):
+            marking_writer(empty_frame(self.folder.spark, self.schema)).parquet((self.folder / name).path)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _filed(self, rows: DataFrame) -> DataFrame:
         rows = rows.to(StructType.fromDDL(self.schema))
-        if self.day is None:
-            marking_writer(rows).parquet(folder.path)
-        else:
-            # Without this every task writes a small file to every day. Large days are still split.
-            filed = rows.withColumn(DAY_COLUMN, self.day).hint("rebalance", DAY_COLUMN)
-            marking_writer(filed).partitionBy(DAY_COLUMN).parquet(folder.path)
+        # Without rebalancing, every task writes a small file to every day. Large days are still split.
+        return rows if self.day is None else rows.withColumn(DAY_COLUMN, self.day).hint("rebalance", DAY_COLUMN)
+
+    def _writer(self, filed: DataFrame) -> DataFrameWriter:
+        return marking_writer(filed) if self.day is None else marking_writer(filed).partitionBy(DAY_COLUMN)
 
     def _scan(self, folder: Folder) -> DataFrame:
         schema = self.schema if self.day is None else f"{self.schema}, {DAY_COLUMN} date"
         return folder.spark.read.schema(schema).parquet(folder.path)
 
-
-@dataclass(frozen=True, eq=False)
-class AppendLog:
-    """A table that grows by named loads, each in a folder of its own and filed by ``day`` within it.
-
-    Readers see a load only once it is finished, and writing a load again replaces it. A retry under
-    the same name therefore neither loses nor doubles rows.
-    """
-
-    folder: Folder
-    schema: str
-    day: Column
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Store the schema's columns of these rows. A column that they lack is null."""
-        filed = rows.to(StructType.fromDDL(self.schema)).withColumn(DAY_COLUMN, self.day)
-        marking_writer(filed).partitionBy(DAY_COLUMN).parquet(self._load_folder(load).path)
-
-    def has(self, load: str) -> bool:
-        return self._load_folder(load).is_finished()
-
-    def loads(self) -> list[str]:
-        """The names of the finished loads."""
-        return [name.removeprefix("load=") for name in self.folder.finished_names()]
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of the finished loads, or those of some days."""
-        return _of_days(self._scan(), days)
-
-    def _scan(self) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, {DAY_COLUMN} date"
-        paths = [self._load_folder(load).path for load in self.loads()]
-        if not paths:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).drop("load")
-
-    def _load_folder(self, load: str) -> Folder:
-        return self.folder / f"load={load}"
-
-
-@dataclass(frozen=True, eq=False)
-class RawLog(AppendLog):
-    """The log of one feed, filed by the UTC day of its ``ingestion_time``.
-
-    ``archive`` holds earlier rows of the log that lie elsewhere. They are read in place, never copied.
-    """
-
-    schema: str = RAW_SCHEMA
-    day: Column = field(default_factory=lambda: utc_date("ingestion_time"))
-    archive: DataFrame | None = None
-
-    def between(self, after: datetime | None, before: datetime | None) -> DataFrame:
-        """The rows ingested strictly between two times. None leaves that end open."""
-        rows = self._scan()
-        time, day = F.col("ingestion_time"), F.col(DAY_COLUMN)
-        if after is not None:
-            rows = rows.where((time > after) & (day >= after.astimezone(UTC).date()))
-        if before is not None:
-            rows = rows.where((time < before) & (day <= before.astimezone(UTC).date()))
-        return rows.drop(DAY_COLUMN)
-
-    def _scan(self) -> DataFrame:
-        loaded = super()._scan()
-        if self.archive is None:
-            return loaded
-        return loaded.unionByName(self.archive.withColumn(DAY_COLUMN, self.day), allowMissingColumns=True)
-
-
-def distinct_days(rows: DataFrame, day: Column) -> Days:
-    """The values that a date expression takes over some rows, None standing for null."""
-    return [value for (value,) in rows.select(day).distinct().collect()]
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows, which the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def _of_days(rows: DataFrame, days: Days | None) -> DataFrame:
-    if days is not None:
-        day = F.col(DAY_COLUMN)
-        is_listed = day.isin([known for known in days if known is not None])
-        rows = rows.where(is_listed | day.isNull() if None in days else is_listed)
-    return rows.drop(DAY_COLUMN)
-
-
-def _day_folder(day: date | None) -> str:
-    return f"{DAY_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"
+    def _day_folders(self, days: Days | None) -> list[str]:
+        return [day_folder(day) for day in self.days() if days is None or day in days]

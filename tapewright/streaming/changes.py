@@ -15,8 +15,9 @@ from tapewright.models.prices import MEASURES, priced_bars, trade_date
 from tapewright.operators.joins import lookup
 from tapewright.operators.rows import latest_per_key
 from tapewright.operators.series import Series, greatest_of, number_runs, with_history
-from tapewright.sources.scratch import cached
-from tapewright.sources.tables import AppendLog, Table, distinct_days
+from tapewright.sources.days import distinct_days
+from tapewright.sources.logs import AppendLog
+from tapewright.sources.tables import Table
 from tapewright.streaming.runner import start_batches
 
 OFFSETS_PER_BLOCK = 1_000_000
@@ -58,8 +59,7 @@ def stream_drop_resends(messages: DataFrame, lake: Lake, interval: str | None =
 
     def handle(ticks: DataFrame, load: str) -> None:
         if not changes.has(load):
-            with cached(ticks):
-                changes.append(drop_resends(ticks, changes.read(distinct_days(ticks, changes.day))), load)
+            changes.append(drop_resends(ticks, changes.read(distinct_days(ticks, changes.day))), load)
 
     measures = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", *MEASURES)
     return start_batches(measures, handle, lake.checkpoint("tick_changes"), interval)
@@ -87,11 +87,11 @@ def stream_price_jump_alerts(messages: DataFrame, lake: Lake, interval: str | No
     last_ticks = Table(lake.live / "last_ticks", f"{_TICK_SCHEMA}, close_price double", ["ticker"])
 
     def handle(ticks: DataFrame, load: str) -> None:
-        with cached(ticks):
-            # In a replay the memory may already hold this batch, but then its alerts are stored too.
-            if not alerts.has(load):
-                alerts.append(price_jumps(last_ticks.read_for_update().unionByName(ticks)), load)
-            last_ticks.upsert(latest_per_key(ticks, ["ticker"], _FRESHNESS), order_by=_FRESHNESS)
+        last_ticks.recover()
+        # In a replay the memory may already hold this batch, but then its alerts are stored too.
+        if not alerts.has(load):
+            alerts.append(price_jumps(last_ticks.read().unionByName(ticks)), load)
+        last_ticks.upsert(ticks, order_by=_FRESHNESS)
 
     closes = priced_bars(feed_ticks(messages)).select("message_offset", "ticker", "trade_timestamp", "close_price")
     return start_batches(closes, handle, lake.checkpoint("price_alerts"), interval)

@@ -14,7 +14,6 @@ from tapewright.ingest.messages import feed_ticks, screen_feed
 from tapewright.lake import COMPANY_SCHEMA, PRICE_STAGING_SCHEMA, Lake
 from tapewright.models import companies, marts, prices
 from tapewright.operators.rows import split_bad_records
-from tapewright.sources.scratch import cached
 from tapewright.sources.tables import Table
 from tapewright.streaming.runner import start_batches
 
@@ -41,44 +40,41 @@ def live_dimension(lake: Lake) -> Table:
 
 def stream_latest_prices(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_prices`` current: a resent bar replaces the earlier one, and an old bar is always accepted."""
+    table, quarantine = live_prices(lake), lake.rejected_messages("live_prices")
 
     def handle(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            accepted, rejected = split_bad_records(batch)
-            lake.rejected_messages("live_prices").append(rejected, load)
-            with cached(prices.latest_versions(accepted)) as versions:
-                live_prices(lake).upsert(versions, order_by=prices.VERSION_ORDER)
+        accepted, rejected = split_bad_records(batch)
+        quarantine.append(rejected, load)
+        table.upsert(accepted, order_by=prices.VERSION_ORDER)
 
-    return start_batches(screen_feed(messages), handle, lake.checkpoint("prices"), interval)
+    keyed = screen_feed(messages).select("*", prices.transaction_id())
+    return start_batches(keyed, handle, lake.checkpoint("prices"), interval)
 
 
 def stream_candles(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_candles`` current, correcting a candle when one of its bars is revised or arrives late.
 
-    A high or a low cannot be taken back out of a candle, so the bars are stored too, and every candle that
-    a batch touches is built again from them.
+    A high or a low cannot be taken back out of a candle, so the bars are stored too, and the candles of the
+    days that a batch touches are built again from them.
     """
-    bar_table, candle_table = live_prices(lake, "candle_bars"), live_candles(lake)
+    bars, candles = live_prices(lake, "candle_bars"), live_candles(lake)
     window_start = floor_wall_clock(F.col("trade_timestamp"), CANDLE_WIDTH).alias("window_start")
-    key = list(candle_table.key)
 
     def handle(ticks: DataFrame, _load: str) -> None:
-        with cached(prices.latest_versions(ticks)) as versions:
-            bar_table.upsert(versions, order_by=prices.VERSION_ORDER)
-            touched = versions.select("ticker", window_start).dropna()
-            bars = complete_bars(bar_table.read(bar_table.days_of(versions))).select("*", window_start)
-            candles = bars.join(touched, key, "left_semi").groupBy(key).agg(*candle_measures("trade_timestamp"))
-            with cached(candles):
-                candle_table.upsert(candles, deleting=touched)
+        days = bars.upsert(ticks, order_by=prices.VERSION_ORDER)
+        windows = complete_bars(bars.read(days)).groupBy("ticker", window_start)
+        candles.overwrite(windows.agg(*candle_measures("trade_timestamp")), days)
 
-    return start_batches(feed_ticks(messages), handle, lake.checkpoint("candles"), interval)
+    keyed = feed_ticks(messages).select("*", prices.transaction_id())
+    return start_batches(keyed, handle, lake.checkpoint("candles"), interval)
 
 
 def stream_company_dimension(raw: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_dimension`` current from a stream of raw company rows."""
+    table = live_dimension(lake)
 
     def handle(snapshots: DataFrame, _load: str) -> None:
-        with cached(companies.latest_snapshots(snapshots).select("*", marts.company_pk())) as latest:
-            live_dimension(lake).upsert(latest, order_by=companies.SNAPSHOT_ORDER)
+        table.upsert(snapshots, order_by=companies.SNAPSHOT_ORDER)
 
-    return start_batches(companies.parse_companies(raw), handle, lake.checkpoint("dim_company"), interval)
+    keyed = companies.parse_companies(raw).select("*", marts.company_pk())
+    return start_batches(keyed, handle, lake.checkpoint("dim_company"), interval)

@@ -9,8 +9,7 @@ from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import Lake
 from tapewright.models.prices import trade_date
 from tapewright.operators.joins import join_as_of, lookup
-from tapewright.sources.scratch import cached
-from tapewright.sources.tables import AppendLog
+from tapewright.sources.logs import AppendLog
 from tapewright.streaming.runner import start_batches
 
 
@@ -43,8 +42,7 @@ def stream_enriched_ticks(
     """Append ``enrich_ticks`` to ``enriched_ticks``. Every batch reads both lookups, so they should be stored."""
 
     def handle(ticks: DataFrame, load: str) -> None:
-        with cached(ticks):
-            enriched_ticks(lake).append(enrich_ticks(ticks, dimension, daily_closes), load)
+        enriched_ticks(lake).append(enrich_ticks(ticks, dimension, daily_closes), load)
 
     closes = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", "close_price")
     return start_batches(closes, handle, lake.checkpoint("enriched_ticks"), interval)

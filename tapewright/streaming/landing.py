@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewright.ingest.messages import land_messages
+from tapewright.ingest.messages import screen_messages, stamp_payload
 from tapewright.lake import Lake
+from tapewright.operators.rows import split_bad_records
 from tapewright.streaming.runner import start_batches
 
 
@@ -17,7 +18,14 @@ def stream_to_raw(
     ``clock`` gives the ``ingestion_time``. By default that is the time of the batch, which Spark keeps in
     the checkpoint, so that a replayed batch gets the same stamp.
     """
-    stamped = messages.withColumn("ingestion_time", F.current_timestamp() if clock is None else clock)
-    return start_batches(
-        stamped, lambda batch, load: land_messages(batch, lake, load), lake.checkpoint("landing"), interval
-    )
+    timed = messages.withColumn("ingestion_time", F.current_timestamp() if clock is None else clock)
+    log, quarantine = lake.raw_prices, lake.rejected_messages()
+
+    def handle(batch: DataFrame, load: str) -> None:
+        accepted, rejected = split_bad_records(batch)
+        # The log is written last, so a replayed batch never takes away a load that readers have seen.
+        if not log.has(load):
+            quarantine.append(rejected, load)
+            log.append(stamp_payload(accepted), load)
+
+    return start_batches(screen_messages(timed), handle, lake.checkpoint("landing"), interval)

@@ -12,8 +12,9 @@ from tapewright.functions.times import MINUTE, datetime_from_micros, floor_insta
 from tapewright.ingest.messages import SEND_KEYS, feed_ticks, sends_in_log, sends_in_topic
 from tapewright.lake import Lake
 from tapewright.operators.joins import lookup
-from tapewright.sources.scratch import cached
-from tapewright.sources.tables import RawLog, Table, distinct_days
+from tapewright.sources.days import distinct_days
+from tapewright.sources.logs import RawLog
+from tapewright.sources.tables import Table
 from tapewright.streaming.runner import start_batches
 
 HEALTH_WINDOW = "10 minutes"
@@ -62,12 +63,24 @@ def stream_topic_health(messages: DataFrame, lake: Lake, interval: str | None =
     )
 
     def handle(changed_windows: DataFrame, _load: str) -> None:
-        with cached(changed_windows):
-            topic_health(lake).upsert(changed_windows)
+        topic_health(lake).upsert(changed_windows)
 
     return start_batches(counts, handle, lake.checkpoint("topic_health"), interval)
 
 
+def session_pieces(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sum up the ticks of a ticker in slots of the gap's length, as those always share a session.
+
+    However busy it is, a ticker then has at most 288 pieces a day with a gap of five minutes.
+    """
+    return ticks.groupBy("ticker", floor_instant("sent_at", gap).alias("slot")).agg(
+        F.min("sent_at").alias("session_start"),
+        F.max("sent_at").alias("session_end"),
+        F.count("*").alias("ticks"),
+        F.count_if(F.col("close_price") > 0).alias("priced_ticks"),
+    )
+
+
 def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join each ticker's stretches of activity where they overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("ticker").orderBy("session_start")
@@ -91,23 +104,16 @@ def stream_feed_sessions(messages: DataFrame, lake: Lake, interval: str | None =
     table = feed_sessions(lake)
 
     def handle(ticks: DataFrame, load: str) -> None:
-        # Ticks within one gap's length share a session, so a ticker has at most 288 pieces a day.
-        pieces = ticks.groupBy("ticker", floor_instant("sent_at", SESSION_GAP).alias("slot")).agg(
-            F.min("sent_at").alias("session_start"),
-            F.max("sent_at").alias("session_end"),
-            F.count("*").alias("ticks"),
-            F.count_if(F.col("close_price") > 0).alias("priced_ticks"),
-        )
-        with cached(pieces):
-            (earliest,) = pieces.agg(F.unix_micros(F.min("session_start"))).first()
-            if earliest is None:
-                return
-            days = table.days_from((datetime_from_micros(earliest) - SESSION_GAP).date())
-            stored = table.read(days)
-            # Counts add up, so a replayed batch must not be applied a second time.
-            if stored.where(F.col("last_load") == load).isEmpty():
-                sessions = merge_sessions(stored.unionByName(pieces, allowMissingColumns=True))
-                table.replace_days(sessions.withColumn("last_load", F.lit(load)), days)
+        (earliest,) = ticks.agg(F.unix_micros(F.min("sent_at"))).first()
+        if earliest is None:
+            return
+        table.recover()
+        days = [day for day in table.days() if day >= (datetime_from_micros(earliest) - SESSION_GAP).date()]
+        stored = table.read(days)
+        # Counts add up, so a replayed batch must not be applied a second time.
+        if stored.where(F.col("last_load") == load).isEmpty():
+            sessions = merge_sessions(stored.unionByName(session_pieces(ticks), allowMissingColumns=True))
+            table.replace(sessions.withColumn("last_load", F.lit(load)), days)
 
     closes = feed_ticks(messages).dropna(subset="ticker").select("ticker", "sent_at", "close_price")
     return start_batches(closes, handle, lake.checkpoint("feed_sessions"), interval)
@@ -141,23 +147,23 @@ def stream_overdue_messages(
     """Keep ``unlanded_messages`` current from the feed and the raw price log, whichever of them runs ahead."""
     waiting = unlanded_messages(lake)
     landings = RawLog(lake.live / "landings", f"{_SEND_SCHEMA}, ingestion_time timestamp")
-    tick = timedelta(microseconds=1)
+    margin = timedelta(microseconds=1)
 
     def handle(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            new_sends = batch.dropna(subset="sent_at").drop("ingestion_time")
-            relevant = batch.dropna(subset="ingestion_time").select(*SEND_KEYS, "ingestion_time")
+        new_sends = batch.dropna(subset="sent_at").drop("ingestion_time")
+        relevant = batch.dropna(subset="ingestion_time").select(*SEND_KEYS, "ingestion_time")
+        first, last = new_sends.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
+        if not landings.has(load):
             landings.append(relevant, load)
-            first, last = new_sends.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
-            if first is not None:
-                start, end = datetime_from_micros(first), datetime_from_micros(last) + LANDING_DEADLINE
-                relevant = relevant.unionByName(landings.between(start - tick, end + tick))
-            # A landing just after midnight can settle a message of the day before.
-            earliest_send = shift_instant("ingestion_time", -LANDING_DEADLINE)
-            times = F.array_compact(F.array("sent_at", "ingestion_time", earliest_send))
-            days = distinct_days(batch.select(F.explode(times).alias("time")), utc_date("time"))
-            sends = waiting.read_for_update(days).unionByName(new_sends)
-            waiting.replace_days(not_landed_in_time(sends, relevant).distinct(), days)
+        if first is not None:
+            start, end = datetime_from_micros(first), datetime_from_micros(last) + LANDING_DEADLINE
+            relevant = relevant.unionByName(landings.between(start - margin, end + margin))
+        # A landing just after midnight can settle a message of the day before.
+        times = F.array("sent_at", "ingestion_time", shift_instant("ingestion_time", -LANDING_DEADLINE))
+        days = distinct_days(batch.select(F.explode(times).alias("time")), utc_date("time"))
+        waiting.recover()
+        sends = waiting.read(days).unionByName(new_sends)
+        waiting.replace(not_landed_in_time(sends, relevant).distinct(), days)
 
     both = sends_in_topic(messages).unionByName(sends_in_log(raw), allowMissingColumns=True)
     return start_batches(both.dropna(subset=SEND_KEYS), handle, lake.checkpoint("unlanded_messages"), interval)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.analytics.daily import daily_closes
-from tapewright.functions.documents import json_fields, key_count
+from tapewright.functions.documents import key_count
 from tapewright.ingest.messages import STAMP_KEY
 from tapewright.ingest.queries import COMPANY_LOAD_TIME
 from tapewright.lake import Lake, scratch_lake
@@ -27,13 +27,12 @@ from tapewright.streaming.replay import Archive, replay
 def land_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tick feed in the raw price log, stamped with the sender's clock, and summarise each document."""
     lake = _replay_feed(spark, data_dir, partial(landing.stream_to_raw, clock=F.col("sent_at")))
-    landed = lake.raw_prices.read().select(
+    return lake.raw_prices.read().select(
         "message_offset",
         "ingestion_time",
-        json_fields("record_content", "ticker", "event_time", STAMP_KEY),
+        F.json_tuple("record_content", "ticker", "event_time", STAMP_KEY).alias("ticker", "event_time", "stamp"),
         key_count("record_content").alias("key_count"),
     )
-    return landed.withColumnRenamed(STAMP_KEY, "stamp")
 
 
 def feeds_to_star_schema(spark: SparkSession, data_dir: str, now: datetime = COMPANY_LOAD_TIME) -> DataFrame:

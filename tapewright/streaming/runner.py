@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.sources.folders import Folder
+from tapewright.sources.scratch import cached
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -13,7 +14,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: Folder, interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle(rows, load)`` for each batch, resuming from the checkpoint.
+    """Call ``handle(rows, load)`` for each batch, resuming from the checkpoint. The rows are cached.
 
     ``load`` names the batch. It is the same when the batch is replayed after a stop, and differs from that
     of every other batch of any stream. With an ``interval``, such as "10 seconds", the stream runs until it
@@ -22,7 +23,8 @@ def start_batches(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{stream_id}-{batch_id:010d}")
+        with cached(rows):
+            handle(rows, f"{stream_id}-{batch_id:010d}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
