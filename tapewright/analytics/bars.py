@@ -57,5 +57,7 @@ def _distinct_in_blocks(bars: DataFrame, measures: Sequence[str]) -> DataFrame:
     Copies merge before the shuffle, and a set never holds more bars than its block has minutes.
     """
     bar = F.struct("bar_time", *(finite(F.col(name)).alias(name) for name in measures))
-    blocks = bars.groupBy(BAR_SERIES.block_keys).agg(F.collect_set(bar).alias("bars"))
+    # A join on the blocks would infer this filter for one side only, and the two could not share the shuffle.
+    keyed = bars.where(F.col("ticker").isNotNull() & F.col("block").isNotNull())
+    blocks = keyed.groupBy(BAR_SERIES.block_keys).agg(F.collect_set(bar).alias("bars"))
     return blocks.select(*BAR_SERIES.block_keys, F.inline("bars"))

@@ -23,13 +23,16 @@ def traded_volume() -> Column:
 
 
 def candle_measures(time: str) -> list[Column]:
-    """The aggregates that turn a group of bars, ordered by ``time``, into a candle."""
+    """The aggregates that turn a group of bars, ordered by ``time``, into a candle.
+
+    Misprinted volumes that add up beyond 64 bits give a null volume and do not fail the job.
+    """
     return [
         F.min_by("open_price", time).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.max_by("close_price", time).alias("close_price"),
-        F.sum(traded_volume()).alias("volume"),
+        F.try_sum(traded_volume()).alias("volume"),
         F.count("*").alias("bar_count"),
     ]
 
@@ -37,7 +40,7 @@ def candle_measures(time: str) -> list[Column]:
 def daily_candles(staging: DataFrame) -> DataFrame:
     """One candle per ticker and trade date, with the volume-weighted mean of its closes."""
     *prices_and_volume, bar_count = candle_measures("trade_timestamp")
-    vwap = F.try_divide(F.sum(F.col("close_price") * traded_volume()), F.sum(traded_volume()))
+    vwap = F.try_divide(F.sum(F.col("close_price") * traded_volume()), F.sum(traded_volume().cast("double")))
     return complete_bars(staging).groupBy("ticker", "trade_date").agg(*prices_and_volume, vwap.alias("vwap"), bar_count)
 
 

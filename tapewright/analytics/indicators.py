@@ -1,6 +1,6 @@
 """Technical indicators of every bar. None of their values depends on a later day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.analytics.bars import BAR_SERIES, LONG_BLOCK, are_positive, closes, distinct_bars, has_volume
@@ -74,17 +74,18 @@ def macd_signal(minute_bars: DataFrame, fast: int = 12, slow: int = 26, signal:
     decays = {name: 1 - 2 / (span + 1) for name, span in {"fast": fast, "slow": slow, "signal": signal}.items()}
     terms = {name: (decay * F.col("change"), decay) for name, decay in decays.items()}
     trails = with_decayed_sums(_price_changes(minute_bars), _NUMBERED_SERIES, terms)
-    averaged = {
-        name: (F.col(name) - F.col("signal")) * (1 - decays["signal"]) * decays[name] / (decays[name] - decays["signal"])
-        for name in ("fast", "slow")
-    }
+
+    def averaged(name: str) -> Column:
+        own, second = decays[name], decays["signal"]
+        return (F.col(name) - F.col("signal")) * own * (1 - second) / (own - second)
+
     return trails.select(
         "ticker",
         "bar_time",
         (F.col("close_price") - F.col("fast")).alias("ema_fast"),
         (F.col("close_price") - F.col("slow")).alias("ema_slow"),
         (F.col("slow") - F.col("fast")).alias("macd"),
-        (averaged["slow"] - averaged["fast"]).alias("signal_line"),
+        (averaged("slow") - averaged("fast")).alias("signal_line"),
     )
 
 
@@ -94,7 +95,8 @@ def relative_strength_index(minute_bars: DataFrame, length: int = 14) -> DataFra
     position, change = F.col("position"), F.col("change")
     # The first average is a plain mean, so its terms are scaled up by the decay that they will have had by then.
     weight = F.pow(decay, F.least(position - length, F.lit(0))) / length
-    terms = {name: (F.greatest(move, F.lit(0.0)) * weight, decay) for name, move in [("gain", change), ("loss", -change)]}
+    moves = {"gain": change, "loss": -change}
+    terms = {name: (F.greatest(move, F.lit(0.0)) * weight, decay) for name, move in moves.items()}
     averages = with_decayed_sums(_price_changes(minute_bars), _NUMBERED_SERIES, terms)
     share = F.coalesce(F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(0.5))
     return averages.select("ticker", "bar_time", "close_price", F.when(position >= length, 100 * share).alias("rsi"))

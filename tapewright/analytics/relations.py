@@ -14,8 +14,9 @@ def correlated_peers(minute_bars: DataFrame, dimension: DataFrame, count: int =
     """For each ticker, the ``count`` tickers of its industry whose one-minute returns correlate best with its own."""
     observation = F.struct(F.unix_seconds("bar_time").alias("steps"), F.col("log_return").alias("values"))
     days = minute_returns(minute_bars).groupBy("ticker", "block").agg(F.collect_list(observation).alias("day"))
-    series = days.select(F.col("ticker").alias("member"), F.unix_seconds("block").alias("period"), "day.steps", "day.values")
-    industries = dimension.select(F.col("ticker").alias("member"), F.col("industry").alias("group"))
+    member = F.col("ticker").alias("member")
+    series = days.select(member, F.unix_seconds("block").alias("period"), "day.steps", "day.values")
+    industries = dimension.select(member, F.col("industry").alias("group"))
     return top_correlations(series, industries, count, min_shared).select(
         F.col("member").alias("ticker"),
         "place",

@@ -29,7 +29,8 @@ def sector_index(daily_returns: DataFrame, dimension: DataFrame) -> DataFrame:
     """A daily index per sector and currency, weighted by market capitalisation."""
     weight = F.col("weight")
     companies = dimension.select("ticker", "sector", "currency", F.col("market_cap").cast("double").alias("weight"))
-    members = lookup(daily_returns.dropna(subset="daily_return"), companies.dropna().where(weight > 0), "ticker", "inner")
+    eligible = companies.dropna().where(weight > 0)
+    members = lookup(daily_returns.dropna(subset="daily_return"), eligible, "ticker", "inner")
     days = members.groupBy("sector", "currency", "trade_date").agg(
         F.count("*").alias("members"),
         (F.sum(weight * F.col("daily_return")) / F.sum(weight)).alias("index_return"),
@@ -47,7 +48,7 @@ def turnover_rollup(staging: DataFrame, dimension: DataFrame) -> DataFrame:
         .groupBy("ticker", "trade_date")
         .agg(
             F.count("*").alias("bar_count"),
-            F.sum("volume").alias("volume"),
+            F.sum(F.col("volume").cast("decimal(19,0)")).alias("volume"),
             F.sum(F.col("close_price") * F.col("volume")).alias("turnover"),
         )
     )
@@ -60,7 +61,8 @@ def turnover_rollup(staging: DataFrame, dimension: DataFrame) -> DataFrame:
         F.count("*").alias("tickers"),
         *(F.sum(name).alias(name) for name in totals),
     )
-    return groups.select("trade_date", "group_level", *path[1:], "tickers", *totals)
+    report = groups.select("trade_date", "group_level", *path[1:], "tickers", *totals)
+    return report.withColumn("volume", F.col("volume").try_cast("long"))
 
 
 def sector_tail_returns(minute_returns: DataFrame, dimension: DataFrame) -> DataFrame:

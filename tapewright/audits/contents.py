@@ -1,11 +1,11 @@
 """What the raw documents and the provider's bars hold, and which rules they break."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.documents import json_type
 from tapewright.functions.evaluation import unpacked
-from tapewright.functions.numbers import finite, parse_double
+from tapewright.functions.numbers import finite, is_finite, parse_double
 from tapewright.functions.times import utc_date
 from tapewright.models.prices import MEASURE_KEYS, MEASURES, PRICES, transaction_id
 from tapewright.operators.checks import NotNull, Relationship, Unique, run_checks
@@ -19,6 +19,7 @@ RAW_CHECKS = (
     Unique("companies", "ticker"),
     NotNull("companies", "ticker"),
 )
+VALUE_KINDS = ("missing", "null", "number", "numeric_text", "unusable")
 
 
 def raw_layer_checks(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -33,22 +34,28 @@ def raw_layer_checks(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
 def tick_field_profile(raw: DataFrame) -> DataFrame:
     """Per load day and measure, how many values are missing, null, numbers, numbers as text, or unusable."""
     keys = list(MEASURE_KEYS.values())
-    measures = F.from_json("record_content", ", ".join(f"{key} variant" for key in keys))
-    ticks = raw.select(utc_date("ingestion_time").alias("load_date"), unpacked(measures))
-    value = F.col("value")
-    values = ticks.unpivot("load_date", keys, "field", "value").select(
-        "load_date",
-        "field",
-        json_type(value).alias("type"),
-        parse_double(value.cast("string")).isNotNull().alias("is_numeric"),
+    numbers = raw.select("*", unpacked(F.from_json("record_content", ", ".join(f"{key} double" for key in keys))))
+    # Only a tick that lacks one of its numbers is parsed again, to see what it holds instead.
+    is_complete = is_finite(sum(map(F.col, keys))).eqNullSafe(True)
+    ticks = numbers.withColumn("document", F.try_parse_json(F.when(~is_complete, F.col("record_content"))))
+    patterns = ticks.groupBy(utc_date("ingestion_time").alias("load_date"), *map(_kind_of_value, keys)).count()
+    counts = (F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)) for kind in VALUE_KINDS)
+    return (
+        patterns.unpivot(["load_date", "count"], keys, "field", "kind")
+        .groupBy("load_date", "field")
+        .agg(*(count.alias(f"{kind}_count") for kind, count in zip(VALUE_KINDS, counts)))
     )
-    value_type, is_numeric = F.col("type"), F.col("is_numeric")
-    return values.groupBy("load_date", "field").agg(
-        F.count_if(value_type.isNull()).alias("missing_count"),
-        F.count_if(value_type == "null").alias("null_count"),
-        F.count_if((value_type == "number") & is_numeric).alias("number_count"),
-        F.count_if((value_type == "string") & is_numeric).alias("numeric_text_count"),
-        F.count_if((value_type != "null") & ~is_numeric).alias("unusable_count"),
+
+
+def _kind_of_value(key: str) -> Column:
+    value = F.try_variant_get("document", f"$.{key}", "variant")
+    return (
+        F.when(is_finite(key), "number")
+        .when(value.isNull(), "missing")
+        .when(F.is_variant_null(value), "null")
+        .when(parse_double(value.cast("string")).isNotNull(), "numeric_text")
+        .otherwise("unusable")
+        .alias(key)
     )
 
 
@@ -68,7 +75,7 @@ def company_key_census(raw: DataFrame) -> DataFrame:
 
 def bar_rule_violations(minute_bars: DataFrame) -> DataFrame:
     """One row for each provider bar and rule that it breaks. A comparison with a missing value breaks none."""
-    high, low = F.col("high_price"), F.col("low_price")
+    high, low, ends = F.col("high_price"), F.col("low_price"), ("open_price", "close_price")
     missing = sum(F.isnull(name).cast("int") for name in MEASURES)
     rules = {
         "empty_bar": missing == len(MEASURES),
@@ -76,7 +83,7 @@ def bar_rule_violations(minute_bars: DataFrame) -> DataFrame:
         "price_not_positive": F.least(*PRICES) <= 0,
         "negative_volume": F.col("volume") < 0,
         "high_below_low": high < low,
-        "outside_range": (F.greatest("open_price", "close_price") > high) | (F.least("open_price", "close_price") < low),
+        "outside_range": (F.greatest(*ends) > high) | (F.least(*ends) < low),
     }
     broken = F.explode(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     bars = minute_bars.withColumns({name: finite(F.col(name)) for name in MEASURES})

@@ -18,6 +18,11 @@ def zeroed_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.zeroed_prices(views.ticks(spark, data_dir))
 
 
+def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each trade date's bars had their final values, which tells how long the daily run should wait."""
+    return versions.settling_times(views.ticks(spark, data_dir))
+
+
 def daily_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-water mark, inserts and updates of each day's incremental price run."""
     return versions.daily_merge_log(views.ticks(spark, data_dir))
@@ -30,8 +35,8 @@ def orphan_price_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each known symbol is tracked, has a company record and has fresh prices."""
-    tracked = datasets.tracked_symbols(spark, data_dir)
-    return coverage.symbol_coverage(tracked, views.price_staging(spark, data_dir), views.company_staging(spark, data_dir))
+    prices, companies = views.price_staging(spark, data_dir), views.company_staging(spark, data_dir)
+    return coverage.symbol_coverage(datasets.tracked_symbols(spark, data_dir), prices, companies)
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,12 @@ def topic_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_topic(datasets.tick_messages(spark, data_dir), datasets.price_log(spark, data_dir))
 
 
+def staged_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each waiting file is already in a raw log or in an earlier upload, before it is loaded."""
+    logs = datasets.price_log(spark, data_dir), datasets.company_log(spark, data_dir)
+    return reconciliation.staged_file_overlap(datasets.staged_lines(spark, data_dir), *logs)
+
+
 def provider_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged live bars against the provider's finished bars, per ticker and day."""
     staging = views.price_staging(spark, data_dir)
@@ -75,6 +86,11 @@ def ingestion_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.ingestion_lateness(views.ticks(spark, data_dir))
 
 
+def loading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than 15 minutes in which nothing reached the raw price log."""
+    return traffic.loading_outages(datasets.price_log(spark, data_dir))
+
+
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated median and tail latency from poll to raw table."""
     return traffic.lag_quantiles(views.ticks(spark, data_dir))

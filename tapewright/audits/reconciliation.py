@@ -1,12 +1,13 @@
 """Comparing two records of the same thing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.numbers import finite
 from tapewright.functions.times import utc_wall_clock
 from tapewright.ingest.messages import SEND_KEYS, sends_in_log, sends_in_topic
 from tapewright.models.prices import trade_date
+from tapewright.operators.joins import lookup
 
 CLOSE_TOLERANCE = 0.000001
 
@@ -28,6 +29,35 @@ def reconcile_topic(messages: DataFrame, raw: DataFrame) -> DataFrame:
     return sends.where((sent > 0) & (sent != landed)).withColumn("status", status)
 
 
+def staged_file_overlap(lines: DataFrame, price_log: DataFrame, company_log: DataFrame) -> DataFrame:
+    """For each staged file, how many of its lines a load would only repeat.
+
+    A line is ``already_loaded`` if a raw log holds the same text, else ``in_earlier_upload`` if a file that was
+    put before holds it. The rest are ``new_lines``. Blank lines do not count.
+    """
+    staged = lines.where(F.trim("line_text") != "").select(
+        F.struct("put_at", "file_id", "file_name").alias("upload"), _digest("line_text")
+    )
+    loaded = price_log.unionByName(company_log).select(_digest("record_content"), F.lit(True).alias("is_loaded"))
+    # The stage is far smaller than the logs, so only the few raw rows that it repeats are kept for grouping.
+    repeated = lookup(loaded, staged.select("digest").distinct(), "digest", "left_semi")
+    texts = (
+        staged.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.min("upload").alias("first_upload"), (F.count("is_loaded") > 0).alias("is_loaded"))
+    )
+    is_loaded, is_first = F.col("is_loaded"), F.col("upload") == F.col("first_upload")
+    return (
+        lookup(staged, texts, "digest")
+        .groupBy("upload.file_id", "upload.file_name", "upload.put_at")
+        .agg(
+            F.count_if(is_loaded).alias("already_loaded"),
+            F.count_if(~is_loaded & ~is_first).alias("in_earlier_upload"),
+            F.count_if(~is_loaded & is_first).alias("new_lines"),
+        )
+    )
+
+
 def reconcile_provider(staging: DataFrame, minute_bars: DataFrame) -> DataFrame:
     """Per ticker and day, how the closes of the staged live bars agree with the provider's finished bars."""
     staged_closes = staging.select("ticker", "trade_timestamp", F.col("close_price").alias("staged")).dropna()
@@ -51,3 +81,8 @@ def reconcile_provider(staging: DataFrame, minute_bars: DataFrame) -> DataFrame:
         F.count_if(staged.isNull()).alias("only_provider"),
         F.max(F.when((staged > 0) & (provided > 0), gap)).alias("max_close_gap"),
     )
+
+
+def _digest(text: str) -> Column:
+    """Sixteen bytes that stand for a text of any length in a shuffle."""
+    return F.unhex(F.md5(text)).alias("digest")

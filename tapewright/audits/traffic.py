@@ -1,6 +1,6 @@
 """How much reaches the raw price log, from whom, and how late."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,25 @@ def ingestion_lateness(ticks: DataFrame) -> DataFrame:
     )
 
 
+def loading_outages(raw: DataFrame, longer_than: timedelta = 15 * MINUTE) -> DataFrame:
+    """The stretches between two loads of a log that last ``longer_than`` a limit, with the rows of the second.
+
+    Only the load times are read. A stretch cannot lie inside a slot of the limit's length, so slots are enough.
+    """
+    loads = raw.groupBy("ingestion_time").count()
+    slots = loads.groupBy(floor_instant("ingestion_time", longer_than).alias("slot")).agg(
+        F.min("ingestion_time").alias("resumed_at"),
+        F.max("ingestion_time").alias("last_load"),
+        F.min_by("count", "ingestion_time").alias("rows_on_resuming"),
+    )
+    # The calendar bounds the slots, at 96 a day by default, so this window needs no partitioning.
+    stretches = slots.withColumn("stopped_at", F.lag("last_load").over(Window.orderBy("slot")))
+    seconds = seconds_between("stopped_at", "resumed_at")
+    return stretches.where(seconds > longer_than.total_seconds()).select(
+        "stopped_at", "resumed_at", (seconds / MINUTE.total_seconds()).alias("minutes"), "rows_on_resuming"
+    )
+
+
 def lag_quantiles(ticks: DataFrame) -> DataFrame:
     """Per load day, the greatest lag from poll to raw table in seconds, and its estimated quantiles."""
     lag = seconds_between(utc_instant(F.col("processing_time")), "ingestion_time")
@@ -64,7 +83,8 @@ def heavy_hitters(ticks: DataFrame, min_share: float = 0.002) -> DataFrame:
     counts = ticks.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.count("*").alias("approx_ticks"))
     totalled = counts.withColumn("total_ticks", counts.agg(F.sum("approx_ticks")).scalar())
     share = F.col("approx_ticks") / F.col("total_ticks")
-    return totalled.where(share >= min_share).select("ticker", "approx_ticks", share.alias("approx_share"), "total_ticks")
+    heavy = totalled.where(share >= min_share)
+    return heavy.select("ticker", "approx_ticks", share.alias("approx_share"), "total_ticks")
 
 
 def sketch_table(lake: Lake) -> Table:
@@ -78,10 +98,8 @@ def daily_sketches(ticks: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes, so neither repeats nor the order of the rows can change it.
     """
     ticker_hash = F.when(F.col("ticker").isNotNull(), F.xxhash64("ticker"))
-    hashed = ticks.select(
-        utc_date("ingestion_time").alias("load_date"), ticker_hash.alias("ticker"), F.xxhash64(*bar_identity()).alias("bar")
-    )
-    return hashed.groupBy("load_date").agg(
+    hashed = ticks.select("ingestion_time", ticker_hash.alias("ticker"), F.xxhash64(*bar_identity()).alias("bar"))
+    return hashed.groupBy(utc_date("ingestion_time").alias("load_date")).agg(
         F.count("*").alias("ticks"),
         F.theta_sketch_agg("ticker", SKETCH_BITS).alias("tickers"),
         F.theta_sketch_agg("bar", SKETCH_BITS).alias("bars"),

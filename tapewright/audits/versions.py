@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.functions.times import utc_date
-from tapewright.models.prices import MEASURES, VERSION_ORDER, bar_identity, transaction_id
+from tapewright.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
+from tapewright.models.prices import MEASURES, VERSION_ORDER, bar_identity, trade_date, transaction_id
+from tapewright.operators.rows import latest_per_key
+
+SETTLING_LIMITS = {"within_two_minutes": 2 * MINUTE, "within_one_hour": HOUR, "within_one_day": DAY}
 
 
 def resent_bars(ticks: DataFrame) -> DataFrame:
     """The bars that occur more than once, with how many versions and loads they have and how their closes range."""
     real_close = F.when(F.col("close_price") > 0, F.col("close_price"))
-    bars = ticks.groupBy(transaction_id()).agg(
-        F.count("*").alias("copies"),
-        F.count_distinct(*MEASURES).alias("versions"),
-        F.count_distinct("ingestion_time").alias("loads"),
-        F.min("ingestion_time").alias("first_ingested"),
-        F.max("ingestion_time").alias("last_ingested"),
-        F.min(real_close).alias("min_close"),
-        F.max(real_close).alias("max_close"),
+    figures = {
+        "copies": F.count("*"),
+        "versions": F.count_distinct(*MEASURES),
+        "loads": F.count_distinct("ingestion_time"),
+        "first_ingested": F.min("ingestion_time"),
+        "last_ingested": F.max("ingestion_time"),
+        "min_close": F.min(real_close),
+        "max_close": F.max(real_close),
+    }
+    bars = ticks.groupBy(bar_identity()).agg(
+        F.min("trade_timestamp").alias("trade_timestamp"), *(figure.alias(name) for name, figure in figures.items())
     )
-    return bars.where(F.col("copies") > 1)
+    return bars.where(F.col("copies") > 1).select(transaction_id("bar_ticker"), *figures)
 
 
 def zeroed_prices(ticks: DataFrame) -> DataFrame:
@@ -31,8 +37,8 @@ def zeroed_prices(ticks: DataFrame) -> DataFrame:
         F.max(F.when(is_priced, version)).alias("lost"),
         F.count_if(is_priced).alias("priced_ticks"),
     )
-    zeroed = bars.select("staged.*", "lost", "priced_ticks").where((F.col("close_price") == 0) & (F.col("priced_ticks") > 0))
-    return zeroed.select(
+    zeroed = bars.where((F.col("staged.close_price") == 0) & (F.col("priced_ticks") > 0))
+    return zeroed.select("staged.*", "lost", "priced_ticks").select(
         transaction_id(),
         "ticker",
         "trade_timestamp",
@@ -43,12 +49,29 @@ def zeroed_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
+def settling_times(ticks: DataFrame) -> DataFrame:
+    """Per trade date, how many bars had their final values in the log within each of the ``SETTLING_LIMITS``.
+
+    A bar settles with the first load that holds the values which staging ends up with, counted from the bar's
+    time. This tells how long a run must wait before its figures stop moving.
+    """
+    dated = ticks.dropna(subset=["ticker", "trade_time", "trade_timestamp"])
+    versions = dated.groupBy(*bar_identity(), trade_date().alias("trade_date"), *MEASURES).agg(
+        F.min(seconds_between("trade_time", "ingestion_time")).alias("wait"),
+        F.max(F.struct("ingestion_time", "processing_time")).alias("last_seen"),
+    )
+    final = latest_per_key(versions, ["bar_millis", "bar_ticker"], ["last_seen", *MEASURES])
+    wait = F.col("wait")
+    settled = (F.count_if(wait <= limit.total_seconds()).alias(name) for name, limit in SETTLING_LIMITS.items())
+    return final.groupBy("trade_date").agg(F.count("*").alias("bars"), *settled, F.max(wait).alias("longest_wait"))
+
+
 def daily_merge_log(ticks: DataFrame) -> DataFrame:
     """What an incremental run at the end of each load day reads, inserts and updates, without doing the runs."""
-    bar_days = ticks.groupBy(transaction_id(), utc_date("ingestion_time").alias("run_date")).agg(
+    bar_days = ticks.groupBy(*bar_identity(), utc_date("ingestion_time").alias("run_date")).agg(
         F.count("*").alias("ticks"), F.max("ingestion_time").alias("last_load")
     )
-    is_first_day = F.col("run_date") == F.min("run_date").over(Window.partitionBy("transaction_id"))
+    is_first_day = F.col("run_date") == F.min("run_date").over(Window.partitionBy("bar_millis", "bar_ticker"))
     runs = (
         bar_days.withColumn("is_new", is_first_day)
         .groupBy("run_date")

@@ -47,6 +47,6 @@ def safe_integer(text: Column, default: int | None = 0) -> Column:
 
 def nearest_integer(value: Column) -> Column:
     """A double as a long, with halves going away from zero. Null if it is NaN or does not fit 64 bits."""
-    # Casts cut towards zero. Unlike ``round``, they do not make a big decimal of every value.
+    # Casts cut towards zero. Unlike ``F.round()``, they do not make a big decimal of every value.
     rounded = value.cast("long") + (value % 1 * 2).cast("long")
     return F.when((value >= -(2.0**63)) & (value < 2.0**63), rounded)

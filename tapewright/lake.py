@@ -133,6 +133,10 @@ class Lake:
     def rejected_companies(self) -> Table:
         return self._rejected_raw_rows(datasets.COMPANY_LOG)
 
+    @property
+    def failing_fact_rows(self) -> Table:
+        return Table(self.quarantine / "fact_stock_prices", f"column_name string, check_name string, {FACT_SCHEMA}")
+
     def _rejected_raw_rows(self, name: str) -> Table:
         return Table(self.quarantine / name, f"{RAW_SCHEMA}, reason string", day=utc_date("ingestion_time"))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.analytics.bars import are_positive
@@ -49,15 +49,11 @@ def factor_model(returns: DataFrame, model_path: str, rank: int = 3) -> DataFram
     cells = matrix.withColumn("days", days).select(
         "ticker", F.zip_with("days", "row", lambda day, value: day.withField("session_return", value)).alias("cells")
     )
-    projection = F.aggregate(
-        "cells",
-        F.array_repeat(F.lit(0.0), min(rank, len(dates))),
-        lambda sums, cell: F.zip_with(sums, cell["factors"], lambda total, factor: total + factor * cell["session_return"]),
-    )
-    fitted = cells.withColumn("loadings", projection)
+    factor_numbers = range(min(rank, len(dates)))
+    fitted = cells.withColumn("loadings", F.array(*map(_loading, factor_numbers)).cast("array<double>"))
     fitted.select("ticker", "loadings").write.parquet(f"{model_path}/loadings")
 
-    common = sum((F.col("loadings")[k] * F.col("factors")[k] for k in range(min(rank, len(dates)))), F.lit(0.0))
+    common = sum((F.col("loadings")[k] * F.col("factors")[k] for k in factor_numbers), F.lit(0.0))
     return fitted.select("ticker", "loadings", F.inline("cells")).select(
         "ticker",
         "trade_date",
@@ -67,6 +63,11 @@ def factor_model(returns: DataFrame, model_path: str, rank: int = 3) -> DataFram
     )
 
 
+def _loading(factor: int) -> Column:
+    """A ticker's returns projected on one factor."""
+    return F.aggregate("cells", F.lit(0.0), lambda dot, cell: dot + cell["factors"][factor] * cell["session_return"])
+
+
 def _leading_factors(matrix: DataFrame, dates: list[date], rank: int) -> DataFrame:
     """Each date's ``factors``: its entries in the matrix's leading right singular vectors."""
     parts = matrix.select("row").mapInPandas(partial(_gram_part, size=len(dates)), "cell long, product double")

@@ -54,12 +54,13 @@ def forecast_bar_volume(minute_bars: DataFrame, cutoff: datetime, model_path: st
     if training.isEmpty():
         forecasts = later.withColumn("forecast", F.col("naive_forecast"))
     else:
-        regression = LinearRegression(labelCol="log_volume", predictionCol="forecast", solver="normal", regParam=PENALTY)
+        regression = LinearRegression(labelCol="log_volume", predictionCol="forecast", regParam=PENALTY)
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=VOLUME_FEATURES, outputCol="features"), regression])
         forecasts = fit_and_save(pipeline, training, model_path).transform(later)
     estimates = ["naive_forecast", "forecast"]
     errors = [F.sqrt(F.avg((F.col(name) - F.col("log_volume")) ** 2)).alias(f"{name}_rmse") for name in estimates]
-    return Scored(forecasts.select("ticker", "bar_time", "log_volume", *estimates), forecasts.agg(*errors).first().asDict())
+    metrics = forecasts.agg(*errors).first().asDict()
+    return Scored(forecasts.select("ticker", "bar_time", "log_volume", *estimates), metrics)
 
 
 def move_examples(minute_bars: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def predict_next_move(minute_bars: DataFrame, cutoff: datetime, model_path: str)
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=MOVE_FEATURES, outputCol="features"), regression])
         predictions = fit_and_save(pipeline, training, model_path).transform(later)
         scored = predictions.withColumn("probability_up", vector_to_array(F.col("probability"))[1])
-    area = None if later.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="probability_up").evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
+    area = None if later.isEmpty() else evaluator.evaluate(scored)
     return Scored(scored.select("ticker", "bar_time", "went_up", "probability_up"), {"area_under_roc": area})
 
 

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from tapewright.functions.keys import surrogate_key
 from tapewright.functions.times import utc_instant
 from tapewright.models.companies import ATTRIBUTES, snapshots_per_load
-from tapewright.operators.checks import NotNull, Relationship, Unique, run_checks
+from tapewright.operators.checks import NotNull, Relationship, Unique, failing_rows, run_checks
 from tapewright.operators.joins import join_as_of, lookup
 from tapewright.operators.rows import latest_per_key
 
+DIMENSION = "dim_company"
+FACT = "fact_stock_prices"
+
 MART_CHECKS = (
-    Unique("dim_company", "company_pk"),
-    NotNull("dim_company", "company_pk"),
-    Unique("fact_stock_prices", "transaction_id"),
-    NotNull("fact_stock_prices", "transaction_id"),
-    NotNull("fact_stock_prices", "company_pk"),
-    Relationship("fact_stock_prices", "company_pk", parent="dim_company", parent_column="company_pk"),
+    Unique(DIMENSION, "company_pk"),
+    NotNull(DIMENSION, "company_pk"),
+    Unique(FACT, "transaction_id"),
+    NotNull(FACT, "transaction_id"),
+    NotNull(FACT, "company_pk"),
+    Relationship(FACT, "company_pk", parent=DIMENSION, parent_column="company_pk"),
 )
 
 
@@ -45,7 +48,12 @@ def with_company(fact: DataFrame, dimension: DataFrame, *attributes: str) -> Dat
 
 def quality_report(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     """The outcome of ``MART_CHECKS``."""
-    return run_checks(MART_CHECKS, {"dim_company": dimension, "fact_stock_prices": fact}).drop("rows_checked")
+    return run_checks(MART_CHECKS, {DIMENSION: dimension, FACT: fact}).drop("rows_checked")
+
+
+def failing_fact_rows(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    """The fact rows behind the failures in ``quality_report``."""
+    return failing_rows(MART_CHECKS, {DIMENSION: dimension, FACT: fact}, FACT)
 
 
 def prices_with_company_as_of(staging: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -66,14 +66,15 @@ def parse_ticks(raw: DataFrame, default: int | None = 0, strict: bool = False) -
     return fail_on_bad_records(screened, "record_content") if strict else split_bad_records(screened).accepted
 
 
-def transaction_id() -> Column:
-    """The surrogate key of a bar, from its ``ticker`` and its ``trade_timestamp`` to the millisecond."""
-    return surrogate_key(F.col("ticker"), wall_clock_text(F.col("trade_timestamp"), 3)).alias("transaction_id")
+def transaction_id(ticker: str = "ticker") -> Column:
+    """The surrogate key of a bar, from its ticker and its ``trade_timestamp`` to the millisecond."""
+    return surrogate_key(F.col(ticker), wall_clock_text(F.col("trade_timestamp"), 3)).alias("transaction_id")
 
 
 def bar_identity() -> list[Column]:
     """Values that are equal exactly where ``transaction_id`` is, and cheaper to compute, sort and shuffle."""
-    return [F.unix_millis(utc_instant(F.col("trade_timestamp"))), key_part(F.col("ticker"))]
+    millis = F.unix_millis(utc_instant(F.col("trade_timestamp")))
+    return [millis.alias("bar_millis"), key_part(F.col("ticker")).alias("bar_ticker")]
 
 
 def latest_versions(ticks: DataFrame) -> DataFrame:

@@ -1,19 +1,30 @@
-"""Declared data tests: uniqueness, missing values and relationships."""
+"""Declared data tests: uniqueness, missing values and relationships.
+
+A check's ``tally`` gives partial counts of ``copies`` and ``failures`` for the report to add up, and its
+``failing_rows`` gives the rows behind those counts.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.operators.joins import lookup, orphan_rows
+
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each ``value`` of a column, null included, with its number of ``copies``."""
     return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
 
 
+def duplicate_keys(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null ``value`` that occurs more than once in a column, with its number of ``copies``."""
+    return value_counts(rows, column).where(_is_repeated())
+
+
 @dataclass(frozen=True)
 class Unique:
     """Fails once for each non-null value that occurs more than once."""
@@ -23,8 +34,11 @@ class Unique:
     column: str
 
     def tally(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        is_repeated = F.col("value").isNotNull() & (F.col("copies") > 1)
-        return value_counts(tables[self.table], self.column).withColumn("failures", is_repeated.cast("long"))
+        return value_counts(tables[self.table], self.column).withColumn("failures", _is_repeated().cast("long"))
+
+    def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        repeated = duplicate_keys(tables[self.table], self.column).select(F.col("value").alias(self.column))
+        return lookup(tables[self.table], repeated, self.column, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -38,6 +52,9 @@ class NotNull:
     def tally(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[self.table].select(F.lit(1).alias("copies"), F.isnull(self.column).cast("long").alias("failures"))
 
+    def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        return tables[self.table].where(F.isnull(self.column))
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -56,6 +73,9 @@ class Relationship:
         is_orphan = F.col("value").isNotNull() & F.col("parents").isNull()
         return children.withColumn("failures", F.when(is_orphan, F.col("copies")))
 
+    def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        return orphan_rows(tables[self.table], self.column, tables[self.parent], self.parent_column)
+
 
 Check = Unique | NotNull | Relationship
 
@@ -65,6 +85,22 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> Data
     return reduce(DataFrame.unionByName, (_report_row(check, tables) for check in checks))
 
 
+def failing_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """The rows of one table that fail its checks, once per check, with its ``column_name`` and ``check_name``."""
+    failures = (
+        check.failing_rows(tables).select(
+            F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name"), *tables[table].columns
+        )
+        for check in checks
+        if check.table == table
+    )
+    return reduce(DataFrame.unionByName, failures)
+
+
+def _is_repeated() -> Column:
+    return F.col("value").isNotNull() & (F.col("copies") > 1)
+
+
 def _report_row(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     totals = check.tally(tables).select(
         F.lit(check.table).alias("table_name"),

@@ -98,10 +98,9 @@ def with_lookback(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """
     row = F.struct(series.order, *(name for name in rows.columns if name not in (*series.block_keys, series.order)))
     from_end = F.row_number().over(Window.partitionBy(*series.block_keys).orderBy(F.desc(series.order)))
-    tails = (
-        rows.withColumn("_from_end", from_end)
-        .groupBy(series.block_keys)
-        .agg(F.min(series.order).alias("_start"), F.collect_list(F.when(F.col("_from_end") <= count, row)).alias("_tail"))
+    blocks = rows.withColumn("_in_tail", from_end <= count).groupBy(series.block_keys)
+    tails = blocks.agg(
+        F.min(series.order).alias("_start"), F.collect_list(F.when(F.col("_in_tail"), row)).alias("_tail")
     )
     # Every block has a row, so the ``count`` blocks before this one always hold enough.
     earlier = F.flatten(F.collect_list("_tail").over(series.over_blocks.rowsBetween(-count, -1)))
@@ -171,9 +170,8 @@ def with_decayed_sums(rows: DataFrame, series: Series, terms: Mapping[str, tuple
             "ends", F.lit(0.0), lambda total, end: total + end[name] * F.pow(decay, F.col("start") - end["position"])
         )
 
-    carried = earlier_ends.select(
-        *series.block_keys, F.struct(*(carried_in(name, decay).alias(name) for name, (_, decay) in terms.items())).alias("_carried")
-    )
+    sums = (carried_in(name, decay).alias(name) for name, (_, decay) in terms.items())
+    carried = earlier_ends.select(*series.block_keys, F.struct(*sums).alias("_carried"))
     return (
         in_block.join(carried, series.block_keys, "left")
         .withColumns(

@@ -77,6 +77,14 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.quality_report(lake.dimension.read(), lake.fact.read())
 
 
+def failing_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, and keep the fact rows that fail its data tests with the test that each fails."""
+    lake = scratch_lake(spark, data_dir)
+    star.build_star_schema(lake)
+    star.keep_failing_fact_rows(lake)
+    return lake.failing_fact_rows.read()
+
+
 def daily_star_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +125,15 @@ def restate_trade_dates(
     return lake.price_staging.read()
 
 
+def recover_skipped_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an incremental run, stage the ticks of the files that were put at or before its high-water mark."""
+    lake = scratch_lake(spark, data_dir)
+    price_staging(lake).refresh()
+    load_staged_lines(datasets.staged_lines(spark, data_dir), lake)
+    price_staging(lake).refresh()
+    return repairs.recover_skipped_ticks(lake).withColumn("old_close_price", F.col("old.close_price")).drop("old")
+
+
 def backfill_provider_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the bars that the live feed missed or emptied from the provider's history."""
     lake = scratch_lake(spark, data_dir)

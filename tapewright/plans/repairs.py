@@ -16,7 +16,7 @@ from tapewright.operators.joins import lookup, select_tickers
 from tapewright.plans.merging import merge_into
 from tapewright.sources.datasets import COMPANY_LOG, PRICE_LOG
 from tapewright.sources.logs import RawLog
-from tapewright.sources.scratch import materialize
+from tapewright.sources.scratch import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -32,11 +32,27 @@ def restate_trade_dates(lake: Lake, first: date, last: date) -> None:
 
     This can advance the high-water mark past waiting rows of other dates, so refresh staging first.
     """
+    if last < first:
+        raise ValueError(f"The last date, {last}, lies before the first, {first}")
     days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
     ticks = prices.parse_ticks(lake.raw_prices.read()).where(prices.trade_date().between(first, last))
     lake.price_staging.replace(prices.latest_versions(ticks), days)
 
 
+def recover_skipped_ticks(lake: Lake, since: datetime | None = None) -> DataFrame:
+    """Stage the ticks that incremental runs passed over, and return the rows written.
+
+    A row that reaches the log with a time at or before the high-water mark is never read by a refresh. This
+    goes over the rows ingested after ``since`` again. Unlike a full refresh it rewrites only the days that
+    change, and keeps the bars that came from the provider.
+    """
+    ticks = prices.parse_ticks(lake.raw_prices.between(since, None)).select(*prices.TICK_COLUMNS)
+    differs = F.struct(*prices.STAGING_COLUMNS) != F.col("old")
+    supersedes = differs & (F.col("ingestion_time") >= F.col("old.ingestion_time"))
+    with cached(ticks):
+        return merge_into(lake.price_staging, prices.latest_versions(ticks).select(*prices.STAGING_COLUMNS), supersedes)
+
+
 def backfill_provider_bars(lake: Lake, minute_bars: DataFrame, tickers: DataFrame | Sequence[str]) -> DataFrame:
     """Fill the bars that staging lacks, or holds without a close, from the provider. Returns the rows written."""
     candidates = prices.provider_bars_as_staging(select_tickers(minute_bars, tickers))
@@ -59,6 +75,7 @@ def compact_ticks(raw: DataFrame, before: datetime) -> DataFrame:
 
 def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compaction:
     """Write ``compact_ticks`` to a new log. The source stays as it is."""
+    _require_new(target, "compacted")
     target.append(compact_ticks(raw, before), "compacted")
     rows_read, rows_kept = raw.count(), target.read().count()
     report = Compaction(rows_read, rows_kept, rows_read - rows_kept)
@@ -68,6 +85,8 @@ def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compa
 
 def reroute_misloaded_records(price_log: DataFrame, company_log: DataFrame, target: Lake) -> DataFrame:
     """Write both logs to a new lake with every document in the log of its own feed. Returns the rows moved."""
+    _require_new(target.raw_prices, "rerouted")
+    _require_new(target.raw_companies, "rerouted")
     document = F.col("record_content")
     is_envelope = is_company_envelope(document)
     is_tick = (has_key(document, "event_time") | has_key(document, "Close")) & ~is_envelope
@@ -85,6 +104,12 @@ def reroute_misloaded_records(price_log: DataFrame, company_log: DataFrame, targ
     return moved
 
 
+def _require_new(target: RawLog, load: str) -> None:
+    """A copy of a log must not land beside other loads, least of all beside its own source."""
+    if set(target.loads()) - {load}:
+        raise ValueError(f"{target.folder.path} already holds other loads")
+
+
 def _moving(raw: DataFrame, found_in: str, belongs_in: str) -> DataFrame:
     return raw.select(
         F.lit(found_in).alias("found_in"),

@@ -72,6 +72,10 @@ def build_star_schema(lake: Lake, full: bool = False, before: datetime | None =
 
 def check_star_schema(lake: Lake) -> CheckOutcome:
     """Test the published marts. A failure is reported, and leaves them published."""
+    # A missing table reads as an empty one, which would pass every check.
+    for mart in (lake.dimension, lake.fact):
+        if not mart.exists():
+            raise FileNotFoundError(f"{mart.folder.path} has not been published")
     outcome = CheckOutcome(marts.quality_report(lake.dimension.read(), lake.fact.read()).collect())
     for row in outcome.rows:
         if not row.passed:
@@ -79,6 +83,11 @@ def check_star_schema(lake: Lake) -> CheckOutcome:
     return outcome
 
 
+def keep_failing_fact_rows(lake: Lake) -> None:
+    """Copy the fact rows that fail a check to quarantine, for whoever has to find the cause."""
+    lake.failing_fact_rows.overwrite(marts.failing_fact_rows(lake.dimension.read(), lake.fact.read()))
+
+
 def refresh_star_schema(lake: Lake, docs: DataFrame, tickers: DataFrame | Sequence[str], now: datetime) -> CheckOutcome:
     """The daily run: load company documents, build the star schema and test it. Retry it with the same clock."""
     ingest_companies(docs, tickers, lake.company_stage, lake.raw_companies, lake.failed_fetches, now)

@@ -6,6 +6,12 @@ from tapewright.operators.sizing import spread
 
 RAW_SCHEMA = "record_content string, ingestion_time timestamp"
 MESSAGE_SCHEMA = "message_offset bigint, sent_at timestamp, payload string"
+LINE_SCHEMA = "file_id bigint, file_name string, put_at timestamp, line_text string"
+DOC_SCHEMA = "ticker string, fetched_at timestamp, info_json string"
+BAR_SCHEMA = (
+    "ticker string, bar_time timestamp, open_price double, high_price double, low_price double, "
+    "close_price double, volume double"
+)
 
 PRICE_LOG = "stock_prices_json"
 COMPANY_LOG = "company_info_json"
@@ -28,17 +34,12 @@ def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that wait in the stage shared by both feeds."""
-    schema = "file_id bigint, file_name string, put_at timestamp, line_text string"
-    return spread(read_dataset(spark, data_dir, "staged_lines", schema))
+    return spread(read_dataset(spark, data_dir, "staged_lines", LINE_SCHEMA))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's history of finished one-minute bars. Rows of one ticker and minute are copies."""
-    schema = (
-        "ticker string, bar_time timestamp, open_price double, high_price double, low_price double, "
-        "close_price double, volume double"
-    )
-    return read_dataset(spark, data_dir, "minute_bars", schema)
+    return read_dataset(spark, data_dir, "minute_bars", BAR_SCHEMA)
 
 
 def bar_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def bar_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's answers to company lookups."""
-    return read_dataset(spark, data_dir, "company_docs", "ticker string, fetched_at timestamp, info_json string")
+    return read_dataset(spark, data_dir, "company_docs", DOC_SCHEMA)
 
 
 def tracked_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tapewright.operators.merge import newer_than
 from tapewright.sources.datasets import RAW_SCHEMA
 from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_of_folder
 from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
+from tapewright.sources.topics import ParquetFeed
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,6 +46,11 @@ class AppendLog:
             return self.folder.read_parquet(self.schema, self.folder.holding(FINISHED_MARKER))
         return self._read_days(lambda day: day in days)
 
+    def read_stream(self) -> DataFrame:
+        """The loads as they arrive. A load that was stopped and written again may come twice."""
+        self.folder.create()
+        return ParquetFeed(self.folder.path, self.schema).read_stream(self.folder.spark)
+
     def _read_days(self, is_wanted: Callable[[date | None], bool]) -> DataFrame:
         finished = set(self.folder.holding(FINISHED_MARKER))
         parts = [path for path in self.folder.glob(f"*/{ANY_DAY_FOLDER}") if path.partition("/")[0] in finished]
@@ -55,7 +61,7 @@ class AppendLog:
 class RawLog(AppendLog):
     """The log of one feed, filed by the UTC day of its ``ingestion_time``.
 
-    ``archive`` holds earlier rows of the log that lie elsewhere. They are read in place, never copied.
+    ``archive`` holds earlier rows of the log that lie elsewhere. Batch jobs read them in place.
     """
 
     schema: str = RAW_SCHEMA

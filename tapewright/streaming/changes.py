@@ -98,4 +98,5 @@ def stream_price_jump_alerts(messages: DataFrame, lake: Lake, interval: str | No
 
 
 def _offset_block() -> Column:
-    return F.floor(F.col("message_offset") / OFFSETS_PER_BLOCK).alias("block")
+    offset = F.coalesce("message_offset", F.raise_error(F.lit("This job needs a feed whose messages have offsets")))
+    return F.floor(offset / OFFSETS_PER_BLOCK).alias("block")

@@ -1,18 +1,31 @@
 """Adding company attributes and the change against the previous close to live ticks."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewright.functions.times import utc_instant
+from tapewright.analytics.daily import daily_closes
 from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import Lake
 from tapewright.models.prices import trade_date
-from tapewright.operators.joins import join_as_of, lookup
+from tapewright.operators.joins import lookup
 from tapewright.sources.logs import AppendLog
+from tapewright.sources.scratch import materialize
 from tapewright.streaming.runner import start_batches
 
 
+class Lookups(NamedTuple):
+    dimension: DataFrame
+    closes: DataFrame
+
+
+def copy_lookups(dimension: DataFrame, price_staging: DataFrame) -> Lookups:
+    """Store what every batch reads, so that a build may replace the tables behind it while the stream runs."""
+    return Lookups(materialize(dimension), materialize(daily_closes(price_staging)))
+
+
 def enriched_ticks(lake: Lake) -> AppendLog:
     schema = (
         "message_offset bigint, ticker string, trade_timestamp timestamp_ntz, close_price double, company_pk string, "
@@ -21,32 +34,31 @@ def enriched_ticks(lake: Lake) -> AppendLog:
     return AppendLog(lake.live / "enriched_ticks", schema, trade_date())
 
 
-def enrich_ticks(ticks: DataFrame, dimension: DataFrame, daily_closes: DataFrame) -> DataFrame:
-    """Each tick with its company, and with its ticker's last daily close before its own trade date."""
-    dated = ticks.withColumn("trade_date", trade_date())
-    closes = daily_closes.select(
-        "ticker", F.date_add("trade_date", 1).alias("next_date"), F.col("close_price").alias("previous_close")
-    )
-    # The close is looked up once per ticker and date, however many ticks share them.
-    dates = dated.select("ticker", "trade_date").distinct()
-    previous = join_as_of(dates, closes, "ticker", _midnight("trade_date"), _midnight("next_date")).drop("next_date")
-    companies = dimension.select("ticker", "company_pk", "company_name", "sector")
+def enrich_ticks(ticks: DataFrame, dimension: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each tick with its company, and with the last of its ticker's ``daily_closes`` before its own trade date."""
+    # As a struct, a ticker and date is a key even where the date is null.
+    dated = ticks.withColumn("ticker_day", F.struct("ticker", trade_date().alias("trade_date")))
+    # Both are looked up once per ticker and date, so the window sees two rows a day however busy a ticker is.
+    wanted = dated.select("ticker_day").distinct().select("ticker_day", "ticker_day.*")
+    timeline = wanted.unionByName(closes.select("ticker", "trade_date", "close_price"), allowMissingColumns=True)
+    days = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
+    earlier_days = days.rangeBetween(Window.unboundedPreceding, -1)
+    previous_close = F.last("close_price", ignorenulls=True).over(earlier_days).alias("previous_close")
+    previous = timeline.select("ticker", "ticker_day", previous_close).dropna(subset="ticker_day")
+    context = lookup(previous, dimension.select("ticker", "company_pk", "company_name", "sector"), "ticker")
     change = F.when(F.col("close_price") > 0, F.col("close_price") / F.col("previous_close") - 1)
-    priced = lookup(dated, previous, ["ticker", "trade_date"]).withColumn("change_ratio", change)
-    return lookup(priced, companies, "ticker").drop("trade_date")
+    return lookup(dated, context.drop("ticker"), "ticker_day").withColumn("change_ratio", change).drop("ticker_day")
 
 
 def stream_enriched_ticks(
-    messages: DataFrame, lake: Lake, dimension: DataFrame, daily_closes: DataFrame, interval: str | None = None
+    messages: DataFrame, lake: Lake, lookups: Lookups, interval: str | None = None
 ) -> StreamingQuery:
-    """Append ``enrich_ticks`` to ``enriched_ticks``. Every batch reads both lookups, so they should be stored."""
+    """Append ``enrich_ticks`` to ``enriched_ticks``. To take up newer lookups, restart the stream."""
+    table = enriched_ticks(lake)
 
     def handle(ticks: DataFrame, load: str) -> None:
-        enriched_ticks(lake).append(enrich_ticks(ticks, dimension, daily_closes), load)
-
-    closes = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", "close_price")
-    return start_batches(closes, handle, lake.checkpoint("enriched_ticks"), interval)
-
+        if not table.has(load):
+            table.append(enrich_ticks(ticks, *lookups), load)
 
-def _midnight(day: str) -> Column:
-    return utc_instant(F.col(day).cast("timestamp_ntz"))
+    quotes = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", "close_price")
+    return start_batches(quotes, handle, lake.checkpoint("enriched_ticks"), interval)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewright.analytics.daily import daily_closes
 from tapewright.functions.documents import key_count
 from tapewright.ingest.messages import STAMP_KEY
 from tapewright.ingest.queries import COMPANY_LOAD_TIME
@@ -19,7 +18,6 @@ from tapewright.lake import Lake, scratch_lake
 from tapewright.models import marts, views
 from tapewright.plans.star import refresh_star_schema
 from tapewright.sources import datasets
-from tapewright.sources.scratch import materialize
 from tapewright.streaming import changes, current, enrichment, landing, monitors
 from tapewright.streaming.replay import Archive, replay
 
@@ -63,9 +61,8 @@ def stream_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich live ticks with their company and their change against the previous day's close."""
-    dimension = materialize(views.dimension(spark, data_dir))
-    closes = materialize(daily_closes(views.price_staging(spark, data_dir)))
-    job = partial(enrichment.stream_enriched_ticks, dimension=dimension, daily_closes=closes)
+    lookups = enrichment.copy_lookups(views.dimension(spark, data_dir), views.price_staging(spark, data_dir))
+    job = partial(enrichment.stream_enriched_ticks, lookups=lookups)
     return enrichment.enriched_ticks(_replay_feed(spark, data_dir, job)).read()
 
 

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewright.operators.sizing import scanned_bytes
 from tapewright.sources.scratch import scratch_folder
 from tapewright.sources.topics import ParquetFeed
 
-DEFAULT_PARTS = 3
+LEAST_PARTS = 3
+# A batch is cached while it is handled, so a large archive is cut into parts of about this size on disk.
+PART_BYTES = 256 * 2**30
 
 
 class Archive:
-    """Rows cut into parts of similar size along ``order_by``, which a stream sees only once they are released."""
+    """Stored rows cut into parts of similar size along ``order_by``, which a stream sees once they are released."""
 
-    def __init__(self, rows: DataFrame, order_by: str, parts: int = DEFAULT_PARTS):
-        self.parts = parts
+    def __init__(self, rows: DataFrame, order_by: str, parts: int | None = None):
+        self.parts = parts or max(LEAST_PARTS, scanned_bytes(rows) // PART_BYTES)
         self._schema = rows.schema.toDDL()
         self._folder = scratch_folder(rows.sparkSession, "replay")
         position = F.col(order_by).cast("long")
-        (bounds,) = rows.agg(F.percentile_approx(position, [part / parts for part in range(parts)], 100)).first()
-        part = sum(((position > bound).cast("int") for bound in (bounds or [])[1:]), F.lit(0))
+        shares = [(part + 1) / self.parts for part in range(self.parts)]
+        (ends,) = rows.agg(F.percentile_approx(position, shares, 100 * self.parts)).first()
+        cuts = F.lit((ends or [])[:-1]).cast("array<long>")
+        part = F.size(F.filter(cuts, lambda cut: position > cut))
         rows.withColumn("part", part).write.partitionBy("part").parquet((self._folder / "held").path)
         (self._folder / "released").create()
 
