@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for command in COMMANDS:
         subparser = subparsers.add_parser(command.name, help=command.summary, description=command.summary)
-        subparser.set_defaults(run=command.run)
+        subparser.set_defaults(command=command)
         for add_option in command.options:
             add_option(subparser)
     return parser
@@ -26,4 +26,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tapewright").setLevel(logging.INFO)
-    return options.run(build_session(), options) or 0
+    spark = build_session() if options.command.needs_spark else None
+    return options.command.run(spark, options) or 0

@@ -13,6 +13,7 @@ from tapewright.cli.options import (
     LAKE,
     TICKERS,
     Command,
+    filled_lake_of,
     instant,
     lake_of,
     option,
@@ -48,12 +49,12 @@ def load_stage(spark: SparkSession, options: Namespace) -> None:
 
 def refresh_staging(spark: SparkSession, options: Namespace) -> None:
     """Upsert the raw rows beyond a staging table's high-water mark."""
-    STAGING_TABLES[options.table](lake_of(spark, options)).refresh(options.full, strict=options.strict)
+    STAGING_TABLES[options.table](filled_lake_of(spark, options)).refresh(options.full, strict=options.strict)
 
 
 def build(spark: SparkSession, options: Namespace) -> None:
     """Refresh both staging tables, then rebuild the dimension and the fact."""
-    star.build_star_schema(lake_of(spark, options), options.full)
+    star.build_star_schema(filled_lake_of(spark, options), options.full)
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -73,42 +74,42 @@ def daily_run(spark: SparkSession, options: Namespace) -> int:
 
 def refresh_fact(spark: SparkSession, options: Namespace) -> None:
     """Like build, but rewrite only the days of the fact that change."""
-    lake = lake_of(spark, options)
+    lake = filled_lake_of(spark, options)
     star.build_fact_inputs(lake)
     _report_counts(star.refresh_fact(lake), "merge_action")
 
 
 def publish_history(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the type 2 company dimension."""
-    star.publish_company_history(lake_of(spark, options))
+    star.publish_company_history(filled_lake_of(spark, options))
 
 
 def restate(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a range of trade dates in price staging from the raw log."""
-    repairs.restate_trade_dates(lake_of(spark, options), options.first, options.last)
+    repairs.restate_trade_dates(filled_lake_of(spark, options), options.first, options.last)
 
 
 def recover_skipped(spark: SparkSession, options: Namespace) -> None:
     """Stage the ticks that reached the log behind the high-water mark."""
-    _report_counts(repairs.recover_skipped_ticks(lake_of(spark, options), options.since), "merge_action")
+    _report_counts(repairs.recover_skipped_ticks(filled_lake_of(spark, options), options.since), "merge_action")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Fill missed or emptied bars in price staging from the provider's history."""
-    lake, bars = lake_of(spark, options), datasets.minute_bars(spark, options.data)
+    lake, bars = filled_lake_of(spark, options), datasets.minute_bars(spark, options.data)
     _report_counts(repairs.backfill_provider_bars(lake, bars, tickers_of(spark, options)), "merge_action")
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Write the price log to another lake without its old superseded ticks."""
-    source, target = lake_of(spark, options).raw_prices, Lake(spark, options.target).raw_prices
+    source, target = filled_lake_of(spark, options).raw_prices, Lake(spark, options.target).raw_prices
     report = repairs.compact_raw_ticks(source.read(), target, options.before)
     print(f"read {report.rows_read}, kept {report.rows_kept}, removed {report.rows_removed}")
 
 
 def reroute(spark: SparkSession, options: Namespace) -> None:
     """Write both raw logs to another lake with every document in the log of its own feed."""
-    lake, target = lake_of(spark, options), Lake(spark, options.target)
+    lake, target = filled_lake_of(spark, options), Lake(spark, options.target)
     moved = repairs.reroute_misloaded_records(lake.raw_prices.read(), lake.raw_companies.read(), target)
     _report_counts(moved, "belongs_in")
 

@@ -24,7 +24,8 @@ class Command:
     """A function with its options. It is named after the function, and its docstring is the help."""
 
     run: Run
-    options: Sequence[Option]
+    options: Sequence[Option] = ()
+    needs_spark: bool = True
 
     @property
     def name(self) -> str:
@@ -78,5 +79,13 @@ def lake_of(spark: SparkSession, options: Namespace) -> Lake:
     return Lake(spark, options.lake, options.archive, options.staging_layer, options.analytics_layer)
 
 
+def filled_lake_of(spark: SparkSession, options: Namespace) -> Lake:
+    """The lake of a command that builds on the raw logs. A mistyped root would only give empty tables."""
+    lake = lake_of(spark, options)
+    if not (lake.archive or lake.layer("raw").exists()):
+        raise FileNotFoundError(f"Nothing has been loaded into {lake.root}")
+    return lake
+
+
 def tickers_of(spark: SparkSession, options: Namespace) -> DataFrame | Sequence[str]:
     return options.tickers or datasets.tracked_symbols(spark, options.data)

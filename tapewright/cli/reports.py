@@ -9,7 +9,7 @@ from tapewright.catalog import Query, named_queries
 from tapewright.cli.options import DATA, Command, option
 
 
-def queries(_spark: SparkSession, _options: Namespace) -> None:
+def queries(_spark: None, _options: Namespace) -> None:
     """List the named queries."""
     for name, function in named_queries().items():
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
@@ -32,4 +32,4 @@ def _named_query(name: str) -> Query:
 
 _OUTPUT = option("--output", metavar="DIR", help="a new folder for the result as Parquet (default: show its top)")
 
-COMMANDS = (Command(queries, ()), Command(query, (option("name", type=_named_query), DATA, _OUTPUT)))
+COMMANDS = (Command(queries, needs_spark=False), Command(query, (option("name", type=_named_query), DATA, _OUTPUT)))

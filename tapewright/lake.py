@@ -8,7 +8,7 @@ from tapewright.functions.times import utc_date
 from tapewright.models.prices import trade_date
 from tapewright.sources import datasets
 from tapewright.sources.datasets import RAW_SCHEMA
-from tapewright.sources.folders import Folder
+from tapewright.sources.folders import GLOB_CHARACTERS, Folder
 from tapewright.sources.logs import AppendLog, RawLog
 from tapewright.sources.scratch import scratch_folder
 from tapewright.sources.tables import Table
@@ -44,6 +44,11 @@ class Lake:
     staging_layer: str | None = None
     analytics_layer: str | None = None
 
+    def __post_init__(self) -> None:
+        # Spark would write to such a path as it stands, but take it for a pattern when reading.
+        if GLOB_CHARACTERS & set(f"{self.root}{self.staging_layer}{self.analytics_layer}"):
+            raise ValueError(f"The path of a lake cannot hold any of {' '.join(sorted(GLOB_CHARACTERS))}")
+
     def layer(self, default: str, given: str | None = None) -> Folder:
         """The folder of a layer: the given name, trimmed and without any prefix, or else the default."""
         return Folder(self.spark, self.root) / ((given or "").strip() or default)
@@ -113,17 +118,17 @@ class Lake:
 
     def rejected_messages(self, name: str = "tick_messages") -> AppendLog:
         schema = "message_offset bigint, sent_at timestamp, reason string, payload string"
-        return AppendLog(self.quarantine / name, schema, utc_date("sent_at"))
+        return AppendLog(self.quarantine / name, schema, utc_date("sent_at"), rebalanced=True)
 
     @property
     def rejected_lines(self) -> AppendLog:
         schema = "file_id bigint, file_name string, put_at timestamp, reason string, line_text string"
-        return AppendLog(self.quarantine / "staged_lines", schema, utc_date("put_at"))
+        return AppendLog(self.quarantine / "staged_lines", schema, utc_date("put_at"), rebalanced=True)
 
     @property
     def failed_fetches(self) -> AppendLog:
         schema = "ticker string, fetched_at timestamp, reason string, info_json string"
-        return AppendLog(self.quarantine / "company_docs", schema, utc_date("fetched_at"))
+        return AppendLog(self.quarantine / "company_docs", schema, utc_date("fetched_at"), rebalanced=True)
 
     @property
     def rejected_ticks(self) -> Table:

@@ -60,7 +60,9 @@ def _pipeline() -> Pipeline:
     # A text without any word yields one empty token, so the vocabulary is never empty.
     words = RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\p{L}+|^", gaps=False, minTokenLength=0)
     counts = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-    return Pipeline(stages=[StringIndexer(inputCol="sector", outputCol="label"), words, counts, NaiveBayes()])
+    # Sectors differ in size, and plain naive Bayes leans towards the large ones (Rennie et al., ICML 2003).
+    classifier = NaiveBayes(modelType="complement")
+    return Pipeline(stages=[StringIndexer(inputCol="sector", outputCol="label"), words, counts, classifier])
 
 
 def _sectors(model: PipelineModel) -> list[str]:

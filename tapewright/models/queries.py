@@ -6,16 +6,6 @@ from tapewright.models import companies, marts, prices, views
 from tapewright.sources import datasets
 
 
-def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable raw tick as typed columns."""
-    return views.ticks(spark, data_dir).select(*prices.TICK_COLUMNS)
-
-
-def parse_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable company envelope as typed columns."""
-    return views.snapshots(spark, data_dir)
-
-
 def clean_prices_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars on a UTC timeline, in which an empty resend never erases a price."""
     return prices.clean_prices(datasets.price_log(spark, data_dir))

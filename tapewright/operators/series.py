@@ -115,28 +115,31 @@ def with_lookback(rows: DataFrame, series: Series, count: int) -> DataFrame:
     )
 
 
-def number_runs(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+def number_runs(rows: DataFrame, series: Series, columns: Sequence[str], counts_as: Column | None = None) -> DataFrame:
     """Find the runs of rows that agree in ``columns``, where null equals null. The order must have no ties.
 
-    Adds ``run_no``, counted from 1 in each series, and ``starts_run``.
+    Adds ``starts_run``, and ``run_no``, counted from 1 in each series. A row that starts a run counts as one,
+    or as ``counts_as`` if it stands in for a series' forgotten runs.
     """
-    value = F.struct(*columns)
+    value, weight = F.struct(*columns), F.lit(1) if counts_as is None else counts_as
     # Null for the first row of a block, which only the block before it can decide.
     marked = rows.withColumn("starts_run", value != F.lag(value).over(series.in_block))
+    started = F.sum(F.when(F.col("starts_run"), weight).otherwise(0))
     summaries = marked.groupBy(series.block_keys).agg(
         F.min_by(value, series.order).alias("first"),
         F.max_by(value, series.order).alias("last"),
-        F.count_if("starts_run").alias("inner_starts"),
+        F.min_by(weight, series.order).alias("first_weight"),
+        started.alias("inner_runs"),
     )
     opens_run = ~F.col("first").eqNullSafe(F.lag("last").over(series.over_blocks))
-    runs_before = F.sum(F.col("inner_starts") + F.col("_opens_run").cast("int")).over(series.earlier_blocks)
+    runs = F.col("inner_runs") + F.when(F.col("_opens_run"), F.col("first_weight")).otherwise(0)
     carried = summaries.withColumn("_opens_run", opens_run).select(
-        *series.block_keys, "_opens_run", F.zeroifnull(runs_before).alias("_runs_before")
+        *series.block_keys, "_opens_run", F.zeroifnull(F.sum(runs).over(series.earlier_blocks)).alias("_runs_before")
     )
     return (
         marked.join(carried, series.block_keys, "left")
         .withColumn("starts_run", F.coalesce("starts_run", "_opens_run"))
-        .withColumn("run_no", F.col("_runs_before") + F.count_if("starts_run").over(series.up_to_now))
+        .withColumn("run_no", F.col("_runs_before") + started.over(series.up_to_now))
         .drop("_opens_run", "_runs_before")
     )
 

@@ -18,6 +18,16 @@ from tapewright.plans.staging import company_staging, price_staging
 from tapewright.sources import datasets
 
 
+def parse_ticks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every raw tick as typed columns. One with an unreadable time goes to quarantine, or fails a strict run."""
+    return price_staging(scratch_lake(spark, data_dir)).flatten(strict)
+
+
+def parse_companies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every envelope as typed columns. One with an unreadable market cap goes to quarantine, or fails a strict run."""
+    return company_staging(scratch_lake(spark, data_dir)).flatten(strict)
+
+
 def stg_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild price staging: typed, keyed bars with the latest version of each."""
     lake = scratch_lake(spark, data_dir)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
@@ -76,7 +77,7 @@ def compact_ticks(raw: DataFrame, before: datetime) -> DataFrame:
 def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compaction:
     """Write ``compact_ticks`` to a new log. The source stays as it is."""
     _require_new(target, "compacted")
-    target.append(compact_ticks(raw, before), "compacted")
+    replace(target, rebalanced=True).append(compact_ticks(raw, before), "compacted")
     rows_read, rows_kept = raw.count(), target.read().count()
     report = Compaction(rows_read, rows_kept, rows_read - rows_kept)
     logger.info("%s", report)

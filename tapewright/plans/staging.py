@@ -1,5 +1,6 @@
 """Keeping the two staging tables in step with the raw logs."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,9 +14,11 @@ from tapewright.models import companies, prices
 from tapewright.operators.rows import fail_on_bad_records, if_rejected, split_bad_records
 from tapewright.plans.merging import merge_into
 from tapewright.sources.logs import RawLog
-from tapewright.sources.scratch import cached
+from tapewright.sources.scratch import cached, materialize
 from tapewright.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -48,6 +51,10 @@ class Staging:
         with self._arrivals(self.mark()) as latest:
             return merge_into(self.table, latest)
 
+    def flatten(self, strict: bool = False) -> DataFrame:
+        """Every usable row of the log, typed but not reduced. The others go to quarantine, or fail a strict run."""
+        return self._usable(materialize(self._screened(None, None)), None, strict)
+
     def mark(self) -> datetime | None:
         """The table's high-water mark: its latest ``ingestion_time``."""
         self.table.recover()
@@ -57,13 +64,19 @@ class Staging:
     def _arrivals(
         self, mark: datetime | None, before: datetime | None = None, strict: bool = False
     ) -> Iterator[DataFrame]:
-        """Quarantine the unusable rows beyond the mark, and give the others, reduced. The JSON is parsed once."""
-        screened = self.screen(self.log.between(mark, before))
-        with cached(screened.select(*self.typed, "reason", if_rejected("record_content"))) as rows:
-            accepted, rejected = split_bad_records(rows)
-            # The rejects go first: once the table has changed, its mark hides them from a retry.
-            self._quarantine(rejected, mark)
-            yield self.reduce(fail_on_bad_records(rows, "record_content") if strict else accepted)
+        """The usable rows beyond the mark, reduced. They are cached, so that the JSON is parsed once."""
+        logger.info("Reading %s %s", self.log.folder.name, f"beyond {mark}" if mark else "from its start")
+        with cached(self._screened(mark, before)) as rows:
+            yield self.reduce(self._usable(rows, mark, strict))
+
+    def _screened(self, mark: datetime | None, before: datetime | None) -> DataFrame:
+        return self.screen(self.log.between(mark, before)).select(*self.typed, "reason", if_rejected("record_content"))
+
+    def _usable(self, screened: DataFrame, mark: datetime | None, strict: bool) -> DataFrame:
+        accepted, rejected = split_bad_records(screened)
+        # The rejects are stored first: once the table has changed, its mark hides them from a retry.
+        self._quarantine(rejected, mark)
+        return (fail_on_bad_records(screened, "record_content") if strict else accepted).select(*self.typed)
 
     def _quarantine(self, rejected: DataFrame, mark: datetime | None) -> None:
         if mark is None:

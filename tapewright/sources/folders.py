@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+GLOB_CHARACTERS = frozenset("*?[]{}\\")
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:

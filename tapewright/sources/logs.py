@@ -1,5 +1,6 @@
 """Parquet tables that only grow, by loads that can be repeated after a stop."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
@@ -15,6 +16,8 @@ from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_of_fol
 from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
 from tapewright.sources.topics import ParquetFeed
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class AppendLog:
@@ -22,16 +25,23 @@ class AppendLog:
 
     Readers see a load only once it is finished, and writing a load again replaces it. A retry under
     the same name therefore neither loses nor doubles rows.
+
+    Every task writes a file to each of its days. Where rows are few or their days are mixed, those files would
+    be tiny, so a ``rebalanced`` log shuffles each day's rows together first.
     """
 
     folder: Folder
     schema: str
     day: Column
+    rebalanced: bool = False
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store the schema's columns of these rows. A column that they lack is null."""
         filed = rows.to(StructType.fromDDL(self.schema)).withColumn(DAY_COLUMN, self.day)
+        if self.rebalanced:
+            filed = filed.hint("rebalance", DAY_COLUMN)
         marking_writer(filed).partitionBy(DAY_COLUMN).parquet((self.folder / f"load={load}").path)
+        logger.info("Appended %s to %s", load, self.folder.path)
 
     def has(self, load: str) -> bool:
         return (self.folder / f"load={load}").is_finished()

@@ -1,5 +1,6 @@
 """Plain Parquet tables that are replaced or upserted, by one writer at a time."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -11,6 +12,8 @@ from tapewright.operators.merge import high_water_mark, merge_by_key, newer_than
 from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, day_of_folder, distinct_days
 from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty_frame, marking_writer, unique_name
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -121,6 +124,7 @@ class Table:
         # A dynamic overwrite passes over the days that have lost all their rows.
         for name in self.folder.holding(f"_{change}"):
             marking_writer(empty_frame(self.folder.spark, self.schema)).parquet((self.folder / name).path)
+        logger.info("Wrote %s", self.folder.path)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         rows = rows.to(StructType.fromDDL(self.schema))

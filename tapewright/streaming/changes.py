@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import MEASURES_SCHEMA, Lake
 from tapewright.models.prices import MEASURES, priced_bars, trade_date
-from tapewright.operators.joins import lookup
 from tapewright.operators.rows import latest_per_key
 from tapewright.operators.series import Series, greatest_of, number_runs, with_history
 from tapewright.sources.days import distinct_days
@@ -34,7 +33,7 @@ def tick_changes(lake: Lake) -> AppendLog:
 
 def price_alerts(lake: Lake) -> AppendLog:
     schema = f"{_TICK_SCHEMA}, close_price double, previous_close double, change_ratio double"
-    return AppendLog(lake.live / "price_alerts", schema, trade_date())
+    return AppendLog(lake.live / "price_alerts", schema, trade_date(), rebalanced=True)
 
 
 def drop_resends(ticks: DataFrame, earlier_changes: DataFrame) -> DataFrame:
@@ -45,12 +44,9 @@ def drop_resends(ticks: DataFrame, earlier_changes: DataFrame) -> DataFrame:
     known = earlier_changes.select("*", bar).join(arrived.select("bar").distinct(), "bar", "left_semi")
     last_changes = latest_per_key(known, ["bar"], ["revision"])
     timeline = arrived.unionByName(last_changes, allowMissingColumns=True).select("*", _offset_block())
-    runs = number_runs(timeline, Series(["bar"], "block", "message_offset"), MEASURES)
-    changes = runs.where(F.col("starts_run") & F.col("revision").isNull()).drop("revision")
-    # The remembered change is run 1 of its bar, so the revisions before it come on top.
-    forgotten = last_changes.select("bar", (F.col("revision") - 1).alias("forgotten"))
-    revision = (F.col("run_no") + F.zeroifnull("forgotten")).cast("int")
-    return lookup(changes, forgotten, "bar").select(*ticks.columns, revision.alias("revision"))
+    runs = number_runs(timeline, Series(["bar"], "block", "message_offset"), MEASURES, F.coalesce("revision", F.lit(1)))
+    changes = runs.where(F.col("starts_run") & F.col("revision").isNull())
+    return changes.select(*ticks.columns, F.col("run_no").cast("int").alias("revision"))
 
 
 def stream_drop_resends(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

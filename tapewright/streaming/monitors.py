@@ -15,10 +15,12 @@ from tapewright.operators.joins import lookup
 from tapewright.sources.days import distinct_days
 from tapewright.sources.logs import RawLog
 from tapewright.sources.tables import Table
-from tapewright.streaming.runner import start_batches
+from tapewright.streaming.runner import start_batches, state_partitions
 
 HEALTH_WINDOW = "10 minutes"
 HEALTH_SLIDE = "5 minutes"
+# Tasks add up their counts before the shuffle, so the state is a few rows a batch whatever the feed's volume.
+HEALTH_STATE_PARTITIONS = 2
 SESSION_GAP = 5 * MINUTE
 LANDING_DEADLINE = 10 * MINUTE
 
@@ -65,7 +67,8 @@ def stream_topic_health(messages: DataFrame, lake: Lake, interval: str | None =
     def handle(changed_windows: DataFrame, _load: str) -> None:
         topic_health(lake).upsert(changed_windows)
 
-    return start_batches(counts, handle, lake.checkpoint("topic_health"), interval)
+    with state_partitions(messages.sparkSession, HEALTH_STATE_PARTITIONS):
+        return start_batches(counts, handle, lake.checkpoint("topic_health"), interval)
 
 
 def session_pieces(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -146,7 +149,7 @@ def stream_overdue_messages(
 ) -> StreamingQuery:
     """Keep ``unlanded_messages`` current from the feed and the raw price log, whichever of them runs ahead."""
     waiting = unlanded_messages(lake)
-    landings = RawLog(lake.live / "landings", f"{_SEND_SCHEMA}, ingestion_time timestamp")
+    landings = RawLog(lake.live / "landings", f"{_SEND_SCHEMA}, ingestion_time timestamp", rebalanced=True)
     margin = timedelta(microseconds=1)
 
     def handle(batch: DataFrame, load: str) -> None:

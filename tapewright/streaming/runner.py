@@ -1,8 +1,9 @@
 """Starting a stream that handles its batches as DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.sources.folders import Folder
@@ -29,3 +30,18 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint.path)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started in a ``with`` block that many state stores, each of which writes files every batch.
+
+    A stream takes the number from the session's shuffle partitions when it first starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

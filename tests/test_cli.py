@@ -65,6 +65,17 @@ def test_loading_and_repairing_a_lake(run, spark, lake, small_dir, tmp_path):
     assert all("Close" not in json.loads(text) for (text,) in tuples(companies, "record_content"))
 
 
+def test_a_mistyped_lake_is_not_built_from_nothing(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Nothing has been loaded"):
+        run(f"build --lake {tmp_path}/typo")
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_root_that_spark_would_read_as_a_pattern_is_refused(run, tmp_path):
+    with pytest.raises(ValueError, match="cannot hold"):
+        run(f"build --lake {tmp_path}/[old]")
+
+
 def test_named_queries_are_listed_shown_and_written(run, spark, small_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(catalog.named_queries())
     assert "|ticker" in run(f"query latest_tracked_bars --data {small_dir}")
