@@ -38,15 +38,9 @@ def staged_file_overlap(lines: DataFrame, price_log: DataFrame, company_log: Dat
     staged = lines.where(F.trim("line_text") != "").select(
         F.struct("put_at", "file_id", "file_name").alias("upload"), _digest("line_text")
     )
-    loaded = price_log.unionByName(company_log).select(_digest("record_content"), F.lit(True).alias("is_loaded"))
-    # The stage is far smaller than the logs, so only the few raw rows that it repeats are kept for grouping.
-    repeated = lookup(loaded, staged.select("digest").distinct(), "digest", "left_semi")
-    texts = (
-        staged.unionByName(repeated, allowMissingColumns=True)
-        .groupBy("digest")
-        .agg(F.min("upload").alias("first_upload"), (F.count("is_loaded") > 0).alias("is_loaded"))
-    )
-    is_loaded, is_first = F.col("is_loaded"), F.col("upload") == F.col("first_upload")
+    loaded = price_log.unionByName(company_log).groupBy(_digest("record_content")).count()
+    texts = staged.groupBy("digest").agg(F.min("upload").alias("first_upload")).join(loaded, "digest", "left")
+    is_loaded, is_first = F.col("count").isNotNull(), F.col("upload") == F.col("first_upload")
     return (
         lookup(staged, texts, "digest")
         .groupBy("upload.file_id", "upload.file_name", "upload.put_at")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
-from tapewright.models.prices import MEASURES, VERSION_ORDER, bar_identity, trade_date, transaction_id
+from tapewright.models.prices import BAR_IDENTITY, MEASURES, VERSION_ORDER, bar_identity, trade_date, transaction_id
 from tapewright.operators.rows import latest_per_key
 
 SETTLING_LIMITS = {"within_two_minutes": 2 * MINUTE, "within_one_hour": HOUR, "within_one_day": DAY}
@@ -60,7 +60,7 @@ def settling_times(ticks: DataFrame) -> DataFrame:
         F.min(seconds_between("trade_time", "ingestion_time")).alias("wait"),
         F.max(F.struct("ingestion_time", "processing_time")).alias("last_seen"),
     )
-    final = latest_per_key(versions, ["bar_millis", "bar_ticker"], ["last_seen", *MEASURES])
+    final = latest_per_key(versions, BAR_IDENTITY, ["last_seen", *MEASURES])
     wait = F.col("wait")
     settled = (F.count_if(wait <= limit.total_seconds()).alias(name) for name, limit in SETTLING_LIMITS.items())
     return final.groupBy("trade_date").agg(F.count("*").alias("bars"), *settled, F.max(wait).alias("longest_wait"))
@@ -71,7 +71,7 @@ def daily_merge_log(ticks: DataFrame) -> DataFrame:
     bar_days = ticks.groupBy(*bar_identity(), utc_date("ingestion_time").alias("run_date")).agg(
         F.count("*").alias("ticks"), F.max("ingestion_time").alias("last_load")
     )
-    is_first_day = F.col("run_date") == F.min("run_date").over(Window.partitionBy("bar_millis", "bar_ticker"))
+    is_first_day = F.col("run_date") == F.min("run_date").over(Window.partitionBy(*BAR_IDENTITY))
     runs = (
         bar_days.withColumn("is_new", is_first_day)
         .groupBy("run_date")

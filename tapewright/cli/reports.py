@@ -1,12 +1,39 @@
-"""The commands that list and run the named queries."""
+"""The commands that only read: reports on a lake's stored tables, and the named queries."""
 
 import inspect
 from argparse import ArgumentTypeError, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tapewright.analytics import candles, daily, sectors
+from tapewright.audits import coverage
 from tapewright.catalog import Query, named_queries
-from tapewright.cli.options import DATA, Command, option
+from tapewright.cli.options import DATA, LAKE, Command, filled_lake_of, lake_of, option
+
+# Each is a function of price staging and the dimension.
+REPORTS = {
+    "daily_candles": lambda prices, _: candles.daily_candles(prices),
+    "daily_returns": lambda prices, _: daily.daily_returns(prices),
+    "market_breadth": lambda prices, _: daily.market_breadth(prices),
+    "bar_gaps": lambda prices, _: coverage.bar_gaps(prices),
+    "latest_quote_board": daily.latest_quote_board,
+    "top_movers_by_sector": lambda prices, dimension: sectors.top_movers(daily.daily_returns(prices), dimension),
+    "sector_index": lambda prices, dimension: sectors.sector_index(daily.daily_returns(prices), dimension),
+    "turnover_rollup": sectors.turnover_rollup,
+    "orphan_price_tickers": coverage.orphan_price_tickers,
+}
+
+
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Compute a report from a lake's stored tables, without going back to the raw logs."""
+    lake = lake_of(spark, options)
+    _deliver(REPORTS[options.name](lake.price_staging.published(), lake.dimension.published()), options.output)
+
+
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over a lake's raw logs, staging tables and marts."""
+    filled_lake_of(spark, options).register_views()
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def queries(_spark: None, _options: Namespace) -> None:
@@ -17,9 +44,15 @@ def queries(_spark: None, _options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a data folder."""
-    rows = options.name(spark, options.data)
-    if options.output:
-        rows.write.parquet(options.output)
+    settings = {"model_path": options.model_path} if options.model_path else {}
+    if settings and "model_path" not in inspect.signature(options.name).parameters:
+        raise ValueError(f"{options.name.__name__} has no model to keep")
+    _deliver(options.name(spark, options.data, **settings), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=False)
 
@@ -31,5 +64,11 @@ def _named_query(name: str) -> Query:
 
 
 _OUTPUT = option("--output", metavar="DIR", help="a new folder for the result as Parquet (default: show its top)")
+_MODEL_PATH = option("--model-path", metavar="DIR", help="a new folder in which to keep the model that a query fits")
 
-COMMANDS = (Command(queries, needs_spark=False), Command(query, (option("name", type=_named_query), DATA, _OUTPUT)))
+COMMANDS = (
+    Command(report, (option("name", choices=REPORTS), *LAKE, _OUTPUT)),
+    Command(sql, (option("statement"), *LAKE, _OUTPUT)),
+    Command(queries, needs_spark=False),
+    Command(query, (option("name", type=_named_query), DATA, _OUTPUT, _MODEL_PATH)),
+)

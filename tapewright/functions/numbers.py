@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take "1.5d", "0x1p3" and "NaN", so the shape of the text is checked first.
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-# Below this size a double holds every whole number exactly.
-EXACT_INTEGER_LIMIT = 2.0**53
 
 
 def is_finite(value: Column | str) -> Column:

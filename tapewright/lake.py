@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tapewright.functions.times import utc_date
 from tapewright.models.prices import trade_date
@@ -142,6 +143,20 @@ class Lake:
     def failing_fact_rows(self) -> Table:
         return Table(self.quarantine / "fact_stock_prices", f"column_name string, check_name string, {FACT_SCHEMA}")
 
+    def register_views(self) -> None:
+        """Let ``spark.sql`` see the raw logs, staging and the marts as they are now, under their folders' names.
+
+        Raw documents come as variants, so a query can reach into them with ``record_content:ticker::string``.
+        """
+        for log in (self.raw_prices, self.raw_companies):
+            documents = log.read().withColumn("record_content", F.try_parse_json("record_content"))
+            documents.createOrReplaceTempView(log.folder.name)
+        for table in (self.price_staging, self.company_staging, self.dimension, self.fact, self.company_history):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.folder.name)
+            else:
+                self.spark.catalog.dropTempView(table.folder.name)
+
     def _rejected_raw_rows(self, name: str) -> Table:
         return Table(self.quarantine / name, f"{RAW_SCHEMA}, reason string", day=utc_date("ingestion_time"))
 

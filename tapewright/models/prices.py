@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from tapewright.functions.documents import holds_object
 from tapewright.functions.evaluation import computed_once, unpacked
 from tapewright.functions.keys import key_part, surrogate_key
-from tapewright.functions.numbers import (
-    EXACT_INTEGER_LIMIT,
-    finite,
-    is_finite,
-    nearest_integer,
-    safe_double,
-    safe_integer,
-)
+from tapewright.functions.numbers import finite, is_finite, nearest_integer, safe_double, safe_integer
 from tapewright.functions.times import parse_instant, parse_wall_clock, utc_instant, utc_wall_clock, wall_clock_text
 from tapewright.operators.rows import fail_on_bad_records, latest_per_key, split_bad_records
 
@@ -35,6 +28,7 @@ MEASURES = (*PRICES, "volume")
 # Among the versions of a bar the greatest of these wins. A load shares one ingestion time, so ties are routine.
 VERSION_ORDER = ("ingestion_time", "processing_time", *MEASURES, "trade_timestamp")
 
+BAR_IDENTITY = ("bar_millis", "bar_ticker")
 TICK_COLUMNS = ("ticker", *MEASURES, "trade_timestamp", "processing_time", "ingestion_time")
 STAGING_COLUMNS = ("ticker", *MEASURES, "trade_timestamp", "ingestion_time", "transaction_id")
 
@@ -49,7 +43,8 @@ def screen_ticks(raw: DataFrame, default: int | None = 0) -> DataFrame:
         *raw.columns,
         "ticker",
         "event_time",
-        *(_measure(name, default) for name in MEASURES),
+        *(_price(MEASURE_KEYS[name], default).alias(name) for name in PRICES),
+        _volume(MEASURE_KEYS["volume"], default).alias("volume"),
         computed_once(parse_wall_clock(F.col("event_time"))).alias("trade_timestamp"),
         parse_instant(F.col("event_time")).alias("trade_time"),
         parse_wall_clock(F.col("processing_time")).alias("processing_time"),
@@ -72,14 +67,15 @@ def transaction_id(ticker: str = "ticker") -> Column:
 
 
 def bar_identity() -> list[Column]:
-    """Values that are equal exactly where ``transaction_id`` is, and cheaper to compute, sort and shuffle."""
-    millis = F.unix_millis(utc_instant(F.col("trade_timestamp")))
-    return [millis.alias("bar_millis"), key_part(F.col("ticker")).alias("bar_ticker")]
+    """The ``BAR_IDENTITY`` columns: equal exactly where ``transaction_id`` is, but cheaper to compute and shuffle."""
+    values = F.unix_millis(utc_instant(F.col("trade_timestamp"))), key_part(F.col("ticker"))
+    return [value.alias(name) for value, name in zip(values, BAR_IDENTITY)]
 
 
 def latest_versions(ticks: DataFrame) -> DataFrame:
     """The winning tick of each bar with its ``transaction_id``, even if all its measures are 0."""
-    return latest_per_key(ticks.select(*TICK_COLUMNS), bar_identity(), VERSION_ORDER).select("*", transaction_id())
+    bars = ticks.select(*TICK_COLUMNS, *bar_identity())
+    return latest_per_key(bars, BAR_IDENTITY, VERSION_ORDER).select(*TICK_COLUMNS, transaction_id())
 
 
 def stg_stock_prices(raw: DataFrame) -> DataFrame:
@@ -120,20 +116,24 @@ def provider_bars_as_staging(minute_bars: DataFrame) -> DataFrame:
 
 
 def _tick_fields(raw: DataFrame) -> DataFrame:
-    """Add the fields of ``TICK_SCHEMA``, and ``measure_texts`` where those do not tell the whole story.
+    """Add the fields of ``TICK_SCHEMA``, and the ``texts`` of the measures where a tick does not fit it.
 
     Nearly all measures are JSON numbers, which the parser reads straight into doubles. Only a tick with some
-    other value, or with a volume too great for a double, is parsed a second time, for the texts of its measures.
+    other value is parsed a second time.
     """
     tick = F.from_json("record_content", f"{TICK_SCHEMA}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"})
-    needs_texts = F.col("_misfit").isNotNull() | (F.abs(MEASURE_KEYS["volume"]) >= EXACT_INTEGER_LIMIT)
-    as_texts = ", ".join(f"{key} string" for key in MEASURE_KEYS.values())
-    texts = F.try_parse_json(F.when(needs_texts, F.col("record_content"))).try_cast(f"struct<{as_texts}>")
-    return raw.select("*", unpacked(tick)).withColumn("measure_texts", texts)
+    texts = F.from_json("_misfit", ", ".join(f"{key} string" for key in MEASURE_KEYS.values()))
+    return raw.select("*", unpacked(tick)).withColumn("texts", texts)
+
+
+def _price(key: str, default: int | None) -> Column:
+    return F.coalesce(finite(F.col(key)), safe_double(F.col("texts")[key], default))
 
 
-def _measure(name: str, default: int | None) -> Column:
-    """One typed measure of ``_tick_fields``."""
-    key, texts = MEASURE_KEYS[name], F.col("measure_texts")
-    from_number, from_text = (nearest_integer, safe_integer) if name == "volume" else (finite, safe_double)
-    return F.coalesce(F.when(texts.isNull(), from_number(F.col(key))), from_text(texts[key], default)).alias(name)
+def _volume(key: str, default: int | None) -> Column:
+    number = F.col(key)
+    # A double that is huge, or lies on a half, may have lost the digits that decide. Those are read again exactly.
+    is_decided = (F.abs(number) < 2.0**52) & (F.abs(number % 1) != 0.5)
+    exact = F.from_json("record_content", f"{key} decimal(38,0)")[key].try_cast("long")
+    whole = F.when(is_decided, nearest_integer(number)).when(F.abs(number) <= 2.0**63, exact)
+    return F.coalesce(whole, safe_integer(F.col("texts")[key], default))

@@ -55,7 +55,8 @@ def _place_in_panels(members: DataFrame, panel_size: int) -> DataFrame:
     """Give each member a ``panel`` among its group's ``panels``, and a ``slot`` there that ascends with its name."""
     counts = members.groupBy("group").agg(F.ceil(F.count("*") / panel_size).alias("panels"))
     panelled = lookup(members, counts, "group").withColumn("panel", F.pmod(F.xxhash64("member"), "panels"))
-    slot = F.row_number().over(Window.partitionBy("group", "panel").orderBy("member")) - 1
+    # As two columns, the key would let Spark keep the join's partitioning, with a whole group in one task.
+    slot = F.row_number().over(Window.partitionBy(F.struct("group", "panel")).orderBy("member")) - 1
     return panelled.select("member", "group", "panels", "panel", slot.alias("slot"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewright.operators.joins import lookup
 
 
-def exact_median(rows: DataFrame, key: str, value: str, slices: int = 64) -> DataFrame:
+def exact_median(rows: DataFrame, key: str, value: str, slices: int = 500) -> DataFrame:
     """Each non-null key's ``median`` of a non-null column, and its ``count``.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory. Here a sketch first
@@ -19,8 +19,10 @@ def exact_median(rows: DataFrame, key: str, value: str, slices: int = 64) -> Dat
     bracketed = lookup(rows.select(key, value), rows.groupBy(key).agg(bracket.alias("bracket")), key, "inner")
     number, low, high = F.col(value), F.col("bracket")[0], F.col("bracket")[1]
     level = F.when(number < low, float("-inf")).when(number > high, float("inf")).otherwise(number)
+    # Grouping by a struct does not rely on the join's partitioning, which leaves Spark free to split a hot key there.
+    cells = bracketed.groupBy(F.struct(key, level.alias("level")).alias("cell"))
     # The upper middle value may be the first one above the bracket, which the minimum of that level gives.
-    levels = bracketed.groupBy(key, level.alias("level")).agg(F.count("*").alias("size"), F.min(value).alias(value))
+    levels = cells.agg(F.count("*").alias("size"), F.min(value).alias(value)).select("cell.*", "size", value)
     group = Window.partitionBy(key)
     ranked = levels.withColumns(
         {"last_rank": F.sum("size").over(group.orderBy("level")), "count": F.sum("size").over(group)}

@@ -1,11 +1,15 @@
-"""Fitting the number of tasks to the size of the input."""
+"""Fitting a plan to the size of its input."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark gives a scan task at least this many bytes of a file, which for compressed JSON is seconds of parsing.
 LEAST_SPLIT_BYTES = 4 * 2**20
 # Less than this is not worth a task of its own.
 LEAST_TASK_BYTES = 256 * 2**10
+# The most that is copied to every executor, and what a row costs there on top of its values.
+BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 64
 
 
 def scanned_bytes(scan: DataFrame) -> int:
@@ -19,3 +23,10 @@ def spread(scan: DataFrame) -> DataFrame:
     tasks = min(cores, size // LEAST_TASK_BYTES)
     is_underused = tasks > 1 and 2 * size < cores * LEAST_SPLIT_BYTES
     return scan.repartition(tasks) if is_underused else scan
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is within ``BROADCAST_BYTES``. The size of its compressed files would not tell."""
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + ROW_OVERHEAD_BYTES
+    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return size <= BROADCAST_BYTES

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,7 @@ from tapewright.lake import Lake
 from tapewright.models import companies, marts
 from tapewright.models.prices import trade_date
 from tapewright.operators.merge import without_keys
+from tapewright.operators.sizing import fits_broadcast
 from tapewright.plans.merging import find_changes
 from tapewright.plans.staging import company_staging, price_staging
 from tapewright.sources.days import Days, distinct_days
@@ -41,8 +42,15 @@ def publish_dimension(lake: Lake) -> None:
 
 
 def publish_fact(lake: Lake) -> None:
-    """Rebuild the fact from price staging and the dimension."""
-    lake.fact.overwrite(_full_fact(lake))
+    """Rebuild the fact from price staging and the dimension.
+
+    If the company keys are small enough to broadcast, the bars stay filed by day and are never shuffled.
+    """
+    _recover_fact_inputs(lake)
+    fact, keys = lake.fact, lake.dimension.read().select("ticker", "company_pk")
+    if fits_broadcast(keys):
+        fact, keys = replace(fact, rebalanced=False), F.broadcast(keys)
+    fact.overwrite(marts.fact_stock_prices(lake.price_staging.read(), keys))
 
 
 def publish_company_history(lake: Lake) -> None:
@@ -72,11 +80,7 @@ def build_star_schema(lake: Lake, full: bool = False, before: datetime | None =
 
 def check_star_schema(lake: Lake) -> CheckOutcome:
     """Test the published marts. A failure is reported, and leaves them published."""
-    # A missing table reads as an empty one, which would pass every check.
-    for mart in (lake.dimension, lake.fact):
-        if not mart.exists():
-            raise FileNotFoundError(f"{mart.folder.path} has not been published")
-    outcome = CheckOutcome(marts.quality_report(lake.dimension.read(), lake.fact.read()).collect())
+    outcome = CheckOutcome(marts.quality_report(lake.dimension.published(), lake.fact.published()).collect())
     for row in outcome.rows:
         if not row.passed:
             logger.warning("%s.%s fails %s %d times", row.table_name, row.column_name, row.check_name, row.failures)
@@ -101,6 +105,7 @@ def refresh_fact(lake: Lake) -> DataFrame:
     Comparing content, unlike following a high-water mark, also catches repairs of staging and companies
     that arrived after their prices. Unchanged days are only summed up, not compared row by row or rewritten.
     """
+    _recover_fact_inputs(lake)
     lake.fact.recover()
     days = _changed_days(lake.fact.read(), _full_fact(lake))
     stored, wanted = lake.fact.read(days), _full_fact(lake, days)
@@ -111,9 +116,12 @@ def refresh_fact(lake: Lake) -> DataFrame:
     return changes
 
 
-def _full_fact(lake: Lake, days: Days | None = None) -> DataFrame:
+def _recover_fact_inputs(lake: Lake) -> None:
     lake.price_staging.recover()
     lake.dimension.recover()
+
+
+def _full_fact(lake: Lake, days: Days | None = None) -> DataFrame:
     return marts.fact_stock_prices(lake.price_staging.read(days), lake.dimension.read())
 
 

@@ -18,6 +18,16 @@ def distinct_days(rows: DataFrame, day: Column) -> Days:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def with_day(rows: DataFrame, day: Column, rebalanced: bool) -> DataFrame:
+    """Add the column that rows are filed by.
+
+    Every task writes a file to each of its days, which makes tiny files where rows are few or days are mixed.
+    Rebalancing shuffles each day's rows together, and still splits a large day among many tasks.
+    """
+    filed = rows.withColumn(DAY_COLUMN, day)
+    return filed.hint("rebalance", DAY_COLUMN) if rebalanced else filed
+
+
 def day_folder(day: date | None) -> str:
     return f"{DAY_COLUMN}={day or NO_DAY}"
 

@@ -77,8 +77,9 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, (parent / unique_name(label)).path)
         self.create()
 
-    def remove(self) -> None:
-        path, file_system = self._in_hadoop()
+    def remove(self, entry: str = "") -> None:
+        """Remove an entry of this folder, or else all of it."""
+        path, file_system = (self / entry)._in_hadoop()
         file_system.delete(path, True)
 
     def remove_on_exit(self) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tapewright.functions.times import utc_date
 from tapewright.operators.merge import newer_than
 from tapewright.sources.datasets import RAW_SCHEMA
-from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_of_folder
+from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_of_folder, with_day
 from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
 from tapewright.sources.topics import ParquetFeed
 
@@ -24,10 +24,8 @@ class AppendLog:
     """A table that grows by named loads, each in a folder of its own and filed by ``day`` within it.
 
     Readers see a load only once it is finished, and writing a load again replaces it. A retry under
-    the same name therefore neither loses nor doubles rows.
-
-    Every task writes a file to each of its days. Where rows are few or their days are mixed, those files would
-    be tiny, so a ``rebalanced`` log shuffles each day's rows together first.
+    the same name therefore neither loses nor doubles rows. A ``rebalanced`` log shuffles each day's rows
+    together before it writes them.
     """
 
     folder: Folder
@@ -37,9 +35,7 @@ class AppendLog:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store the schema's columns of these rows. A column that they lack is null."""
-        filed = rows.to(StructType.fromDDL(self.schema)).withColumn(DAY_COLUMN, self.day)
-        if self.rebalanced:
-            filed = filed.hint("rebalance", DAY_COLUMN)
+        filed = with_day(rows.to(StructType.fromDDL(self.schema)), self.day, self.rebalanced)
         marking_writer(filed).partitionBy(DAY_COLUMN).parquet((self.folder / f"load={load}").path)
         logger.info("Appended %s to %s", load, self.folder.path)
 

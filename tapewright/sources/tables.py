@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tapewright.operators.merge import high_water_mark, merge_by_key, newer_than, without_keys
-from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, day_of_folder, distinct_days
+from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, day_of_folder, distinct_days, with_day
 from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty_frame, marking_writer, unique_name
 
 logger = logging.getLogger(__name__)
@@ -20,13 +20,15 @@ class Table:
     """A folder of Parquet files with a declared schema and, for upserts, a ``key``.
 
     With ``day``, an expression over its columns, the rows are filed in one folder per day, and a change
-    rewrites only the days that it touches. A row's key must determine its day.
+    rewrites only the days that it touches. A row's key must determine its day. Each day's rows are shuffled
+    together before they are written, unless they come that way and ``rebalanced`` is turned off.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
     day: Column | None = None
+    rebalanced: bool = True
 
     def exists(self) -> bool:
         return self.folder.is_finished()
@@ -47,6 +49,12 @@ class Table:
             return self._scan(self.folder).drop(DAY_COLUMN)
         return self.folder.read_parquet(self.schema, self._day_folders(days))
 
+    def published(self) -> DataFrame:
+        """``read`` for reports and checks, which must not take a missing table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.folder.path} has not been published")
+        return self.read()
+
     def high_water_mark(self, column: str) -> datetime | None:
         """The latest instant in a column, or None if it has none.
 
@@ -81,6 +89,8 @@ class Table:
         self._flag(days, draft.name)
         self._writer(self._filed(rows)).parquet((draft / "rows").path)
         self._publish(draft)
+        # The rows go first. A half-removed draft must not lose the flag that keeps it from being published again.
+        draft.remove("rows")
         draft.remove()
 
     def upsert(
@@ -128,8 +138,7 @@ class Table:
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         rows = rows.to(StructType.fromDDL(self.schema))
-        # Without rebalancing, every task writes a small file to every day. Large days are still split.
-        return rows if self.day is None else rows.withColumn(DAY_COLUMN, self.day).hint("rebalance", DAY_COLUMN)
+        return rows if self.day is None else with_day(rows, self.day, self.rebalanced)
 
     def _writer(self, filed: DataFrame) -> DataFrameWriter:
         return marking_writer(filed) if self.day is None else marking_writer(filed).partitionBy(DAY_COLUMN)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import MEASURES_SCHEMA, Lake
 from tapewright.models.prices import MEASURES, priced_bars, trade_date
+from tapewright.operators.joins import lookup
 from tapewright.operators.rows import latest_per_key
 from tapewright.operators.series import Series, greatest_of, number_runs, with_history
 from tapewright.sources.days import distinct_days
@@ -41,8 +42,8 @@ def drop_resends(ticks: DataFrame, earlier_changes: DataFrame) -> DataFrame:
     # As a struct, a bar with a null ticker or time is a key like any other.
     bar = F.struct("ticker", "trade_timestamp").alias("bar")
     arrived = ticks.select("*", bar)
-    known = earlier_changes.select("*", bar).join(arrived.select("bar").distinct(), "bar", "left_semi")
-    last_changes = latest_per_key(known, ["bar"], ["revision"])
+    known = lookup(earlier_changes.select("*", bar), arrived.select("bar").distinct(), "bar", "left_semi")
+    last_changes = latest_per_key(known, ["trade_timestamp", "ticker"], ["revision"])
     timeline = arrived.unionByName(last_changes, allowMissingColumns=True).select("*", _offset_block())
     runs = number_runs(timeline, Series(["bar"], "block", "message_offset"), MEASURES, F.coalesce("revision", F.lit(1)))
     changes = runs.where(F.col("starts_run") & F.col("revision").isNull())

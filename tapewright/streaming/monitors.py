@@ -158,9 +158,11 @@ def stream_overdue_messages(
         first, last = new_sends.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
         if not landings.has(load):
             landings.append(relevant, load)
+        # Waiting messages have met all earlier landings. New ones also need the stored landings of their time.
         if first is not None:
             start, end = datetime_from_micros(first), datetime_from_micros(last) + LANDING_DEADLINE
-            relevant = relevant.unionByName(landings.between(start - margin, end + margin))
+            outside = relevant.where(~F.col("ingestion_time").between(start, end))
+            relevant = landings.between(start - margin, end + margin).unionByName(outside)
         # A landing just after midnight can settle a message of the day before.
         times = F.array("sent_at", "ingestion_time", shift_instant("ingestion_time", -LANDING_DEADLINE))
         days = distinct_days(batch.select(F.explode(times).alias("time")), utc_date("time"))

@@ -7,7 +7,7 @@ from tapewright.operators.quantiles import exact_median
 from tests.building import mapping
 
 
-@pytest.mark.parametrize("slices", [2, 64])
+@pytest.mark.parametrize("slices", [2, 64, 500])
 def test_the_median_is_exact_for_groups_of_any_shape(frame, slices):
     random = Random(2)
     groups = {f"{size} values": [random.gauss(0, 1) for _ in range(size)] for size in (*range(1, 70), 5000, 5001)}

@@ -1,13 +1,18 @@
 import json
+import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapewright import catalog
 from tapewright.cli import main
 from tapewright.cli.options import CHECKS_FAILED
+from tapewright.cli.reports import REPORTS
 from tapewright.lake import Lake
+from tapewright.sources.datasets import RAW_SCHEMA
 from tapewright.streaming import current, enrichment, monitors
 from tests.building import at, bag, envelope, tick, tuples, write_data_folder
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -15,7 +20,7 @@ def run(spark, capsys):
     """Run a command line, require an exit status, and give what was printed."""
 
     def run_line(line: str, status: int = 0) -> str:
-        assert main(line.split()) == status
+        assert main(shlex.split(line)) == status
         return capsys.readouterr().out
 
     return run_line
@@ -65,6 +70,31 @@ def test_loading_and_repairing_a_lake(run, spark, lake, small_dir, tmp_path):
     assert all("Close" not in json.loads(text) for (text,) in tuples(companies, "record_content"))
 
 
+def test_reports_on_a_lake_equal_the_queries_of_the_same_name(run, lake, odd_dir, tmp_path):
+    run(f"build --lake {lake.root} --archive {odd_dir}")
+    for name in REPORTS:
+        run(f"report {name} --lake {lake.root} --output {tmp_path}/{name}")
+        assert_same_rows(pq.read_table(tmp_path / name), run_sql(catalog.sql_statement(name), odd_dir))
+
+
+def test_sql_sees_every_layer_and_reaches_into_raw_documents(run, spark, frame, lake, tmp_path):
+    lake.raw_prices.append(frame(RAW_SCHEMA, [(tick("AAA", "02-03 14:30", 1.5), at("02-03 14:31"))]), "first")
+    lake.raw_companies.append(frame(RAW_SCHEMA, [(envelope("AAA", staff=12), at("02-03 00:20"))]), "first")
+    run(f"build --lake {lake.root}")
+    statement = """SELECT close_price, record_content:raw_data.staff::int AS staff
+                   FROM fact_stock_prices JOIN dim_company USING (company_pk)
+                   JOIN company_info_json ON record_content:ticker::string = dim_company.ticker"""
+    run(f'sql "{statement}" --lake {lake.root} --output {tmp_path}/result')
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [(1.5, 12)]
+
+
+def test_a_query_keeps_its_model_where_it_is_told_to(run, small_dir, tmp_path):
+    run(f"query return_factor_model --data {small_dir} --model-path {tmp_path}")
+    assert {path.name for path in tmp_path.iterdir()} == {"factor_returns", "loadings"}
+    with pytest.raises(ValueError, match="has no model"):
+        run(f"query daily_candles --data {small_dir} --model-path {tmp_path}")
+
+
 def test_a_mistyped_lake_is_not_built_from_nothing(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been loaded"):
         run(f"build --lake {tmp_path}/typo")

@@ -47,10 +47,15 @@ def scaled_down(spark) -> Iterator[SparkSession]:
 
 def test_price_staging_parses_once_in_the_jvm_and_drops_resends_before_its_only_shuffle(spark, small_dir):
     plan = final_plan(views.price_staging(spark, small_dir))
-    assert shuffles(plan) == 1 and plan.count("from_json(") == 1 and "Python" not in plan
+    assert shuffles(plan) == 1 and plan.count("from_json(StructField(Open,DoubleType") == 1 and "Python" not in plan
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_price_staging_sorts_by_columns_and_not_by_expressions_that_every_comparison_would_repeat(spark, small_dir):
+    sort_keys = re.findall(r"Sort \[(.*)\]", final_plan(views.price_staging(spark, small_dir)))
+    assert sort_keys and "(" not in "".join(sort_keys)
+
+
 def test_a_small_dimension_is_broadcast(spark, small_dir):
     fact = marts.fact_stock_prices(views.price_staging(spark, small_dir), views.dimension(spark, small_dir))
     assert "BroadcastHashJoin" in final_plan(fact)

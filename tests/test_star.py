@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tapewright.models import marts
+from tapewright.operators import sizing
 from tapewright.plans import star
 from tapewright.sources.datasets import DOC_SCHEMA, RAW_SCHEMA
 from tests.building import at, bag, envelope, mapping, tick, tuples
@@ -37,6 +38,15 @@ def test_the_daily_run_survives_stops_and_loads_documents_once(frame, lake):
     assert mapping(published, "close_price", "company_name") == {1.0: "Alder", 2.0: "Alder", 3.0: "Larch"}
 
 
+def test_the_fact_is_the_same_when_the_dimension_is_too_large_to_broadcast(lake, monkeypatch):
+    star.build_star_schema(lake)
+    with_broadcast = bag(lake.fact.read())
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", sizing.ROW_OVERHEAD_BYTES)
+    assert not sizing.fits_broadcast(lake.dimension.read().select("ticker"))
+    star.publish_fact(lake)
+    assert bag(lake.fact.read()) == with_broadcast
+
+
 def test_marts_that_were_never_published_do_not_pass(lake):
     with pytest.raises(FileNotFoundError):
         star.check_star_schema(lake)
