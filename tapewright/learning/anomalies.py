@@ -16,11 +16,12 @@ MIN_VOLUME_DEVIATION = 0.5
 
 
 def anomalous_bars(minute_bars: DataFrame, threshold: float = 8.0) -> DataFrame:
-    """Score each priced bar in robust deviations of its own ticker. The greatest score is the ``anomaly_score``.
+    """Score each priced bar in robust deviations of its own ticker.
 
     ``reversal_score`` measures a jump that the next bar takes back, so a move that lasts scores 0.
     ``range_score`` measures how far the close lies outside the bar's own low and high. ``volume_score``
-    measures the log volume above its median. A bar ``is_suspect`` above ``threshold``.
+    measures the log volume above its median. A misprinted close shows in both of the first two, so the
+    ``anomaly_score`` is their sum, or the third if that is more. A bar ``is_suspect`` above ``threshold``.
     """
     measures = ["high_price", "low_price", "close_price", "volume"]
     bar = F.struct("bar_time", "close_price")
@@ -43,7 +44,7 @@ def anomalous_bars(minute_bars: DataFrame, threshold: float = 8.0) -> DataFrame:
     return (
         lookup(bars, _normal_behaviour(bars), "ticker")
         .select("ticker", "bar_time", "close_price", "volume", *scores)
-        .withColumn("anomaly_score", F.greatest(*deviations))
+        .withColumn("anomaly_score", F.greatest(F.col("reversal_score") + F.col("range_score"), "volume_score"))
         .withColumn("is_suspect", F.col("anomaly_score") > threshold)
     )
 
