@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from tapewright.analytics.bars import BAR_SERIES, LONG_BLOCK, are_positive, closes, distinct_bars, has_volume
 from tapewright.analytics.candles import traded_volume
 from tapewright.functions.evaluation import computed_once
-from tapewright.operators.series import Series, greatest_of, total_of, with_decayed_sums, with_history, with_lookback
+from tapewright.functions.times import MINUTE
+from tapewright.operators.series import (
+    Series,
+    greatest_of,
+    longest_block,
+    total_of,
+    with_decayed_sums,
+    with_history,
+    with_lookback,
+)
 
 # The same series, ordered by the number of bars that came before.
 _NUMBERED_SERIES = Series(BAR_SERIES.keys, BAR_SERIES.block, "position")
@@ -73,7 +82,7 @@ def macd_signal(minute_bars: DataFrame, fast: int = 12, slow: int = 26, signal:
         raise ValueError("The signal span must differ from the other two")
     decays = {name: 1 - 2 / (span + 1) for name, span in {"fast": fast, "slow": slow, "signal": signal}.items()}
     terms = {name: (decay * F.col("change"), decay) for name, decay in decays.items()}
-    trails = with_decayed_sums(_price_changes(minute_bars), _NUMBERED_SERIES, terms)
+    trails = with_decayed_sums(_price_changes(minute_bars, min(decays.values())), _NUMBERED_SERIES, terms)
 
     def averaged(name: str) -> Column:
         own, second = decays[name], decays["signal"]
@@ -97,15 +106,15 @@ def relative_strength_index(minute_bars: DataFrame, length: int = 14) -> DataFra
     weight = F.pow(decay, F.least(position - length, F.lit(0))) / length
     moves = {"gain": change, "loss": -change}
     terms = {name: (F.greatest(move, F.lit(0.0)) * weight, decay) for name, move in moves.items()}
-    averages = with_decayed_sums(_price_changes(minute_bars), _NUMBERED_SERIES, terms)
+    averages = with_decayed_sums(_price_changes(minute_bars, decay), _NUMBERED_SERIES, terms)
     share = F.coalesce(F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(0.5))
     return averages.select("ticker", "bar_time", "close_price", F.when(position >= length, 100 * share).alias("rsi"))
 
 
-def _price_changes(minute_bars: DataFrame) -> DataFrame:
+def _price_changes(minute_bars: DataFrame, decay: float) -> DataFrame:
     """The closes with their ``position`` in the ticker's series and their ``change``, both 0 on the first bar."""
     bars = with_history(
-        closes(minute_bars),
+        closes(minute_bars, min(longest_block(decay) * MINUTE, LONG_BLOCK)),
         BAR_SERIES,
         BAR_SERIES.earlier_rows,
         position=total_of(F.lit(1)),

@@ -85,8 +85,10 @@ def publish_history(spark: SparkSession, options: Namespace) -> None:
 
 
 def restate(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a range of trade dates in price staging from the raw log."""
-    repairs.restate_trade_dates(filled_lake_of(spark, options), options.first, options.last)
+    """Refresh price staging, then rebuild a range of its trade dates from the whole raw log."""
+    lake = filled_lake_of(spark, options)
+    staging.price_staging(lake).refresh()
+    repairs.restate_trade_dates(lake, options.first, options.last)
 
 
 def recover_skipped(spark: SparkSession, options: Namespace) -> None:

@@ -63,11 +63,15 @@ def key_count(document: Column | str) -> Column:
     return F.array_size(F.json_object_keys(document))
 
 
+def may_spell(document: Column, *words: str) -> Column:
+    """Whether a text holds one of the words, or an escape that could spell one. This is far cheaper than parsing."""
+    return F.array_contains(F.array(*(document.contains(word) for word in (*words, "\\"))), True)
+
+
 def has_key(document: Column, key: str) -> Column:
     """Whether an object has the top-level key, even with a null value."""
-    # A text that holds neither the word nor an escape that could spell it need not be parsed.
-    is_possible = document.contains(f'"{key}"') | document.contains("\\")
-    return F.coalesce(F.when(is_possible, F.array_contains(F.json_object_keys(document), key)), F.lit(False))
+    is_among_keys = F.when(may_spell(document, f'"{key}"'), F.array_contains(F.json_object_keys(document), key))
+    return F.coalesce(is_among_keys, F.lit(False))
 
 
 def with_member(document: Column, key: str, json_value: Column) -> Column:

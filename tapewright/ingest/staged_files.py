@@ -60,8 +60,10 @@ def load_staged_folder(path: str, lake: Lake, now: datetime | None = None) -> No
     if oldest is not None:
         # This filter works on the listing, so older files are not even opened.
         is_recent = F.col("_metadata.file_modification_time") >= datetime_from_micros(oldest)
-        lines = _read_files(lake.spark, path, "text").where(is_recent)
-        load_staged_lines(lines.select(*_file_columns(), F.col("value").alias("line_text")), lake, now)
+        texts = _read_files(lake.spark, path, "text").where(is_recent)
+        lines = texts.select(*_file_columns(), F.col("value").alias("line_text"))
+        # One more blank line for each file gets even an empty one recorded.
+        load_staged_lines(lines.unionByName(waiting.withColumn("line_text", F.lit(""))), lake, now)
 
 
 def _read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:

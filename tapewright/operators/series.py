@@ -144,12 +144,19 @@ def number_runs(rows: DataFrame, series: Series, columns: Sequence[str], counts_
     )
 
 
+def longest_block(decay: float) -> int:
+    """How many rows a block of ``with_decayed_sums`` may have, so that its weights stay well inside a double."""
+    if not 0 < decay < 1:
+        raise ValueError(f"A decay must lie between 0 and 1, not at {decay}")
+    return math.floor(math.log(1e-200, decay))
+
+
 def with_decayed_sums(rows: DataFrame, series: Series, terms: Mapping[str, tuple[Column, float]]) -> DataFrame:
     """Add the recursion ``sum = value + decay * previous sum`` for each named ``(value, decay)``.
 
     ``series.order`` must number the rows of a series consecutively. Unrolled, the recursion is a running
     sum of values weighted by ``decay ** -position``, which a window can compute. Positions restart in
-    each block, which must be short enough for those weights to fit a double: 3,000 rows at a decay of 0.8.
+    each block, which must not be longer than ``longest_block``.
     """
     position = F.col(series.order)
     in_block = rows.withColumn("_step", position - F.first(series.order).over(series.up_to_now)).withColumns(

@@ -9,12 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.functions.documents import has_key, json_text
+from tapewright.functions.documents import has_key, json_text, may_spell
 from tapewright.ingest.staged_files import is_company_envelope
 from tapewright.lake import Lake
 from tapewright.models import prices
 from tapewright.operators.joins import lookup, select_tickers
 from tapewright.plans.merging import merge_into
+from tapewright.plans.staging import price_staging
 from tapewright.sources.datasets import COMPANY_LOG, PRICE_LOG
 from tapewright.sources.logs import RawLog
 from tapewright.sources.scratch import cached, materialize
@@ -36,7 +37,9 @@ def restate_trade_dates(lake: Lake, first: date, last: date) -> None:
     if last < first:
         raise ValueError(f"The last date, {last}, lies before the first, {first}")
     days = [first + timedelta(days=step) for step in range((last - first).days + 1)]
-    ticks = prices.parse_ticks(lake.raw_prices.read()).where(prices.trade_date().between(first, last))
+    # A tick can be loaded at any time, so the whole log is read, but only the texts that name a date are parsed.
+    candidates = lake.raw_prices.read().where(may_spell(F.col("record_content"), *map(str, days)))
+    ticks = prices.parse_ticks(candidates).where(prices.trade_date().between(first, last))
     lake.price_staging.replace(prices.latest_versions(ticks), days)
 
 
@@ -47,7 +50,10 @@ def recover_skipped_ticks(lake: Lake, since: datetime | None = None) -> DataFram
     goes over the rows ingested after ``since`` again. Unlike a full refresh it rewrites only the days that
     change, and keeps the bars that came from the provider.
     """
-    ticks = prices.parse_ticks(lake.raw_prices.between(since, None)).select(*prices.TICK_COLUMNS)
+    # Starting beyond the mark would move it past the rows that still wait for a refresh.
+    mark = price_staging(lake).mark() if since else None
+    start = min(since, mark) if mark else None
+    ticks = prices.parse_ticks(lake.raw_prices.between(start, None)).select(*prices.TICK_COLUMNS)
     differs = F.struct(*prices.STAGING_COLUMNS) != F.col("old")
     supersedes = differs & (F.col("ingestion_time") >= F.col("old.ingestion_time"))
     with cached(ticks):

@@ -58,6 +58,13 @@ def test_indicator_matches_its_recursion(request, spark, folder, job, by_loop):
             np.testing.assert_allclose(result[result.ticker == ticker][column], expected, rtol=1e-9, atol=1e-9)
 
 
+def test_a_short_span_does_not_overflow_in_a_full_day_of_bars(spark, unbroken_dir):
+    bars = datasets.minute_bars(spark, unbroken_dir)
+    result = indicators.macd_signal(bars, fast=2).toPandas().sort_values("bar_time")
+    closes = bars.toPandas().sort_values("bar_time").close_price
+    np.testing.assert_allclose(result.ema_fast, exponential_average(closes, 2), rtol=1e-9)
+
+
 def test_the_signal_span_must_differ_from_the_others(spark, empty_dir):
     with pytest.raises(ValueError, match="signal span"):
         indicators.macd_signal(datasets.minute_bars(spark, empty_dir), fast=9)
