@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewright.audits import contents, coverage, reconciliation, traffic, versions
 from tapewright.lake import scratch_lake
 from tapewright.models import views
+from tapewright.models.prices import screen_ticks
 from tapewright.sources import datasets
 
 
@@ -23,6 +24,16 @@ def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.settling_times(views.ticks(spark, data_dir))
 
 
+def offset_shifted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that staging puts at the wrong time, and often counts twice, because it drops their UTC offset."""
+    return versions.offset_shifted_bars(views.ticks(spark, data_dir))
+
+
+def raw_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for each day's raw ticks as rejected, superseded or staged, so that none goes missing unnoticed."""
+    return versions.raw_row_balance(screen_ticks(datasets.price_log(spark, data_dir)))
+
+
 def daily_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-water mark, inserts and updates of each day's incremental price run."""
     return versions.daily_merge_log(views.ticks(spark, data_dir))

@@ -1,11 +1,12 @@
-"""What resending does to bars, seen in the typed ticks before staging hides it."""
+"""What staging does to the versions of a bar, seen in the typed ticks before it hides them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date
+from tapewright.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date, utc_instant
 from tapewright.models.prices import BAR_IDENTITY, MEASURES, VERSION_ORDER, bar_identity, trade_date, transaction_id
 from tapewright.operators.rows import latest_per_key
+from tapewright.sources.scratch import materialize
 
 SETTLING_LIMITS = {"within_two_minutes": 2 * MINUTE, "within_one_hour": HOUR, "within_one_day": DAY}
 
@@ -66,6 +67,48 @@ def settling_times(ticks: DataFrame) -> DataFrame:
     return final.groupBy("trade_date").agg(F.count("*").alias("bars"), *settled, F.max(wait).alias("longest_wait"))
 
 
+def offset_shifted_bars(ticks: DataFrame) -> DataFrame:
+    """The staged bars that lie at the wrong time, because the offset of their ``event_time`` was dropped.
+
+    ``shift_minutes`` leads from the staged time to the true one in UTC. ``has_twin`` tells whether staging also
+    holds a bar of the ticker there, in which case the same minute is counted twice.
+    """
+    dated = ticks.dropna(subset=["ticker", "trade_timestamp"]).select("*", *bar_identity())
+    bars = materialize(
+        latest_per_key(dated, BAR_IDENTITY, VERSION_ORDER).select("ticker", "trade_timestamp", "trade_time")
+    )
+    staged_time = utc_instant(F.col("trade_timestamp"))
+    twins = bars.select("ticker", staged_time.alias("trade_time"), F.lit(True).alias("has_twin"))
+    shifted = bars.where(F.col("trade_time") != staged_time).join(twins, ["ticker", "trade_time"], "left")
+    return shifted.select(
+        transaction_id(),
+        "ticker",
+        "trade_timestamp",
+        (seconds_between(staged_time, "trade_time") / MINUTE.total_seconds()).cast("int").alias("shift_minutes"),
+        F.isnotnull("has_twin").alias("has_twin"),
+    )
+
+
+def raw_row_balance(screened: DataFrame) -> DataFrame:
+    """Per load day, what became of the rows of ``screen_ticks``: each is ``rejected``, ``superseded`` or ``staged``."""
+    # Rejected rows belong to no bar, so they form one group a day, which the first aggregation folds up.
+    bar = F.when(F.col("reason").isNull(), F.struct(*bar_identity()))
+    bar_days = screened.groupBy(bar.alias("bar"), utc_date("ingestion_time").alias("load_date")).count()
+    is_usable = F.col("bar").isNotNull()
+    rows, usable = F.sum("count"), F.sum(F.when(is_usable, F.col("count")).otherwise(0))
+    staged = F.count_if(is_usable & (F.col("load_date") == F.col("last_day")))
+    return (
+        bar_days.withColumn("last_day", F.max("load_date").over(Window.partitionBy("bar")))
+        .groupBy("load_date")
+        .agg(
+            rows.alias("raw_rows"),
+            (rows - usable).alias("rejected"),
+            (usable - staged).alias("superseded"),
+            staged.alias("staged"),
+        )
+    )
+
+
 def daily_merge_log(ticks: DataFrame) -> DataFrame:
     """What an incremental run at the end of each load day reads, inserts and updates, without doing the runs."""
     bar_days = ticks.groupBy(*bar_identity(), utc_date("ingestion_time").alias("run_date")).agg(

@@ -82,7 +82,7 @@ def compact_ticks(raw: DataFrame, before: datetime) -> DataFrame:
 
 def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compaction:
     """Write ``compact_ticks`` to a new log. The source stays as it is."""
-    _require_new(target, "compacted")
+    _require_new(target)
     replace(target, rebalanced=True).append(compact_ticks(raw, before), "compacted")
     rows_read, rows_kept = raw.count(), target.read().count()
     report = Compaction(rows_read, rows_kept, rows_read - rows_kept)
@@ -92,8 +92,9 @@ def compact_raw_ticks(raw: DataFrame, target: RawLog, before: datetime) -> Compa
 
 def reroute_misloaded_records(price_log: DataFrame, company_log: DataFrame, target: Lake) -> DataFrame:
     """Write both logs to a new lake with every document in the log of its own feed. Returns the rows moved."""
-    _require_new(target.raw_prices, "rerouted")
-    _require_new(target.raw_companies, "rerouted")
+    # A run that stopped between the two logs has finished the first.
+    _require_new(target.raw_prices, but_for="rerouted")
+    _require_new(target.raw_companies)
     document = F.col("record_content")
     is_envelope = is_company_envelope(document)
     is_tick = (has_key(document, "event_time") | has_key(document, "Close")) & ~is_envelope
@@ -106,15 +107,16 @@ def reroute_misloaded_records(price_log: DataFrame, company_log: DataFrame, targ
         (PRICE_LOG, target.raw_prices, price_log.where(~is_envelope)),
         (COMPANY_LOG, target.raw_companies, company_log.where(~is_tick)),
     ):
-        arriving = moved.where(F.col("belongs_in") == name)
-        log.append(staying.unionByName(arriving, allowMissingColumns=True), "rerouted")
+        if not log.has("rerouted"):
+            arriving = moved.where(F.col("belongs_in") == name)
+            log.append(staying.unionByName(arriving, allowMissingColumns=True), "rerouted")
     return moved
 
 
-def _require_new(target: RawLog, load: str) -> None:
-    """A copy of a log must not land beside other loads, least of all beside its own source."""
-    if set(target.loads()) - {load}:
-        raise ValueError(f"{target.folder.path} already holds other loads")
+def _require_new(target: RawLog, but_for: str | None = None) -> None:
+    """A copy of a log must not land on other loads, least of all on its own source."""
+    if set(target.loads()) - {but_for}:
+        raise ValueError(f"{target.folder.path} already holds loads")
 
 
 def _moving(raw: DataFrame, found_in: str, belongs_in: str) -> DataFrame:

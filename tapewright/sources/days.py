@@ -5,6 +5,8 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
+from tapewright.sources.folders import Folder
+
 DAY_COLUMN = "day"
 ANY_DAY_FOLDER = f"{DAY_COLUMN}=*"
 # What Spark calls the folder of the rows whose day is null.
@@ -32,6 +34,7 @@ def day_folder(day: date | None) -> str:
     return f"{DAY_COLUMN}={day or NO_DAY}"
 
 
-def day_of_folder(path: str) -> date | None:
-    text = path.rpartition("=")[2]
-    return None if text == NO_DAY else date.fromisoformat(text)
+def stored_days(table: Folder) -> list[date | None]:
+    """The days that have a folder in a table."""
+    texts = (name.partition("=")[2] for name in table.glob(ANY_DAY_FOLDER))
+    return [None if text == NO_DAY else date.fromisoformat(text) for text in texts]

@@ -12,9 +12,15 @@ FINISHED_MARKER = "_SUCCESS"
 GLOB_CHARACTERS = frozenset("*?[]{}\\")
 
 
-def marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """An overwriting writer that leaves ``FINISHED_MARKER`` behind, whatever the cluster's default is."""
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+def marking_writer(rows: DataFrame, dynamic: bool = False) -> DataFrameWriter:
+    """A writer that overwrites a folder and leaves ``FINISHED_MARKER`` in it, whatever the cluster's defaults are.
+
+    A ``dynamic`` one overwrites only the partitions for which it has rows.
+    """
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        "partitionOverwriteMode": "dynamic" if dynamic else "static",
+    }
     return rows.write.mode("overwrite").options(**options)
 
 
@@ -65,6 +71,10 @@ class Folder:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*((self / part).path for part in parts), recursiveFileLookup=True)
 
+    def write_no_rows(self, schema: str) -> None:
+        """Overwrite a partition that is to have no rows, which a dynamic overwrite would pass over."""
+        marking_writer(empty_frame(self.spark, schema)).parquet(self.path)
+
     def _in_hadoop(self) -> tuple:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,7 +1,6 @@
 """Parquet tables that only grow, by loads that can be repeated after a stop."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -12,20 +11,24 @@ from pyspark.sql.types import StructType
 from tapewright.functions.times import utc_date
 from tapewright.operators.merge import newer_than
 from tapewright.sources.datasets import RAW_SCHEMA
-from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_of_folder, with_day
-from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
+from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, stored_days, with_day
+from tapewright.sources.folders import Folder, marking_writer
 from tapewright.sources.topics import ParquetFeed
 
 logger = logging.getLogger(__name__)
 
+LOAD_COLUMN = "load"
+# A finished load has an entry in this folder. Spark's readers pass over names that start with an underscore.
+FINISHED_LOADS = "_loads"
+
 
 @dataclass(frozen=True, eq=False)
 class AppendLog:
-    """A table that grows by named loads, each in a folder of its own and filed by ``day`` within it.
+    """A table that grows by named loads, filed by ``day`` and within it by load.
 
-    Readers see a load only once it is finished, and writing a load again replaces it. A retry under
-    the same name therefore neither loses nor doubles rows. A ``rebalanced`` log shuffles each day's rows
-    together before it writes them.
+    Readers see a load only once it is finished, and writing it again replaces it, so a retry under the same name
+    neither loses nor doubles rows. They list only the days that they ask for, however long the log has grown.
+    A ``rebalanced`` log shuffles each day's rows together before it writes them.
     """
 
     folder: Folder
@@ -35,33 +38,36 @@ class AppendLog:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store the schema's columns of these rows. A column that they lack is null."""
+        own_folders = f"{ANY_DAY_FOLDER}/{LOAD_COLUMN}={load}"
+        # An earlier attempt may have reached days that this one will not.
+        for path in self.folder.glob(own_folders):
+            (self.folder / path).write_no_rows(self.schema)
         filed = with_day(rows.to(StructType.fromDDL(self.schema)), self.day, self.rebalanced)
-        marking_writer(filed).partitionBy(DAY_COLUMN).parquet((self.folder / f"load={load}").path)
+        writer = marking_writer(filed.withColumn(LOAD_COLUMN, F.lit(load)), dynamic=True)
+        writer.partitionBy(DAY_COLUMN, LOAD_COLUMN).parquet(self.folder.path)
+        (self.folder / FINISHED_LOADS / load).create()
         logger.info("Appended %s to %s", load, self.folder.path)
 
     def has(self, load: str) -> bool:
-        return (self.folder / f"load={load}").is_finished()
+        return (self.folder / FINISHED_LOADS / load).exists()
 
     def loads(self) -> list[str]:
         """The names of the finished loads."""
-        return [name.removeprefix("load=") for name in self.folder.holding(FINISHED_MARKER)]
+        return (self.folder / FINISHED_LOADS).glob("*")
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the finished loads, or those of some days."""
-        if days is None:
-            return self.folder.read_parquet(self.schema, self.folder.holding(FINISHED_MARKER))
-        return self._read_days(lambda day: day in days)
+        folders = [day_folder(day) for day in stored_days(self.folder) if days is None or day in days]
+        paths = [path for name in folders for path in self.folder.glob(f"{name}/{LOAD_COLUMN}=*")]
+        loads = {path: path.rpartition("=")[2] for path in paths}
+        finished = set(filter(self.has, set(loads.values())))
+        return self.folder.read_parquet(self.schema, [path for path, load in loads.items() if load in finished])
 
     def read_stream(self) -> DataFrame:
         """The loads as they arrive. A load that was stopped and written again may come twice."""
         self.folder.create()
         return ParquetFeed(self.folder.path, self.schema).read_stream(self.folder.spark)
 
-    def _read_days(self, is_wanted: Callable[[date | None], bool]) -> DataFrame:
-        finished = set(self.folder.holding(FINISHED_MARKER))
-        parts = [path for path in self.folder.glob(f"*/{ANY_DAY_FOLDER}") if path.partition("/")[0] in finished]
-        return self.folder.read_parquet(self.schema, [path for path in parts if is_wanted(day_of_folder(path))])
-
 
 @dataclass(frozen=True, eq=False)
 class RawLog(AppendLog):
@@ -82,8 +88,8 @@ class RawLog(AppendLog):
         """The rows ingested strictly between two times. None leaves that end open."""
         first = after.astimezone(UTC).date() if after else date.min
         last = before.astimezone(UTC).date() if before else date.max
-        loaded = self._read_days(lambda day: day is None or first <= day <= last)
-        rows = newer_than(self._with_archive(loaded), "ingestion_time", after)
+        days = {day for day in stored_days(self.folder) if day is None or first <= day <= last}
+        rows = newer_than(self._with_archive(super().read(days)), "ingestion_time", after)
         return rows if before is None else rows.where(F.col("ingestion_time") < before)
 
     def _with_archive(self, loaded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tapewright.operators.merge import high_water_mark, merge_by_key, newer_than, without_keys
-from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, day_of_folder, distinct_days, with_day
+from tapewright.sources.days import DAY_COLUMN, Days, day_folder, distinct_days, stored_days, with_day
 from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty_frame, marking_writer, unique_name
 
 logger = logging.getLogger(__name__)
@@ -34,8 +34,7 @@ class Table:
         return self.folder.is_finished()
 
     def days(self) -> list[date | None]:
-        """The days that have a folder."""
-        return [day_of_folder(name) for name in self.folder.glob(ANY_DAY_FOLDER)]
+        return stored_days(self.folder)
 
     def days_of(self, rows: DataFrame) -> Days | None:
         """The days under which these rows would be filed, or None if the table has no days."""
@@ -129,19 +128,17 @@ class Table:
             (self.folder / name / f"_{change}").create()
 
     def _swap_in(self, filed: DataFrame, change: str) -> None:
-        mode = "dynamic" if self.exists() else "static"
-        self._writer(filed).option("partitionOverwriteMode", mode).parquet(self.folder.path)
-        # A dynamic overwrite passes over the days that have lost all their rows.
+        self._writer(filed, dynamic=self.exists()).parquet(self.folder.path)
         for name in self.folder.holding(f"_{change}"):
-            marking_writer(empty_frame(self.folder.spark, self.schema)).parquet((self.folder / name).path)
+            (self.folder / name).write_no_rows(self.schema)
         logger.info("Wrote %s", self.folder.path)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         rows = rows.to(StructType.fromDDL(self.schema))
         return rows if self.day is None else with_day(rows, self.day, self.rebalanced)
 
-    def _writer(self, filed: DataFrame) -> DataFrameWriter:
-        return marking_writer(filed) if self.day is None else marking_writer(filed).partitionBy(DAY_COLUMN)
+    def _writer(self, filed: DataFrame, dynamic: bool = False) -> DataFrameWriter:
+        return marking_writer(filed) if self.day is None else marking_writer(filed, dynamic).partitionBy(DAY_COLUMN)
 
     def _scan(self, folder: Folder) -> DataFrame:
         schema = self.schema if self.day is None else f"{self.schema}, {DAY_COLUMN} date"

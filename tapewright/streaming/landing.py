@@ -23,7 +23,7 @@ def stream_to_raw(
 
     def handle(batch: DataFrame, load: str) -> None:
         accepted, rejected = split_bad_records(batch)
-        # The log is written last, so a replayed batch never takes away a load that readers have seen.
+        # The log is written last, so if it has a replayed batch, quarantine has it too.
         if not log.has(load):
             quarantine.append(rejected, load)
             log.append(stamp_payload(accepted), load)

@@ -1,6 +1,5 @@
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -8,6 +7,7 @@ from tapewright.sources.datasets import RAW_SCHEMA
 from tapewright.sources.folders import Folder
 from tapewright.sources.logs import RawLog
 from tests.building import at, tuples
+from tests.stopping import Stopped, stop_after
 
 
 @pytest.fixture
@@ -28,10 +28,18 @@ def test_writing_a_load_again_replaces_it(log, frame):
     assert contents(log.read()) == "abx"
 
 
-def test_an_unfinished_load_is_invisible(log):
-    Path(log.folder.path, "load=second", "_SUCCESS").unlink()
-    assert not log.has("second")
-    assert contents(log.read()) == contents(log.between(None, None)) == "ab"
+def test_an_unfinished_load_is_invisible_and_its_retry_may_fall_on_another_day(log, frame):
+    with stop_after(1), pytest.raises(Stopped):
+        log.append(frame(RAW_SCHEMA, [("x", at("02-04 23:59"))]), "third")
+    assert not log.has("third")
+    assert contents(log.read()) == contents(log.between(None, None)) == "abcd"
+
+    log.append(frame(RAW_SCHEMA, [("x", at("02-05 00:01"))]), "third")
+    assert contents(log.read()) == "abcdx"
+
+
+def test_a_log_is_an_ordinary_partitioned_table_to_other_readers(spark, log):
+    assert contents(spark.read.parquet(log.folder.path).where("day = DATE '2026-02-03'")) == "bc"
 
 
 def test_a_range_excludes_its_ends_and_opens_only_its_days(log):
