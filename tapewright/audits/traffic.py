@@ -88,6 +88,7 @@ def heavy_hitters(ticks: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def sketch_table(lake: Lake) -> Table:
+    """Where ``daily_sketches`` are stored."""
     schema = "load_date date, ticks bigint, tickers binary, bars binary"
     return Table(lake.analytics / "daily_sketches", schema, ["load_date"])
 

@@ -30,6 +30,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL states the query's result. It cannot for estimates, recursions and fitted models."""
     return name in _sql_files()
 
 

@@ -13,6 +13,7 @@ from tapewright.sources.scratch import cached
 
 
 def is_company_envelope(document: Column) -> Column:
+    """Whether a document belongs to the company feed, which its key ``raw_data`` tells even if that is null."""
     return has_key(document, "raw_data")
 
 

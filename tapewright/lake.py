@@ -74,23 +74,28 @@ class Lake:
 
     @property
     def company_stage(self) -> Folder:
+        """Where company envelopes wait as compressed files. Ticks never pass through it."""
         return self.layer("stage") / "companies"
 
     def checkpoint(self, stream: str) -> Folder:
+        """Where a stream keeps its position, so that it resumes there."""
         return self.layer("checkpoints") / stream
 
     @property
     def raw_prices(self) -> RawLog:
+        """Every landed tick. One that came by stream keeps its offset in the topic."""
         archive = datasets.price_log(self.spark, self.archive) if self.archive else None
         return RawLog(self.layer("raw") / datasets.PRICE_LOG, f"{RAW_SCHEMA}, message_offset bigint", archive=archive)
 
     @property
     def raw_companies(self) -> RawLog:
+        """Every loaded company envelope."""
         archive = datasets.company_log(self.spark, self.archive) if self.archive else None
         return RawLog(self.layer("raw") / datasets.COMPANY_LOG, archive=archive)
 
     @property
     def loaded_files(self) -> AppendLog:
+        """A row for each staged file that has been loaded, which keeps it from being loaded again."""
         schema = (
             "file_id bigint, file_name string, put_at timestamp, price_rows bigint, company_rows bigint, "
             "rejected_rows bigint"
@@ -99,48 +104,59 @@ class Lake:
 
     @property
     def price_staging(self) -> Table:
+        """The latest version of each bar, typed."""
         return Table(self.staging / "stg_stock_prices", PRICE_STAGING_SCHEMA, ["transaction_id"], trade_date())
 
     @property
     def company_staging(self) -> Table:
+        """The latest snapshot of each ticker, typed."""
         return Table(self.staging / "stg_company_info", f"{COMPANY_SCHEMA}, ingestion_time timestamp", ["ticker"])
 
     @property
     def dimension(self) -> Table:
+        """Each ticker's current attributes under its surrogate key."""
         return Table(self.analytics / "dim_company", f"company_pk string, {COMPANY_SCHEMA}", ["company_pk"])
 
     @property
     def fact(self) -> Table:
+        """Each bar's close with the key of its company."""
         return Table(self.analytics / "fact_stock_prices", FACT_SCHEMA, ["transaction_id"], trade_date())
 
     @property
     def company_history(self) -> Table:
+        """Each version of a company's attributes, with the period in which it held."""
         return Table(self.analytics / "company_history", HISTORY_SCHEMA, ["ticker", "version_no"])
 
     def rejected_messages(self, name: str = "tick_messages") -> AppendLog:
+        """The messages that a stream could not use. Each stream has a log of its own."""
         schema = "message_offset bigint, sent_at timestamp, reason string, payload string"
         return AppendLog(self.quarantine / name, schema, utc_date("sent_at"), rebalanced=True)
 
     @property
     def rejected_lines(self) -> AppendLog:
+        """The staged lines that are not JSON objects."""
         schema = "file_id bigint, file_name string, put_at timestamp, reason string, line_text string"
         return AppendLog(self.quarantine / "staged_lines", schema, utc_date("put_at"), rebalanced=True)
 
     @property
     def failed_fetches(self) -> AppendLog:
+        """The company lookups that gave no JSON object."""
         schema = "ticker string, fetched_at timestamp, reason string, info_json string"
         return AppendLog(self.quarantine / "company_docs", schema, utc_date("fetched_at"), rebalanced=True)
 
     @property
     def rejected_ticks(self) -> Table:
+        """The raw ticks that staging cannot type."""
         return self._rejected_raw_rows(datasets.PRICE_LOG)
 
     @property
     def rejected_companies(self) -> Table:
+        """The raw envelopes that staging cannot type."""
         return self._rejected_raw_rows(datasets.COMPANY_LOG)
 
     @property
     def failing_fact_rows(self) -> Table:
+        """The fact rows that failed a data test when they were last kept."""
         return Table(self.quarantine / "fact_stock_prices", f"column_name string, check_name string, {FACT_SCHEMA}")
 
     def register_views(self) -> None:

@@ -90,6 +90,7 @@ def priced_bars(staging: DataFrame) -> DataFrame:
 
 
 def trade_date() -> Column:
+    """The date of a bar's ``trade_timestamp``, by which price tables are filed."""
     return F.col("trade_timestamp").cast("date")
 
 

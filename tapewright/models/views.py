@@ -7,20 +7,25 @@ from tapewright.sources import datasets
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable raw tick, typed, resends included."""
     return prices.parse_ticks(datasets.price_log(spark, data_dir))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable company envelope, typed, old ones included."""
     return companies.parse_companies(datasets.company_log(spark, data_dir))
 
 
 def price_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each bar."""
     return prices.stg_stock_prices(datasets.price_log(spark, data_dir))
 
 
 def company_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot of each ticker."""
     return companies.stg_company_info(datasets.company_log(spark, data_dir))
 
 
 def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's current attributes under its surrogate key."""
     return marts.dim_company(company_staging(spark, data_dir))

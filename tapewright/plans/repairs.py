@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 
 class Compaction(NamedTuple):
+    """What a compaction did."""
+
     rows_read: int
     rows_kept: int
     rows_removed: int

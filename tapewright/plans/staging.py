@@ -89,6 +89,7 @@ class Staging:
 
 
 def price_staging(lake: Lake) -> Staging:
+    """The step from a lake's raw ticks to its bars."""
     return Staging(
         log=lake.raw_prices,
         table=lake.price_staging,
@@ -100,6 +101,7 @@ def price_staging(lake: Lake) -> Staging:
 
 
 def company_staging(lake: Lake) -> Staging:
+    """The step from a lake's raw envelopes to its current company records."""
     return Staging(
         log=lake.raw_companies,
         table=lake.company_staging,

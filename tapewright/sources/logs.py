@@ -49,6 +49,7 @@ class AppendLog:
         logger.info("Appended %s to %s", load, self.folder.path)
 
     def has(self, load: str) -> bool:
+        """Whether a load has run to its end."""
         return (self.folder / FINISHED_LOADS / load).exists()
 
     def loads(self) -> list[str]:

@@ -1,8 +1,8 @@
 """Plain Parquet tables that are replaced or upserted, by one writer at a time."""
 
+import dataclasses
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -14,8 +14,11 @@ from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty
 
 logger = logging.getLogger(__name__)
 
+# A merge's tasks can share their rows among this many days and still write files of a fair size, which saves a shuffle.
+FEW_DAYS = 7
 
-@dataclass(frozen=True, eq=False)
+
+@dataclasses.dataclass(frozen=True, eq=False)
 class Table:
     """A folder of Parquet files with a declared schema and, for upserts, a ``key``.
 
@@ -31,9 +34,11 @@ class Table:
     rebalanced: bool = True
 
     def exists(self) -> bool:
+        """Whether the table's first write has run to its end."""
         return self.folder.is_finished()
 
     def days(self) -> list[date | None]:
+        """The days that have a folder."""
         return stored_days(self.folder)
 
     def days_of(self, rows: DataFrame) -> Days | None:
@@ -105,7 +110,8 @@ class Table:
         if self.exists() and (touched.isEmpty() if days is None else not days):
             return days
         stored = self.read(days) if deleting is None else without_keys(self.read(days), deleting, self.key)
-        self.replace(merge_by_key(stored, updates.select(stored.columns), self.key, order_by), days)
+        merged = merge_by_key(stored, updates.select(stored.columns), self.key, order_by)
+        dataclasses.replace(self, rebalanced=len(days or ()) > FEW_DAYS).replace(merged, days)
         return days
 
     def recover(self) -> None:

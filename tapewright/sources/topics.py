@@ -11,11 +11,15 @@ from tapewright.sources.datasets import MESSAGE_SCHEMA
 
 
 class Source(Protocol):
+    """A place that messages can be read from."""
+
     def read_stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """Read from the start. ``batch_size`` limits a batch: in messages for Kafka, in files for a folder."""
 
 
 class Sink(Protocol):
+    """A place that messages can be sent to."""
+
     def send(self, messages: DataFrame) -> None:
         """Publish the texts in the only column, ``value``, as unkeyed UTF-8 messages."""
 

@@ -29,10 +29,12 @@ _FRESHNESS = ("trade_timestamp", "message_offset")
 
 
 def tick_changes(lake: Lake) -> AppendLog:
+    """The ticks that changed their bar, numbered per bar."""
     return AppendLog(lake.live / "tick_changes", f"{_TICK_SCHEMA}, {MEASURES_SCHEMA}, revision int", trade_date())
 
 
 def price_alerts(lake: Lake) -> AppendLog:
+    """The ticks at which a price jumped, with the close before."""
     schema = f"{_TICK_SCHEMA}, close_price double, previous_close double, change_ratio double"
     return AppendLog(lake.live / "price_alerts", schema, trade_date(), rebalanced=True)
 

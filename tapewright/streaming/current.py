@@ -21,11 +21,13 @@ CANDLE_WIDTH = 5 * MINUTE
 
 
 def live_prices(lake: Lake, name: str = "prices") -> Table:
+    """Price staging as the feed has it, with the ``processing_time`` that breaks ties."""
     schema = f"{PRICE_STAGING_SCHEMA}, processing_time timestamp_ntz"
     return Table(lake.live / name, schema, ["transaction_id"], prices.trade_date())
 
 
 def live_candles(lake: Lake) -> Table:
+    """A candle for each ticker and five minutes that have a fully priced bar."""
     schema = (
         "ticker string, window_start timestamp_ntz, open_price double, high_price double, low_price double, "
         "close_price double, volume bigint, bar_count bigint"
@@ -34,6 +36,7 @@ def live_candles(lake: Lake) -> Table:
 
 
 def live_dimension(lake: Lake) -> Table:
+    """The company dimension, with the two times that rank a ticker's snapshots."""
     schema = f"company_pk string, {COMPANY_SCHEMA}, ingestion_time timestamp, extracted_at timestamp"
     return Table(lake.live / "dim_company", schema, ["ticker"])
 

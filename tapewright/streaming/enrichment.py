@@ -17,6 +17,8 @@ from tapewright.streaming.runner import start_batches
 
 
 class Lookups(NamedTuple):
+    """The company dimension and the ``daily_closes`` that ticks are enriched from."""
+
     dimension: DataFrame
     closes: DataFrame
 
@@ -27,6 +29,7 @@ def copy_lookups(dimension: DataFrame, price_staging: DataFrame) -> Lookups:
 
 
 def enriched_ticks(lake: Lake) -> AppendLog:
+    """Every tick of the feed, resends included, with what ``enrich_ticks`` adds."""
     schema = (
         "message_offset bigint, ticker string, trade_timestamp timestamp_ntz, close_price double, company_pk string, "
         "company_name string, sector string, previous_close double, change_ratio double"

@@ -28,11 +28,13 @@ _SEND_SCHEMA = "ticker string, event_time string, processing_time string"
 
 
 def topic_health(lake: Lake) -> Table:
+    """The counts of each sliding window. A message is in two of them."""
     schema = "window_start timestamp, messages bigint, payload_bytes bigint, rejected bigint, unpriced bigint"
     return Table(lake.live / "topic_health", schema, ["window_start"])
 
 
 def feed_sessions(lake: Lake) -> Table:
+    """Each ticker's stretches of activity, with the batch that last wrote them."""
     schema = (
         "ticker string, session_start timestamp, session_end timestamp, ticks bigint, priced_ticks bigint, "
         "last_load string"

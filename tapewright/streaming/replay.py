@@ -31,9 +31,11 @@ class Archive:
         (self._folder / "released").create()
 
     def stream(self) -> DataFrame:
+        """The parts as they are released."""
         return ParquetFeed((self._folder / "released").path, self._schema).read_stream(self._folder.spark)
 
     def release(self, part: int) -> None:
+        """Show one part to the stream, all its files at once."""
         if (self._folder / f"held/part={part}").exists():
             self._folder.rename(f"held/part={part}", f"released/{part}")
 
