@@ -17,13 +17,13 @@ UNSTATED = [name for name in QUERIES if not catalog.has_sql(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The results of the selected cases. Small jobs leave most cores idle, so several run at once."""
+    """The results of the selected cases. Small jobs leave most cores idle, so two run at once."""
 
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=2)
     yield {
         (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
         for case in cases
