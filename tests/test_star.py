@@ -9,7 +9,7 @@ from tapewright.operators import sizing
 from tapewright.plans import star
 from tapewright.sources.datasets import DOC_SCHEMA, RAW_SCHEMA
 from tests.building import at, bag, envelope, mapping, tick, tuples
-from tests.stopping import retry_with_stops
+from tests.stopping import Stopped, stop_after
 
 NOW = at("02-06 01:00")
 
@@ -29,10 +29,12 @@ def test_a_failed_check_marks_the_run_and_leaves_the_tables_published(frame, lak
     assert lake.fact.read().count() == 3
 
 
-def test_the_daily_run_survives_stops_and_loads_documents_once(frame, lake):
+@pytest.mark.parametrize("writes", range(1, 9))
+def test_the_daily_run_survives_a_stop_after_each_of_its_writes_and_loads_documents_once(frame, lake, writes):
     docs = frame(DOC_SCHEMA, [("LATE", at("02-06 00:00"), '{"longName": "Larch"}')])
-    assert retry_with_stops(lambda: star.refresh_star_schema(lake, docs, ["LATE"], NOW)) >= 5
-    assert star.check_star_schema(lake).passed
+    with stop_after(writes), pytest.raises(Stopped):
+        star.refresh_star_schema(lake, docs, ["LATE"], NOW)
+    assert star.refresh_star_schema(lake, docs, ["LATE"], NOW).passed
     assert lake.raw_companies.read().count() == 2
     published = marts.with_company(lake.fact.read(), lake.dimension.read(), "company_name")
     assert mapping(published, "close_price", "company_name") == {1.0: "Alder", 2.0: "Alder", 3.0: "Larch"}
