@@ -4,25 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.operators.joins import lookup
-from tapewright.sources.scratch import materialize
+from tapewright.sources.scratch import scratch_folder, store
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``component``, the least node that it is connected to, and that component's ``size``.
 
-    ``nodes`` has one column of distinct nodes. ``links`` has two, and its links have no direction. The steps
-    shorten all chains at once, so even a long one takes few passes, and neighbours are never collected.
+    ``nodes`` has one column of distinct nodes. ``links`` has two, and its links have no direction.
+    """
+    edges = stars(links)
+    labelled = lookup(nodes.toDF("node"), edges, "node").select("node", F.coalesce("parent", "node").alias("component"))
+    sizes = edges.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
+    return lookup(labelled, sizes, "component").select("node", "component", F.coalesce("size", F.lit(1)).alias("size"))
+
+
+def stars(links: DataFrame) -> DataFrame:
+    """One row for each linked ``node`` but the least of its component, which is its ``parent``.
+
+    The steps shorten all chains at once, so even a long one takes few passes, and neighbours are never collected.
+    Each pass is stored, and frees the one before it.
     """
     first, second = map(F.col, links.columns)
     edges = links.where(first != second).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("parent")
     )
-    edges = materialize(edges.distinct())
+    folder, passes = scratch_folder(links.sparkSession, "stars"), 0
+    edges = store(edges.distinct(), (folder / "0").path)
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    labelled = lookup(nodes.toDF("node"), edges, "node").select("node", F.coalesce("parent", "node").alias("component"))
-    sizes = edges.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
-    return lookup(labelled, sizes, "component").select("node", "component", F.coalesce("size", F.lit(1)).alias("size"))
+        edges = store(_small_star(_large_star(edges)), (folder / str(passes + 1)).path)
+        folder.remove(str(passes))
+        passes += 1
+    return edges
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

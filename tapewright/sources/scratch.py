@@ -1,12 +1,12 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewright.sources.folders import Folder, OwnFolder
+from tapewright.sources.folders import Folder, OwnFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,10 +39,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and read them back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialize`` whose tables are removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, "interim")
+    try:
+        yield lambda rows: store(rows, (folder / unique_name("rows")).path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a ``with`` block. Lost blocks are computed again."""
