@@ -9,7 +9,7 @@ from tapewright.llm.impact_search import ImpactIndex, quantize
 from tapewright.llm.lm_scoring import cross_entropy_difference
 from tapewright.llm.minhash import Similarity
 from tapewright.llm.near_duplicates import near_duplicate_groups
-from tapewright.llm.sentence_pieces import decode_pieces, encode_pieces
+from tapewright.llm.sentence_pieces import encode_and_check
 from tapewright.llm.token_counts import count_tokens
 from tapewright.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tapewright.operators.sizing import spread
@@ -52,10 +52,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text. They do unless it holds the space mark."""
-    encoded = encode_pieces(documents(spark, data_dir), PIECE_MODEL)
-    decoded = decode_pieces(encoded, PIECE_MODEL, text="decoded")
-    round_trip = F.col("decoded") == or_empty("text")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), round_trip.alias("round_trip"))
+    encoded = encode_and_check(documents(spark, data_dir), PIECE_MODEL)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "round_trip")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
