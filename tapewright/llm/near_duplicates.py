@@ -49,9 +49,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the least id.
 
-    Of several rows with that id, one is chosen by a hash of its contents.
+    Of several rows with that id, one is chosen by a hash of its contents. Rows without words all stay.
     """
-    groups = _groups(docs, similarity, block_shingles)
+    groups = _groups(docs, similarity, block_shingles).where(F.col("n_shingles") > 0)
     key, place, contents = unused_name(docs, "row_key"), unused_name(docs, "place"), F.to_json(F.struct("*"))
     verdicts = groups.groupBy(F.col("row_key").alias(key)).agg(F.count_if("is_first").alias("firsts"))
     exceptions = materialize(verdicts.where(F.col("firsts") != 1))
