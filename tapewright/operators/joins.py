@@ -1,12 +1,17 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import utc_date
 from tapewright.operators.series import Series, greatest_of, with_history
+from tapewright.operators.sizing import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from tapewright.session import apply_scale_settings
+
+SIEVE_WORDS = BROADCAST_BYTES // ROW_OVERHEAD_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -16,9 +21,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     broadcasts it if it is small, and otherwise splits the partitions of hot keys. It cannot split them
     in a join that sits directly on the aggregation that built the table.
     """
+    apply_scale_settings(rows.sparkSession)
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Keep every row whose key is in ``wanted``, and few others, without shuffling them. Nulls match each other.
+
+    This is a blocked Bloom filter held as a table of at most ``SIEVE_WORDS`` rows, so it can always be broadcast.
+    It lets through one stranger in 30 with eight keys to a word, and more as it fills up.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(SIEVE_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), map(_bit_at, places))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), is_marked, "left_semi")
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The child rows whose non-null ``column`` is in no parent row's ``field``."""
     known = parent.select(F.col(field).alias(column)).distinct()
@@ -48,3 +69,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, on: str, at: Column, valid_
     series = Series(keys=(on,), block="day", order="time")
     known = with_history(timeline, series, series.up_to_now, latest=greatest_of("version"))
     return known.where(F.col("row").isNotNull()).select("row.*", *(f"latest.{name}" for name in attributes))
+
+
+def _bit_at(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -1,16 +1,19 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""The Spark session of the command line, and the settings that the jobs give any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# No result depends on these, but the cost of large jobs does.
+SCALE_SETTINGS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +23,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName("tapewright")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Make those of the ``SCALE_SETTINGS`` that the session's owner has left unset. Writes and lookups call this."""
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tapewright.session import apply_scale_settings
+
 FINISHED_MARKER = "_SUCCESS"
 GLOB_CHARACTERS = frozenset("*?[]{}\\")
 
@@ -17,6 +19,7 @@ def marking_writer(rows: DataFrame, dynamic: bool = False) -> DataFrameWriter:
 
     A ``dynamic`` one overwrites only the partitions for which it has rows.
     """
+    apply_scale_settings(rows.sparkSession)
     options = {
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         "partitionOverwriteMode": "dynamic" if dynamic else "static",
