@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.analytics.bars import BAR_SERIES, are_positive, distinct_bars
-from tapewright.functions.times import MINUTE, seconds_between
+from tapewright.analytics.bars import BAR_SERIES, LONG_BLOCK, distinct_bars
+from tapewright.functions.times import MINUTE, seconds_between, utc_date
 from tapewright.operators.joins import lookup
+from tapewright.operators.series import with_neighbours
 
 # For normal data, the median absolute value and the interquartile range are these multiples of the deviation.
 MEDIAN_TO_DEVIATION = 0.6745
@@ -13,31 +14,37 @@ QUARTILES_TO_DEVIATION = 1.349
 # Least deviations, so that a ticker which hardly moves does not make every small step look extreme.
 MIN_RETURN_DEVIATION = 0.0005
 MIN_VOLUME_DEVIATION = 0.5
+IMPOSSIBLE_SCORE = 1_000.0
+# Prices do not wander while the market is closed, so a night counts as no more than this many minutes of trading.
+NIGHT_MINUTES = 15
 
 
 def anomalous_bars(minute_bars: DataFrame, threshold: float = 8.0) -> DataFrame:
-    """Score each priced bar in robust deviations of its own ticker.
+    """Score every bar in robust deviations of its own ticker.
 
-    ``reversal_score`` measures a jump that the next bar takes back, so a move that lasts scores 0.
-    ``range_score`` measures how far the close lies outside the bar's own low and high. ``volume_score``
-    measures the log volume above its median. A misprinted close shows in both of the first two, so the
-    ``anomaly_score`` is their sum, or the third if that is more. A bar ``is_suspect`` above ``threshold``.
+    ``reversal_score`` measures a jump that the next priced bar takes back, on whatever day, so a move that lasts
+    scores 0. ``range_score`` measures how far the close lies outside the bar's own low and high, and is
+    ``IMPOSSIBLE_SCORE`` for a close of 0 or less. ``volume_score`` measures the log volume above its median. A
+    missing value scores 0. A misprinted close shows in both of the first two, so the ``anomaly_score`` is their
+    sum, or the third if that is more. A bar ``is_suspect`` above ``threshold``.
     """
-    measures = ["high_price", "low_price", "close_price", "volume"]
-    bar = F.struct("bar_time", "close_price")
-    bars = distinct_bars(minute_bars.where(are_positive("close_price")), measures).withColumns(
+    measures, quote = ["high_price", "low_price", "close_price", "volume"], F.col("quote")
+    priced = F.when(F.col("close_price") > 0, F.struct("bar_time", "close_price"))
+    quoted = distinct_bars(minute_bars, measures, LONG_BLOCK).withColumn("quote", priced)
+    bars = with_neighbours(quoted, BAR_SERIES, "quote").withColumns(
         {
-            "move_in": _move_per_minute(F.lag(bar).over(BAR_SERIES.in_block), bar),
-            "move_out": _move_per_minute(bar, F.lead(bar).over(BAR_SERIES.in_block)),
+            "move_in": _move_per_minute(F.col("before"), quote),
+            "move_out": _move_per_minute(quote, F.col("after")),
             "log_volume": F.when(F.col("volume") >= 0, F.log1p("volume")),
         }
     )
     move_in, move_out, close = F.col("move_in"), F.col("move_out"), F.log("close_price")
     reversal = F.when(move_in * move_out < 0, F.least(F.abs(move_in), F.abs(move_out)))
     outside = F.greatest(close - F.log("high_price"), F.log("low_price") - close)
+    is_impossible = F.col("close_price") <= 0
     deviations = {
         "reversal_score": reversal / F.col("return_deviation"),
-        "range_score": outside / F.col("return_deviation"),
+        "range_score": F.when(is_impossible, IMPOSSIBLE_SCORE).otherwise(outside / F.col("return_deviation")),
         "volume_score": (F.col("log_volume") - F.col("usual_volume")) / F.col("volume_deviation"),
     }
     scores = (F.greatest(value, F.lit(0.0)).alias(name) for name, value in deviations.items())
@@ -64,4 +71,6 @@ def _normal_behaviour(bars: DataFrame) -> DataFrame:
 def _move_per_minute(start: Column, end: Column) -> Column:
     """The log return between two bars, scaled to one minute as a random walk would spread."""
     minutes = seconds_between(start["bar_time"], end["bar_time"]) / MINUTE.total_seconds()
+    is_overnight = utc_date(start["bar_time"]) != utc_date(end["bar_time"])
+    minutes = F.least(minutes, F.when(is_overnight, NIGHT_MINUTES))
     return F.try_divide(F.log(end["close_price"] / start["close_price"]), F.sqrt(minutes))

@@ -98,7 +98,7 @@ def predict_next_move(minute_bars: DataFrame, cutoff: datetime, model_path: str)
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=MOVE_FEATURES, outputCol="features"), regression])
         predictions = fit_and_save(pipeline, training, model_path).transform(later)
         scored = predictions.withColumn("probability_up", vector_to_array(F.col("probability"))[1])
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability_up", numBins=0)
     area = None if later.isEmpty() else evaluator.evaluate(scored)
     return Scored(scored.select("ticker", "bar_time", "went_up", "probability_up"), {"area_under_roc": area})
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from tapewright.sources.scratch import materialize
 
 # A key is a hash, so its first digit holds out a quarter of the companies, and always the same ones.
 TEST_KEY_DIGITS = ("0", "1", "2", "3")
+# Words are hashed into this many slots. So every word counts, and the size of the model is bounded all the same.
+WORD_SLOTS = 2**20
 
 
 def described_companies(raw: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -59,10 +61,13 @@ def score_descriptions(model: PipelineModel, companies: DataFrame) -> DataFrame:
 def _pipeline() -> Pipeline:
     # A text without any word yields one empty token, so the vocabulary is never empty.
     words = RegexTokenizer(inputCol="description", outputCol="words", pattern=r"\p{L}+|^", gaps=False, minTokenLength=0)
-    counts = CountVectorizer(inputCol="words", outputCol="features", binary=True)
+    slots = f"transform(words, word -> string(pmod(xxhash64(word), {WORD_SLOTS})))"
+    hashing = SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__")
+    # There is room for every slot. Only the unused ones are left out, which would swamp the classifier's smoothing.
+    counts = CountVectorizer(inputCol="slots", outputCol="features", binary=True, vocabSize=WORD_SLOTS)
     # Sectors differ in size, and plain naive Bayes leans towards the large ones (Rennie et al., ICML 2003).
     classifier = NaiveBayes(modelType="complement")
-    return Pipeline(stages=[StringIndexer(inputCol="sector", outputCol="label"), words, counts, classifier])
+    return Pipeline(stages=[StringIndexer(inputCol="sector", outputCol="label"), words, hashing, counts, classifier])
 
 
 def _sectors(model: PipelineModel) -> list[str]:

@@ -90,6 +90,29 @@ def with_history(rows: DataFrame, series: Series, frame: WindowSpec, **folds: Fo
     )
 
 
+def with_neighbours(rows: DataFrame, series: Series, column: str) -> DataFrame:
+    """Add the series' nearest non-null values of a column ``before`` and ``after`` each row, in whatever block.
+
+    The column is a struct that starts with the order, which must have no ties.
+    """
+
+    def nearest(direction: str, name: str, window: WindowSpec) -> Column:
+        return F.expr(f"{direction}({name}) IGNORE NULLS").over(window)
+
+    ends = rows.groupBy(series.block_keys).agg(F.min(column).alias("opening"), F.max(column).alias("closing"))
+    carried = ends.select(
+        *series.block_keys,
+        nearest("lag", "closing", series.over_blocks).alias("before"),
+        nearest("lead", "opening", series.over_blocks).alias("after"),
+    )
+    return rows.join(carried, series.block_keys, "left").withColumns(
+        {
+            "before": F.coalesce(nearest("lag", column, series.in_block), "before"),
+            "after": F.coalesce(nearest("lead", column, series.in_block), "after"),
+        }
+    )
+
+
 def with_lookback(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """Put copies of the series' ``count`` preceding rows in front of each block, marked ``is_lookback``.
 

@@ -1,6 +1,7 @@
 """The fitted models: against brute force where there is a best answer, and on held-out rows where there is none."""
 
 from datetime import timedelta
+from itertools import islice, product
 from math import log
 from random import Random
 
@@ -56,6 +57,13 @@ def test_a_saved_sector_model_knows_only_its_train_rows_and_ignores_case(frame,
     assert tuples(new, "predicted_sector") == [("Media",)]
 
 
+def test_the_rarest_of_very_many_words_still_count(frame, model_path):
+    common = " ".join(map("".join, islice(product("abcdefghijklmnopqrstuvwxyz", repeat=4), 270_000)))
+    companies = [("A", "train", "Energy", f"{common} drills"), ("B", "train", "Media", f"{common} prints")]
+    companies += [("C", "test", "Energy", "drills"), ("D", "test", "Media", "prints")]
+    assert sector_text.predict_sector(frame(DESCRIBED, companies), model_path).metrics["test_accuracy"] == 1
+
+
 @pytest.mark.parametrize(("split", "expected"), [("test", (None, None)), ("train", ("Energy", 1.0))])
 def test_a_single_company_without_words(frame, model_path, split, expected):
     scored = sector_text.predict_sector(frame(DESCRIBED, [("A", split, "Energy", "42")]), model_path)
@@ -76,7 +84,7 @@ def test_the_next_move_is_predicted_better_than_by_chance(spark, large_dir, mode
     ups, downs = bars.went_up.sum(), (~bars.went_up).sum()
     area = (bars.probability_up.rank()[bars.went_up].sum() - ups * (ups + 1) / 2) / (ups * downs)
     assert len(bars) >= 2000 and area >= 0.53
-    assert scored.metrics["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert scored.metrics["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 VOLUME_EXAMPLES = """
@@ -193,7 +201,18 @@ def test_bad_prints_are_suspect_and_a_lasting_jump_is_not(frame):
     assert sorted(tuples(suspects, "bar_time")) == [(CUTOFF + timedelta(minutes=step),) for step in (50, 100, 150)]
 
 
-def test_every_priced_bar_gets_a_finite_anomaly_score(spark, odd_dir):
+def test_a_misprint_at_either_end_of_a_day_and_a_close_that_is_not_positive_are_suspect(frame):
+    random, start = Random(7), at("02-25 14:30")
+    times = [start + timedelta(days=day, minutes=minute) for day in range(3) for minute in range(100)]
+    factors = {30: 0, 60: -1, 100: 1.05, 199: 0.95}
+    closes = [(100 + random.gauss(0, 0.05)) * factors.get(step, 1) for step in range(300)]
+    closes[101] = None
+    bars = frame(BAR_SCHEMA, [("AAA", time, *[close] * 4, 1000.0) for time, close in zip(times, closes)])
+    is_suspect = mapping(anomalies.anomalous_bars(bars), "bar_time", "is_suspect")
+    assert is_suspect == {time: step in factors for step, time in enumerate(times)}
+
+
+def test_every_bar_gets_a_finite_anomaly_score(spark, odd_dir):
     scores = queries.anomalous_bar_scores(spark, odd_dir).toPandas()
-    assert len(scores) == len(stated("priced_provider_bars", odd_dir))
+    assert len(scores) == len(stated("provider_bars", odd_dir))
     assert np.isfinite(scores.anomaly_score).all() and (scores.anomaly_score >= 0).all()
