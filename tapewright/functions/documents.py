@@ -7,6 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
+# A string, a bracket or comma, or a stretch of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++'
+_NOT_IN_JSON = "\x01"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -75,9 +78,8 @@ def has_key(document: Column, key: str) -> Column:
 
 
 def with_member(document: Column, key: str, json_value: Column) -> Column:
-    """An object with ``key`` set to the JSON text ``json_value``, and all its other members kept."""
-    others = F.map_filter(F.try_parse_json(document).cast("map<string,variant>"), lambda name, _: name != key)
-    without_key = F.when(has_key(document, key), F.to_json(others)).otherwise(document)
+    """An object with ``key`` set to the JSON text ``json_value``, and all its other members kept as written."""
+    without_key = F.when(has_key(document, key), _without_member(document, key)).otherwise(document)
     # Every member holds a quote, so an object without one is empty.
     comma = F.when(without_key.contains('"'), ", ").otherwise("")
     unclosed = F.regexp_replace(without_key, r"\}[ \t\r\n]*\z", "")
@@ -89,6 +91,20 @@ def on_one_line(document: Column) -> Column:
     return F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
+def _without_member(document: Column, key: str) -> Column:
+    """Cut an object at its own commas, and join the other members again."""
+
+    def mark_commas(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        marked = F.when((depth == 0) & (token == ","), _NOT_IN_JSON).otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state.text, marked).alias("text"))
+
+    tokens = F.regexp_extract_all(F.regexp_extract(document, r"(?s)\{(.*)\}", 1), F.lit(_TOKEN), 0)
+    marked = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), mark_commas).text
+    others = F.filter(F.split(marked, _NOT_IN_JSON), lambda member: ~has_key(F.format_string("{%s}", member), key))
+    return F.format_string("{%s}", F.array_join(others, ","))
+
+
 def _sealed(text: Column) -> Column:
     """``[text, hash of text]``, whose second element is that hash only if the text is one whole value.
 

@@ -43,6 +43,11 @@ def safe_integer(text: Column, default: int | None = 0) -> Column:
     return F.coalesce(parse_integer(text), F.lit(default))
 
 
+def may_misround(value: Column) -> Column:
+    """Whether a double that could be a long is so large, or lies on a half, that it may lack the deciding digits."""
+    return F.abs(value).between(2.0**52, 2.0**63) | (F.abs(value % 1) == 0.5)
+
+
 def nearest_integer(value: Column) -> Column:
     """A double as a long, with halves going away from zero. Null if it is NaN or does not fit 64 bits."""
     # Casts cut towards zero. Unlike ``F.round()``, they do not make a big decimal of every value.

@@ -1,11 +1,11 @@
 """From raw company envelopes to typed snapshots, current records and history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.documents import holds_object
 from tapewright.functions.evaluation import unpacked
-from tapewright.functions.numbers import parse_integer
+from tapewright.functions.numbers import may_misround, parse_double, parse_integer
 from tapewright.functions.times import HOUR, floor_instant, parse_instant
 from tapewright.operators.rows import fail_on_bad_records, latest_per_key, split_bad_records
 from tapewright.operators.series import Series, number_runs
@@ -36,7 +36,7 @@ def screen_companies(raw: DataFrame) -> DataFrame:
     fields = raw.select("*", unpacked(envelope))
     texts = {name: F.col("raw_data")[key] for name, key in ATTRIBUTE_KEYS.items()}
     typed = fields.withColumns(
-        texts | {"market_cap": parse_integer(texts["market_cap"]), "extracted_at": parse_instant(F.col("extracted_at"))}
+        texts | {"market_cap": _market_cap(texts["market_cap"]), "extracted_at": parse_instant(F.col("extracted_at"))}
     )
     reason = F.when(~holds_object(F.col("record_content"), F.col("ticker")), "not_object").when(
         texts["market_cap"].isNotNull() & F.col("market_cap").isNull(), "unreadable_market_cap"
@@ -100,3 +100,10 @@ def last_known_values(snapshots: DataFrame) -> DataFrame:
     )
     filled = sum((F.col("latest")[name].isNull() & F.col(name).isNotNull()).cast("int") for name in ATTRIBUTES)
     return known.select("ticker", *ATTRIBUTES, filled.alias("filled_fields"))
+
+
+def _market_cap(text: Column) -> Column:
+    """The text of a JSON number with a fraction has passed through a double, so a doubtful one is read again."""
+    key = ATTRIBUTE_KEYS["market_cap"]
+    exact = F.from_json("record_content", f"raw_data struct<{key} decimal(38,0)>")["raw_data"][key].try_cast("long")
+    return F.coalesce(F.when(may_misround(parse_double(text)), exact), parse_integer(text))

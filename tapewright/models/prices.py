@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewright.functions.documents import holds_object
 from tapewright.functions.evaluation import computed_once, unpacked
 from tapewright.functions.keys import key_part, surrogate_key
-from tapewright.functions.numbers import finite, is_finite, nearest_integer, safe_double, safe_integer
+from tapewright.functions.numbers import finite, is_finite, may_misround, nearest_integer, safe_double, safe_integer
 from tapewright.functions.times import parse_instant, parse_wall_clock, utc_instant, utc_wall_clock, wall_clock_text
 from tapewright.operators.rows import fail_on_bad_records, latest_per_key, split_bad_records
 
@@ -133,8 +133,6 @@ def _price(key: str, default: int | None) -> Column:
 
 def _volume(key: str, default: int | None) -> Column:
     number = F.col(key)
-    # A double that is huge, or lies on a half, may have lost the digits that decide. Those are read again exactly.
-    is_decided = (F.abs(number) < 2.0**52) & (F.abs(number % 1) != 0.5)
     exact = F.from_json("record_content", f"{key} decimal(38,0)")[key].try_cast("long")
-    whole = F.when(is_decided, nearest_integer(number)).when(F.abs(number) <= 2.0**63, exact)
+    whole = F.when(may_misround(number), exact).otherwise(nearest_integer(number))
     return F.coalesce(whole, safe_integer(F.col("texts")[key], default))

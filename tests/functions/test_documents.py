@@ -56,6 +56,13 @@ def test_with_member_keeps_the_senders_spelling(applied):
     assert result == {text: '{"price":1.50,  "size":1e3, "k": 7}'}
 
 
+def test_replacing_a_member_leaves_the_others_as_written(applied):
+    others = r'"long":0.12345678901234567890123456789012345678901, "huge" : 1e999,"in":{"k":[1,2]},"text":"\",\"k\":}"'
+    texts = [f'{{"k": {{"a": 1, "b": "]"}},{others}}}', f' {{{others}, "\\u006b": null}}\n']
+    results = applied(lambda document: documents.with_member(document, "k", F.lit("7")), texts)
+    assert set(results.values()) == {f'{{{others}, "k": 7}}'}
+
+
 def test_json_type(applied):
     expected = {'"1"': "string", "1": "number", "1.5e9": "number", "false": "boolean", "null": "null"}
     expected |= {"[]": "array", '{"a": [1]}': "object", None: None}

@@ -92,3 +92,10 @@ def test_history_ignores_market_cap_and_counts_a_return_to_old_values(frame):
         (2, None, days[2], days[3], 1),
         (3, "Alder", days[3], None, 1),
     ]
+
+
+def test_market_caps_are_rounded_from_all_their_digits(one_load):
+    expected = {"9007199254740993.0": 2**53 + 1, "2.49999999999999999": 2, "9223372036854775807.0": 2**63 - 1}
+    expected |= {"-2.5": -3, '" 2.5 "': 3, "1.5e3": 1500, "1e-999999999": 0, "9223372036854775807.5": None}
+    raw = one_load(*(envelope(text, marketCap="?").replace('"?"', text) for text in expected))
+    assert mapping(companies.screen_companies(raw), "ticker", "market_cap") == expected
