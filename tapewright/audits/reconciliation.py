@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.evaluation import computed_once
 from tapewright.functions.numbers import finite
 from tapewright.functions.times import utc_wall_clock
 from tapewright.ingest.messages import SEND_KEYS, sends_in_log, sends_in_topic
+from tapewright.ingest.staged_files import classify_lines
 from tapewright.models.prices import trade_date
-from tapewright.operators.joins import lookup
+from tapewright.operators.joins import lookup, sift
+from tapewright.sources.scratch import materialize
 
 CLOSE_TOLERANCE = 0.000001
 
@@ -15,9 +18,12 @@ CLOSE_TOLERANCE = 0.000001
 def reconcile_topic(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """The sends in the topic that the raw log holds more or less often: duplicated, lost or still pending.
 
-    Sends found only in the log are no fault, as the topic keeps only recent messages.
+    Sends found only in the log are no fault, as the topic keeps only recent messages. So the log is sifted before
+    its shuffle: by the text of the bar's time, which has few values however large the topic is, and by the whole key.
     """
-    sightings = sends_in_topic(messages).unionByName(sends_in_log(raw), allowMissingColumns=True)
+    in_topic = materialize(sends_in_topic(messages).drop("message_offset"))
+    in_log = sift(sift(sends_in_log(raw), in_topic, "event_time"), in_topic, *SEND_KEYS)
+    sightings = in_topic.unionByName(in_log, allowMissingColumns=True)
     sends = sightings.groupBy(*SEND_KEYS).agg(
         F.count("sent_at").alias("sent_count"),
         F.count("ingestion_time").alias("landed_count"),
@@ -32,22 +38,27 @@ def reconcile_topic(messages: DataFrame, raw: DataFrame) -> DataFrame:
 def staged_file_overlap(lines: DataFrame, price_log: DataFrame, company_log: DataFrame) -> DataFrame:
     """For each staged file, how many of its lines a load would only repeat.
 
-    A line is ``already_loaded`` if a raw log holds the same text, else ``in_earlier_upload`` if a file that was
-    put before holds it. The rest are ``new_lines``. Blank lines do not count.
+    A document is ``already_loaded`` if a raw log holds the same text, else ``in_earlier_upload`` if a file that was
+    put before holds it. The others are ``new_lines``. Lines that no load accepts are ``rejected_lines``. Blank ones
+    do not count, but every file gets its row.
     """
-    staged = lines.where(F.trim("line_text") != "").select(
-        F.struct("put_at", "file_id", "file_name").alias("upload"), _digest("line_text")
-    )
-    loaded = price_log.unionByName(company_log).groupBy(_digest("record_content")).count()
+    upload = F.struct("put_at", "file_id", "file_name").alias("upload")
+    classified = materialize(classify_lines(lines).select(upload, "kind", _digest("line_text")))
+    is_document = F.col("kind").isin("price", "company")
+    staged = classified.where(is_document)
+    in_logs = price_log.unionByName(company_log).select(computed_once(_digest("record_content")).alias("digest"))
+    loaded = sift(in_logs, staged, "digest").groupBy("digest").count()
     texts = staged.groupBy("digest").agg(F.min("upload").alias("first_upload")).join(loaded, "digest", "left")
     is_loaded, is_first = F.col("count").isNotNull(), F.col("upload") == F.col("first_upload")
     return (
         lookup(staged, texts, "digest")
+        .unionByName(classified.where(~is_document), allowMissingColumns=True)
         .groupBy("upload.file_id", "upload.file_name", "upload.put_at")
         .agg(
             F.count_if(is_loaded).alias("already_loaded"),
             F.count_if(~is_loaded & ~is_first).alias("in_earlier_upload"),
             F.count_if(~is_loaded & is_first).alias("new_lines"),
+            F.count_if(F.col("kind") == "rejected").alias("rejected_lines"),
         )
     )
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.times import DAY, HOUR, MINUTE, seconds_between, utc_date, utc_instant
 from tapewright.models.prices import BAR_IDENTITY, MEASURES, VERSION_ORDER, bar_identity, trade_date, transaction_id
-from tapewright.operators.rows import latest_per_key
+from tapewright.operators.joins import lookup
+from tapewright.operators.rows import latest_per_key, top_per_key
 from tapewright.sources.scratch import materialize
 
 SETTLING_LIMITS = {"within_two_minutes": 2 * MINUTE, "within_one_hour": HOUR, "within_one_day": DAY}
@@ -53,15 +54,20 @@ def zeroed_prices(ticks: DataFrame) -> DataFrame:
 def settling_times(ticks: DataFrame) -> DataFrame:
     """Per trade date, how many bars had their final values in the log within each of the ``SETTLING_LIMITS``.
 
-    A bar settles with the first load that holds the values which staging ends up with, counted from the bar's
-    time. This tells how long a run must wait before its figures stop moving.
+    A bar settles when the last unbroken run of its final values starts, counted from the bar's time. Values that
+    came, went and came back were not settled in between. This tells how long a run must wait before its figures
+    stop moving.
     """
     dated = ticks.dropna(subset=["ticker", "trade_time", "trade_timestamp"])
-    versions = dated.groupBy(*bar_identity(), trade_date().alias("trade_date"), *MEASURES).agg(
-        F.min(seconds_between("trade_time", "ingestion_time")).alias("wait"),
-        F.max(F.struct("ingestion_time", "processing_time")).alias("last_seen"),
-    )
-    final = latest_per_key(versions, BAR_IDENTITY, ["last_seen", *MEASURES])
+    arrival = seconds_between("trade_time", "ingestion_time").alias("wait")
+    rank = F.struct("ingestion_time", "processing_time", *MEASURES).alias("rank")
+    ranked = materialize(dated.select(*bar_identity(), trade_date().alias("trade_date"), rank, arrival))
+    values = [f"rank.{name}" for name in MEASURES]
+    versions = ranked.groupBy(*BAR_IDENTITY, *values).agg(F.max("rank").alias("last_seen"))
+    runners_up = top_per_key(versions, BAR_IDENTITY, [F.desc("last_seen")], 2).where(F.col("place") == 2)
+    compared = lookup(ranked, runners_up.select(*BAR_IDENTITY, "last_seen"), list(BAR_IDENTITY))
+    last_run = compared.where(F.col("last_seen").isNull() | (F.col("rank") > F.col("last_seen")))
+    final = last_run.groupBy(*BAR_IDENTITY, "trade_date").agg(F.min("wait").alias("wait"))
     wait = F.col("wait")
     settled = (F.count_if(wait <= limit.total_seconds()).alias(name) for name, limit in SETTLING_LIMITS.items())
     return final.groupBy("trade_date").agg(F.count("*").alias("bars"), *settled, F.max(wait).alias("longest_wait"))

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tapewright.lake import Lake
 from tapewright.session import build_session
 from tests import building, odd_market
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="session")
@@ -34,19 +35,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +75,14 @@ def frame(spark):
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Run a named query on the given datasets, and require the given rows in any order."""
+
+    def check(query, rows: list[tuple], **datasets: list[tuple]) -> None:
+        result = query(spark, building.write_data_folder(tmp_path, datasets))
+        assert_same_rows(result.toArrow(), building.arrow_table(result.schema.toDDL(), rows))
+
+    return check

@@ -3,8 +3,9 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from tapewright.operators import joins
 from tapewright.operators.joins import join_as_of, select_tickers
-from tests.building import at, bag, mapping
+from tests.building import at, bag, mapping, tuples
 
 
 def test_select_tickers_takes_a_list_or_a_frame_and_never_doubles_a_row(frame):
@@ -33,3 +34,10 @@ def test_join_as_of_matches_a_search_of_all_versions(frame):
         F.col("start"),
     )
     assert mapping(joined, "number", "value") == {number: search(key, time) for number, key, time in rows}
+
+
+def test_sifting_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 125)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    kept = {number for (number,) in tuples(joins.sift(rows, rows.where("id < 1000"), "key"), "id")}
+    assert kept >= set(range(1_000)) and len(kept) < 1_000 + 19_000 / 20
