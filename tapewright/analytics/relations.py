@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.analytics.bars import minute_returns
+from tapewright.functions.times import MINUTE, seconds_between
 from tapewright.operators.components import connected_components
 from tapewright.operators.correlation import RANKING_DECIMALS, top_correlations
 from tapewright.operators.joins import lookup
@@ -12,7 +13,8 @@ from tapewright.sources.scratch import materialize
 
 def correlated_peers(minute_bars: DataFrame, dimension: DataFrame, count: int = 3, min_shared: int = 20) -> DataFrame:
     """For each ticker, the ``count`` tickers of its industry whose one-minute returns correlate best with its own."""
-    observation = F.struct(F.unix_seconds("bar_time").alias("steps"), F.col("log_return").alias("values"))
+    minute_of_day = F.floor(seconds_between("block", "bar_time") / MINUTE.total_seconds()).cast("short")
+    observation = F.struct(minute_of_day.alias("steps"), F.col("log_return").alias("values"))
     days = minute_returns(minute_bars).groupBy("ticker", "block").agg(F.collect_list(observation).alias("day"))
     member = F.col("ticker").alias("member")
     series = days.select(member, F.unix_seconds("block").alias("period"), "day.steps", "day.values")

@@ -1,10 +1,12 @@
 """Each series' most correlated partners within its group, exactly, without a row for every pair.
 
-A group is cut into panels of a few hundred members. A task takes two panels, streams their observations
+A group is cut into as few panels as memory allows. A task takes two panels, streams their observations
 period by period into matrices of sums, and emits only each member's best partners. Its memory depends on
-the panel size alone, not on the size of the group or the length of the series.
+the panel size alone, not on the size of the group or the length of the series. A series is shuffled once
+for each panel of its group.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -25,12 +27,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Correlations are ranked at this many decimals, so that the order of summation cannot decide a tie.
 RANKING_DECIMALS = 9
+TASK_BYTES = 512 * 2**20
+# For each pair of members a task holds six sums, and about as many doubles again while it derives the correlation.
+PANEL_SIZE = math.isqrt(TASK_BYTES // (12 * 8))
 
 _PARTNER_SCHEMA = "member string, partner string, group string, shared bigint, correlation double, score double"
 
 
 def top_correlations(
-    series: DataFrame, groups: DataFrame, count: int, min_shared: int, panel_size: int = 512
+    series: DataFrame, groups: DataFrame, count: int, min_shared: int, panel_size: int = PANEL_SIZE
 ) -> DataFrame:
     """For each ``member``, its ``count`` best partners by Pearson correlation over the steps that both have.
 
@@ -42,7 +47,8 @@ def top_correlations(
     members = lengths.where(F.col("length") >= min_shared).join(groups.dropna(), "member")
     placed = lookup(series, _place_in_panels(members, panel_size), "member", "inner")
     other = F.explode(F.sequence(F.lit(0), F.col("panels") - 1))
-    tiled = placed.withColumn("other", other).withColumn("tile", F.sort_array(F.array("panel", "other")).cast("string"))
+    tile = F.least("panel", "other") * F.col("panels") + F.greatest("panel", "other")
+    tiled = placed.withColumn("other", other).withColumn("tile", tile).drop("panels")
     partners = (
         tiled.repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "period")

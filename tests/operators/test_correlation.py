@@ -1,9 +1,10 @@
 from random import Random
 from statistics import correlation
 
+import numpy as np
 import pytest
 
-from tapewright.operators.correlation import top_correlations
+from tapewright.operators.correlation import PANEL_SIZE, top_correlations
 from tests.building import tuples
 
 MIN_SHARED = 8
@@ -54,3 +55,14 @@ def test_panels_find_the_same_partners_as_all_pairs(frame, panel_size):
     )
     expected = [pytest.approx(row) for row in best_of_all_pairs(series, groups)]
     assert sorted(tuples(found, "member", "place", "partner", "shared", "correlation")) == expected
+
+
+def test_a_group_of_thousands_matches_the_whole_correlation_matrix(frame):
+    values = np.random.default_rng(5).normal(size=(PANEL_SIZE + 200, 30))
+    names = [f"m{number:04}" for number in range(len(values))]
+    periods = [(name, 0, list(range(30)), own) for name, own in zip(names, values.tolist())]
+    series = frame("member string, period long, steps array<short>, values array<double>", periods)
+    found = top_correlations(series, frame("member string, group string", [(name, "all") for name in names]), 3, 20)
+    best = np.argsort(-np.corrcoef(values), axis=1)[:, 1:4]
+    expected = [(name, place, names[other]) for name, row in zip(names, best) for place, other in enumerate(row, 1)]
+    assert sorted(tuples(found, "member", "place", "partner")) == expected
