@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +22,23 @@ from tapewright.cli.options import (
     tickers_of,
 )
 from tapewright.ingest import company_docs, polls, staged_files
-from tapewright.lake import Lake
+from tapewright.models.marts import MART_CHECKS
+from tapewright.operators.checks import parse_checks
 from tapewright.plans import repairs, staging, star
 from tapewright.sources import datasets
+from tapewright.sources.folders import Folder
+from tapewright.sources.topics import TextTopic
 
 STAGING_TABLES = {"prices": staging.price_staging, "companies": staging.company_staging}
 
 
 def publish_ticks(spark: SparkSession, options: Namespace) -> None:
-    """Publish each poll's last bar per ticker as a JSON message."""
+    """Publish each new poll's last bar per ticker as a JSON message."""
+    if not (options.record or isinstance(options.topic, TextTopic)):
+        raise ValueError("A Kafka topic needs --record, a folder in which to remember the published polls")
+    record = Folder(spark, options.record or f"{options.topic.path}/_published")
     frames = datasets.bar_frames(spark, options.data)
-    polls.publish_ticks(frames, options.tickers or polls.frame_tickers(frames), options.topic)
+    polls.publish_new_polls(frames, options.tickers or polls.frame_tickers(frames), options.topic, record)
 
 
 def ingest_companies(spark: SparkSession, options: Namespace) -> None:
@@ -44,7 +51,8 @@ def ingest_companies(spark: SparkSession, options: Namespace) -> None:
 
 def load_stage(spark: SparkSession, options: Namespace) -> None:
     """Load the new files in a folder of newline-delimited JSON into the two raw logs."""
-    staged_files.load_staged_folder(options.folder, lake_of(spark, options), options.now or datetime.now(UTC))
+    now = options.now or datetime.now(UTC)
+    staged_files.load_staged_folder(options.folder, lake_of(spark, options), now, options.since)
 
 
 def refresh_staging(spark: SparkSession, options: Namespace) -> None:
@@ -60,9 +68,10 @@ def build(spark: SparkSession, options: Namespace) -> None:
 def check(spark: SparkSession, options: Namespace) -> int:
     """Run the data tests on the published dimension and fact."""
     lake = lake_of(spark, options)
-    outcome = star.check_star_schema(lake)
+    checks = [*MART_CHECKS, *parse_checks(options.checks.read_text() if options.checks else "")]
+    outcome = star.check_star_schema(lake, checks)
     if options.keep_failures:
-        star.keep_failing_fact_rows(lake)
+        star.keep_failing_fact_rows(lake, checks)
     return _report_checks(outcome)
 
 
@@ -85,10 +94,8 @@ def publish_history(spark: SparkSession, options: Namespace) -> None:
 
 
 def restate(spark: SparkSession, options: Namespace) -> None:
-    """Refresh price staging, then rebuild a range of its trade dates from the whole raw log."""
-    lake = filled_lake_of(spark, options)
-    staging.price_staging(lake).refresh()
-    repairs.restate_trade_dates(lake, options.first, options.last)
+    """Rebuild a range of price staging's trade dates from the whole raw log, and no others."""
+    repairs.restate_trade_dates(filled_lake_of(spark, options), options.first, options.last)
 
 
 def recover_skipped(spark: SparkSession, options: Namespace) -> None:
@@ -103,17 +110,14 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Write the price log to another lake without its old superseded ticks."""
-    source, target = filled_lake_of(spark, options).raw_prices, Lake(spark, options.target).raw_prices
-    report = repairs.compact_raw_ticks(source.read(), target, options.before)
+    """Go on with a copy of the price log that lacks its old superseded ticks."""
+    report = repairs.compact_lake(filled_lake_of(spark, options), options.before)
     print(f"read {report.rows_read}, kept {report.rows_kept}, removed {report.rows_removed}")
 
 
 def reroute(spark: SparkSession, options: Namespace) -> None:
-    """Write both raw logs to another lake with every document in the log of its own feed."""
-    lake, target = filled_lake_of(spark, options), Lake(spark, options.target)
-    moved = repairs.reroute_misloaded_records(lake.raw_prices.read(), lake.raw_companies.read(), target)
-    _report_counts(moved, "belongs_in")
+    """Go on with copies of both raw logs in which every document is in the log of its own feed."""
+    _report_counts(repairs.reroute_lake(filled_lake_of(spark, options)), "belongs_in")
 
 
 def _report_checks(outcome: star.CheckOutcome) -> int:
@@ -128,7 +132,9 @@ def _report_counts(rows: DataFrame, column: str) -> None:
     print(", ".join(f"{value} {count}" for value, count in counts) or "nothing to do")
 
 
-_TARGET = option("--target", required=True, metavar="ROOT", help="the lake to write, whose raw logs must be empty")
+_RECORD = option("--record", metavar="DIR", help="where published polls are remembered (default: inside a text topic)")
+_DATED = option("--since", type=date.fromisoformat, metavar="DATE", help="list only the subfolders from this date on")
+_CHECKS = option("--checks", type=Path, metavar="FILE", help="a TOML file of further checks on staging or the marts")
 _TOPIC = option("--topic", required=True, type=sink, help="kafka://SERVERS/TOPIC or text:FOLDER")
 _POLLED = option("--tickers", nargs="+", metavar="TICKER", help="the tickers to publish (default: all that are polled)")
 _LOAD_TIME = option("--now", type=instant, metavar="TIME", help="the ingestion time (default: the current time)")
@@ -139,18 +145,18 @@ _BEFORE = option("--before", required=True, type=instant, metavar="TIME", help="
 _DATES = tuple(option(end, type=date.fromisoformat, help=f"the {end} trade date") for end in ("first", "last"))
 
 COMMANDS = (
-    Command(publish_ticks, (DATA, _TOPIC, _POLLED)),
+    Command(publish_ticks, (DATA, _TOPIC, _POLLED, _RECORD)),
     Command(ingest_companies, (*LAKE, DATA, TICKERS, CLOCK)),
-    Command(load_stage, (option("folder", help="the stage"), *LAKE, _LOAD_TIME)),
+    Command(load_stage, (option("folder", help="the stage"), *LAKE, _LOAD_TIME, _DATED)),
     Command(refresh_staging, (option("table", choices=STAGING_TABLES), *LAKE, FULL, _STRICT)),
     Command(build, (*LAKE, FULL)),
-    Command(check, (*LAKE, _KEEP)),
+    Command(check, (*LAKE, _KEEP, _CHECKS)),
     Command(daily_run, (*LAKE, DATA, TICKERS, CLOCK)),
     Command(refresh_fact, LAKE),
     Command(publish_history, LAKE),
     Command(restate, (*_DATES, *LAKE)),
     Command(recover_skipped, (*LAKE, _SINCE)),
     Command(backfill, (*LAKE, DATA, TICKERS)),
-    Command(compact, (*LAKE, _TARGET, _BEFORE)),
-    Command(reroute, (*LAKE, _TARGET)),
+    Command(compact, (*LAKE, _BEFORE)),
+    Command(reroute, LAKE),
 )

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +48,17 @@ def instant(text: str) -> datetime:
 
 
 def sink(address: str) -> Sink:
-    """``kafka://SERVERS/TOPIC``, or ``text:FOLDER`` for files with a message per line."""
+    """``kafka://SERVERS/TOPIC``, or ``text:FOLDER`` for files with a message per line.
+
+    A Kafka address may end in options, like ``?minPartitions=64``. The option ``key`` names the field to key by.
+    """
     kind, _, place = address.partition(":")
-    servers, _, topic = place.removeprefix("//").partition("/")
+    location, _, query = place.partition("?")
+    servers, _, topic = location.removeprefix("//").partition("/")
     if kind == "kafka" and servers and topic:
-        return KafkaTopic(servers, topic)
+        options = dict(parse_qsl(query))
+        key_field = options.pop("key", None)
+        return KafkaTopic(servers, topic, options, key_field)
     if kind == "text" and place:
         return TextTopic(place)
     raise ArgumentTypeError(f"{address!r} is not the address of a topic, see --help")

@@ -11,7 +11,7 @@ from tapewright.streaming import changes, current, enrichment, landing, monitors
 
 
 def _enrich(messages: DataFrame, lake: Lake, interval: str | None) -> StreamingQuery:
-    lookups = enrichment.copy_lookups(lake.dimension.read(), lake.price_staging.read())
+    lookups = enrichment.copy_lookups(lake.dimension.published(), lake.price_staging.published())
     return enrichment.stream_enriched_ticks(messages, lake, lookups, interval)
 
 

@@ -7,6 +7,7 @@ from tapewright.functions.documents import is_json_object, json_fields, rejectio
 from tapewright.functions.times import iso_timestamp
 from tapewright.models.prices import TICK_COLUMNS, screen_ticks
 from tapewright.operators.rows import if_rejected, split_bad_records
+from tapewright.sources.topics import partition_column
 
 STAMP_KEY = "INGESTION_TIME"
 # The texts that tell one send of a bar from every other, in the topic and in the raw log alike.
@@ -32,7 +33,8 @@ def screen_feed(messages: DataFrame) -> DataFrame:
     landable = screen_messages(messages).withColumnRenamed("reason", "message_reason")
     raw = landable.withColumns({"record_content": F.col("payload"), "ingestion_time": F.col("sent_at")})
     ticks = screen_ticks(raw).withColumn("reason", F.coalesce("message_reason", "reason"))
-    return ticks.select("message_offset", "sent_at", *TICK_COLUMNS, "reason", if_rejected("payload"))
+    position = ["message_offset", *partition_column(messages)]
+    return ticks.select(*position, "sent_at", *TICK_COLUMNS, "reason", if_rejected("payload"))
 
 
 def feed_ticks(messages: DataFrame) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.numbers import finite
-from tapewright.functions.times import iso_timestamp
+from tapewright.functions.times import iso_timestamp, utc_date
 from tapewright.models.prices import MEASURE_KEYS
+from tapewright.operators.joins import orphan_rows
 from tapewright.operators.rows import latest_per_key, nan_to_null
+from tapewright.sources.folders import Folder, unique_name
+from tapewright.sources.logs import AppendLog
+from tapewright.sources.scratch import materialize
 from tapewright.sources.topics import Sink
 
 
@@ -67,3 +71,16 @@ def tick_envelope(bars: DataFrame) -> DataFrame:
 def publish_ticks(frames: DataFrame, tickers: Sequence[str], sink: Sink) -> None:
     """Send one message per poll and ticker. A bar that is still last in a later poll is sent again."""
     sink.send(tick_envelope(tick_snapshot(frames, tickers)))
+
+
+def publish_new_polls(frames: DataFrame, tickers: Sequence[str], sink: Sink, record: Folder) -> None:
+    """``publish_ticks`` for the polls that are not in the ``record`` yet, however old they are.
+
+    They are recorded after they are sent, so a stop in between repeats messages and never loses any.
+    """
+    published = AppendLog(record, "poll_id bigint, polled_at timestamp", utc_date("polled_at"), rebalanced=True)
+    last_rows = latest_per_key(frames, ["poll_id"], ["bar_time"])
+    new = materialize(orphan_rows(last_rows, "poll_id", published.read(), "poll_id"))
+    if not new.isEmpty():
+        publish_ticks(new, tickers, sink)
+        published.append(new, unique_name("polls"))

@@ -16,7 +16,7 @@ from tapewright.operators.joins import select_tickers
 from tapewright.operators.rows import split_bad_records
 from tapewright.sources import datasets
 from tapewright.sources.scratch import scratch_folder
-from tapewright.sources.topics import TextTopic
+from tapewright.sources.topics import PARTITION_COLUMN, TextTopic
 
 # The clock of the named queries that load company documents. It is fixed so that their results repeat.
 COMPANY_LOAD_TIME = datetime(2026, 2, 21, 1, tzinfo=UTC)
@@ -47,7 +47,7 @@ def rejected_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be landed, each with its reason and original text."""
     quarantine = scratch_lake(spark).rejected_messages()
     quarantine.append(split_bad_records(screen_messages(datasets.tick_messages(spark, data_dir))).rejected, "archive")
-    return quarantine.read()
+    return quarantine.read().drop(PARTITION_COLUMN)
 
 
 def ingest_company_metadata(spark: SparkSession, data_dir: str, now: datetime = COMPANY_LOAD_TIME) -> DataFrame:

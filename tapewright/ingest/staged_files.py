@@ -1,6 +1,6 @@
 """Bulk-loading a stage that both feeds share. Every line goes to the log that its content belongs in."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tapewright.functions.documents import has_key, rejection_reason
 from tapewright.functions.times import datetime_from_micros
 from tapewright.lake import Lake
 from tapewright.operators.joins import orphan_rows
+from tapewright.sources.days import distinct_days
+from tapewright.sources.folders import Folder, marking_writer
 from tapewright.sources.scratch import cached
 
 
@@ -32,43 +34,61 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def load_staged_lines(lines: DataFrame, lake: Lake, now: datetime | None = None) -> None:
     """Load the files that ``lake.loaded_files`` does not list yet, ingested at ``now`` or else at their ``put_at``.
 
-    That list is written last, and its length names the load. A run that stopped before it is therefore
-    repeated under the same name, which replaces whatever that run had appended.
+    A load first stores its plan, and ends by adding to that list, whose length names the next load. A run that
+    finds a plan therefore completes the stopped load, with the same files and times, before it takes newer files.
     """
-    load = f"staged-{len(lake.loaded_files.loads()):08d}"
-    waiting = orphan_rows(lines, "file_id", lake.loaded_files.read(), "file_id")
-    kind = F.col("kind")
-    with cached(classify_lines(waiting)) as classified:
-        if waiting.isEmpty():
-            return
-        clock = F.col("put_at") if now is None else F.lit(now)
-        raw = classified.withColumns({"record_content": F.col("line_text"), "ingestion_time": clock})
-        lake.raw_prices.append(raw.where(kind == "price"), load)
-        lake.raw_companies.append(raw.where(kind == "company"), load)
-        lake.rejected_lines.append(classified.where(kind == "rejected"), load)
-        counts = (F.count_if(kind == name).alias(f"{name}_rows") for name in ("price", "company", "rejected"))
-        lake.loaded_files.append(classified.groupBy("file_id", "file_name", "put_at").agg(*counts), load)
+    if (lake.load_plans / _next_load(lake)).is_finished():
+        _carry_out(lines, lake, _next_load(lake))
+    clock = F.col("put_at") if now is None else F.lit(now)
+    files = lines.select("file_id", clock.alias("ingestion_time")).distinct()
+    waiting = orphan_rows(files, "file_id", lake.loaded_files.read(), "file_id")
+    if not waiting.isEmpty():
+        load = _next_load(lake)
+        marking_writer(waiting).parquet((lake.load_plans / load).path)
+        _carry_out(lines, lake, load)
 
 
-def load_staged_folder(path: str, lake: Lake, now: datetime | None = None) -> None:
+def load_staged_folder(path: str, lake: Lake, now: datetime | None = None, since: date | None = None) -> None:
     """``load_staged_lines`` for a folder of newline-delimited JSON files, compressed or not.
 
-    An upload is known by its path, size and time, so a name that is used again is loaded again.
+    An upload is known by its path, size and time, so a name that is used again is loaded again. With ``since``,
+    only the subfolders named for that date or a later one, like ``2026-02-20``, are listed. The cost of a load then
+    does not grow with the files that were ever staged.
     """
-    files = _read_files(lake.spark, path, "binaryFile").select(*_file_columns())
-    waiting = orphan_rows(files, "file_id", lake.loaded_files.read(), "file_id")
+    stage = Folder(lake.spark, path)
+    paths = [(stage / name).path for name in stage.glob("????-??-??") if name >= str(since)] if since else [path]
+    if not paths:
+        return
+    files = _read_files(lake.spark, paths, "binaryFile").select(*_file_columns())
+    recorded = lake.loaded_files.read(distinct_days(files, lake.loaded_files.day))
+    waiting = orphan_rows(files, "file_id", recorded, "file_id")
     (oldest,) = waiting.agg(F.unix_micros(F.min("put_at"))).first()
     if oldest is not None:
         # This filter works on the listing, so older files are not even opened.
         is_recent = F.col("_metadata.file_modification_time") >= datetime_from_micros(oldest)
-        texts = _read_files(lake.spark, path, "text").where(is_recent)
+        texts = _read_files(lake.spark, paths, "text").where(is_recent)
         lines = texts.select(*_file_columns(), F.col("value").alias("line_text"))
         # One more blank line for each file gets even an empty one recorded.
         load_staged_lines(lines.unionByName(waiting.withColumn("line_text", F.lit(""))), lake, now)
 
 
-def _read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    return spark.read.load(path, file_format, recursiveFileLookup=True)
+def _next_load(lake: Lake) -> str:
+    return f"staged-{len(lake.loaded_files.loads()):08d}"
+
+
+def _carry_out(lines: DataFrame, lake: Lake, load: str) -> None:
+    plan, kind = lake.load_plans.read_parquet("file_id bigint, ingestion_time timestamp", [load]), F.col("kind")
+    with cached(classify_lines(lines.join(plan, "file_id"))) as classified:
+        raw = classified.withColumn("record_content", F.col("line_text"))
+        lake.raw_prices.append(raw.where(kind == "price"), load)
+        lake.raw_companies.append(raw.where(kind == "company"), load)
+        lake.rejected_lines.append(classified.where(kind == "rejected"), load)
+        counts = (F.count_if(kind == name).alias(f"{name}_rows") for name in ("price", "company", "rejected"))
+        lake.loaded_files.append(classified.groupBy("file_id", "file_name", "put_at").agg(*counts), load)
+
+
+def _read_files(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
+    return spark.read.load(paths, file_format, recursiveFileLookup=True)
 
 
 def _file_columns() -> list[Column]:

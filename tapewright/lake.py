@@ -1,8 +1,10 @@
 """Where everything is stored under one root: the layers, their tables and their schemas."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import utc_date
@@ -29,6 +31,10 @@ HISTORY_SCHEMA = (
     "ticker string, version_no int, company_name string, sector string, industry string, currency string, "
     "website string, valid_from timestamp, valid_to timestamp, snapshots bigint"
 )
+POSITION_SCHEMA = "message_offset bigint, topic_partition int"
+
+# The entries that mark a rewritten copy of the raw logs.
+_IN_USE, _HOLDS_ARCHIVE = "in_use", "holds_archive"
 
 
 @dataclass(frozen=True)
@@ -83,15 +89,37 @@ class Lake:
 
     @property
     def raw_prices(self) -> RawLog:
-        """Every landed tick. One that came by stream keeps its offset in the topic."""
-        archive = datasets.price_log(self.spark, self.archive) if self.archive else None
-        return RawLog(self.layer("raw") / datasets.PRICE_LOG, f"{RAW_SCHEMA}, message_offset bigint", archive=archive)
+        """Every landed tick. One that came by stream keeps its position in the topic."""
+        return self._raw_log(datasets.PRICE_LOG, f"{RAW_SCHEMA}, {POSITION_SCHEMA}", datasets.price_log)
 
     @property
     def raw_companies(self) -> RawLog:
         """Every loaded company envelope."""
-        archive = datasets.company_log(self.spark, self.archive) if self.archive else None
-        return RawLog(self.layer("raw") / datasets.COMPANY_LOG, archive=archive)
+        return self._raw_log(datasets.COMPANY_LOG, RAW_SCHEMA, datasets.company_log)
+
+    @contextmanager
+    def rewriting_logs(self) -> Iterator["Lake"]:
+        """Give an empty lake, whose raw logs take the place of this one's at the end of the ``with`` block.
+
+        A log that is not written there stays as it is. One that is must hold all that this lake reads as that log,
+        its archive included. The old files, the checkpoints and the records of what was loaded all stay.
+        """
+        originals = self.raw_prices, self.raw_companies
+        for log in originals:
+            log.recover()
+        sizes = [log.read().count() for log in originals]
+        copy = self._rewrites / f"{max(map(int, self._rewrites.glob('*')), default=0) + 1:08d}"
+        yield Lake(self.spark, copy.path)
+        if sizes != [log.read().count() for log in originals]:
+            raise RuntimeError("A raw log grew while it was rewritten. Stop its loaders and run this again.")
+        if self.archive:
+            (copy / _HOLDS_ARCHIVE).create()
+        (copy / _IN_USE).create()
+
+    @property
+    def load_plans(self) -> Folder:
+        """For each load of staged files, which files it takes and at what time. A retry keeps to that."""
+        return self.layer("raw") / "load_plans"
 
     @property
     def loaded_files(self) -> AppendLog:
@@ -129,7 +157,7 @@ class Lake:
 
     def rejected_messages(self, name: str = "tick_messages") -> AppendLog:
         """The messages that a stream could not use. Each stream has a log of its own."""
-        schema = "message_offset bigint, sent_at timestamp, reason string, payload string"
+        schema = f"{POSITION_SCHEMA}, sent_at timestamp, reason string, payload string"
         return AppendLog(self.quarantine / name, schema, utc_date("sent_at"), rebalanced=True)
 
     @property
@@ -159,6 +187,11 @@ class Lake:
         """The fact rows that failed a data test when they were last kept."""
         return Table(self.quarantine / "fact_stock_prices", f"column_name string, check_name string, {FACT_SCHEMA}")
 
+    def tables(self) -> dict[str, Table]:
+        """Staging and the marts, by their folders' names."""
+        tables = self.price_staging, self.company_staging, self.dimension, self.fact, self.company_history
+        return {table.folder.name: table for table in tables}
+
     def register_views(self) -> None:
         """Let ``spark.sql`` see the raw logs, staging and the marts as they are now, under their folders' names.
 
@@ -167,11 +200,23 @@ class Lake:
         for log in (self.raw_prices, self.raw_companies):
             documents = log.read().withColumn("record_content", F.try_parse_json("record_content"))
             documents.createOrReplaceTempView(log.folder.name)
-        for table in (self.price_staging, self.company_staging, self.dimension, self.fact, self.company_history):
+        for name, table in self.tables().items():
             if table.exists():
-                table.read().createOrReplaceTempView(table.folder.name)
+                table.read().createOrReplaceTempView(name)
             else:
-                self.spark.catalog.dropTempView(table.folder.name)
+                self.spark.catalog.dropTempView(name)
+
+    @property
+    def _rewrites(self) -> Folder:
+        return self.layer("rewrites")
+
+    def _raw_log(self, name: str, schema: str, read_archive: Callable[[SparkSession, str], DataFrame]) -> RawLog:
+        original = self.layer("raw") / name
+        numbers = sorted(set(self._rewrites.holding(_IN_USE)) & set(self._rewrites.holding(f"raw/{name}")))
+        folder = self._rewrites / numbers[-1] / "raw" / name if numbers else original
+        needs_archive = self.archive and not set(numbers) & set(self._rewrites.holding(_HOLDS_ARCHIVE))
+        archive = read_archive(self.spark, self.archive) if needs_archive else None
+        return RawLog(folder, schema, original=original, archive=archive)
 
     def _rejected_raw_rows(self, name: str) -> Table:
         return Table(self.quarantine / name, f"{RAW_SCHEMA}, reason string", day=utc_date("ingestion_time"))

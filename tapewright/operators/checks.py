@@ -4,10 +4,11 @@ A check's ``tally`` gives partial counts of ``copies`` and ``failures`` for the
 ``failing_rows`` gives the rows behind those counts.
 """
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import ClassVar
+from typing import ClassVar, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +81,20 @@ class Relationship:
 Check = Unique | NotNull | Relationship
 
 
+def parse_checks(declaration: str) -> list[Check]:
+    """Read checks from TOML: an array of tables under each check's name, whose keys are that check's fields."""
+    kinds = {kind.name: kind for kind in get_args(Check)}
+    declared = tomllib.loads(declaration)
+    if unknown := declared.keys() - kinds.keys():
+        raise ValueError(f"There is no check {min(unknown)}. Use {', '.join(kinds)}.")
+    return [kinds[name](**fields) for name, entries in declared.items() for fields in entries]
+
+
+def tables_of(checks: Sequence[Check]) -> set[str]:
+    """The names of the tables that the checks read."""
+    return {check.table for check in checks} | {check.parent for check in checks if isinstance(check, Relationship)}
+
+
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One report row per check, with ``rows_checked``, ``failures`` and ``passed``. An empty table passes."""
     return reduce(DataFrame.unionByName, (_report_row(check, tables) for check in checks))

@@ -34,7 +34,7 @@ class Compaction(NamedTuple):
 def restate_trade_dates(lake: Lake, first: date, last: date) -> None:
     """Rebuild the trade dates ``first`` to ``last`` of price staging from the whole log, and no others.
 
-    This can advance the high-water mark past waiting rows of other dates, so refresh staging first.
+    The high-water mark stays where it is, so the next refresh still takes the waiting rows of other dates.
     """
     if last < first:
         raise ValueError(f"The last date, {last}, lies before the first, {first}")
@@ -42,6 +42,7 @@ def restate_trade_dates(lake: Lake, first: date, last: date) -> None:
     # A tick can be loaded at any time, so the whole log is read, but only the texts that name a date are parsed.
     candidates = lake.raw_prices.read().where(may_spell(F.col("record_content"), *map(str, days)))
     ticks = prices.parse_ticks(candidates).where(prices.trade_date().between(first, last))
+    price_staging(lake).hold_mark()
     lake.price_staging.replace(prices.latest_versions(ticks), days)
 
 
@@ -115,6 +116,18 @@ def reroute_misloaded_records(price_log: DataFrame, company_log: DataFrame, targ
     return moved
 
 
+def compact_lake(lake: Lake, before: datetime) -> Compaction:
+    """``compact_raw_ticks`` for a lake's own price log. The lake goes on with the smaller one."""
+    with lake.rewriting_logs() as copy:
+        return compact_raw_ticks(lake.raw_prices.read(), copy.raw_prices, before)
+
+
+def reroute_lake(lake: Lake) -> DataFrame:
+    """``reroute_misloaded_records`` for a lake's own logs. The lake goes on with the corrected ones."""
+    with lake.rewriting_logs() as copy:
+        return reroute_misloaded_records(lake.raw_prices.read(), lake.raw_companies.read(), copy)
+
+
 def _require_new(target: RawLog, but_for: str | None = None) -> None:
     """A copy of a log must not land on other loads, least of all on its own source."""
     if set(target.loads()) - {but_for}:

@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.lake import Lake
 from tapewright.models import companies, prices
 from tapewright.operators.rows import fail_on_bad_records, if_rejected, split_bad_records
 from tapewright.plans.merging import merge_into
+from tapewright.sources.folders import Folder
 from tapewright.sources.logs import RawLog
 from tapewright.sources.scratch import cached, materialize
 from tapewright.sources.tables import Table
@@ -20,16 +21,22 @@ from tapewright.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Staging:
-    """A staging table with its source: ``screen`` adds the ``typed`` columns, and ``reduce`` keeps a row per key."""
+    """A staging table with its source.
+
+    ``screen`` adds the ``typed`` columns. Of the rows with one ``identity``, the greatest in ``order`` is stored,
+    with the ``derived`` columns.
+    """
 
     log: RawLog
     table: Table
     rejects: Table
     screen: Callable[[DataFrame], DataFrame]
     typed: Sequence[str]
-    reduce: Callable[[DataFrame], DataFrame]
+    identity: Sequence[Column]
+    order: Sequence[str]
+    derived: Sequence[Column] = ()
 
     def refresh(self, full: bool = False, before: datetime | None = None, strict: bool = False) -> None:
         """Bring the table up to date.
@@ -45,29 +52,65 @@ class Staging:
                 self.table.replace(latest)
             else:
                 self.table.upsert(latest)
+        if full or before is None:
+            self._release_mark()
 
     def refresh_with_changes(self) -> DataFrame:
         """An incremental ``refresh`` that returns the rows it wrote, with their ``merge_action``."""
         with self._arrivals(self.mark()) as latest:
-            return merge_into(self.table, latest)
+            changes = merge_into(self.table, latest)
+        self._release_mark()
+        return changes
 
     def flatten(self, strict: bool = False) -> DataFrame:
         """Every usable row of the log, typed but not reduced. The others go to quarantine, or fail a strict run."""
         return self._usable(materialize(self._screened(None, None)), None, strict)
 
     def mark(self) -> datetime | None:
-        """The table's high-water mark: its latest ``ingestion_time``."""
+        """Where the next refresh starts: at the table's latest ``ingestion_time``, unless an earlier mark is held."""
         self.table.recover()
+        if self._holds_mark():
+            return self._held_mark.high_water_mark("mark")
         return self.table.high_water_mark("ingestion_time") if self.table.exists() else None
 
+    def hold_mark(self) -> None:
+        """Keep the mark where it is until the next refresh. A repair calls this before it stores rows beyond it."""
+        if not self._holds_mark():
+            mark = F.lit(self.mark()).cast("timestamp").alias("mark")
+            self._held_mark.overwrite(self.table.folder.spark.range(0, 1, numPartitions=1).select(mark))
+
+    @property
+    def _held_mark(self) -> Table:
+        return Table(Folder(self.table.folder.spark, f"{self.table.folder.path}.mark"), "mark timestamp")
+
+    def _holds_mark(self) -> bool:
+        return self._held_mark.exists() and not self._held_mark.read().isEmpty()
+
+    def _release_mark(self) -> None:
+        if self._holds_mark():
+            self._held_mark.folder.write_no_rows(self._held_mark.schema)
+
     @contextmanager
     def _arrivals(
         self, mark: datetime | None, before: datetime | None = None, strict: bool = False
     ) -> Iterator[DataFrame]:
-        """The usable rows beyond the mark, reduced. They are cached, so that the JSON is parsed once."""
+        """The winning row of each key beyond the mark.
+
+        The rejected rows pass through the same shuffle, so the JSON is parsed once and only the outcome is cached.
+        """
         logger.info("Reading %s %s", self.log.folder.name, f"beyond {mark}" if mark else "from its start")
-        with cached(self._screened(mark, before)) as rows:
-            yield self.reduce(self._usable(rows, mark, strict))
+        with cached(self._without_losers(self._screened(mark, before))) as rows:
+            yield self._usable(rows, mark, strict).select("*", *self.derived)
+
+    def _without_losers(self, screened: DataFrame) -> DataFrame:
+        # Only a rejected row has its text, so it ranks against its own copies alone. They all tie and stay, while
+        # a serial number lets just one of several equal usable rows win.
+        is_usable = F.col("reason").isNull()
+        apart = F.when(~is_usable, F.xxhash64("record_content", "ingestion_time"))
+        keys = {f"key_{place}": value for place, value in enumerate([*self.identity, apart])}
+        keyed = screened.withColumns(keys).withColumn("serial", F.when(is_usable, F.monotonically_increasing_id()))
+        versions = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, self.order), "serial")
+        return keyed.withColumn("place", F.rank().over(versions)).where(F.col("place") == 1).select(screened.columns)
 
     def _screened(self, mark: datetime | None, before: datetime | None) -> DataFrame:
         return self.screen(self.log.between(mark, before)).select(*self.typed, "reason", if_rejected("record_content"))
@@ -96,7 +139,9 @@ def price_staging(lake: Lake) -> Staging:
         rejects=lake.rejected_ticks,
         screen=prices.screen_ticks,
         typed=prices.TICK_COLUMNS,
-        reduce=prices.latest_versions,
+        identity=prices.bar_identity(),
+        order=prices.VERSION_ORDER,
+        derived=[prices.transaction_id()],
     )
 
 
@@ -108,5 +153,6 @@ def company_staging(lake: Lake) -> Staging:
         rejects=lake.rejected_companies,
         screen=companies.screen_companies,
         typed=companies.SNAPSHOT_COLUMNS,
-        reduce=companies.latest_snapshots,
+        identity=[F.col("ticker")],
+        order=companies.SNAPSHOT_ORDER,
     )

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from tapewright.ingest.company_docs import ingest_companies
 from tapewright.lake import Lake
 from tapewright.models import companies, marts
-from tapewright.models.prices import trade_date
-from tapewright.operators.merge import without_keys
+from tapewright.operators.checks import Check, failing_rows, run_checks, tables_of
 from tapewright.operators.sizing import fits_broadcast
-from tapewright.plans.merging import find_changes
 from tapewright.plans.staging import company_staging, price_staging
 from tapewright.sources.days import Days, distinct_days
 from tapewright.sources.scratch import materialize
@@ -41,8 +39,8 @@ def publish_dimension(lake: Lake) -> None:
     lake.dimension.replace(marts.dim_company(lake.company_staging.read()))
 
 
-def publish_fact(lake: Lake) -> None:
-    """Rebuild the fact from price staging and the dimension.
+def publish_fact(lake: Lake, days: Days | None = None) -> None:
+    """Rebuild the fact, or some of its days, from price staging and the dimension.
 
     If the company keys are small enough to broadcast, the bars stay filed by day and are never shuffled.
     """
@@ -50,7 +48,7 @@ def publish_fact(lake: Lake) -> None:
     fact, keys = lake.fact, lake.dimension.read().select("ticker", "company_pk")
     if fits_broadcast(keys):
         fact, keys = replace(fact, rebalanced=False), F.broadcast(keys)
-    fact.overwrite(marts.fact_stock_prices(lake.price_staging.read(), keys))
+    fact.overwrite(marts.fact_stock_prices(lake.price_staging.read(days), keys), days)
 
 
 def publish_company_history(lake: Lake) -> None:
@@ -78,18 +76,18 @@ def build_star_schema(lake: Lake, full: bool = False, before: datetime | None =
     publish_fact(lake)
 
 
-def check_star_schema(lake: Lake) -> CheckOutcome:
-    """Test the published marts. A failure is reported, and leaves them published."""
-    outcome = CheckOutcome(marts.quality_report(lake.dimension.published(), lake.fact.published()).collect())
+def check_star_schema(lake: Lake, checks: Sequence[Check] = marts.MART_CHECKS) -> CheckOutcome:
+    """Test the published tables. A failure is reported, and leaves them published."""
+    outcome = CheckOutcome(run_checks(checks, _checked_tables(lake, checks)).collect())
     for row in outcome.rows:
         if not row.passed:
             logger.warning("%s.%s fails %s %d times", row.table_name, row.column_name, row.check_name, row.failures)
     return outcome
 
 
-def keep_failing_fact_rows(lake: Lake) -> None:
+def keep_failing_fact_rows(lake: Lake, checks: Sequence[Check] = marts.MART_CHECKS) -> None:
     """Copy the fact rows that fail a check to quarantine, for whoever has to find the cause."""
-    lake.failing_fact_rows.overwrite(marts.failing_fact_rows(lake.dimension.read(), lake.fact.read()))
+    lake.failing_fact_rows.overwrite(failing_rows(checks, _checked_tables(lake, checks), marts.FACT))
 
 
 def refresh_star_schema(lake: Lake, docs: DataFrame, tickers: DataFrame | Sequence[str], now: datetime) -> CheckOutcome:
@@ -100,33 +98,33 @@ def refresh_star_schema(lake: Lake, docs: DataFrame, tickers: DataFrame | Sequen
 
 
 def refresh_fact(lake: Lake) -> DataFrame:
-    """Make the stored fact equal to a rebuild by writing only what differs, and return the rows upserted.
+    """Make the stored fact equal to a rebuild by writing only the days that differ. Returns the new and changed rows.
 
-    Comparing content, unlike following a high-water mark, also catches repairs of staging and companies
-    that arrived after their prices. Unchanged days are only summed up, not compared row by row or rewritten.
+    Comparing content, unlike following a high-water mark, also catches repairs of staging and companies that
+    arrived after their prices. A day is written once and without a draft, as a rerun mends whatever a stop left.
     """
     _recover_fact_inputs(lake)
-    lake.fact.recover()
-    days = _changed_days(lake.fact.read(), _full_fact(lake))
-    stored, wanted = lake.fact.read(days), _full_fact(lake, days)
+    wanted = marts.fact_stock_prices(lake.price_staging.read(), lake.dimension.read())
+    new, old = (
+        rows.select("transaction_id", F.struct(*wanted.drop("transaction_id").columns).alias(name))
+        for name, rows in (("new", wanted), ("old", lake.fact.read()))
+    )
+    differences = materialize(new.join(old, "transaction_id", "full").where("new IS DISTINCT FROM old"))
+    if days := distinct_days(differences, F.coalesce("new", "old").trade_timestamp.cast("date")):
+        publish_fact(lake, days)
+    is_inserted = F.col("old").isNull()
     differs = F.struct("close_price", "company_pk") != F.struct("old.close_price", "old.company_pk")
-    changes = materialize(find_changes(stored, wanted, ["transaction_id"], differs))
-    withdrawn = materialize(without_keys(stored, wanted, ["transaction_id"]))
-    lake.fact.upsert(changes, deleting=withdrawn)
-    return changes
+    changes = differences.dropna(subset="new").select("transaction_id", "new.*", "old").where(is_inserted | differs)
+    return changes.withColumn("merge_action", F.when(is_inserted, "inserted").otherwise("updated"))
+
+
+def _checked_tables(lake: Lake, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    tables = lake.tables()
+    if unknown := tables_of(checks) - tables.keys():
+        raise ValueError(f"There is no table {min(unknown)}. The lake has {', '.join(tables)}.")
+    return {name: tables[name].published() for name in tables_of(checks)}
 
 
 def _recover_fact_inputs(lake: Lake) -> None:
     lake.price_staging.recover()
     lake.dimension.recover()
-
-
-def _full_fact(lake: Lake, days: Days | None = None) -> DataFrame:
-    return marts.fact_stock_prices(lake.price_staging.read(days), lake.dimension.read())
-
-
-def _changed_days(stored: DataFrame, wanted: DataFrame) -> Days:
-    # Neither side repeats a row, so the hashes of a day cancel out when both hold the same rows.
-    checksum = F.bit_xor(F.xxhash64("transaction_id", "company_pk", "close_price"))
-    days = stored.unionByName(wanted).groupBy(trade_date().alias("day")).agg(checksum.alias("checksum"))
-    return distinct_days(days.where(F.col("checksum") != 0), F.col("day"))

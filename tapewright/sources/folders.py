@@ -54,6 +54,13 @@ class Folder:
         path, file_system = self._in_hadoop()
         file_system.mkdirs(path)
 
+    def move_to(self, target: Folder) -> None:
+        """Give this folder a path that is not taken yet, on the same file system."""
+        (path, file_system), (new_path, _) = self._in_hadoop(), target._in_hadoop()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
     def is_finished(self) -> bool:
         """Whether a write to this folder has run to its end."""
         return (self / FINISHED_MARKER).exists()
@@ -99,12 +106,6 @@ class OwnFolder(Folder):
         path, file_system = self._in_hadoop()
         file_system.deleteOnExit(path)
 
-    def rename(self, old_name: str, new_name: str) -> None:
-        """Rename an entry inside this folder."""
-        (old, file_system), (new, _) = (self / old_name)._in_hadoop(), (self / new_name)._in_hadoop()
-        if not file_system.rename(old, new):
-            raise OSError(f"Cannot rename {old_name} to {new_name} in {self.path}")
-
 
 def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"

@@ -12,63 +12,85 @@ from tapewright.functions.times import utc_date
 from tapewright.operators.merge import newer_than
 from tapewright.sources.datasets import RAW_SCHEMA
 from tapewright.sources.days import ANY_DAY_FOLDER, DAY_COLUMN, Days, day_folder, stored_days, with_day
-from tapewright.sources.folders import Folder, marking_writer
+from tapewright.sources.folders import FINISHED_MARKER, Folder, marking_writer
 from tapewright.sources.topics import ParquetFeed
 
 logger = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load"
-# A finished load has an entry in this folder. Spark's readers pass over names that start with an underscore.
-FINISHED_LOADS = "_loads"
+# Spark's readers pass over names that start with an underscore.
+PENDING_LOADS, FINISHED_LOADS = "_pending", "_loads"
 
 
 @dataclass(frozen=True, eq=False)
 class AppendLog:
     """A table that grows by named loads, filed by ``day`` and within it by load.
 
-    Readers see a load only once it is finished, and writing it again replaces it, so a retry under the same name
-    neither loses nor doubles rows. They list only the days that they ask for, however long the log has grown.
-    A ``rebalanced`` log shuffles each day's rows together before it writes them.
+    A load is written out of sight and then moved into place. Once written in full it is final, so a retry under
+    the same name neither loses, doubles nor changes rows. Readers list only the days that they ask for.
+    A ``rebalanced`` log shuffles each day's rows together before it writes them. A log that is a rewritten copy
+    goes on using the record of finished loads in its ``original``.
     """
 
     folder: Folder
     schema: str
     day: Column
     rebalanced: bool = False
+    original: Folder | None = None
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Store the schema's columns of these rows. A column that they lack is null."""
-        own_folders = f"{ANY_DAY_FOLDER}/{LOAD_COLUMN}={load}"
-        # An earlier attempt may have reached days that this one will not.
-        for path in self.folder.glob(own_folders):
-            (self.folder / path).write_no_rows(self.schema)
-        filed = with_day(rows.to(StructType.fromDDL(self.schema)), self.day, self.rebalanced)
-        writer = marking_writer(filed.withColumn(LOAD_COLUMN, F.lit(load)), dynamic=True)
-        writer.partitionBy(DAY_COLUMN, LOAD_COLUMN).parquet(self.folder.path)
-        (self.folder / FINISHED_LOADS / load).create()
-        logger.info("Appended %s to %s", load, self.folder.path)
+        """Store the schema's columns of these rows, unless the load is stored. A column that they lack is null."""
+        if self.has(load):
+            return
+        if not (self._pending / load).is_finished():
+            filed = with_day(rows.to(StructType.fromDDL(self.schema)), self.day, self.rebalanced)
+            marking_writer(filed).partitionBy(DAY_COLUMN).parquet((self._pending / load).path)
+        self._move_in(load)
+
+    def recover(self) -> None:
+        """Finish the loads that were stopped after they had been written in full."""
+        for load in self._pending.holding(FINISHED_MARKER):
+            self._move_in(load)
 
     def has(self, load: str) -> bool:
         """Whether a load has run to its end."""
-        return (self.folder / FINISHED_LOADS / load).exists()
+        return (self._finished / load).exists()
 
     def loads(self) -> list[str]:
         """The names of the finished loads."""
-        return (self.folder / FINISHED_LOADS).glob("*")
+        return self._finished.glob("*")
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the finished loads, or those of some days."""
         folders = [day_folder(day) for day in stored_days(self.folder) if days is None or day in days]
-        paths = [path for name in folders for path in self.folder.glob(f"{name}/{LOAD_COLUMN}=*")]
-        loads = {path: path.rpartition("=")[2] for path in paths}
-        finished = set(filter(self.has, set(loads.values())))
-        return self.folder.read_parquet(self.schema, [path for path, load in loads.items() if load in finished])
+        # A load that is being moved in, before or after Spark lists the files, may show only some of its days.
+        unfinished = self._pending.glob("*")
+        rows = self.folder.read_parquet(self.schema, folders)
+        if folders and (unfinished := unfinished + self._pending.glob("*")):
+            load = F.regexp_extract("_metadata.file_path", f"/{LOAD_COLUMN}=([^/]*)/[^/]*$", 1)
+            return rows.where(~load.isin(unfinished))
+        return rows
 
     def read_stream(self) -> DataFrame:
-        """The loads as they arrive. A load that was stopped and written again may come twice."""
+        """The loads as they arrive. A stream sees each row once, and only when it is final."""
         self.folder.create()
         return ParquetFeed(self.folder.path, self.schema).read_stream(self.folder.spark)
 
+    @property
+    def _pending(self) -> Folder:
+        return self.folder / PENDING_LOADS
+
+    @property
+    def _finished(self) -> Folder:
+        return (self.original or self.folder) / FINISHED_LOADS
+
+    def _move_in(self, load: str) -> None:
+        written = self._pending / load
+        for name in written.glob(ANY_DAY_FOLDER):
+            (written / name).move_to(self.folder / name / f"{LOAD_COLUMN}={load}")
+        written.move_to(self._finished / load)
+        logger.info("Appended %s to %s", load, self.folder.path)
+
 
 @dataclass(frozen=True, eq=False)
 class RawLog(AppendLog):

@@ -1,14 +1,18 @@
 """Places that carry tick messages. Each is read as a stream of ``message_offset``, ``sent_at`` and ``payload``."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tapewright.functions.documents import json_text
 from tapewright.sources.datasets import MESSAGE_SCHEMA
 
+PARTITION_COLUMN = "topic_partition"
+
 
 class Source(Protocol):
     """A place that messages can be read from."""
@@ -21,23 +25,32 @@ class Sink(Protocol):
     """A place that messages can be sent to."""
 
     def send(self, messages: DataFrame) -> None:
-        """Publish the texts in the only column, ``value``, as unkeyed UTF-8 messages."""
+        """Publish the texts in the only column, ``value``, as UTF-8 messages."""
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. It needs Spark's Kafka connector on the class path, which is given the ``options``.
+
+    Its messages also carry their ``topic_partition``, as an offset orders them only within one. With ``key_field``,
+    messages are sent with that JSON field as their key, so that those with one value share a partition.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    key_field: str | None = None
 
     def read_stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        records = _reader(spark, "maxOffsetsPerTrigger", batch_size).load(format="kafka", **options)
+        records = _reader(spark, "maxOffsetsPerTrigger", batch_size).load(format="kafka", **{**options, **self.options})
         return messages_from_records(records)
 
     def send(self, messages: DataFrame) -> None:
-        messages.write.save(format="kafka", **{"kafka.bootstrap.servers": self.servers, "topic": self.name})
+        if self.key_field:
+            messages = messages.withColumn("key", json_text("value", self.key_field))
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        messages.write.save(format="kafka", **{**options, **self.options})
 
 
 @dataclass(frozen=True)
@@ -76,8 +89,14 @@ def messages_from_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("message_offset"),
         F.col("timestamp").alias("sent_at"),
         F.col("value").cast("string").alias("payload"),
+        F.col("partition").alias(PARTITION_COLUMN),
     )
 
 
+def partition_column(messages: DataFrame) -> list[str]:
+    """The name of the column with each message's partition, or nothing if the feed has no partitions."""
+    return [name for name in messages.columns if name == PARTITION_COLUMN]
+
+
 def _reader(spark: SparkSession, limit_option: str, batch_size: int | None) -> DataStreamReader:
     return spark.readStream if batch_size is None else spark.readStream.option(limit_option, batch_size)

@@ -1,6 +1,6 @@
 """Jobs that compare each tick with the ones before it, in the order of ``message_offset``.
 
-They need a feed in which a ticker's offsets only grow: a topic with one partition, or one keyed by ticker.
+A ticker's messages must therefore share a partition of the topic, and a job fails if it finds that they do not.
 The remembered tick is put in front of each batch, and the batch is cut into blocks of offsets, so that
 even a single hot bar or ticker is spread over many tasks.
 """
@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewright.functions.times import utc_instant
 from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import MEASURES_SCHEMA, Lake
 from tapewright.models.prices import MEASURES, priced_bars, trade_date
-from tapewright.operators.joins import lookup
-from tapewright.operators.rows import latest_per_key
 from tapewright.operators.series import Series, greatest_of, number_runs, with_history
-from tapewright.sources.days import distinct_days
+from tapewright.sources.live import Batch, LiveTable
 from tapewright.sources.logs import AppendLog
+from tapewright.sources.scratch import cached
 from tapewright.sources.tables import Table
+from tapewright.sources.topics import PARTITION_COLUMN, partition_column
 from tapewright.streaming.runner import start_batches
 
 OFFSETS_PER_BLOCK = 1_000_000
@@ -39,28 +40,31 @@ def price_alerts(lake: Lake) -> AppendLog:
     return AppendLog(lake.live / "price_alerts", schema, trade_date(), rebalanced=True)
 
 
-def drop_resends(ticks: DataFrame, earlier_changes: DataFrame) -> DataFrame:
-    """The ticks that change their bar's measures, with a ``revision`` that continues from the earlier changes."""
+def drop_resends(ticks: DataFrame, last_changes: DataFrame) -> DataFrame:
+    """The ticks that change their bar's measures, with a ``revision`` that continues from the bar's last change."""
     # As a struct, a bar with a null ticker or time is a key like any other.
     bar = F.struct("ticker", "trade_timestamp").alias("bar")
-    arrived = ticks.select("*", bar)
-    known = lookup(earlier_changes.select("*", bar), arrived.select("bar").distinct(), "bar", "left_semi")
-    last_changes = latest_per_key(known, ["trade_timestamp", "ticker"], ["revision"])
-    timeline = arrived.unionByName(last_changes, allowMissingColumns=True).select("*", _offset_block())
+    timeline = ticks.unionByName(last_changes, allowMissingColumns=True).select("*", bar, _offset_block())
     runs = number_runs(timeline, Series(["bar"], "block", "message_offset"), MEASURES, F.coalesce("revision", F.lit(1)))
     changes = runs.where(F.col("starts_run") & F.col("revision").isNull())
     return changes.select(*ticks.columns, F.col("run_no").cast("int").alias("revision"))
 
 
 def stream_drop_resends(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Append the feed's real changes to ``tick_changes``, which also serves as the job's memory."""
-    changes = tick_changes(lake)
-
-    def handle(ticks: DataFrame, load: str) -> None:
-        if not changes.has(load):
-            changes.append(drop_resends(ticks, changes.read(distinct_days(ticks, changes.day))), load)
-
-    measures = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", *MEASURES)
+    """Append the feed's real changes to ``tick_changes``, remembering the last one of each bar."""
+    changes, bar = tick_changes(lake), ["ticker", "trade_timestamp"]
+    schema, time = f"{changes.schema}, {PARTITION_COLUMN} int", utc_instant(F.col("trade_timestamp"))
+    last_changes = LiveTable(lake.live / "last_changes", schema, bar, ["revision"], time)
+
+    def handle(ticks: DataFrame, batch: Batch) -> None:
+        memory = last_changes.before(batch)
+        remembered = memory.near(ticks, bar)
+        _require_one_partition(ticks, remembered)
+        with cached(drop_resends(ticks, remembered)) as new:
+            changes.append(new, batch.load)
+            memory.upsert(new)
+
+    measures = feed_ticks(messages).select(*_tick_columns(messages), *MEASURES)
     return start_batches(measures, handle, lake.checkpoint("tick_changes"), interval)
 
 
@@ -83,19 +87,33 @@ def price_jumps(ticks: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFram
 def stream_price_jump_alerts(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append the feed's ``price_jumps`` to ``price_alerts``, remembering one tick per ticker."""
     alerts = price_alerts(lake)
-    last_ticks = Table(lake.live / "last_ticks", f"{_TICK_SCHEMA}, close_price double", ["ticker"])
+    schema = f"{_TICK_SCHEMA}, close_price double, {PARTITION_COLUMN} int"
+    last_ticks = Table(lake.live / "last_ticks", schema, ["ticker"])
 
-    def handle(ticks: DataFrame, load: str) -> None:
+    def handle(ticks: DataFrame, batch: Batch) -> None:
         last_ticks.recover()
+        remembered = last_ticks.read()
+        _require_one_partition(ticks, remembered)
         # In a replay the memory may already hold this batch, but then its alerts are stored too.
-        if not alerts.has(load):
-            alerts.append(price_jumps(last_ticks.read().unionByName(ticks)), load)
-        last_ticks.upsert(ticks, order_by=_FRESHNESS)
+        alerts.append(price_jumps(remembered.unionByName(ticks, allowMissingColumns=True)), batch.load)
+        last_ticks.upsert(ticks.to(remembered.schema), order_by=_FRESHNESS)
 
-    closes = priced_bars(feed_ticks(messages)).select("message_offset", "ticker", "trade_timestamp", "close_price")
+    closes = priced_bars(feed_ticks(messages)).select(*_tick_columns(messages), "close_price")
     return start_batches(closes, handle, lake.checkpoint("price_alerts"), interval)
 
 
+def _tick_columns(messages: DataFrame) -> list[str]:
+    return ["message_offset", *partition_column(messages), "ticker", "trade_timestamp"]
+
+
+def _require_one_partition(ticks: DataFrame, remembered: DataFrame) -> None:
+    if partition_column(ticks):
+        tickers = ticks.unionByName(remembered, allowMissingColumns=True).dropna(subset="ticker").groupBy("ticker")
+        spans = tickers.agg((F.min(PARTITION_COLUMN) < F.max(PARTITION_COLUMN)).alias("is_split"))
+        if split := spans.where("is_split").first():
+            raise ValueError(f"Messages of {split.ticker!r} lie in several partitions. Key the topic by ticker.")
+
+
 def _offset_block() -> Column:
     offset = F.coalesce("message_offset", F.raise_error(F.lit("This job needs a feed whose messages have offsets")))
     return F.floor(offset / OFFSETS_PER_BLOCK).alias("block")

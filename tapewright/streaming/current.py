@@ -9,30 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.analytics.candles import candle_measures, complete_bars
-from tapewright.functions.times import MINUTE, floor_wall_clock
+from tapewright.functions.times import MINUTE, floor_wall_clock, utc_instant
 from tapewright.ingest.messages import feed_ticks, screen_feed
 from tapewright.lake import COMPANY_SCHEMA, PRICE_STAGING_SCHEMA, Lake
 from tapewright.models import companies, marts, prices
-from tapewright.operators.rows import split_bad_records
+from tapewright.operators.rows import latest_per_key, split_bad_records
+from tapewright.sources.live import Batch, LiveTable
 from tapewright.sources.tables import Table
 from tapewright.streaming.runner import start_batches
 
 CANDLE_WIDTH = 5 * MINUTE
 
+_CANDLE_KEY = ["ticker", "window_start"]
 
-def live_prices(lake: Lake, name: str = "prices") -> Table:
+
+def live_prices(lake: Lake, name: str = "prices") -> LiveTable:
     """Price staging as the feed has it, with the ``processing_time`` that breaks ties."""
     schema = f"{PRICE_STAGING_SCHEMA}, processing_time timestamp_ntz"
-    return Table(lake.live / name, schema, ["transaction_id"], prices.trade_date())
+    time = utc_instant(F.col("trade_timestamp"))
+    return LiveTable(lake.live / name, schema, ["transaction_id"], prices.VERSION_ORDER, time)
 
 
-def live_candles(lake: Lake) -> Table:
+def live_candles(lake: Lake) -> LiveTable:
     """A candle for each ticker and five minutes that have a fully priced bar."""
     schema = (
         "ticker string, window_start timestamp_ntz, open_price double, high_price double, low_price double, "
-        "close_price double, volume bigint, bar_count bigint"
+        "close_price double, volume bigint, bar_count bigint, built_at timestamp"
     )
-    return Table(lake.live / "candles", schema, ["ticker", "window_start"], F.col("window_start").cast("date"))
+    return LiveTable(lake.live / "candles", schema, _CANDLE_KEY, ["built_at"], utc_instant(F.col("window_start")))
 
 
 def live_dimension(lake: Lake) -> Table:
@@ -45,10 +49,10 @@ def stream_latest_prices(messages: DataFrame, lake: Lake, interval: str | None =
     """Keep ``live_prices`` current: a resent bar replaces the earlier one, and an old bar is always accepted."""
     table, quarantine = live_prices(lake), lake.rejected_messages("live_prices")
 
-    def handle(batch: DataFrame, load: str) -> None:
-        accepted, rejected = split_bad_records(batch)
-        quarantine.append(rejected, load)
-        table.upsert(accepted, order_by=prices.VERSION_ORDER)
+    def handle(screened: DataFrame, batch: Batch) -> None:
+        accepted, rejected = split_bad_records(screened)
+        quarantine.append(rejected, batch.load)
+        table.before(batch).upsert(accepted)
 
     keyed = screen_feed(messages).select("*", prices.transaction_id())
     return start_batches(keyed, handle, lake.checkpoint("prices"), interval)
@@ -57,16 +61,20 @@ def stream_latest_prices(messages: DataFrame, lake: Lake, interval: str | None =
 def stream_candles(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep ``live_candles`` current, correcting a candle when one of its bars is revised or arrives late.
 
-    A high or a low cannot be taken back out of a candle, so the bars are stored too, and the candles of the
-    days that a batch touches are built again from them.
+    A high or a low cannot be taken back out of a candle, so the bars are stored too, and the candles that a
+    batch touches are built again from them.
     """
     bars, candles = live_prices(lake, "candle_bars"), live_candles(lake)
     window_start = floor_wall_clock(F.col("trade_timestamp"), CANDLE_WIDTH).alias("window_start")
 
-    def handle(ticks: DataFrame, _load: str) -> None:
-        days = bars.upsert(ticks, order_by=prices.VERSION_ORDER)
-        windows = complete_bars(bars.read(days)).groupBy("ticker", window_start)
-        candles.overwrite(windows.agg(*candle_measures("trade_timestamp")), days)
+    def handle(ticks: DataFrame, batch: Batch) -> None:
+        known, touched = bars.before(batch), ticks.select("ticker", window_start).distinct()
+        earlier = known.near(touched, ["ticker"], candles.time, CANDLE_WIDTH - CANDLE_WIDTH.resolution)
+        latest = latest_per_key(earlier.unionByName(ticks.select(earlier.columns)), bars.key, bars.version)
+        built = complete_bars(latest).groupBy("ticker", window_start).agg(*candle_measures("trade_timestamp"))
+        marks = {"built_at": F.current_timestamp(), "is_deleted": F.col("bar_count").isNull()}
+        candles.before(batch).upsert(touched.join(built, _CANDLE_KEY, "left").withColumns(marks))
+        known.upsert(ticks)
 
     keyed = feed_ticks(messages).select("*", prices.transaction_id())
     return start_batches(keyed, handle, lake.checkpoint("candles"), interval)
@@ -76,7 +84,7 @@ def stream_company_dimension(raw: DataFrame, lake: Lake, interval: str | None =
     """Keep ``live_dimension`` current from a stream of raw company rows."""
     table = live_dimension(lake)
 
-    def handle(snapshots: DataFrame, _load: str) -> None:
+    def handle(snapshots: DataFrame, _batch: Batch) -> None:
         table.upsert(snapshots, order_by=companies.SNAPSHOT_ORDER)
 
     keyed = companies.parse_companies(raw).select("*", marts.company_pk())

@@ -1,5 +1,6 @@
 """Adding company attributes and the change against the previous close to live ticks."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -11,21 +12,34 @@ from tapewright.ingest.messages import feed_ticks
 from tapewright.lake import Lake
 from tapewright.models.prices import trade_date
 from tapewright.operators.joins import lookup
+from tapewright.sources.live import Batch
 from tapewright.sources.logs import AppendLog
 from tapewright.sources.scratch import materialize
 from tapewright.streaming.runner import start_batches
 
 
 class Lookups(NamedTuple):
-    """The company dimension and the ``daily_closes`` that ticks are enriched from."""
+    """The company dimension and the ``standing_closes`` that ticks are enriched from."""
 
     dimension: DataFrame
     closes: DataFrame
 
 
+def standing_closes(price_staging: DataFrame) -> DataFrame:
+    """Each daily close as the ``previous_close`` of the dates after ``closed_on``, up to ``stands_until``."""
+    next_date = F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    return daily_closes(price_staging).select(
+        "ticker",
+        F.col("trade_date").alias("closed_on"),
+        F.coalesce(next_date, F.lit(date.max)).alias("stands_until"),
+        F.col("close_price").alias("previous_close"),
+    )
+
+
 def copy_lookups(dimension: DataFrame, price_staging: DataFrame) -> Lookups:
     """Store what every batch reads, so that a build may replace the tables behind it while the stream runs."""
-    return Lookups(materialize(dimension), materialize(daily_closes(price_staging)))
+    closes = standing_closes(price_staging).sortWithinPartitions("stands_until")
+    return Lookups(materialize(dimension), materialize(closes))
 
 
 def enriched_ticks(lake: Lake) -> AppendLog:
@@ -38,19 +52,13 @@ def enriched_ticks(lake: Lake) -> AppendLog:
 
 
 def enrich_ticks(ticks: DataFrame, dimension: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each tick with its company, and with the last of its ticker's ``daily_closes`` before its own trade date."""
-    # As a struct, a ticker and date is a key even where the date is null.
-    dated = ticks.withColumn("ticker_day", F.struct("ticker", trade_date().alias("trade_date")))
-    # Both are looked up once per ticker and date, so the window sees two rows a day however busy a ticker is.
-    wanted = dated.select("ticker_day").distinct().select("ticker_day", "ticker_day.*")
-    timeline = wanted.unionByName(closes.select("ticker", "trade_date", "close_price"), allowMissingColumns=True)
-    days = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
-    earlier_days = days.rangeBetween(Window.unboundedPreceding, -1)
-    previous_close = F.last("close_price", ignorenulls=True).over(earlier_days).alias("previous_close")
-    previous = timeline.select("ticker", "ticker_day", previous_close).dropna(subset="ticker_day")
-    context = lookup(previous, dimension.select("ticker", "company_pk", "company_name", "sector"), "ticker")
+    """Each tick with its company, and with the one of its ticker's ``standing_closes`` that stands on its date."""
+    described = lookup(ticks, dimension.select("ticker", "company_pk", "company_name", "sector"), "ticker")
+    stands = (F.col("closed_on") < trade_date()) & (trade_date() <= F.col("stands_until"))
+    is_own = F.col("ticker") == F.col("closed_ticker")
+    compared = described.join(closes.withColumnRenamed("ticker", "closed_ticker"), is_own & stands, "left")
     change = F.when(F.col("close_price") > 0, F.col("close_price") / F.col("previous_close") - 1)
-    return lookup(dated, context.drop("ticker"), "ticker_day").withColumn("change_ratio", change).drop("ticker_day")
+    return compared.select(*described.columns, "previous_close", change.alias("change_ratio"))
 
 
 def stream_enriched_ticks(
@@ -59,9 +67,10 @@ def stream_enriched_ticks(
     """Append ``enrich_ticks`` to ``enriched_ticks``. To take up newer lookups, restart the stream."""
     table = enriched_ticks(lake)
 
-    def handle(ticks: DataFrame, load: str) -> None:
-        if not table.has(load):
-            table.append(enrich_ticks(ticks, *lookups), load)
+    def handle(ticks: DataFrame, batch: Batch) -> None:
+        first, last = ticks.agg(F.min(trade_date()), F.max(trade_date())).first()
+        closes = lookups.closes.where((F.col("closed_on") < last) & (F.col("stands_until") >= first))
+        table.append(enrich_ticks(ticks, lookups.dimension, closes), batch.load)
 
     quotes = feed_ticks(messages).select("message_offset", "ticker", "trade_timestamp", "close_price")
     return start_batches(quotes, handle, lake.checkpoint("enriched_ticks"), interval)

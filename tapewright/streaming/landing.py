@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewright.ingest.messages import screen_messages, stamp_payload
 from tapewright.lake import Lake
 from tapewright.operators.rows import split_bad_records
+from tapewright.sources.live import Batch
 from tapewright.streaming.runner import start_batches
 
 
@@ -19,13 +20,12 @@ def stream_to_raw(
     the checkpoint, so that a replayed batch gets the same stamp.
     """
     timed = messages.withColumn("ingestion_time", F.current_timestamp() if clock is None else clock)
-    log, quarantine = lake.raw_prices, lake.rejected_messages()
+    quarantine = lake.rejected_messages()
 
-    def handle(batch: DataFrame, load: str) -> None:
-        accepted, rejected = split_bad_records(batch)
-        # The log is written last, so if it has a replayed batch, quarantine has it too.
-        if not log.has(load):
-            quarantine.append(rejected, load)
-            log.append(stamp_payload(accepted), load)
+    def handle(screened: DataFrame, batch: Batch) -> None:
+        accepted, rejected = split_bad_records(screened)
+        quarantine.append(rejected, batch.load)
+        # The log is looked up anew, as it may have been compacted since the last batch.
+        lake.raw_prices.append(stamp_payload(accepted), batch.load)
 
     return start_batches(screen_messages(timed), handle, lake.checkpoint("landing"), interval)

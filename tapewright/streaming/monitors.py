@@ -8,69 +8,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.functions.documents import is_json_object, json_fields
 from tapewright.functions.numbers import safe_double
-from tapewright.functions.times import MINUTE, datetime_from_micros, floor_instant, micros, shift_instant, utc_date
+from tapewright.functions.times import MINUTE, datetime_from_micros, floor_instant, micros
 from tapewright.ingest.messages import SEND_KEYS, feed_ticks, sends_in_log, sends_in_topic
 from tapewright.lake import Lake
 from tapewright.operators.joins import lookup
-from tapewright.sources.days import distinct_days
-from tapewright.sources.logs import RawLog
-from tapewright.sources.tables import Table
-from tapewright.streaming.runner import start_batches, state_partitions
+from tapewright.sources.live import Batch, LiveTable
+from tapewright.sources.scratch import cached
+from tapewright.streaming.runner import start_batches
 
 HEALTH_WINDOW = "10 minutes"
 HEALTH_SLIDE = "5 minutes"
-# Tasks add up their counts before the shuffle, so the state is a few rows a batch whatever the feed's volume.
-HEALTH_STATE_PARTITIONS = 2
 SESSION_GAP = 5 * MINUTE
 LANDING_DEADLINE = 10 * MINUTE
 
 _SEND_SCHEMA = "ticker string, event_time string, processing_time string"
 
 
-def topic_health(lake: Lake) -> Table:
+def topic_health(lake: Lake) -> LiveTable:
     """The counts of each sliding window. A message is in two of them."""
     schema = "window_start timestamp, messages bigint, payload_bytes bigint, rejected bigint, unpriced bigint"
-    return Table(lake.live / "topic_health", schema, ["window_start"])
+    return LiveTable(lake.live / "topic_health", schema, ["window_start"], ["messages"], F.col("window_start"))
 
 
-def feed_sessions(lake: Lake) -> Table:
-    """Each ticker's stretches of activity, with the batch that last wrote them."""
-    schema = (
-        "ticker string, session_start timestamp, session_end timestamp, ticks bigint, priced_ticks bigint, "
-        "last_load string"
-    )
-    return Table(lake.live / "feed_sessions", schema, day=utc_date("session_end"))
+def feed_sessions(lake: Lake) -> LiveTable:
+    """Each ticker's stretches of activity."""
+    schema = "ticker string, session_start timestamp, session_end timestamp, ticks bigint, priced_ticks bigint"
+    return LiveTable(lake.live / "feed_sessions", schema, ["ticker", "session_start"], ["ticks"], F.col("session_end"))
 
 
-def unlanded_messages(lake: Lake) -> Table:
+def unlanded_messages(lake: Lake) -> LiveTable:
     """The messages that no raw row matches yet. Those older than ``LANDING_DEADLINE`` are overdue."""
-    schema = f"message_offset bigint, sent_at timestamp, {_SEND_SCHEMA}"
-    return Table(lake.live / "unlanded_messages", schema, day=utc_date("sent_at"))
+    schema, key = f"message_offset bigint, sent_at timestamp, {_SEND_SCHEMA}", ["message_offset", "sent_at", *SEND_KEYS]
+    return LiveTable(lake.live / "unlanded_messages", schema, key, [], F.col("sent_at"))
 
 
 def stream_topic_health(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep ``topic_health`` current: the feed's volume and its bad messages in sliding windows.
-
-    The counts do live in the state store, as a day adds only 288 windows to it.
-    """
+    """Keep ``topic_health`` current: the feed's volume and its bad messages in sliding windows."""
     flagged = messages.select(
         "sent_at",
         F.zeroifnull(F.octet_length("payload")).alias("size"),
         is_json_object(F.col("payload")).alias("is_accepted"),
         json_fields("payload", "Close"),
     )
-    counts = flagged.groupBy(F.window("sent_at", HEALTH_WINDOW, HEALTH_SLIDE)["start"].alias("window_start")).agg(
-        F.count("*").alias("messages"),
-        F.sum("size").alias("payload_bytes"),
-        F.count_if(~F.col("is_accepted")).alias("rejected"),
-        F.count_if(F.col("is_accepted") & (safe_double(F.col("Close")) <= 0)).alias("unpriced"),
-    )
+    table, window_start = topic_health(lake), F.window("sent_at", HEALTH_WINDOW, HEALTH_SLIDE)["start"]
+    counts = {
+        "messages": F.count("*"),
+        "payload_bytes": F.sum("size"),
+        "rejected": F.count_if(~F.col("is_accepted")),
+        "unpriced": F.count_if(F.col("is_accepted") & (safe_double(F.col("Close")) <= 0)),
+    }
 
-    def handle(changed_windows: DataFrame, _load: str) -> None:
-        topic_health(lake).upsert(changed_windows)
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        known, windows = table.before(batch), rows.groupBy(window_start.alias("window_start"))
+        with cached(windows.agg(*(count.alias(name) for name, count in counts.items()))) as added:
+            both = known.near(added, []).join(added, "window_start", "left_semi").unionByName(added)
+            known.upsert(both.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counts)))
 
-    with state_partitions(messages.sparkSession, HEALTH_STATE_PARTITIONS):
-        return start_batches(counts, handle, lake.checkpoint("topic_health"), interval)
+    return start_batches(flagged, handle, lake.checkpoint("topic_health"), interval)
 
 
 def session_pieces(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -108,24 +102,24 @@ def stream_feed_sessions(messages: DataFrame, lake: Lake, interval: str | None =
     """Keep ``feed_sessions`` current. A tick that arrives late may join two stored sessions."""
     table = feed_sessions(lake)
 
-    def handle(ticks: DataFrame, load: str) -> None:
+    def handle(ticks: DataFrame, batch: Batch) -> None:
+        known = table.before(batch)
         (earliest,) = ticks.agg(F.unix_micros(F.min("sent_at"))).first()
-        if earliest is None:
-            return
-        table.recover()
-        days = [day for day in table.days() if day >= (datetime_from_micros(earliest) - SESSION_GAP).date()]
-        stored = table.read(days)
-        # Counts add up, so a replayed batch must not be applied a second time.
-        if stored.where(F.col("last_load") == load).isEmpty():
-            sessions = merge_sessions(stored.unionByName(session_pieces(ticks), allowMissingColumns=True))
-            table.replace(sessions.withColumn("last_load", F.lit(load)), days)
+        if earliest is not None:
+            stored = known.since(datetime_from_micros(earliest) - SESSION_GAP)
+            merged = merge_sessions(stored.unionByName(session_pieces(ticks), allowMissingColumns=True))
+            former = stored.select(*table.key, F.struct("session_end", "ticks").alias("old"))
+            changed = merged.join(former, table.key, "full").where("ticks IS DISTINCT FROM old.ticks")
+            # A session that another has absorbed is deleted in the version that it last had.
+            last_values = {name: F.coalesce(name, f"old.{name}") for name in ("session_end", "ticks")}
+            known.upsert(changed.withColumns({"is_deleted": F.col("ticks").isNull()} | last_values))
 
     closes = feed_ticks(messages).dropna(subset="ticker").select("ticker", "sent_at", "close_price")
     return start_batches(closes, handle, lake.checkpoint("feed_sessions"), interval)
 
 
-def not_landed_in_time(sends: DataFrame, landings: DataFrame, deadline: timedelta = LANDING_DEADLINE) -> DataFrame:
-    """The sends without a landing of the same ``SEND_KEYS`` from ``sent_at`` to ``deadline`` after it.
+def with_landing(sends: DataFrame, landings: DataFrame, deadline: timedelta = LANDING_DEADLINE) -> DataFrame:
+    """Add whether each send ``is_landed``: a landing has its ``SEND_KEYS`` from ``sent_at`` to ``deadline`` later.
 
     Time is cut into slots of the deadline's length. Only the last landing in a send's own slot and the first
     in the next can decide, so each send meets one summary row, however often it was sent or landed.
@@ -143,34 +137,27 @@ def not_landed_in_time(sends: DataFrame, landings: DataFrame, deadline: timedelt
     )
     slotted = sends.withColumn("slot", F.unix_micros(floor_instant("sent_at", deadline)))
     is_in_time = (F.col("last_in_slot") >= sent) | (F.col("first_in_next") <= sent + width)
-    return lookup(slotted, slots, [*SEND_KEYS, "slot"]).where(~is_in_time.eqNullSafe(True)).select(sends.columns)
+    is_landed = is_in_time.eqNullSafe(True).alias("is_landed")
+    return lookup(slotted, slots, [*SEND_KEYS, "slot"]).select(*sends.columns, is_landed)
 
 
 def stream_overdue_messages(
     messages: DataFrame, raw: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``unlanded_messages`` current from the feed and the raw price log, whichever of them runs ahead."""
-    waiting = unlanded_messages(lake)
-    landings = RawLog(lake.live / "landings", f"{_SEND_SCHEMA}, ingestion_time timestamp", rebalanced=True)
-    margin = timedelta(microseconds=1)
-
-    def handle(batch: DataFrame, load: str) -> None:
-        new_sends = batch.dropna(subset="sent_at").drop("ingestion_time")
-        relevant = batch.dropna(subset="ingestion_time").select(*SEND_KEYS, "ingestion_time")
-        first, last = new_sends.agg(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
-        if not landings.has(load):
-            landings.append(relevant, load)
-        # Waiting messages have met all earlier landings. New ones also need the stored landings of their time.
-        if first is not None:
-            start, end = datetime_from_micros(first), datetime_from_micros(last) + LANDING_DEADLINE
-            outside = relevant.where(~F.col("ingestion_time").between(start, end))
-            relevant = landings.between(start - margin, end + margin).unionByName(outside)
-        # A landing just after midnight can settle a message of the day before.
-        times = F.array("sent_at", "ingestion_time", shift_instant("ingestion_time", -LANDING_DEADLINE))
-        days = distinct_days(batch.select(F.explode(times).alias("time")), utc_date("time"))
-        waiting.recover()
-        sends = waiting.read(days).unionByName(new_sends)
-        waiting.replace(not_landed_in_time(sends, relevant).distinct(), days)
+    schema, key = f"{_SEND_SCHEMA}, ingestion_time timestamp", [*SEND_KEYS, "ingestion_time"]
+    tables = unlanded_messages(lake), LiveTable(lake.live / "landings", schema, key, [], F.col("ingestion_time"))
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        waiting, landings = (table.before(batch) for table in tables)
+        new_sends, new_landings = (rows.where(table.time.isNotNull()).select(*table.key) for table in tables)
+        # New landings can settle the messages sent just before them, and new messages may have landed already.
+        old_sends = waiting.near(new_landings, SEND_KEYS, landings.time, -LANDING_DEADLINE)
+        old_landings = landings.near(new_sends, SEND_KEYS, waiting.time, LANDING_DEADLINE)
+        sends = new_sends.withColumn("is_stored", F.lit(False)).union(old_sends.withColumn("is_stored", F.lit(True)))
+        changes = with_landing(sends, new_landings.union(old_landings)).where("is_landed = is_stored")
+        waiting.upsert(changes.withColumnRenamed("is_landed", "is_deleted"))
+        landings.upsert(new_landings)
 
     both = sends_in_topic(messages).unionByName(sends_in_log(raw), allowMissingColumns=True)
     return start_batches(both.dropna(subset=SEND_KEYS), handle, lake.checkpoint("unlanded_messages"), interval)

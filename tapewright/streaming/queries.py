@@ -48,7 +48,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_five_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute candles that are corrected when a bar is revised or late."""
-    return current.live_candles(_replay_feed(spark, data_dir, current.stream_candles)).read()
+    return current.live_candles(_replay_feed(spark, data_dir, current.stream_candles)).read().drop("built_at")
 
 
 def stream_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each ticker's unbroken stretches of feed activity, so that silences show."""
     lake = _replay_feed(spark, data_dir, monitors.stream_feed_sessions)
-    return monitors.feed_sessions(lake).read().drop("last_load")
+    return monitors.feed_sessions(lake).read()
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ class Archive:
 
     def release(self, part: int) -> None:
         """Show one part to the stream, all its files at once."""
-        if (self._folder / f"held/part={part}").exists():
-            self._folder.rename(f"held/part={part}", f"released/{part}")
+        if (held := self._folder / f"held/part={part}").exists():
+            held.move_to(self._folder / f"released/{part}")
 
 
 def replay(start: Callable[..., StreamingQuery], *archives: Archive) -> None:

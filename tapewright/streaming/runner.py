@@ -1,47 +1,31 @@
 """Starting a stream that handles its batches as DataFrames."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.sources.folders import Folder
+from tapewright.sources.live import Batch
 from tapewright.sources.scratch import cached
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: Folder, interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle(rows, load)`` for each batch, resuming from the checkpoint. The rows are cached.
+    """Call ``handle(rows, batch)`` for each batch, resuming from the checkpoint. The rows are cached.
 
-    ``load`` names the batch. It is the same when the batch is replayed after a stop, and differs from that
-    of every other batch of any stream. With an ``interval``, such as "10 seconds", the stream runs until it
-    is stopped. Without one it ends once it has caught up.
+    With an ``interval``, such as "10 seconds", the stream runs until it is stopped. Without one it ends once it
+    has caught up.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
-            handle(rows, f"{stream_id}-{batch_id:010d}")
+            handle(rows, Batch(stream_id, batch_id))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint.path)
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams started in a ``with`` block that many state stores, each of which writes files every batch.
-
-    A stream takes the number from the session's shuffle partitions when it first starts.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

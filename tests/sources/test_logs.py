@@ -1,5 +1,8 @@
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -22,10 +25,10 @@ def contents(rows) -> str:
     return "".join(sorted(text for (text,) in tuples(rows, "record_content")))
 
 
-def test_writing_a_load_again_replaces_it(log, frame):
+def test_a_finished_load_is_final(log, frame):
     log.append(frame(RAW_SCHEMA, [("x", at("02-05 00:00"))]), "second")
     assert log.loads() == ["first", "second"]
-    assert contents(log.read()) == "abx"
+    assert contents(log.read()) == "abcd"
 
 
 def test_an_unfinished_load_is_invisible_and_its_retry_may_fall_on_another_day(log, frame):
@@ -38,6 +41,49 @@ def test_an_unfinished_load_is_invisible_and_its_retry_may_fall_on_another_day(l
     assert contents(log.read()) == "abcdx"
 
 
+def test_a_load_stopped_between_its_days_stays_hidden_until_it_is_completed(log, frame):
+    rows, move = frame(RAW_SCHEMA, [("x", at("02-04 23:59")), ("y", at("02-05 00:00"))]), Folder.move_to
+
+    def move_one(folder: Folder, target: Folder) -> None:
+        move(folder, target)
+        raise Stopped
+
+    with patch.object(Folder, "move_to", move_one), pytest.raises(Stopped):
+        log.append(rows, "third")
+    assert contents(log.read()) == "abcd"
+    log.recover()
+    assert contents(log.read()) == "abcdxy"
+
+
+def test_a_stream_sees_a_stopped_load_only_once_it_is_finished(log, frame, tmp_path):
+    rows, batches = frame(RAW_SCHEMA, [("x", at("02-04 23:59"))]), []
+
+    def catch_up() -> None:
+        writer = log.read_stream().writeStream.foreachBatch(lambda batch, _: batches.append(contents(batch)))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "position")).awaitTermination()
+
+    with stop_after(1), pytest.raises(Stopped):
+        log.append(rows, "third")
+    catch_up()
+    log.append(rows, "third")
+    catch_up()
+    assert batches == ["abcd", "x"]
+
+
+def test_the_calls_that_a_read_makes_do_not_grow_with_the_loads(log):
+    def calls() -> int:
+        with patch.object(Folder, "_in_hadoop", autospec=True, side_effect=Folder._in_hadoop) as in_hadoop:
+            log.read()
+        return in_hadoop.call_count
+
+    few, day = calls(), Path(log.folder.path, "day=2026-02-04")
+    for number in range(200):
+        shutil.copytree(day / "load=second", day / f"load={number}")
+        Path(log.folder.path, "_loads", str(number)).mkdir()
+    assert calls() == few
+    assert log.read().count() == 204
+
+
 def test_a_log_is_an_ordinary_partitioned_table_to_other_readers(spark, log):
     assert contents(spark.read.parquet(log.folder.path).where("day = DATE '2026-02-03'")) == "bc"
 

@@ -1,5 +1,8 @@
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+from pyspark.sql import DataFrameWriter
+
+from tapewright.cli.options import sink
 from tapewright.sources.topics import KafkaTopic
 from tests.building import at, tuples
 
@@ -10,17 +13,26 @@ TOPIC = KafkaTopic("broker.example:9092", "ticks")
 def test_kafka_is_read_from_its_start_in_bounded_batches(frame):
     reader = Mock()
     reader.option.return_value = reader
-    records = [(5, at("02-18 14:30"), '{"ticker": "Ünï"}'.encode()), (6, at("02-18 14:31"), None)]
-    reader.load.return_value = frame("offset long, timestamp timestamp, value binary", records)
+    records = [(5, at("02-18 14:30"), '{"ticker": "Ünï"}'.encode(), 0), (5, at("02-18 14:31"), None, 1)]
+    reader.load.return_value = frame("offset long, timestamp timestamp, value binary, partition int", records)
 
     messages = TOPIC.read_stream(Mock(readStream=reader), batch_size=10)
 
     reader.option.assert_called_once_with("maxOffsetsPerTrigger", 10)
     assert reader.load.call_args.kwargs.items() >= {"subscribe": "ticks", "startingOffsets": "earliest"}.items()
-    assert tuples(messages, "message_offset", "payload") == [(5, '{"ticker": "Ünï"}'), (6, None)]
+    assert tuples(messages.drop("sent_at")) == [(5, '{"ticker": "Ünï"}', 0), (5, None, 1)]
 
 
 def test_kafka_is_written_to_by_name():
     messages = Mock()
     TOPIC.send(messages)
     assert messages.write.save.call_args.kwargs.items() >= {"format": "kafka", "topic": "ticks"}.items()
+
+
+def test_an_address_can_carry_reader_options_and_a_key(frame):
+    topic, reader = sink("kafka://broker.example:9092/ticks?minPartitions=64&key=ticker"), Mock()
+    topic.read_stream(Mock(readStream=reader))
+    assert reader.load.call_args.kwargs.items() >= {"subscribe": "ticks", "minPartitions": "64"}.items()
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        topic.send(frame("value string", [('{"ticker": "AAA"}',)]))
+    assert tuples(save.call_args.args[0]._df, "key") == [("AAA",)]

@@ -1,7 +1,9 @@
 """Stopping a job between its writes, as a lost machine would."""
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -14,26 +16,45 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after(writes: int) -> Iterator[None]:
-    """Let that many Parquet writes finish, and fail straight after the last of them."""
-    write, done = DataFrameWriter.parquet, count(1)
+def stop_where(is_last: Callable[[str], bool]) -> Iterator[None]:
+    """Let each Parquet write finish, and fail straight after one whose path ``is_last`` accepts."""
+    write = DataFrameWriter.parquet
 
-    def write_then_stop(*arguments, **options) -> None:
-        write(*arguments, **options)
-        if next(done) == writes:
+    def write_then_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        if is_last(path):
             raise Stopped
 
     with patch.object(DataFrameWriter, "parquet", write_then_stop):
         yield
 
 
+def stop_after(writes: int) -> AbstractContextManager:
+    """Let that many Parquet writes finish, and fail straight after the last of them."""
+    done = count(1)
+    return stop_where(lambda _: next(done) == writes)
+
+
 def retry_with_stops(job: Callable[[], object]) -> int:
-    """Stop a job after one write, retry and stop it after two, and so on until it ends. Returns the stops."""
-    for writes in count(1):
+    """Stop a job after each of its writes in turn, and retry it until it ends. Returns the stops.
+
+    A retry skips the writes that have ended, so a write is known by its path, without any random part.
+    """
+    stops, writes = Counter(), Counter()
+
+    def is_new(path: str) -> bool:
+        place = re.sub("[0-9a-f]{32}", "", path)
+        writes[place] += 1
+        is_further = writes[place] > stops[place]
+        stops[place] += is_further
+        return is_further
+
+    while True:
+        writes.clear()
         try:
-            with stop_after(writes):
+            with stop_where(is_new):
                 job()
-            return writes - 1
+            return stops.total()
         except Stopped:
             continue
         except StreamingQueryException as error:

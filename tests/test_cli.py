@@ -30,7 +30,10 @@ def test_from_polls_to_a_tested_star_schema(run, lake, tmp_path):
     polls = [(poll, at(f"02-20 14:3{poll}:10"), at(f"02-20 14:3{poll}"), *[1.0] * 50) for poll in range(3)]
     data_dir = write_data_folder(tmp_path, {"bar_frames": polls, "company_docs": [("ZQVA", at("02-20 00:00"), "{}")]})
     topic, places = f"--topic text:{tmp_path}/topic", f"--lake {lake.root} --data {data_dir}"
-    run(f"publish-ticks --data {data_dir} {topic} --tickers ZQVA")
+    for _ in range(2):
+        run(f"publish-ticks --data {data_dir} {topic} --tickers ZQVA")
+    with pytest.raises(FileNotFoundError, match="has not been published"):
+        run(f"stream enrich {topic} --lake {lake.root}")
     run(f"stream land {topic} --lake {lake.root} --batch-size 1")
     assert lake.raw_prices.read().count() == 3
 
@@ -42,6 +45,9 @@ def test_from_polls_to_a_tested_star_schema(run, lake, tmp_path):
     run(f"ingest-companies {places} --now 2026-02-22T01:00 --tickers ZQVA")
     assert run(f"refresh-fact --lake {lake.root}") == "updated 3\n"
     assert run(f"check --lake {lake.root}").count(": pass") == 6
+    (tmp_path / "checks.toml").write_text('[[not_null]]\ntable = "stg_company_info"\ncolumn = "sector"\n')
+    report = run(f"check --lake {lake.root} --checks {tmp_path}/checks.toml", CHECKS_FAILED)
+    assert report.endswith("stg_company_info.sector not_null: FAIL (1)\n")
 
     run(f"stream-dimension --lake {lake.root}")
     assert bag(current.live_dimension(lake).read(), *lake.dimension.read().columns) == bag(lake.dimension.read())
@@ -64,9 +70,9 @@ def test_loading_and_repairing_a_lake(run, spark, lake, small_dir, tmp_path):
     run(f"publish-history {place}")
     assert tuples(lake.company_history.read().where("ticker = 'NEW'"), "version_no") == [(1,)]
 
-    assert run(f"compact {place} --target {tmp_path}/small --before 2026-02-16").startswith("read ")
-    run(f"reroute {place} --target {tmp_path}/sorted")
-    companies = Lake(spark, f"{tmp_path}/sorted").raw_companies.read()
+    assert run(f"compact {place} --before 2026-02-16").startswith("read ")
+    run(f"reroute {place}")
+    companies = Lake(spark, lake.root, archive=small_dir).raw_companies.read()
     assert all("Close" not in json.loads(text) for (text,) in tuples(companies, "record_content"))
 
 

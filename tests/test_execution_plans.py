@@ -1,8 +1,8 @@
 """The features of the plans on which the jobs' cost at scale depends. Small data would not show their loss."""
 
 import re
-from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tapewright.lake import Lake
 from tapewright.models import marts, views
 from tapewright.operators import sizing
 from tapewright.operators.joins import lookup
+from tapewright.plans.staging import price_staging
+from tapewright.session import SCALE_SETTINGS
 from tapewright.sources import datasets
 from tests.building import at
 
@@ -29,20 +31,26 @@ def shuffles(plan: str) -> int:
 
 
 @pytest.fixture
-def scaled_down(spark) -> Iterator[SparkSession]:
-    """The session with limits under which a few megabytes behave like terabytes."""
+def plain_session(spark) -> SparkSession:
+    """A session as a user would bring it, without the library's settings."""
+    session = spark.newSession()
+    for key in SCALE_SETTINGS:
+        session.conf.unset(key)
+    return session
+
+
+@pytest.fixture
+def scaled_down(plain_session) -> SparkSession:
+    """A session with limits under which a few megabytes behave like terabytes."""
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "100",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    usual = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key, value in usual.items():
-        spark.conf.set(key, value)
+        plain_session.conf.set(key, value)
+    return plain_session
 
 
 def test_price_staging_parses_once_in_the_jvm_and_drops_resends_before_its_only_shuffle(spark, small_dir):
@@ -73,6 +81,20 @@ def test_the_high_water_mark_reaches_the_parquet_reader(spark, small_dir, tmp_pa
     assert re.search(r"PushedFilters: \[.*GreaterThan\(ingestion_time", final_plan(rows))
 
 
+def test_stored_times_have_statistics_in_any_session(plain_session, small_dir, tmp_path):
+    price_staging(Lake(plain_session, str(tmp_path), archive=small_dir)).refresh()
+    schema = pq.read_metadata(next(tmp_path.glob("staging/*/*/*.parquet"))).schema
+    assert [column.physical_type for column in schema if column.name == "ingestion_time"] == ["INT64"]
+
+
+@pytest.mark.parametrize("query", [audits.topic_raw_reconciliation, audits.staged_file_overlap])
+def test_a_reconciliation_sifts_the_log_before_it_is_shuffled(spark, small_dir, query):
+    lines = final_plan(query(spark, small_dir)).splitlines()
+    scan = next(place for place, line in enumerate(lines) if "FileScan parquet [record_content" in line)
+    shuffle = max(place for place, line in enumerate(lines[:scan]) if "- Exchange " in line)
+    assert any("BroadcastHashJoin" in line and "_word" in line for line in lines[shuffle:scan])
+
+
 def test_an_audit_of_load_times_never_reads_the_documents(spark, small_dir):
     assert "record_content" not in final_plan(audits.loading_outages(spark, small_dir))
 

@@ -97,3 +97,10 @@ def test_a_new_snapshot_replaces_the_whole_company_row(frame, lake):
     assert mapping(stored, "ticker", "company_name") == {"BBB": "Birch", None: "New"}
     assert bag(stored, "sector") == {(None,): 2}
     assert tuples(lake.rejected_companies.read(), "reason") == [("unreadable_market_cap",)]
+
+
+def test_equal_usable_rows_are_staged_once_and_equal_rejected_ones_all_kept(frame, lake):
+    texts = [tick(None, None), UNREADABLE] * 3
+    lake.raw_prices.append(frame(RAW_SCHEMA, [(text, at("01-30 14:30")) for text in texts]), "first")
+    price_staging(lake).refresh()
+    assert (lake.price_staging.read().count(), lake.rejected_ticks.read().count()) == (1, 3)

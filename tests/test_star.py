@@ -67,7 +67,9 @@ def test_refreshing_the_fact_writes_only_what_differs_from_a_rebuild(frame, lake
     lake.raw_companies.append(frame(RAW_SCHEMA, [(envelope("LATE"), NOW)]), "second")
     star.build_fact_inputs(lake)
 
-    changes = mapping(star.refresh_fact(lake), "close_price", "merge_action")
+    # The differences are written, and then the changed days, once.
+    with stop_after(3):
+        changes = mapping(star.refresh_fact(lake), "close_price", "merge_action")
 
     assert changes == {2.5: "updated", 3.0: "updated", 4.0: "inserted"}
     assert bag(lake.fact.read()) == bag(marts.fact_stock_prices(lake.price_staging.read(), lake.dimension.read()))

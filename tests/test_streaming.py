@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapewright import catalog
+from tapewright.sources import live
 from tapewright.sources.datasets import MESSAGE_SCHEMA, RAW_SCHEMA
 from tapewright.sources.topics import TextTopic
 from tapewright.streaming import changes, current, landing, monitors, queries
@@ -28,10 +29,12 @@ TAKE_ANY_ORDER = [
     "stream_topic_health",
     "stream_overdue_messages",
 ]
+# These add to what they find, so a batch that was folded in before its replay would count twice.
+FOLDED_MEANWHILE = ["stream_drop_resends", "stream_feed_sessions", "stream_topic_health"]
 
 
 @pytest.mark.parametrize("name", NEED_OFFSET_ORDER + TAKE_ANY_ORDER)
-def test_a_stream_that_is_stopped_inside_a_batch_ends_in_the_same_state(spark, odd_dir, name):
+def test_a_stream_that_is_stopped_inside_a_batch_ends_in_the_same_state(spark, odd_dir, monkeypatch, name):
     first, second = (0, 1) if name in NEED_OFFSET_ORDER else (1, 0)
 
     def rough_replay(start, *archives):
@@ -45,6 +48,7 @@ def test_a_stream_that_is_stopped_inside_a_batch_ends_in_the_same_state(spark, o
             archive.release(second)
         assert retry_with_stops(catch_up) >= 1
 
+    monkeypatch.setattr(live, "FOLD_EVERY", 1 if name in FOLDED_MEANWHILE else live.FOLD_EVERY)
     with patch.multiple(queries, replay=rough_replay, Archive=partial(Archive, parts=2)):
         result = getattr(queries, name)(spark, odd_dir).toArrow()
     assert_same_rows(result, run_sql(catalog.sql_statement(name), odd_dir))
@@ -75,6 +79,36 @@ def test_a_job_that_follows_offsets_refuses_a_feed_without_them(spark, lake, tex
         changes.stream_drop_resends(text_topic.read_stream(spark), lake).awaitTermination()
 
 
+def partitioned_feed(frame, messages: list[tuple[int, int, str, float]]) -> Archive:
+    rows = [
+        (offset, at(f"02-18 15:0{step}"), tick(ticker, f"02-18 15:0{step}", close), partition)
+        for step, (partition, offset, ticker, close) in enumerate(messages)
+    ]
+    return Archive(frame(f"{MESSAGE_SCHEMA}, topic_partition int", rows), "sent_at", parts=1)
+
+
+def test_a_topic_keyed_by_ticker_may_repeat_offsets(frame, lake):
+    feed = partitioned_feed(frame, [(0, 0, "AAA", 100), (1, 0, "BBB", 50), (0, 1, "AAA", 105), (1, 1, "BBB", 50)])
+    replay(partial(changes.stream_price_jump_alerts, lake=lake), feed)
+    assert tuples(changes.price_alerts(lake).read(), "ticker", "previous_close") == [("AAA", 100.0)]
+
+
+@pytest.mark.parametrize("job", [changes.stream_drop_resends, changes.stream_price_jump_alerts])
+def test_a_ticker_in_two_partitions_fails_the_job(frame, lake, job):
+    with pytest.raises(StreamingQueryException, match="several partitions"):
+        replay(partial(job, lake=lake), partitioned_feed(frame, [(0, 0, "AAA", 100), (1, 0, "AAA", 105)]))
+
+
+def test_a_late_tick_rebuilds_only_its_own_candle(spark, frame, lake):
+    priced = partial(tick, close=2.0, Open=2.0, High=2.0, Low=2.0)
+    texts = [priced(ticker, f"02-18 14:{minute}") for ticker in "AB" for minute in (31, 36)]
+    texts.append(priced("A", "02-18 14:32"))
+    messages = frame(MESSAGE_SCHEMA, [(place // 4, at("02-18 15:00"), text) for place, text in enumerate(texts)])
+    replay(partial(current.stream_candles, lake=lake), Archive(messages, "message_offset", parts=2))
+    second_batch = spark.read.parquet(f"{current.live_candles(lake).folder.path}/recent/1")
+    assert tuples(second_batch, "ticker", "window_start", "bar_count") == [("A", wall("02-18 14:30"), 2)]
+
+
 def test_a_candle_whose_bars_were_all_emptied_goes_away(frame, lake):
     priced = partial(tick, close=2.0, Open=2.0, High=2.0, Low=2.0)
     texts = [priced("AAA", "02-18 14:31"), priced("AAA", "02-19 14:31"), tick("AAA", "02-18 14:31"), "{}"]
