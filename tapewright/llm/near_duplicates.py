@@ -8,7 +8,8 @@
 4. The rest are dealt into blocks of bounded size, by the longest list of their prefix. A task counts the
    collisions within a block, confirms the pairs that reach T on their full sets, and returns only which
    components it merged. A group of any size becomes one component here, at a cost in proportion to its size.
-5. For the lists that still span several components, the blocks that share one meet in pairs, and the same is done.
+5. For the lists that still span several components, the blocks that share one meet, and the same is done.
+   Only here can the work grow faster than the input: a text that narrowly misses a group must meet all of it.
 
 Pairs of documents never become rows, and no list is capped or sampled.
 """
@@ -26,7 +27,7 @@ from tapewright.operators.components import stars
 from tapewright.operators.joins import lookup
 from tapewright.sources.scratch import interim_tables, materialize
 
-# The shingles in a block, on average at most. A task holds two blocks.
+# The shingles in a block, on average at most. A task holds up to three blocks' worth.
 BLOCK_SHINGLES = 500_000
 
 Store = Callable[[DataFrame], DataFrame]
@@ -120,7 +121,7 @@ def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 class _Join:
-    """Deals candidates into tiles of one or two blocks, and joins each tile in a task."""
+    """Deals candidates into tiles of bounded size, and joins each tile in a task."""
 
     def __init__(self, members: DataFrame, similarity: Similarity, block_shingles: int, stored: Store):
         self._members, self._similarity = members, similarity
@@ -137,18 +138,19 @@ class _Join:
         open_lists = self._stored(_lists(candidates, "component", "block"))
         if open_lists.isEmpty():
             return [merged]
-        # A list's main component gets blocks of its own, which need not meet each other.
-        area = F.xxhash64("home.key", F.col("component") == F.col("home.main"))
+        # A main component gets blocks of its own, which need not meet each other. Its strays share others.
+        area = F.xxhash64("home.main", F.col("component") == F.col("home.main"))
         placed = self._place(candidates, open_lists, area)
-        return [merged, self._join(self._paired_tiles(placed, open_lists))]
+        return [merged, self._join(self._shared_tiles(placed, open_lists))]
 
     def _place(self, candidates: DataFrame, lists: DataFrame, area: Column) -> DataFrame:
         """Cut each prefix down to the lists, and give the documents of each area as many blocks as they need."""
         posted = lookup(_postings(candidates), lists, "key", "inner").groupBy("node", "component", "load")
         home = F.max(F.struct("length", "key", "main")).alias("home")
         homes = posted.agg(F.collect_list("key").alias("prefix"), home).withColumn("area", area).drop("home")
+        parts = F.ceil(F.sum("load") / self._block_shingles)
         areas = homes.groupBy("area").agg(
-            F.ceil(F.sum("load") / self._block_shingles).alias("parts"), _of_most_central("node").alias("hub")
+            parts.alias("parts"), (F.sum("load") / parts).alias("block_load"), _of_most_central("node").alias("hub")
         )
         block = _block(F.pmod(F.xxhash64("node"), "parts"))
         return self._stored(lookup(homes, areas, "area").withColumn("block", block).hint("rebalance"))
@@ -159,14 +161,23 @@ class _Join:
         visited = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), _block)
         return placed.withColumn("tile", F.explode(F.when(is_hub, visited).otherwise(F.array("block"))))
 
-    def _paired_tiles(self, placed: DataFrame, lists: DataFrame) -> DataFrame:
-        """A tile for each two blocks that share a list, unless both hold only its main component."""
-        present = lookup(_postings(placed), lists, "key", "inner").groupBy("key", "block")
-        present = present.agg(F.bool_or(F.col("component") != F.col("main")).alias("has_others"))
-        others = present.where("has_others").select("key", F.col("block").alias("other"))
-        pair = F.sort_array(F.array_distinct(F.array("block", "other"))).alias("pair")
-        pairs = present.join(others, "key").select(pair).distinct()
-        return placed.join(pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block")), "block")
+    def _shared_tiles(self, placed: DataFrame, lists: DataFrame) -> DataFrame:
+        """Tiles in which any two blocks meet that have different components in one list.
+
+        The smaller block is the larger one's guest, and a host takes its guests in parties of about a block's
+        load. So a large block is not sent out again for each stray document.
+        """
+        only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
+        posted = lookup(_postings(placed), lists, "key", "inner")
+        present = posted.groupBy("key", "main", F.struct("block_load", "block").alias("own")).agg(only)
+        strays = present.where("only IS DISTINCT FROM main").selectExpr("key", "own AS other", "only AS other_only")
+        meetings = present.join(strays, "key").where("(only = other_only) IS NOT TRUE")
+        visits = meetings.selectExpr("greatest(own, other) AS host", "least(own, other) AS guest").distinct()
+        earlier_guests = Window.partitionBy("host").orderBy("guest").rowsBetween(Window.unboundedPreceding, -1)
+        party = F.floor(F.zeroifnull(F.sum("guest.block_load").over(earlier_guests)) / self._block_shingles)
+        tiles = visits.withColumn("tile", F.xxhash64("host.block", party))
+        seats = tiles.select("tile", F.explode(F.array("host.block", "guest.block")).alias("block")).distinct()
+        return placed.join(seats, "block")
 
     def _join(self, seats: DataFrame) -> DataFrame:
         similarity = self._similarity
