@@ -13,48 +13,52 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import code_points, ranges
 from tapewright.llm.frames import with_fields
 from tapewright.llm.tasks import map_texts, ship_library, text_slices
+from tapewright.operators.rows import top_per_key
+from tapewright.sources.scratch import cached
 
 UNDETERMINED = "und"
 LANGUAGE_RANKS = 1000
 DOCUMENT_RANKS = 300
 # The profiles travel with the tasks. This bounds their size, against a label column that holds something else.
 MOST_LANGUAGES = 1000
-# Text in a script that no profile knows scores about 0, and even one word of a known language scores far more.
-LEAST_SCORE = 0.1
+# A language's texts score about its coverage, the share of its n-grams that its profile holds. That is far less
+# for a script with thousands of characters than for an alphabet. A text is rejected below this part of it.
+LEAST_FIT = 0.6
 
 _SPACE = ord(" ")
 _CHARACTER_BITS = 21
 _CHARACTERS_AT_ONCE = 2**19
-_PREDICTION_TYPE = "struct<lang_pred: string, score: double>"
+_PREDICTION_TYPE = "struct<lang_pred: string, score: double, fit: double>"
 
 
 class Profiles:
-    """The ranks of n-grams in each language, from a table of ``lang``, ``ngram`` and ``rank``."""
+    """The ranks of n-grams in each language, from a table of ``lang``, ``ngram``, ``rank`` and ``share``."""
 
     def __init__(self, ranks: pa.Table, language_ranks: int = LANGUAGE_RANKS, document_ranks: int = DOCUMENT_RANKS):
         self.languages = sorted(ranks["lang"].unique().to_pylist())
         ranks = ranks.sort_by("ngram")
         self._ngrams, self._ranks = ranks["ngram"].to_numpy(), ranks["rank"].to_numpy()
         self._owners = pc.index_in(ranks["lang"], pa.array(self.languages, ranks["lang"].type)).to_numpy()
+        self._coverage = np.bincount(self._owners, ranks["share"].to_numpy())
         self._penalty, self._document_ranks = max(language_ranks, document_ranks), document_ranks
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred`` and ``score``."""
+        """A struct of ``lang_pred``, ``score``, and ``fit``, which is the score over that language's coverage."""
         return map_texts(text, self._predict_all, _PREDICTION_TYPE)
 
     def _predict_all(self, texts: pa.Array) -> pa.Array:
-        languages, scores = zip(*map(self._nearest, texts.to_pylist()))
-        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
+        columns = zip(*map(self._nearest, texts.to_pylist()))
+        return pa.StructArray.from_arrays(list(columns), ["lang_pred", "score", "fit"])
 
-    def _nearest(self, text: str) -> tuple[str, float]:
+    def _nearest(self, text: str) -> tuple[str, float, float]:
         if not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         ngrams, counts = count_ngrams(text)
         profile = ngrams[np.argsort(-counts, kind="stable")[: self._document_ranks]]
         firsts, ends = (np.searchsorted(self._ngrams, profile, side) for side in ("left", "right"))
@@ -62,7 +66,8 @@ class Profiles:
         # An n-gram that a language lacks costs the whole penalty. One that it has costs how far it is out of place.
         saved = self._penalty - np.abs(self._ranks[found] - own_ranks)
         saved = np.bincount(self._owners[found], saved, len(self.languages))
-        return self.languages[saved.argmax()], float(saved.max() / (self._penalty * len(profile)))
+        nearest, score = saved.argmax(), saved.max() / (self._penalty * len(profile))
+        return self.languages[nearest], score, score / self._coverage[nearest]
 
 
 def learn_profiles(
@@ -77,10 +82,12 @@ def learn_profiles(
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     counts = rows.mapInArrow(_count_by_language, "lang string, ngram long, count long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "ngram"))
-    leading = totals.withColumn("place", place).where(F.col("place") <= language_ranks)
     most_rows = MOST_LANGUAGES * language_ranks
-    ranks = leading.select("lang", "ngram", (F.col("place") - 1).alias("rank")).limit(most_rows + 1).toArrow()
+    with cached(totals):
+        leading = top_per_key(totals, ["lang"], [F.desc("count"), F.asc("ngram")], language_ranks)
+        weighed = leading.join(totals.groupBy("lang").agg(F.sum("count").alias("total")), "lang")
+        shares = weighed.selectExpr("lang", "ngram", "place - 1 AS rank", "count / total AS share")
+        ranks = shares.limit(most_rows + 1).toArrow()
     if len(ranks) > most_rows:
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
     return Profiles(ranks, language_ranks, document_ranks)
@@ -96,11 +103,9 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text: str = "text")
     return with_fields(docs, profiles.predict(text), "lang_pred", "score")
 
 
-def keep_identified(
-    docs: DataFrame, profiles: Profiles, text: str = "text", least_score: float = LEAST_SCORE
-) -> DataFrame:
-    """The rows that score above ``least_score``, unchanged. Without profiles nothing can be told, and all stay."""
-    return docs.where(profiles.predict(text).score > least_score) if profiles.languages else docs
+def keep_identified(docs: DataFrame, profiles: Profiles, text: str = "text", least_fit: float = LEAST_FIT) -> DataFrame:
+    """The rows that fit their nearest language, unchanged. Without profiles nothing can be told, and all stay."""
+    return docs.where(profiles.predict(text).fit > least_fit) if profiles.languages else docs
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Language identification, against profiles kept in lists and on held-out documents."""
 
+import random
 import unicodedata
 import zlib
 from collections import Counter
@@ -65,15 +66,23 @@ def test_the_labels_of_held_out_documents_are_never_learned(spark, frame, tmp_pa
     assert set(tuples(predicted_languages(spark, str(tmp_path)), "lang_pred")) == {("seen",)}
 
 
-def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, frame):
-    docs = numbered(spark, ["Sit.", "совсем другой язык", "1234 !!", None])
+def test_the_filter_drops_unknown_languages_and_texts_without_letters(spark, frame):
+    docs = numbered(spark, ["Sit.", "совсем другой язык", "Zwyczajny polski tekst", "1234 !!", None])
     profiles = learn_profiles(frame(SCHEMA, [("one", " ".join(words(1, 400, "aeistnr")))]))
     assert tuples(keep_identified(docs, profiles)) == [(0, "Sit.")]
     no_profiles = learn_profiles(frame(SCHEMA, []))
-    assert keep_identified(docs, no_profiles).count() == 4
+    assert keep_identified(docs, no_profiles).count() == 5
     assert set(tuples(identify_languages(docs, no_profiles), "lang_pred", "score")) == {("und", 0)}
 
 
+def test_a_language_with_a_large_script_is_not_rejected_for_its_lower_scores(spark, frame):
+    chance, characters = random.Random(5), [chr(0x4E00 + number) for number in range(3_000)]
+    texts = ["".join(chance.choices(characters, [1 / rank for rank in range(1, 3_001)], k=300)) for _ in range(200)]
+    profiles, docs = learn_profiles(frame(SCHEMA, [("large", text) for text in texts[9:]])), numbered(spark, texts[:9])
+    assert max(tuples(identify_languages(docs, profiles), "score")) < (language_id.LEAST_FIT,)
+    assert keep_identified(docs, profiles).count() == 9
+
+
 def test_a_label_column_with_too_many_values_is_refused(frame, monkeypatch):
     monkeypatch.setattr(language_id, "MOST_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2 languages"):
