@@ -19,7 +19,7 @@ from tapewright.llm.tasks import map_texts
 
 SAMPLE_SIZE = 96
 # Shorter phrases are syllables and common words, which unrelated texts share too.
-LEAST_PHRASE_LENGTH = 8
+LEAST_PHRASE_LENGTH = 5
 
 _SLICE_BYTES = 2**17
 _PHRASES_TYPE = "array<struct<level: long, start: long, end: long, name: long>>"
@@ -49,7 +49,7 @@ def likeness(first: Column | str, second: Column | str, sample_size: int = SAMPL
     least = F.slice(F.sort_array(F.array_union(names(first), names(second))), 1, sample_size)
     in_both = F.array_intersect(F.array_intersect(least, names(first)), names(second))
     is_empty = F.endswith(first, F.lit(":")) & F.endswith(second, F.lit(":"))
-    return F.when(is_empty, 1.0).otherwise(F.try_divide(F.array_size(in_both), F.array_size(least)))
+    return F.coalesce(F.try_divide(F.array_size(in_both), F.array_size(least)), F.when(is_empty, 1.0))
 
 
 def phrases(text: Column | str, least_length: int = LEAST_PHRASE_LENGTH) -> Column:
