@@ -14,9 +14,6 @@ from tapewright.llm.token_ids import ID_TYPE, token_ids
 from tapewright.sources.scratch import materialize
 
 CAPACITY = 2048
-# The pieces of one length are numbered in groups of about this many at most, however common that length is.
-GROUP_ROWS = 100_000
-_LEAST_GROUPS = 32
 _RUN_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence")
 
 
@@ -37,7 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return pieces.select("doc_id", "piece", "start", length.alias("length"), own_ids.alias("ids"))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each row with a ``length`` a ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
     Only the histogram of lengths leaves the cluster, and the plan made from it says which ranks of each length go
@@ -53,8 +50,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = GROUP_RO
     histogram = dict(rows.groupBy("length").count().collect())
     plan = plan_sequences({length: count for length, count in histogram.items() if length}, capacity)
 
-    groups = max(_LEAST_GROUPS, math.ceil(max(histogram.values(), default=0) / group_rows))
-    ranked, runs = _rank_within_length(rows, groups), _runs(pieces.sparkSession, plan, histogram.get(0, 0))
+    ranked, runs = _rank_within_length(rows, histogram), _runs(pieces.sparkSession, plan, histogram.get(0, 0))
     placed = measured_join(ranked, runs, "length").where("first_rank <= rank AND rank < end_rank")
     return placed.select(
         "row.*",
@@ -71,9 +67,14 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.agg(ids.alias("ids"), pieces.offset.alias("offsets"))
 
 
-def _rank_within_length(rows: DataFrame, groups: int) -> DataFrame:
-    """Number the rows of each length from 0: within salted groups, which then add the sizes of those before them."""
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(groups)))
+def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the rows of each length from 0: within salted groups, which then add the sizes of those before them.
+
+    A length with n rows gets the square root of n groups, so neither window sees more rows than that.
+    """
+    groups = [math.isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)]
+    salt = F.pmod(F.xxhash64("id"), F.from_json(F.lit(str(groups)), "array<int>")[F.col("length")])
+    salted = rows.withColumn("salt", salt)
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     sizes = salted.groupBy("length", "salt").count().withColumn("before", up_to_here - F.col("count"))
     numbered = salted.withColumn("place", F.row_number().over(Window.partitionBy("length", "salt").orderBy("id")))

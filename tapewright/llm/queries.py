@@ -108,11 +108,6 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of the whole corpus."""
-    return packing_layout(documents(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(docs, WORD_TOKENIZER, END_ID, CONTEXT_TOKENS)
+    pieces = packing.cut_into_pieces(documents(spark, data_dir), WORD_TOKENIZER, END_ID, CONTEXT_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)

@@ -50,7 +50,7 @@ def test_the_query_places_every_piece_in_the_fewest_sequences(spark, medium_dir,
 def test_assembled_sequences_give_back_every_document(spark, tokenize):
     texts = [*ODD_TEXTS, "a " * 14, "a " * 15, "a " * 16, "a " * 31, long_text(1, 20_000)]
     docs = numbered(spark, texts).withColumns({"ids": F.lit("own"), "start": F.lit("own")})
-    placed = pack(cut_into_pieces(docs, WORD_TOKENIZER, end_id=70_000, capacity=16), capacity=16, group_rows=50)
+    placed = pack(cut_into_pieces(docs, WORD_TOKENIZER, end_id=70_000, capacity=16), capacity=16)
     sequences, restored = mapping(assemble_sequences(placed), "sequence_id", "ids"), defaultdict(list)
     for doc_id, start, length, sequence_id, offset in sorted(tuples(placed.drop("piece", "ids"))):
         assert start == len(restored[doc_id]) and start % 16 == 0
