@@ -4,10 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and
 executor costs a part of one stage at most. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewright.llm import language_id, queries, secret_scan
+from tapewright.llm import language_id, packing, queries, secret_scan
 from tapewright.llm.near_duplicates import drop_near_duplicates
+from tapewright.session import build_session
 from tapewright.sources.scratch import interim_tables, materialize
 
 
@@ -27,8 +31,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Tokenize the documents, and return each piece with its ``ids`` and its place in a training sequence."""
+    pieces = packing.cut_into_pieces(docs, queries.WORD_TOKENIZER, queries.END_ID, queries.CONTEXT_TOKENS)
+    return packing.pack(pieces, queries.CONTEXT_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -47,3 +52,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = stored(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write its training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="DIR", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="DIR", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    packing.assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
