@@ -7,9 +7,9 @@ import numpy as np
 import corpus_pipeline
 from tests.building import tuples
 from tests.llm.test_queries import SCHEMAS
-from tests.llm.texts import long_text
+from tests.llm.texts import words
 
-CLEAN, OTHER, LONG = long_text(1, 200), long_text(2, 150), long_text(3, 3_000)
+CLEAN, OTHER, SHORT, LONG = (" ".join(words(count, count, "aeistnr")) for count in (200, 150, 4, 3_000))
 LEAK = "password: hunter2hunter2"
 TEXTS = {
     1: CLEAN,
@@ -19,7 +19,7 @@ TEXTS = {
     5: None,
     6: "",
     7: "12345 !!!",
-    None: "a document without an id",
+    None: SHORT,
 }
 ROWS = [(doc_id, text, "en", None, text and len(text) or 0) for doc_id, text in TEXTS.items()]
 ROWS += [ROWS[0], (8, "совсем другой язык", None, "web", None)]
@@ -49,6 +49,7 @@ def test_the_run_packs_the_cleaned_texts(spark, frame, tmp_path, tokenize):
     assert len(pieces) == len(expected) and set(pieces) == expected
 
 
-def test_the_run_survives_an_empty_corpus(spark, frame, tmp_path):
+def test_the_command_survives_an_empty_corpus(spark, frame, tmp_path):
     frame(SCHEMAS["documents"], []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids", "offsets").collect() == []
