@@ -34,6 +34,7 @@ MODELS = ("target", "background")
 # What a document adds to a block besides its tokens, so that empty ones fill it too.
 _ROW_TOKENS = 16
 _SLICE_BYTES = 2**21
+_COUNT_SCHEMA = "block long, ngram long, count long"
 
 
 @dataclass(frozen=True)
@@ -83,18 +84,15 @@ def cross_entropy_difference(
     if order < 1 or ngrams.base**order >= 2**63 or not 0 < discount <= 1:
         raise ValueError("An n-gram must fit in 63 bits, and the discount must be above 0 and at most 1")
     ship_library()
-
-    def encode(rows: DataFrame) -> DataFrame:
-        function = partial(_encode_in_blocks, tokenizer_file, ngrams, block_tokens)
-        return rows.select("doc_id", "text").mapInArrow(function, "doc_id long, block long, ids binary")
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(partial(_count_blocks, ngrams), "block long, ngram long, count long")
+    encode, count = partial(_encode_in_blocks, tokenizer_file, ngrams, block_tokens), partial(_count_blocks, ngrams)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    target_texts = target.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    # As two steps, each task would start two Python workers, and each worker keeps a table of words.
+    in_target = target_texts.mapInArrow(lambda batches: count(encode(batches)), _COUNT_SCHEMA)
 
     with interim_tables(docs.sparkSession) as stored:
-        blocks = stored(encode(docs.withColumn("doc_id", F.col("doc_id").cast("long"))))
-        requests = stored(count(blocks))
-        in_target = count(encode(target.withColumn("doc_id", F.lit(None).cast("long"))))
+        blocks = stored(texts.mapInArrow(encode, "doc_id long, block long, ids binary"))
+        requests = stored(blocks.mapInArrow(count, _COUNT_SCHEMA))
         both = in_target.withColumnRenamed("count", "target").unionByName(
             requests.withColumnRenamed("count", "background"), allowMissingColumns=True
         )
