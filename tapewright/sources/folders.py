@@ -55,7 +55,7 @@ class Folder:
         file_system.mkdirs(path)
 
     def move_to(self, target: Folder) -> None:
-        """Give this folder a path that is not taken yet, on the same file system."""
+        """Give this folder, or file, a path that is not taken yet, on the same file system."""
         (path, file_system), (new_path, _) = self._in_hadoop(), target._in_hadoop()
         file_system.mkdirs(new_path.getParent())
         if file_system.exists(new_path) or not file_system.rename(path, new_path):

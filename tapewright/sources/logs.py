@@ -17,14 +17,13 @@ from tapewright.sources.topics import ParquetFeed
 
 logger = logging.getLogger(__name__)
 
-LOAD_COLUMN = "load"
 # Spark's readers pass over names that start with an underscore.
 PENDING_LOADS, FINISHED_LOADS = "_pending", "_loads"
 
 
 @dataclass(frozen=True, eq=False)
 class AppendLog:
-    """A table that grows by named loads, filed by ``day`` and within it by load.
+    """A table that grows by named loads, filed by ``day``. A file's name starts with that of its load.
 
     A load is written out of sight and then moved into place. Once written in full it is final, so a retry under
     the same name neither loses, doubles nor changes rows. Readers list only the days that they ask for.
@@ -63,12 +62,11 @@ class AppendLog:
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the finished loads, or those of some days."""
         folders = [day_folder(day) for day in stored_days(self.folder) if days is None or day in days]
-        # A load that is being moved in, before or after Spark lists the files, may show only some of its days.
+        # A load that is being moved in, before or after Spark lists the files, may show only some of them.
         unfinished = self._pending.glob("*")
         rows = self.folder.read_parquet(self.schema, folders)
         if folders and (unfinished := unfinished + self._pending.glob("*")):
-            load = F.regexp_extract("_metadata.file_path", f"/{LOAD_COLUMN}=([^/]*)/[^/]*$", 1)
-            return rows.where(~load.isin(unfinished))
+            return rows.where(~F.substring_index("_metadata.file_name", ".part-", 1).isin(unfinished))
         return rows
 
     def read_stream(self) -> DataFrame:
@@ -86,8 +84,9 @@ class AppendLog:
 
     def _move_in(self, load: str) -> None:
         written = self._pending / load
-        for name in written.glob(ANY_DAY_FOLDER):
-            (written / name).move_to(self.folder / name / f"{LOAD_COLUMN}={load}")
+        # A folder for each load would cost every reader a listing of its own.
+        for path in written.glob(f"{ANY_DAY_FOLDER}/part-*"):
+            (written / path).move_to(self.folder / path.replace("/", f"/{load}."))
         written.move_to(self._finished / load)
         logger.info("Appended %s to %s", load, self.folder.path)
 

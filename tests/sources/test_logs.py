@@ -1,4 +1,3 @@
-import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -77,11 +76,12 @@ def test_the_calls_that_a_read_makes_do_not_grow_with_the_loads(log):
         return in_hadoop.call_count
 
     few, day = calls(), Path(log.folder.path, "day=2026-02-04")
-    for number in range(200):
-        shutil.copytree(day / "load=second", day / f"load={number}")
+    (file,) = day.glob("second.*")
+    for number in range(10_000):
+        (day / file.name.replace("second", str(number))).hardlink_to(file)
         Path(log.folder.path, "_loads", str(number)).mkdir()
     assert calls() == few
-    assert log.read().count() == 204
+    assert len(log.read([date(2026, 2, 4)])._jdf.inputFiles()) == 10_001
 
 
 def test_a_log_is_an_ordinary_partitioned_table_to_other_readers(spark, log):

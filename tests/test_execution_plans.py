@@ -89,7 +89,7 @@ def test_stored_times_have_statistics_in_any_session(plain_session, small_dir, t
 
 @pytest.mark.parametrize("query", [audits.topic_raw_reconciliation, audits.staged_file_overlap])
 def test_a_reconciliation_sifts_the_log_before_it_is_shuffled(spark, small_dir, query):
-    lines = final_plan(query(spark, small_dir)).splitlines()
+    lines = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
     scan = next(place for place, line in enumerate(lines) if "FileScan parquet [record_content" in line)
     shuffle = max(place for place, line in enumerate(lines[:scan]) if "- Exchange " in line)
     assert any("BroadcastHashJoin" in line and "_word" in line for line in lines[shuffle:scan])
