@@ -33,15 +33,15 @@ class LiveTable:
     winners. Before the first folder is used again, all are folded into the files of their days. A row that lies
     in both places does no harm, so nothing has to be removed or listed in a manifest.
 
-    Rows are filed by the instant ``time``, which may grow from one version to the next but never falls. A row with
-    ``is_deleted`` set hides its key, also against a row of the same version.
+    Rows are filed by the instant ``time``, if they have one. It may grow from one version to the next but never
+    falls. A row with ``is_deleted`` set hides its key, also against a row of the same version.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str]
     version: Sequence[str]
-    time: Column
+    time: Column = dataclasses.field(default_factory=lambda: F.lit(None).cast("timestamp"))
     own_turn: str | None = None
 
     def exists(self) -> bool:

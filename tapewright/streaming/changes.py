@@ -17,7 +17,6 @@ from tapewright.operators.series import Series, greatest_of, number_runs, with_h
 from tapewright.sources.live import Batch, LiveTable
 from tapewright.sources.logs import AppendLog
 from tapewright.sources.scratch import cached
-from tapewright.sources.tables import Table
 from tapewright.sources.topics import PARTITION_COLUMN, partition_column
 from tapewright.streaming.runner import start_batches
 
@@ -88,15 +87,14 @@ def stream_price_jump_alerts(messages: DataFrame, lake: Lake, interval: str | No
     """Append the feed's ``price_jumps`` to ``price_alerts``, remembering one tick per ticker."""
     alerts = price_alerts(lake)
     schema = f"{_TICK_SCHEMA}, close_price double, {PARTITION_COLUMN} int"
-    last_ticks = Table(lake.live / "last_ticks", schema, ["ticker"])
+    last_ticks = LiveTable(lake.live / "last_ticks", schema, ["ticker"], _FRESHNESS)
 
     def handle(ticks: DataFrame, batch: Batch) -> None:
-        last_ticks.recover()
-        remembered = last_ticks.read()
+        memory = last_ticks.before(batch)
+        remembered = memory.near(ticks, ["ticker"])
         _require_one_partition(ticks, remembered)
-        # In a replay the memory may already hold this batch, but then its alerts are stored too.
         alerts.append(price_jumps(remembered.unionByName(ticks, allowMissingColumns=True)), batch.load)
-        last_ticks.upsert(ticks.to(remembered.schema), order_by=_FRESHNESS)
+        memory.upsert(ticks)
 
     closes = priced_bars(feed_ticks(messages)).select(*_tick_columns(messages), "close_price")
     return start_batches(closes, handle, lake.checkpoint("price_alerts"), interval)

@@ -15,7 +15,6 @@ from tapewright.lake import COMPANY_SCHEMA, PRICE_STAGING_SCHEMA, Lake
 from tapewright.models import companies, marts, prices
 from tapewright.operators.rows import latest_per_key, split_bad_records
 from tapewright.sources.live import Batch, LiveTable
-from tapewright.sources.tables import Table
 from tapewright.streaming.runner import start_batches
 
 CANDLE_WIDTH = 5 * MINUTE
@@ -39,10 +38,10 @@ def live_candles(lake: Lake) -> LiveTable:
     return LiveTable(lake.live / "candles", schema, _CANDLE_KEY, ["built_at"], utc_instant(F.col("window_start")))
 
 
-def live_dimension(lake: Lake) -> Table:
+def live_dimension(lake: Lake) -> LiveTable:
     """The company dimension, with the two times that rank a ticker's snapshots."""
     schema = f"company_pk string, {COMPANY_SCHEMA}, ingestion_time timestamp, extracted_at timestamp"
-    return Table(lake.live / "dim_company", schema, ["ticker"])
+    return LiveTable(lake.live / "dim_company", schema, ["ticker"], companies.SNAPSHOT_ORDER)
 
 
 def stream_latest_prices(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -84,8 +83,8 @@ def stream_company_dimension(raw: DataFrame, lake: Lake, interval: str | None =
     """Keep ``live_dimension`` current from a stream of raw company rows."""
     table = live_dimension(lake)
 
-    def handle(snapshots: DataFrame, _batch: Batch) -> None:
-        table.upsert(snapshots, order_by=companies.SNAPSHOT_ORDER)
+    def handle(snapshots: DataFrame, batch: Batch) -> None:
+        table.before(batch).upsert(snapshots)
 
     keyed = companies.parse_companies(raw).select("*", marts.company_pk())
     return start_batches(keyed, handle, lake.checkpoint("dim_company"), interval)
