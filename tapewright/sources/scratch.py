@@ -29,17 +29,19 @@ def shared_path(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
-    This cuts their lineage, and tells the optimizer their true size.
+    This cuts their lineage, and tells the optimizer their true size. Spark reads thousands of rows at a time, so
+    ``large_rows``, of megabytes each, are stored in row groups of their own.
     """
-    return store(rows, (scratch_folder(rows.sparkSession, "rows") / "rows").path)
+    return store(rows, (scratch_folder(rows.sparkSession, "rows") / "rows").path, large_rows)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and read them back."""
-    rows.write.parquet(path, compression="zstd")
+    options = {"parquet.block.row.count.limit": 1} if large_rows else {}
+    rows.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
