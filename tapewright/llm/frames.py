@@ -11,6 +11,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """A text as Python can take it: empty if null, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -30,6 +30,7 @@ _QUERIES_AT_ONCE = 64
 _ROW_COMPONENTS = 4
 # Covers the rounding of doubles, as a share of the product of two vectors' lengths.
 _ROUNDING = 1e-9
+_SAFE_SCORE = 2.0**62
 _SHARD_SCHEMA = """shard long, ids array<long>, copies array<long>, vectors array<array<long>>,
     segments array<struct<impact: int, dimension: int, rows: array<int>, weights: array<double>>>"""
 _HIT_SCHEMA = "query_id long, query_hash long, vec_id long, copies long, score long"
@@ -48,9 +49,9 @@ def quantize(vector: Column | str, scale: int) -> Column:
 class ImpactIndex:
     """An index of rows with a ``vec_id`` and a ``vector`` of integers, stored in the shared folder.
 
-    Rows take no part, as candidates or as queries, if their id or vector is null, if a component is null, or if
-    the squared length is so large (2 ** 63) that a score might not fit in a long. Missing components count as 0,
-    so an empty vector scores 0. Other columns are ignored.
+    Rows take no part, as candidates or as queries, if their id, their vector or one of its components is null.
+    Missing components count as 0, so an empty vector scores 0. A score beyond the range of a long counts as the end
+    of that range. Other columns are ignored.
     """
 
     def __init__(self, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS):
@@ -58,7 +59,7 @@ class ImpactIndex:
         distinct = _usable(vectors).groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
         self._n_shards = _parts_needed(vectors, shard_components)
         by_shard = distinct.withColumn("shard", _part_of_row(self._n_shards)).groupBy("shard")
-        self.shards = materialize(by_shard.applyInArrow(_index_shard, _SHARD_SCHEMA))
+        self.shards = materialize(by_shard.applyInArrow(_index_shard, _SHARD_SCHEMA), large_rows=True)
 
     def search(self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
         """Each query's ``k`` best rows with another id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -100,6 +101,7 @@ class Shard:
             _, rows, weights = self._postings(tier)
             squares[tier] = squares[tier + 1] + np.bincount(rows, weights**2, len(self.ids))
         self._unread_lengths = np.sqrt(squares[1:]) + _ROUNDING * np.sqrt(squares[0])
+        self._longest = np.sqrt(squares.max())
 
     def possible_members(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray]]:
         """For each query: its position, the number of tiers that it read, and the rows that may be in its top k."""
@@ -112,6 +114,7 @@ class Shard:
             sums += queries[np.ix_(waiting, dimensions)] @ weights
             doubt = np.outer(lengths[waiting], unread_lengths)
             assured = np.partition(sums - doubt, kth, axis=1)[:, [kth]]
+            assured[np.abs(assured) > _SAFE_SCORE] = -np.inf
             possible = (sums + doubt >= assured) & is_other[waiting]
             is_proven = np.count_nonzero(possible, axis=1) <= RESCORED_PER_MEMBER * k
             for query, rows in zip(waiting[is_proven], possible[is_proven]):
@@ -123,6 +126,13 @@ class Shard:
         for query, rows in zip(waiting, possible):
             yield query, len(self._tiers), np.flatnonzero(rows)
 
+    def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The exact inner products with some rows, in Python's unbounded integers where a long might overflow."""
+        vectors = self.vectors[rows]
+        if np.linalg.norm(query) * self._longest < _SAFE_SCORE:
+            return vectors @ query
+        return (vectors.astype(object) @ query.astype(object)).clip(-(2**63), 2**63 - 1).astype(np.int64)
+
     def _postings(self, tier: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The postings of all segments with one impact: the segment's position among them, the row and the weight."""
         segments = self._segments[slice(*self._tiers[tier])]
@@ -143,8 +153,7 @@ class Shard:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**63 * (1 - _ROUNDING)))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
 def _parts_needed(vectors: DataFrame, components: int) -> int:
@@ -192,7 +201,7 @@ def _search_shard(block: pa.Table, stored: pa.Table, k: int) -> pa.Table:
             ids, hashes = batch["vec_id"].to_numpy(), batch["query_hash"].to_numpy()
             queries = _matrix(batch["vector"], shard.vectors.shape[1])
             for query, _, rows in shard.possible_members(ids, queries, k):
-                scores = shard.vectors[rows] @ queries[query]
+                scores = shard.scores(queries[query], rows)
                 best = np.argsort(-scores, kind="stable")[:k]
                 found = ids[query], hashes[query], shard.ids[rows[best]], shard.copies[rows[best]], scores[best]
                 hits.append(np.array(np.broadcast_arrays(*found)))

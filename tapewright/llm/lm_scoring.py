@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.llm.frames import readable
 from tapewright.llm.tasks import binary_array, read_vocabulary, ship_library, slices, text_bytes, text_slices
 from tapewright.llm.token_ids import encoder_of
 from tapewright.operators.joins import lookup
@@ -85,8 +86,8 @@ def cross_entropy_difference(
         raise ValueError("An n-gram must fit in 63 bits, and the discount must be above 0 and at most 1")
     ship_library()
     encode, count = partial(_encode_in_blocks, tokenizer_file, ngrams, block_tokens), partial(_count_blocks, ngrams)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    target_texts = target.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    target_texts = target.select(F.lit(None).cast("long").alias("doc_id"), readable("text").alias("text"))
     # As two steps, each task would start two Python workers, and each worker keeps a table of words.
     in_target = target_texts.mapInArrow(lambda batches: count(encode(batches)), _COUNT_SCHEMA)
 

@@ -24,6 +24,7 @@ FALLBACK_PENALTY = 10.0
 MOST_PAIRS = 2_000_000
 
 _NONE = -1
+_DEPTHS_IN_STEP = 64
 
 
 class PieceTransducer:
@@ -57,21 +58,33 @@ class PieceTransducer:
         order = np.argsort(depths[starts].astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         starts, pieces = starts[order], pieces[order]
         # Each input has a node before each of its bytes and one after the last.
-        sources = starts + inputs[starts]
-        targets, weights = sources + self._lexicon.lengths[pieces], self._lexicon.weights[pieces]
-        first_nodes = offsets + np.arange(len(offsets))
+        sources, first_nodes = starts + inputs[starts], offsets + np.arange(len(offsets))
 
         distance, came_by = np.full(first_nodes[-1], np.inf), np.full(first_nodes[-1], _NONE)
         distance[first_nodes[:-1]] = 0
-        for first, end in pairwise(np.unique(offsets_of(np.bincount(depths[starts])))):
-            source, target, piece = sources[first:end], targets[first:end], pieces[first:end]
-            cost = distance[source] + weights[first:end]
-            if self._grammar:
-                cost[~self._grammar.allows(came_by[source], piece)] = np.inf
-            shorter = np.flatnonzero(cost < distance[target])
-            distance[target[shorter]], came_by[target[shorter]] = cost[shorter], piece[shorter]
+        bounds = offsets_of(np.bincount(depths[starts])[:_DEPTHS_IN_STEP])
+        for first, end in pairwise(bounds):
+            self._relax_all(distance, came_by, sources[first:end], pieces[first:end])
+        self._relax_each(distance, came_by, sources[bounds[-1] :], pieces[bounds[-1] :])
         return self._trace_back(came_by, first_nodes)
 
+    def _relax_all(self, distance: np.ndarray, came_by: np.ndarray, sources: np.ndarray, pieces: np.ndarray) -> None:
+        """Relax arcs that start equally far into their inputs, and so all end in different nodes."""
+        targets, costs = sources + self._lexicon.lengths[pieces], distance[sources] + self._lexicon.weights[pieces]
+        if self._grammar:
+            costs[~self._grammar.allows(came_by[sources], pieces)] = np.inf
+        shorter = np.flatnonzero(costs < distance[targets])
+        distance[targets[shorter]], came_by[targets[shorter]] = costs[shorter], pieces[shorter]
+
+    def _relax_each(self, distance: np.ndarray, came_by: np.ndarray, sources: np.ndarray, pieces: np.ndarray) -> None:
+        """Relax arcs one by one. Far into the few long inputs, an array would hold only a handful."""
+        distance, came_by = memoryview(distance), memoryview(came_by)
+        lengths, weights = memoryview(self._lexicon.lengths), memoryview(self._lexicon.weights)
+        for source, piece in zip(memoryview(sources), memoryview(pieces)):
+            target, cost = source + lengths[piece], distance[source] + weights[piece]
+            if cost < distance[target] and (not self._grammar or self._grammar.stay_apart(came_by[source], piece)):
+                distance[target], came_by[target] = cost, piece
+
     def _trace_back(self, came_by: np.ndarray, first_nodes: np.ndarray) -> pa.ListArray:
         is_on_path, nodes = np.zeros(len(came_by), bool), first_nodes[1:] - 1
         while len(nodes := nodes[came_by[nodes] != _NONE]):
@@ -148,11 +161,11 @@ class PairGrammar:
             self._pairs = Memo()
 
         def decide(new: np.ndarray) -> list[bool]:
-            return list(map(self._stay_apart, lefts[new].tolist(), rights[new].tolist()))
+            return list(map(self.stay_apart, lefts[new].tolist(), rights[new].tolist()))
 
         return self._pairs.get(lefts << 32 | rights, decide) == 1
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Replay the merges inside both pieces in order, and see whether one across their border comes first."""
         if not self._texts[right]:
             return True

@@ -15,6 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import offsets_of
+from tapewright.llm.frames import readable
 
 # Array code needs many bytes for each byte of text. Slices of this size keep them within the processor's caches.
 SLICE_BYTES = 2**19
@@ -38,13 +39,13 @@ def ship_library() -> None:
 def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply a function from an array of texts to an array of results. It sees a null text as an empty one."""
+    """Apply a function from an array of ``readable`` texts to an array of results."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
     ship_library()
-    return F.arrow_udf(in_slices, result_type)(text)
+    return F.arrow_udf(in_slices, result_type)(readable(text))
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[pa.Array]:

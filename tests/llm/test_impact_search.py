@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,9 +38,20 @@ def test_scores_too_close_for_doubles_are_told_apart(frame):
     assert sorted(tuples(found)) == [(0, 1, 99, 2**61 + 99), (0, 2, 98, 2**61 + 98)]
 
 
+def test_huge_vectors_take_part_and_their_scores_stop_at_the_range_of_a_long(frame):
+    rows = [(1, [2**40, 1 - 2**40]), (2, [2**50, 0]), (3, [2**60, 0]), (4, [-(2**60), 0])]
+    found = ImpactIndex(frame(SCHEMA, rows)).search(frame(SCHEMA, [(0, [2**40, 2**40])]), 9)
+    assert [row[2:] for row in sorted(tuples(found))] == [(2, 2**63 - 1), (3, 2**63 - 1), (1, 2**40), (4, -(2**63))]
+
+
+def test_a_stored_shard_is_read_on_its_own(frame):
+    shards = ImpactIndex(frame(SCHEMA, [(number, [number]) for number in range(200)]), shard_components=100).shards
+    assert sum(pq.read_metadata(path).num_row_groups for path in shards.inputFiles()) == shards.count() == 10
+
+
 def test_unusable_rows_take_no_part_and_copies_each_take_a_rank(frame):
     rows = [(0, [1.0, -0.01]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.0, 0.0]), (None, [1.0, 1.0]), (3, None)]
-    rows += [(4 + place, [1.0, odd]) for place, odd in enumerate([None, float("nan"), float("-inf"), 1e12, 1e30])]
+    rows += [(4 + place, [1.0, odd]) for place, odd in enumerate([None, float("nan"), float("-inf"), 1e30])]
     embeddings = frame("vec_id long, embedding array<float>", rows).withColumn("shard", F.lit("own"))
     vectors = embeddings.withColumn("vector", quantize("embedding", 64))
     assert sorted(tuples(ImpactIndex(vectors).search(vectors, 20))) == [

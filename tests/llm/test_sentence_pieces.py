@@ -31,7 +31,7 @@ def test_the_query_gives_the_librarys_ids(spark, small_dir, processor):
 
 
 def test_odd_repeated_and_very_long_texts_encode_and_decode(spark, processor):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text(1, 350_000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text(1, 350_000), "x" + "a" * 100_001 + " " * 9_999]
     docs = numbered(spark, texts).withColumns({"ids": F.lit("replaced"), "whole": F.lit("kept")})
     decoded = decode_pieces(encode_pieces(docs, PIECE_MODEL), PIECE_MODEL)
     assert sorted(tuples(decoded)) == [
@@ -69,7 +69,7 @@ def test_a_unigram_model_gives_the_librarys_ids():
     pieces = [piece("<unk>", 0, Kind.UNKNOWN), *(piece(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256))]
     pieces += [piece(text, -chance.randint(32, 200) / 16, Kind.NORMAL) for text in vocabulary]
     model_file = b"".join(pieces) + WITH_BYTE_FALLBACK
-    texts = random_texts(7, "  aaabbbééc🙂", 3_000, 40)
+    texts = random_texts(7, "  aaabbbééc🙂", 3_000, 40) + random_texts(8, "abé", 20, 400)
     encoded = PieceTransducer(parse_model(model_file)).encode(pa.array(texts))
     assert encoded.to_pylist() == SentencePieceProcessor(model_proto=model_file).encode(texts)
 

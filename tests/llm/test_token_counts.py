@@ -36,6 +36,12 @@ def test_odd_random_and_very_long_texts(spark, tokenizer, tokenize):
     assert "Exchange" not in plan_of(counted)
 
 
+def test_a_byte_that_is_not_utf8_counts_as_the_replacement_character(spark, tokenize):
+    # This text is broken on purpose.
+    counted = count_tokens(spark.sql("SELECT CAST(X'61FF62' AS string) AS text"), WORD_TOKENIZER)
+    assert tuples(counted, "n_bytes", "n_tokens") == [(3, len(tokenize(["a\ufffdb"])[0]))]
+
+
 def test_words_that_span_chunks_need_only_a_few_entry_states(tokenize):
     transducer = CountTransducer(read_vocabulary(WORD_TOKENIZER))
     text = "so" + "o" * 3_001 + "!" * 2_003 + " it's " + "".join(words(6, 200)) + "ab" * 900
