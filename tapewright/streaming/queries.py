@@ -16,10 +16,14 @@ from tapewright.ingest.messages import STAMP_KEY
 from tapewright.ingest.queries import COMPANY_LOAD_TIME
 from tapewright.lake import Lake, scratch_lake
 from tapewright.models import marts, views
+from tapewright.operators.sizing import spread
 from tapewright.plans.star import refresh_star_schema
 from tapewright.sources import datasets
+from tapewright.sources.folders import Folder
 from tapewright.streaming import changes, current, enrichment, landing, monitors
-from tapewright.streaming.replay import Archive, replay
+from tapewright.streaming.replay import Archive, FileArchive, replay
+
+Job = Callable[..., StreamingQuery]
 
 
 def land_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def stream_five_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the company dimension current as snapshots land."""
     lake = scratch_lake(spark)
-    log = Archive(datasets.company_log(spark, data_dir), "ingestion_time")
+    log = _log_archive(spark, data_dir, datasets.COMPANY_LOG)
     replay(partial(current.stream_company_dimension, lake=lake), log)
     return current.live_dimension(lake).read().drop("extracted_at")
 
@@ -68,12 +72,12 @@ def stream_enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the feed to the ticks that change their bar."""
-    return changes.tick_changes(_replay_feed(spark, data_dir, changes.stream_drop_resends)).read()
+    return changes.tick_changes(_replay_feed(spark, data_dir, changes.stream_drop_resends, in_order=True)).read()
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a ticker's live price moves by more than one percent between updates."""
-    return changes.price_alerts(_replay_feed(spark, data_dir, changes.stream_price_jump_alerts)).read()
+    return changes.price_alerts(_replay_feed(spark, data_dir, changes.stream_price_jump_alerts, in_order=True)).read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +94,27 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feed against the raw log as both grow, and list the messages not landed within ten minutes."""
     lake = scratch_lake(spark)
-    log = Archive(datasets.price_log(spark, data_dir), "ingestion_time")
+    log = _log_archive(spark, data_dir, datasets.PRICE_LOG)
     replay(partial(monitors.stream_overdue_messages, lake=lake), _feed_archive(spark, data_dir), log)
     return monitors.unlanded_messages(lake).read().drop("processing_time")
 
 
-def _feed_archive(spark: SparkSession, data_dir: str) -> Archive:
+def _feed_archive(spark: SparkSession, data_dir: str, in_order: bool = False) -> Archive | FileArchive:
+    """The feed's own files where they will do, and otherwise a copy cut along its offsets."""
+    files = FileArchive(Folder(spark, data_dir) / "tick_messages.parquet", datasets.MESSAGE_SCHEMA)
+    if files.fills_its_batches() and not in_order:
+        return files
     return Archive(datasets.tick_messages(spark, data_dir), "message_offset")
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Lake:
+def _log_archive(spark: SparkSession, data_dir: str, name: str) -> Archive | FileArchive:
+    files = FileArchive(Folder(spark, data_dir) / f"{name}.parquet", datasets.RAW_SCHEMA)
+    if files.fills_its_batches():
+        return files
+    return Archive(spread(datasets.read_dataset(spark, data_dir, name, datasets.RAW_SCHEMA)), "ingestion_time")
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, job: Job, in_order: bool = False) -> Lake:
     lake = scratch_lake(spark)
-    replay(partial(job, lake=lake), _feed_archive(spark, data_dir))
+    replay(partial(job, lake=lake), _feed_archive(spark, data_dir, in_order))
     return lake

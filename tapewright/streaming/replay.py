@@ -1,12 +1,15 @@
 """Running a streaming job over archived rows, to rebuild its tables or to try it out."""
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewright.operators.sizing import scanned_bytes
+from tapewright.sources.folders import Folder
 from tapewright.sources.scratch import scratch_folder
 from tapewright.sources.topics import ParquetFeed
 
@@ -16,7 +19,7 @@ PART_BYTES = 256 * 2**30
 
 
 class Archive:
-    """Stored rows cut into parts of similar size along ``order_by``, which a stream sees once they are released."""
+    """Rows copied into parts of similar size along ``order_by``, which a stream sees once they are released."""
 
     def __init__(self, rows: DataFrame, order_by: str, parts: int | None = None):
         self.parts = parts or max(LEAST_PARTS, scanned_bytes(rows) // PART_BYTES)
@@ -40,13 +43,36 @@ class Archive:
             held.move_to(self._folder / f"released/{part}")
 
 
-def replay(start: Callable[..., StreamingQuery], *archives: Archive) -> None:
+class FileArchive:
+    """A folder of Parquet files that a stream reads where they lie, in any order: first one, and then the others."""
+
+    parts = 2
+
+    def __init__(self, folder: Folder, schema: str):
+        self._folder, self._schema, self._released = folder, schema, None
+        scan = folder.spark.read.schema(schema).parquet(folder.path)
+        self._files, self._batches = scan._jdf.inputFiles(), max(LEAST_PARTS, scanned_bytes(scan) // PART_BYTES)
+
+    def fills_its_batches(self) -> bool:
+        """Whether there are files enough. A stream never splits one among batches."""
+        return len(self._files) >= self._batches
+
+    def stream(self) -> DataFrame:
+        """The files released so far."""
+        reader = self._folder.spark.readStream.option("maxFilesPerTrigger", len(self._files) // self._batches)
+        return reader.schema(self._schema).parquet(self._folder.path, pathGlobFilter=self._released)
+
+    def release(self, part: int) -> None:
+        first_name = unquote(self._files[0].rpartition("/")[2])
+        self._released = "*" if part else re.sub(r"[^\w.-]", "?", first_name)
+
+
+def replay(start: Callable[..., StreamingQuery], *archives: Archive | FileArchive) -> None:
     """Feed the archives to a job part by part. ``start`` takes one stream per archive.
 
     The job ends after each part, and resumes from its checkpoint for the next.
     """
-    streams = [archive.stream() for archive in archives]
     for part in range(max(archive.parts for archive in archives)):
         for archive in archives:
             archive.release(part)
-        start(*streams).awaitTermination()
+        start(*(archive.stream() for archive in archives)).awaitTermination()

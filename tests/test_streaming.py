@@ -54,6 +54,15 @@ def test_a_stream_that_is_stopped_inside_a_batch_ends_in_the_same_state(spark, o
     assert_same_rows(result, run_sql(catalog.sql_statement(name), odd_dir))
 
 
+@pytest.mark.parametrize("name", ["land_tick_stream", "stream_overdue_messages"])
+def test_inputs_of_many_files_are_streamed_where_they_lie(spark, odd_dir, tmp_path, name):
+    for dataset in ("tick_messages.parquet", "stock_prices_json.parquet"):
+        spark.read.parquet(f"{odd_dir}/{dataset}").repartition(3).write.parquet(str(tmp_path / dataset))
+    with patch.object(queries, "Archive", None):
+        result = getattr(queries, name)(spark, str(tmp_path)).toArrow()
+    assert_same_rows(result, run_sql(catalog.sql_statement(name), odd_dir))
+
+
 @pytest.fixture
 def text_topic(tmp_path) -> TextTopic:
     """Files of 10, 10 and 3 messages."""
