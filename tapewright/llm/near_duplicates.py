@@ -7,7 +7,7 @@
    are alone in all lists of their prefix, and are done.
 4. The rest are dealt into blocks of bounded size, by the longest list of their prefix. A task counts the
    collisions within a block, confirms the pairs that reach T on their full sets, and returns only which
-   components it merged. A group of any size becomes one component here, at a cost in proportion to its size.
+   components it merged. A close group of any size becomes one component here, at a cost in proportion to it.
 5. For the lists that still span several components, the blocks that share one meet, and the same is done.
    Only here can the work grow faster than the input: a text that narrowly misses a group must meet all of it.
 

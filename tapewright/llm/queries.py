@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.llm import language_id, packing, secret_scan
-from tapewright.llm.frames import measured_join, or_empty
+from tapewright.llm.frames import measured_join
 from tapewright.llm.impact_search import ImpactIndex, quantize
 from tapewright.llm.lm_scoring import cross_entropy_difference
 from tapewright.llm.minhash import Similarity
 from tapewright.llm.near_duplicates import near_duplicate_groups
 from tapewright.llm.sentence_pieces import encode_and_check
 from tapewright.llm.token_counts import count_tokens
-from tapewright.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tapewright.llm.url_filter import ALLOW, BLOCK, classify_urls
 from tapewright.operators.sizing import spread
 
 # Both files lie in the folder that TOKENIZER_DIR names.
@@ -46,8 +46,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule. A page that no rule fits is allowed."""
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    decided = classify_urls(read_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+    return decided.select("page_id", "host", "path", "rule", "verdict")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

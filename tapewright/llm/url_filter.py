@@ -13,7 +13,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def judge_urls(
+def classify_urls(
     pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES
 ) -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
