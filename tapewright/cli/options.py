@@ -89,7 +89,7 @@ def lake_of(spark: SparkSession, options: Namespace) -> Lake:
 def filled_lake_of(spark: SparkSession, options: Namespace) -> Lake:
     """The lake of a command that builds on the raw logs. A mistyped root would only give empty tables."""
     lake = lake_of(spark, options)
-    if not (lake.archive or lake.layer("raw").exists()):
+    if not (lake.archive or lake.raw_prices.folder.exists() or lake.raw_companies.folder.exists()):
         raise FileNotFoundError(f"Nothing has been loaded into {lake.root}")
     return lake
 
