@@ -78,7 +78,7 @@ def build_star_schema(lake: Lake, full: bool = False, before: datetime | None =
 
 def check_star_schema(lake: Lake, checks: Sequence[Check] = marts.MART_CHECKS) -> CheckOutcome:
     """Test the published tables. A failure is reported, and leaves them published."""
-    outcome = CheckOutcome(run_checks(checks, _checked_tables(lake, checks)).collect())
+    outcome = CheckOutcome(run_checks(checks, _checked_tables(lake, checks)).drop("rows_checked").collect())
     for row in outcome.rows:
         if not row.passed:
             logger.warning("%s.%s fails %s %d times", row.table_name, row.column_name, row.check_name, row.failures)
