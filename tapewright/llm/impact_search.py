@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import ranges
-from tapewright.llm.tasks import ship_library
+from tapewright.llm.tasks import prepare_session
 from tapewright.sources.scratch import materialize
 
 SHARD_COMPONENTS = 2**19
@@ -55,7 +55,7 @@ class ImpactIndex:
     """
 
     def __init__(self, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS):
-        ship_library()
+        prepare_session()
         distinct = _usable(vectors).groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
         self._n_shards = _parts_needed(vectors, shard_components)
         by_shard = distinct.withColumn("shard", _part_of_row(self._n_shards)).groupBy("shard")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import code_points, ranges
 from tapewright.llm.frames import readable, with_fields
-from tapewright.llm.tasks import map_texts, ship_library, text_slices
+from tapewright.llm.tasks import map_texts, prepare_session, text_slices
 from tapewright.operators.rows import top_per_key
 from tapewright.sources.scratch import cached
 
@@ -78,7 +78,7 @@ def learn_profiles(
     Tasks count their own rows first, so a language with most of the corpus shuffles no more than any other.
     N-grams that are equally frequent rank shorter first, and then by code points.
     """
-    ship_library()
+    prepare_session()
     rows = labelled.select(F.col("lang").cast("string"), readable("text").alias("text")).dropna(subset="lang")
     counts = rows.mapInArrow(_count_by_language, "lang string, ngram long, count long")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.frames import readable
-from tapewright.llm.tasks import binary_array, read_vocabulary, ship_library, slices, text_bytes, text_slices
+from tapewright.llm.tasks import binary_array, prepare_session, read_vocabulary, slices, text_bytes, text_slices
 from tapewright.llm.token_ids import encoder_of
 from tapewright.operators.joins import lookup
 from tapewright.sources.scratch import interim_tables, materialize
@@ -84,7 +84,7 @@ def cross_entropy_difference(
     ngrams = _Ngrams(encoder_of(tokenizer_file).vocabulary_size + 1, order)
     if order < 1 or ngrams.base**order >= 2**63 or not 0 < discount <= 1:
         raise ValueError("An n-gram must fit in 63 bits, and the discount must be above 0 and at most 1")
-    ship_library()
+    prepare_session()
     encode, count = partial(_encode_in_blocks, tokenizer_file, ngrams, block_tokens), partial(_count_blocks, ngrams)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     target_texts = target.select(F.lit(None).cast("long").alias("doc_id"), readable("text").alias("text"))

@@ -12,7 +12,7 @@ from tapewright.llm.arrays import offsets_of
 from tapewright.llm.frames import with_fields
 from tapewright.llm.piece_model import Kind, parse_model
 from tapewright.llm.piece_transducer import PieceTransducer
-from tapewright.llm.tasks import binary_array, map_texts, read_vocabulary, ship_library, slices, text_bytes
+from tapewright.llm.tasks import binary_array, map_texts, prepare_session, read_vocabulary, slices, text_bytes
 
 # Large slices repeat more words, each of which is solved once.
 _SLICE_BYTES = 2**21
@@ -50,7 +50,7 @@ def decode_pieces(docs: DataFrame, model_path: str, ids: str = "ids", text: str
     def decode(rows: pa.Array) -> pa.Array:
         return _decode(model_file, rows)
 
-    ship_library()
+    prepare_session()
     return docs.withColumn(text, F.arrow_udf(decode, "string")(F.coalesce(ids, F.array())))
 
 

@@ -19,21 +19,19 @@ from tapewright.llm.frames import readable
 
 # Array code needs many bytes for each byte of text. Slices of this size keep them within the processor's caches.
 SLICE_BYTES = 2**19
+# Unless the session says otherwise. A batch and its result are held several times over, all outside the JVM's heap.
+BATCH_BYTES = 2**23
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
-def ship_library() -> None:
-    """Send this library to the executors, once per application, so that they need not have it installed."""
-    package = Path(__file__).parents[1]
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-tasks.zip")
-    with _shipping:
-        if not archive.exists():
-            archive.parent.mkdir(exist_ok=True)
-            with zipfile.ZipFile(archive, "w") as files:
-                for source in package.rglob("*.py"):
-                    files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            SparkSession.active().sparkContext.addPyFile(archive.as_uri())
+def prepare_session() -> None:
+    """Get the active session ready to run this package's functions in Python workers."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
 
 
 def map_texts(
@@ -44,7 +42,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts, slice_bytes)])
 
-    ship_library()
+    prepare_session()
     return F.arrow_udf(in_slices, result_type)(readable(text))
 
 
@@ -80,3 +78,16 @@ def read_vocabulary(path: str) -> bytes:
     The contents travel with the tasks, so only the submitting machine needs the file.
     """
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that they need not have it installed."""
+    package = Path(__file__).parents[1]
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-tasks.zip")
+    with _shipping:
+        if not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w") as files:
+                for source in package.rglob("*.py"):
+                    files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+            spark.sparkContext.addPyFile(archive.as_uri())

@@ -14,8 +14,8 @@ from tapewright.llm.tasks import binary_array, map_texts, read_vocabulary, text_
 
 ID_TYPE = np.dtype("<u4")
 # A worker that remembers more words or ids than this starts afresh, which bounds its memory.
-MOST_WORDS = 2_000_000
-MOST_IDS = 16_000_000
+MOST_WORDS = 950_000
+MOST_IDS = 5_000_000
 
 
 def token_ids(text: Column | str, tokenizer_path: str) -> Column:

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import Memo, find_words, hash_words
-from tapewright.llm.tasks import text_bytes, text_slices
+from tapewright.llm.tasks import BATCH_BYTES, map_texts, text_bytes, text_slices
 from tests.llm.texts import ODD_TEXTS, random_texts
 
 
@@ -35,3 +36,12 @@ def test_slices_keep_every_text_whole_and_in_order():
     parts = [part.to_pylist() for part in text_slices(pa.array(texts), 10)]
     assert sum(parts, []) == [text or "" for text in texts]
     assert all(sum(map(len, part[:-1])) < 10 for part in parts)
+
+
+def test_a_worker_gets_a_large_partition_in_small_batches(spark):
+    def batch_sizes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(0, 3_000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    (largest,) = texts.agg(F.max(map_texts("text", batch_sizes, "long", slice_bytes=2**30))).first()
+    assert largest < 1.01 * BATCH_BYTES
