@@ -132,10 +132,13 @@ def _correlations(sums: np.ndarray, min_shared: int) -> np.ndarray:
 def _best_per_row(
     correlation: np.ndarray, shared: np.ndarray, members: dict[int, str], partners: dict[int, str], count: int
 ) -> Iterator[tuple]:
-    score = correlation.round(RANKING_DECIMALS)
-    # The sort is stable and puts NaN last, so ties go to the lower slot, which has the lesser name.
-    best = np.argsort(-score, axis=1, kind="stable")[:, :count]
+    score = np.ascontiguousarray(correlation.round(RANKING_DECIMALS))
+    score[np.isnan(score)] = -np.inf
     for row, member in members.items():
-        for column in best[row]:
-            if not np.isnan(score[row, column]):
-                yield member, partners[column], int(shared[row, column]), correlation[row, column], score[row, column]
+        for _ in range(count):
+            # Of equal scores this is the first, so ties go to the lower slot, which has the lesser name.
+            column = score[row].argmax()
+            if score[row, column] == -np.inf:
+                break
+            yield member, partners[column], int(shared[row, column]), correlation[row, column], score[row, column]
+            score[row, column] = -np.inf
