@@ -1,12 +1,15 @@
 """Token ids from a ``tokenizers`` file, as the bytes that a trainer reads."""
 
 import json
+import unicodedata
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tapewright.llm.arrays import Memo, find_words, hash_words, offsets_of, ranges
 from tapewright.llm.count_transducer import is_compilable
@@ -16,6 +19,8 @@ ID_TYPE = np.dtype("<u4")
 # A worker that remembers more words or ids than this starts afresh, which bounds its memory.
 MOST_WORDS = 950_000
 MOST_IDS = 5_000_000
+# The tokenizer needs some 200 bytes for each byte that it is given. It gets longer words in windows of this length.
+WINDOW_LENGTH = 2**14
 
 
 def token_ids(text: Column | str, tokenizer_path: str) -> Column:
@@ -27,21 +32,26 @@ class Encoder:
     """Gives the tokenizer whole texts."""
 
     def __init__(self, tokenizer_file: bytes):
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        tokenizer = Tokenizer.from_buffer(tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.vocabulary_size = tokenizer.get_vocab_size()
+        self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._read = partial(tokenizer.encode, add_special_tokens=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and the offsets of the texts in them."""
         return self._tokenize(texts.to_pylist())
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = [], [0]
+        ids, offsets = array("I"), [0]
         for text in texts:
-            ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids.extend(self._ids_of(text))
             offsets.append(len(ids))
-        return np.array(ids, ID_TYPE), np.array(offsets)
+        return np.asarray(ids, ID_TYPE), np.array(offsets)
+
+    def _ids_of(self, text: str) -> Iterable[int]:
+        return self._read(text).ids
 
 
 class WordEncoder(Encoder):
@@ -49,6 +59,8 @@ class WordEncoder(Encoder):
 
     def __init__(self, tokenizer_file: bytes):
         super().__init__(tokenizer_file)
+        # A window's end can cut a contraction or a special token short, and so mislead the tokenizer this far back.
+        self._margin = max(map(len, ["'re", *self._specials]))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +73,28 @@ class WordEncoder(Encoder):
         counts = places & 0xFFFFFFFF
         return self._ids.take(ranges(places >> 32, counts)), offsets_of(counts)[np.searchsorted(starts, offsets)]
 
+    def _ids_of(self, text: str) -> Iterable[int]:
+        return self._read(text).ids if len(text) <= WINDOW_LENGTH else self._in_windows(text)
+
+    def _in_windows(self, word: str) -> Iterable[int]:
+        """The ids of a long word, from windows each of which starts at a token of the one before.
+
+        Tokens are a word's byte-pair encoding if every two neighbours are that of their own text. So two windows
+        can be joined at a token that both have. If the second starts with another, the first is widened.
+        """
+        start, end = 0, WINDOW_LENGTH
+        window = self._read(word[:end])
+        while end < len(word):
+            taken, skipped = _last_seam(word[start:end], window, max(self._margin, (end - start) // 64))
+            following = self._read(word[start + skipped : end + WINDOW_LENGTH])
+            if taken and following.ids[0] == window.ids[taken]:
+                yield from window.ids[:taken]
+                start, end, window = start + skipped, end + WINDOW_LENGTH, following
+            else:
+                end += end - start
+                window = self._read(word[start:end])
+        yield from window.ids
+
     def _forget(self) -> None:
         self._places, self._ids, self._used = Memo(), np.empty(0, ID_TYPE), 0
 
@@ -81,5 +115,18 @@ def encoder_of(tokenizer_file: bytes) -> Encoder:
     return (WordEncoder if is_compilable(json.loads(tokenizer_file)) else Encoder)(tokenizer_file)
 
 
+def _last_seam(text: str, tokens: Encoding, margin: int) -> tuple[int, int]:
+    """The last token before the margin that starts on a whole character without accents, and that character's place."""
+    for token in reversed(range(1, len(tokens))):
+        (_, covered), (place, _) = tokens.token_to_chars(token - 1), tokens.token_to_chars(token)
+        if covered <= place < len(text) - margin and not any(map(_is_accent, text[place - 1 : place + 2])):
+            return token, place
+    return 0, 0
+
+
+def _is_accent(character: str) -> bool:
+    return unicodedata.category(character).startswith("M")
+
+
 def _encode(tokenizer_file: bytes, texts: pa.Array) -> pa.Array:
     return binary_array(*encoder_of(tokenizer_file).encode(texts))

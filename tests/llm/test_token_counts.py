@@ -76,6 +76,26 @@ def test_token_ids_are_the_librarys(spark, path):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("window_length", [20, 37, 300])
+def test_windows_give_the_ids_of_the_whole_word(monkeypatch, tokenize, window_length):
+    monkeypatch.setattr(token_ids, "WINDOW_LENGTH", window_length)
+    unspaced = ["".join(text.split()) for text in ODD_TEXTS[1:]]
+    texts = ["".join(words(9, 500)), "x" + "ha" * 900, "z" * 2_001, "a" + "\u0323\u0307" * 400 + "b" * 400]
+    texts += random_texts(10, unspaced, 40, 30) + random_texts(11, "".join(unspaced[:-1]), 100, 900)
+    texts += random_texts(12, "'''stremvldS!1é\u0301", 100, 900) + random_texts(13, "漢字かな、。\u3000", 40, 900)
+    ids, offsets = token_ids.WordEncoder(read_vocabulary(WORD_TOKENIZER)).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == tokenize(texts)
+
+
+def test_the_tokenizer_is_never_given_a_long_text_without_spaces_at_once(monkeypatch, tokenize):
+    encoder, lengths = token_ids.WordEncoder(read_vocabulary(WORD_TOKENIZER)), []
+    read = encoder._read
+    monkeypatch.setattr(encoder, "_read", lambda text: lengths.append(len(text)) or read(text))
+    for text in ("".join(words(14, 15_000, "漢字かな交じり文")), "/".join(words(15, 15_000, "aB3xQ9z")), "z" * 100_001):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenize([text])[0]
+    assert max(lengths) < 2 * token_ids.WINDOW_LENGTH
+
+
 def test_forgetting_words_changes_no_id(monkeypatch, tokenize):
     monkeypatch.setattr(token_ids, "MOST_WORDS", 500)
     encoder = token_ids.WordEncoder(read_vocabulary(WORD_TOKENIZER))
