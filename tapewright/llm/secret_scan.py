@@ -54,6 +54,8 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|xxxxxxxx|abcdefghij|0123456789",
 )
 MARKER = "[SECRET]"
+# A long candidate is scanned in stretches with this many windows each, which bounds the memory that it takes.
+STRETCH_WINDOWS = 1024
 
 # Entropy terms are kept as whole multiples of this, so that no rounding error builds up along a string.
 _UNIT = 2.0**-32
@@ -107,7 +109,14 @@ def redact(text: Column | str, secrets: Column | str = "secrets", marker: str =
 
 
 def reaches_entropy(candidate: Column, characters: CharacterClass) -> Column:
-    """Whether any window of a run of the class has its least entropy.
+    """Whether any window of a run of the class has its least entropy. The scan ends at the first stretch with one."""
+    overlapping = f"(?s)(?=(.{{1,{STRETCH_WINDOWS + characters.window - 1}}})).{{1,{STRETCH_WINDOWS}}}"
+    stretches = F.regexp_extract_all(candidate, F.lit(overlapping), 1)
+    return F.exists(stretches, lambda stretch: _slide_over(stretch, characters))
+
+
+def _slide_over(stretch: Column, characters: CharacterClass) -> Column:
+    """Whether a window reaches the least entropy on its way along a stretch.
 
     With counts ``c`` in a window of ``w``, the entropy is ``log2(w) - sum(c * log2(c)) / w``. A step changes two
     counts, so it changes two terms of the sum.
@@ -139,7 +148,7 @@ def reaches_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return F.aggregate(steps, empty, slide).reached
 
     alphabet = F.lit(characters.alphabet)
-    return _let(F.transform(F.split(candidate, ""), lambda character: F.instr(alphabet, character) - 1), scan)
+    return _let(F.transform(F.split(stretch, ""), lambda character: F.instr(alphabet, character) - 1), scan)
 
 
 def _of_shape(text: Column, shape: Shape) -> Column:

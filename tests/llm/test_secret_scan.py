@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tapewright.llm import secret_scan
 from tapewright.llm.queries import secret_report
 from tapewright.llm.secret_scan import CHARACTER_CLASSES, find_secrets, reaches_entropy, redact_documents, secret_spans
 from tests.building import mapping, tuples
@@ -53,7 +55,9 @@ def test_known_shapes_in_odd_and_random_texts(spark):
         assert [span for span in spans if not span[0].startswith("entropy")] == known_shapes(text or "")
 
 
-def test_incremental_counts_agree_with_counting_every_window(spark):
+@pytest.mark.parametrize("stretch_windows", [5, secret_scan.STRETCH_WINDOWS])
+def test_incremental_counts_agree_with_counting_every_window(spark, monkeypatch, stretch_windows):
+    monkeypatch.setattr(secret_scan, "STRETCH_WINDOWS", stretch_windows)
     chance = random.Random(2)
     for characters in CHARACTER_CLASSES:
         alphabet, width = characters.alphabet, characters.window
