@@ -66,3 +66,13 @@ def test_good_documents_score_lower_than_bad_ones(spark, medium_dir):
     means = mapping(labelled.groupBy("quality").agg(F.avg("score").alias("mean")), "quality", "mean")
     assert means[1] < 0 < means[0]
     assert scored.count() == read_table(spark, medium_dir, "documents").count()
+
+
+def test_good_documents_that_the_target_model_never_saw_rank_before_bad_ones(spark, medium_dir):
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    is_held_out = F.col("doc_id") % 2 == 1
+    target = docs.join(labels.where(~is_held_out & (F.col("quality") == 1)), "doc_id", "left_semi")
+    scored = cross_entropy_difference(docs, target, WORD_TOKENIZER).join(labels.where(is_held_out), "doc_id")
+    rows = tuples(scored, "quality", "score")
+    good, bad = ([score for quality, score in rows if quality == wanted] for wanted in (1, 0))
+    assert mean(one < other for one in good for other in bad) > 0.8
