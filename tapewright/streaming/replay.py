@@ -16,6 +16,8 @@ from tapewright.sources.topics import ParquetFeed
 LEAST_PARTS = 3
 # A batch is cached while it is handled, so a large archive is cut into parts of about this size on disk.
 PART_BYTES = 256 * 2**30
+# By default a file stream skips files over a week older than the newest it has seen. This is Spark's longest duration.
+ANY_FILE_AGE = f"{2**63 - 1}ms"
 
 
 class Archive:
@@ -58,8 +60,9 @@ class FileArchive:
         return len(self._files) >= self._batches
 
     def stream(self) -> DataFrame:
-        """The files released so far."""
+        """The files released so far, however long ago they were written."""
         reader = self._folder.spark.readStream.option("maxFilesPerTrigger", len(self._files) // self._batches)
+        reader = reader.option("maxFileAge", ANY_FILE_AGE)
         return reader.schema(self._schema).parquet(self._folder.path, pathGlobFilter=self._released)
 
     def release(self, part: int) -> None:

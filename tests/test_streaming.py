@@ -1,7 +1,8 @@
 """A stream ends in the state that its SQL gives, however it is stopped and however its batches are ordered."""
 
 import json
-from datetime import UTC, datetime
+import os
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from unittest.mock import patch
 
@@ -63,6 +64,20 @@ def test_inputs_of_many_files_are_streamed_where_they_lie(spark, odd_dir, tmp_pa
     assert_same_rows(result, run_sql(catalog.sql_statement(name), odd_dir))
 
 
+@pytest.mark.parametrize("name", ["land_tick_stream", "stream_company_dimension", "stream_overdue_messages"])
+def test_files_written_weeks_apart_give_the_rows_of_a_single_file(spark, odd_dir, tmp_path, name):
+    for dataset in ("tick_messages.parquet", "stock_prices_json.parquet", "company_info_json.parquet"):
+        folder = tmp_path / dataset
+        spark.read.parquet(f"{odd_dir}/{dataset}").repartition(3).write.parquet(str(folder))
+        # The file listed first is streamed first, and Spark counts the age of the others from it.
+        for place, file in enumerate(spark.read.parquet(str(folder)).inputFiles()):
+            written = (datetime.now(UTC) - timedelta(weeks=3 * place)).timestamp()
+            os.utime(folder / file.rpartition("/")[2], (written, written))
+    with patch.object(queries, "Archive", None):
+        result = getattr(queries, name)(spark, str(tmp_path)).toArrow()
+    assert_same_rows(result, run_sql(catalog.sql_statement(name), odd_dir))
+
+
 @pytest.fixture
 def text_topic(tmp_path) -> TextTopic:
     """Files of 10, 10 and 3 messages."""
