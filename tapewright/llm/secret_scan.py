@@ -27,12 +27,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of random strings. A run of it is a secret if some ``window`` of it has ``least_bits`` of entropy."""
+    """An alphabet of random strings. A run of it is a secret if some ``window`` of it has ``least_bits`` of entropy.
+
+    Runs that match one of the ``lookalikes`` are spared by this class alone.
+    """
 
     kind: str
     alphabet: str
     window: int
     least_bits: float
+    lookalikes: tuple[str, ...] = ()
 
 
 SHAPES = (
@@ -40,9 +44,28 @@ SHAPES = (
     Shape("access", "AKIA[A-Z0-9]{14,}"),
     Shape("hex", "[0-9a-f]{16,}"),
 )
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+_CONSONANT = r"(?>ck|ng|[cpst]h|[b-df-hj-np-tv-xz])"
+_CAMEL_CASE = r"(?:[A-Z]?[a-z]{3,}+|(?=.?[aeiouyAEIOU])[A-Za-z][a-z]{1,2}+|[A-Z]{2,}(?![a-z]))*+"
+# Strings that a short window cannot tell from a key.
+SHORT_LOOKALIKES = (
+    # Names in code: they hold a word, never four consonant sounds in a row, and at most one number between separators.
+    r"^(?=.*(?:[A-Za-z][a-z]{4}|(?<![A-Za-z0-9])(?:[A-Z]{4,}+|[a-z]{4})(?![A-Za-z0-9])))"
+    rf"(?!.*{_CONSONANT}{{4}})"
+    rf"(?:[-_/+]*+(?:[a-z]?{_CAMEL_CASE}|[A-Za-z]{{1,3}})[0-9]*+{_CAMEL_CASE}[a-z]?(?![A-Za-z0-9]))++$",
+    # The digits of a number with an exponent.
+    r"^[-+]?[0-9_]++[eE](?:[-+][0-9]{1,3})?$",
+    # A date with its time.
+    r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[-+0-9]++Z?$",
+)
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=32, least_bits=3.2),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, least_bits=3.9),
+    CharacterClass("entropy_base64", _BASE64, window=24, least_bits=3.9),
+    # Over 99.9% of random windows reach these thresholds: for 16 symbols, for 32 (so base32 too), and for 64.
+    CharacterClass("entropy_short_hex", string.hexdigits, 16, 2.4, SHORT_LOOKALIKES),
+    CharacterClass("entropy_upper_alphanumeric", string.ascii_uppercase + string.digits, 16, 2.8, SHORT_LOOKALIKES),
+    CharacterClass("entropy_lower_alphanumeric", string.ascii_lowercase + string.digits, 16, 2.8, SHORT_LOOKALIKES),
+    CharacterClass("entropy_short_base64", _BASE64, 16, 3.1, SHORT_LOOKALIKES),
 )
 # Strings that can have the entropy of a key without being one.
 ALLOW_LIST = (
@@ -145,7 +168,9 @@ def _slide_over(stretch: Column, characters: CharacterClass) -> Column:
             symbols,
             lambda symbol, at: _struct(enters=symbol, leaves=F.get(symbols, at - window), is_full=at >= window - 1),
         )
-        return F.aggregate(steps, empty, slide).reached
+        # No window of n different symbols has more than log2(n) bits.
+        is_varied = F.size(F.array_distinct(symbols)) >= 2**characters.least_bits
+        return is_varied & F.aggregate(steps, empty, slide).reached
 
     alphabet = F.lit(characters.alphabet)
     return _let(F.transform(F.split(stretch, ""), lambda character: F.instr(alphabet, character) - 1), scan)
@@ -160,7 +185,8 @@ def _of_shape(text: Column, shape: Shape) -> Column:
 
 def _of_class(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     def is_secret(match: Column) -> Column:
-        is_allowed = match.value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
+        spared = (*allow_list, *characters.lookalikes)
+        is_allowed = match.value.rlike("|".join(f"(?:{pattern})" for pattern in spared) or "(?!)")
         return ~is_allowed & reaches_entropy(match.value, characters)
 
     member = "[" + "".join(f"\\x{{{ord(character):x}}}" for character in characters.alphabet) + "]"

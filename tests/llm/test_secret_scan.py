@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -16,6 +17,15 @@ from tests.building import mapping, tuples
 from tests.llm.texts import ODD_TEXTS, long_text, numbered, plan_of, random_texts, sample_documents
 
 RANDOM_KEY = "q8Zr4LmX2vT9bWc7Hs1NdK5yGf3J"
+KEY_ALPHABETS = {
+    "upper_hex": string.digits + "ABCDEF",
+    "base32": string.ascii_uppercase + "234567",
+    "lower_base32": string.ascii_lowercase + "234567",
+    "upper_base36": string.ascii_uppercase + string.digits,
+    "lower_base36": string.ascii_lowercase + string.digits,
+    "base64": string.ascii_letters + string.digits + "+/",
+    "url_base64": string.ascii_letters + string.digits + "-_",
+}
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 
@@ -87,6 +97,34 @@ def test_a_window_finds_a_key_in_padding_and_the_allow_list_spares_lookalikes(sp
     assert all(mapping(numbered(spark, lookalikes), "text", secret_spans("text", allow_list=())).values())
 
 
+@pytest.mark.parametrize("alphabet", KEY_ALPHABETS.values(), ids=KEY_ALPHABETS)
+def test_random_keys_of_sixteen_characters_or_more_are_redacted_whole(spark, alphabet):
+    # These keys are made up for the test.
+    chance, lengths, each = random.Random(3), (16, 20, 24, 32), 500
+    keys = ["".join(chance.choices(alphabet, k=length)) for length in lengths for _ in range(each)]
+    redacted = mapping(redact_documents(numbered(spark, [f"use {key} now" for key in keys])), "doc_id", "text")
+    missed = [keys[doc_id] for doc_id, text in redacted.items() if text != "use [SECRET] now"]
+    # A key that is all letters of one case is spared as a word.
+    misses = Counter(len(key) for key in missed if not re.fullmatch("[a-z]+|[A-Z]+", key))
+    assert all(misses[length] <= 0.02 * each for length in lengths), misses
+
+
+def test_short_windows_spare_words_names_and_numbers(spark):
+    lookalikes = [
+        "uncopyrightables",
+        "UNCOPYRIGHTABLES",
+        "parseHTTPResponse",
+        "sha256WithRSAEncryption",
+        "x86_64-linux-gnu",
+        "VERIFY_X509_STRICT",
+        "background2image",
+        "6.491554426243495E-4",
+        "2026-02-18T14-30-59Z",
+        "20260218T143059Z",
+    ]
+    assert spans_by_text(spark, lookalikes) == {text: [] for text in lookalikes}
+
+
 def test_redaction_merges_overlaps_and_touches_nothing_else(frame):
     cases = [
         (f'é🙂 token = "{RANDOM_KEY}"\ufeff end', 'é🙂 [SECRET]"\ufeff end'),
