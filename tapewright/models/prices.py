@@ -1,5 +1,8 @@
 """From raw tick documents to typed one-minute bars."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +75,15 @@ def bar_identity() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, BAR_IDENTITY)]
 
 
-def latest_versions(ticks: DataFrame) -> DataFrame:
-    """The winning tick of each bar with its ``transaction_id``, even if all its measures are 0."""
-    bars = ticks.select(*TICK_COLUMNS, *bar_identity())
-    return latest_per_key(bars, BAR_IDENTITY, VERSION_ORDER).select(*TICK_COLUMNS, transaction_id())
+def latest_versions(ticks: DataFrame, unless_in: DataFrame | None = None) -> DataFrame:
+    """The winning tick of each bar with its ``transaction_id``, even if all its measures are 0.
+
+    A bar that has a time is left out if the staged rows ``unless_in`` hold that same version, or one loaded later.
+    """
+    latest = latest_per_key(ticks.select(*TICK_COLUMNS, *bar_identity()), BAR_IDENTITY, VERSION_ORDER)
+    if unless_in is not None:
+        latest = _not_yet_staged(latest, unless_in)
+    return latest.select(*TICK_COLUMNS, transaction_id())
 
 
 def stg_stock_prices(raw: DataFrame) -> DataFrame:
@@ -116,15 +124,29 @@ def provider_bars_as_staging(minute_bars: DataFrame) -> DataFrame:
     return bars.distinct().select("*", F.lit(None).cast("timestamp").alias("ingestion_time"), transaction_id())
 
 
+def _not_yet_staged(latest: DataFrame, staging: DataFrame) -> DataFrame:
+    values = ("ticker", *MEASURES, "trade_timestamp", "ingestion_time")
+    staged = staging.select(*values, *bar_identity())
+    # Plain equality on the ranking's own keys reuses its shuffle and its sort. A null-safe one would repeat both.
+    same_bar = [F.col(f"latest.{name}") == F.col(f"staged.{name}") for name in BAR_IDENTITY]
+    is_same = reduce(and_, (F.col(f"latest.{name}").eqNullSafe(F.col(f"staged.{name}")) for name in values))
+    is_older = F.col("latest.ingestion_time") < F.col("staged.ingestion_time")
+    return latest.alias("latest").join(staged.alias("staged"), [*same_bar, is_same | is_older], "left_anti")
+
+
 def _tick_fields(raw: DataFrame) -> DataFrame:
     """Add the fields of ``TICK_SCHEMA``, and the ``texts`` of the measures where a tick does not fit it.
 
     Nearly all measures are JSON numbers, which the parser reads straight into doubles. Only a tick with some
-    other value is parsed a second time.
+    other value is parsed a second time, or one whose volume a double may misround, for its ``exact_volume``.
+    Spark compiles no step that holds a ``from_json`` together with its neighbours, so they all stand here.
     """
     tick = F.from_json("record_content", f"{TICK_SCHEMA}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"})
     texts = F.from_json("_misfit", ", ".join(f"{key} string" for key in MEASURE_KEYS.values()))
-    return raw.select("*", unpacked(tick)).withColumn("texts", texts)
+    volume = MEASURE_KEYS["volume"]
+    exact = F.from_json("record_content", f"{volume} decimal(38,0)")[volume].try_cast("long")
+    parsed_again = {"texts": texts, "exact_volume": F.when(may_misround(F.col(volume)), exact)}
+    return raw.select("*", unpacked(tick)).withColumns(parsed_again)
 
 
 def _price(key: str, default: int | None) -> Column:
@@ -133,6 +155,5 @@ def _price(key: str, default: int | None) -> Column:
 
 def _volume(key: str, default: int | None) -> Column:
     number = F.col(key)
-    exact = F.from_json("record_content", f"{key} decimal(38,0)")[key].try_cast("long")
-    whole = F.when(may_misround(number), exact).otherwise(nearest_integer(number))
+    whole = F.when(may_misround(number), F.col("exact_volume")).otherwise(nearest_integer(number))
     return F.coalesce(whole, safe_integer(F.col("texts")[key], default))

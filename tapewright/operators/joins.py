@@ -31,13 +31,12 @@ def sift(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     This is a blocked Bloom filter held as a table of at most ``SIEVE_WORDS`` rows, so it can always be broadcast.
     It lets through one stranger in 30 with eight keys to a word, and more as it fills up.
     """
-    hashed = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(hashed, 24), F.lit(SIEVE_WORDS))
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), map(_bit_at, places))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(sieve), is_marked, "left_semi")
+    return _join_sieve(rows, wanted, key, "left_semi")
+
+
+def sifted_out(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Exactly the rows that ``sift`` drops. None of them has its key in ``wanted``."""
+    return _join_sieve(rows, wanted, key, "left_anti")
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
@@ -71,5 +70,15 @@ def join_as_of(rows: DataFrame, versions: DataFrame, on: str, at: Column, valid_
     return known.where(F.col("row").isNotNull()).select("row.*", *(f"latest.{name}" for name in attributes))
 
 
+def _join_sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    hashed = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(SIEVE_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), map(_bit_at, places))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), is_marked, how)
+
+
 def _bit_at(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.operators.joins import sift
 from tapewright.operators.merge import with_match
 from tapewright.sources.scratch import materialize
 from tapewright.sources.tables import Table
@@ -24,10 +25,15 @@ def find_changes(
     return changes.withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
 
 
-def merge_into(table: Table, updates: DataFrame, update_if: Column | None = None) -> DataFrame:
-    """Write the rows of ``find_changes`` to the table, and return them."""
+def merge_into(table: Table, updates: DataFrame, update_if: Column | None = None, sparse: bool = False) -> DataFrame:
+    """Write the rows of ``find_changes`` to the table, and return them.
+
+    For ``sparse`` updates, which meet few of their days' rows, the others are sifted out before the join's shuffle.
+    """
     table.recover()
     stored = table.read(table.days_of(updates))
+    if sparse:
+        stored = sift(stored, updates, *table.key)
     changes = materialize(find_changes(stored, updates, table.key, update_if))
     table.upsert(changes)
     return changes

@@ -16,9 +16,10 @@ from tapewright.models import prices
 from tapewright.operators.joins import lookup, select_tickers
 from tapewright.plans.merging import merge_into
 from tapewright.plans.staging import price_staging
+from tapewright.session import short_scan_tasks
 from tapewright.sources.datasets import COMPANY_LOG, PRICE_LOG
 from tapewright.sources.logs import RawLog
-from tapewright.sources.scratch import cached, materialize
+from tapewright.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -59,8 +60,14 @@ def recover_skipped_ticks(lake: Lake, since: datetime | None = None) -> DataFram
     ticks = prices.parse_ticks(lake.raw_prices.between(start, None)).select(*prices.TICK_COLUMNS)
     differs = F.struct(*prices.STAGING_COLUMNS) != F.col("old")
     supersedes = differs & (F.col("ingestion_time") >= F.col("old.ingestion_time"))
-    with cached(ticks):
-        return merge_into(lake.price_staging, prices.latest_versions(ticks).select(*prices.STAGING_COLUMNS), supersedes)
+    table = lake.price_staging
+    table.recover()
+    # Nearly every bar of the whole log is staged already, and is dropped as soon as it is ranked. A run with
+    # a start leaves that to the merge, which reads only the days that its ticks fall on.
+    staged = None if start else table.read()
+    with short_scan_tasks(lake.spark):
+        candidates = materialize(prices.latest_versions(ticks, unless_in=staged).select(*prices.STAGING_COLUMNS))
+    return merge_into(table, candidates, supersedes, sparse=True)
 
 
 def backfill_provider_bars(lake: Lake, minute_bars: DataFrame, tickers: DataFrame | Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tapewright.lake import Lake
 from tapewright.models import companies, prices
 from tapewright.operators.rows import fail_on_bad_records, if_rejected, split_bad_records
 from tapewright.plans.merging import merge_into
+from tapewright.session import short_scan_tasks
 from tapewright.sources.folders import Folder
 from tapewright.sources.logs import RawLog
 from tapewright.sources.scratch import cached, materialize
@@ -100,7 +101,9 @@ class Staging:
         """
         logger.info("Reading %s %s", self.log.folder.name, f"beyond {mark}" if mark else "from its start")
         with cached(self._without_losers(self._screened(mark, before))) as rows:
-            yield self._usable(rows, mark, strict).select("*", *self.derived)
+            with short_scan_tasks(rows.sparkSession):
+                usable = self._usable(rows, mark, strict)
+            yield usable.select("*", *self.derived)
 
     def _without_losers(self, screened: DataFrame) -> DataFrame:
         # Only a rejected row has its text, so it ranks against its own copies alone. They all tie and stay, while

@@ -1,6 +1,7 @@
 """The Spark session of the command line, and the settings that the jobs give any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python line behind every column triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SPLIT_SETTING, SHORT_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,3 +32,20 @@ def apply_scale_settings(spark: SparkSession) -> None:
     for key, value in SCALE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def short_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut files into small splits for the actions inside a ``with`` block, unless the session's owner set a size.
+
+    Spark's default split holds millions of compressed JSON documents. Parsing and sorting them takes a task about a
+    minute, and the last such tasks leave the other cores idle.
+    """
+    if spark.conf.get(SPLIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SPLIT_SETTING, SHORT_SPLIT)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SPLIT_SETTING)

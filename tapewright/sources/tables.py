@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewright.operators.joins import sift, sifted_out
 from tapewright.operators.merge import high_water_mark, merge_by_key, newer_than, without_keys
 from tapewright.sources.days import DAY_COLUMN, Days, day_folder, distinct_days, stored_days, with_day
 from tapewright.sources.folders import FINISHED_MARKER, Folder, OwnFolder, empty_frame, marking_writer, unique_name
@@ -109,9 +111,21 @@ class Table:
         days = self.days_of(touched)
         if self.exists() and (touched.isEmpty() if days is None else not days):
             return days
-        stored = self.read(days) if deleting is None else without_keys(self.read(days), deleting, self.key)
-        merged = merge_by_key(stored, updates.select(stored.columns), self.key, order_by)
-        dataclasses.replace(self, rebalanced=len(days or ()) > FEW_DAYS).replace(merged, days)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = stored if deleting is None else without_keys(stored, deleting, self.key)
+            return merge_by_key(kept, updates.select(kept.columns), self.key, order_by)
+
+        rows, is_wide = self.read(days), len(days or ()) > FEW_DAYS
+        if is_wide and not order_by:
+            # A few late rows can touch every day. The stored rows that they cannot meet are read day by day,
+            # so they go to the writer as they are, past the shuffles of the merge and of the filing.
+            keys = touched.select(*(F.col(name).cast(rows.schema[name].dataType) for name in self.key))
+            changed = with_day(merged(sift(rows, keys, *self.key)), self.day, rebalanced=True).drop(DAY_COLUMN)
+            untouched = sifted_out(rows, keys, *self.key)
+            dataclasses.replace(self, rebalanced=False).replace(untouched.unionByName(changed), days)
+        else:
+            dataclasses.replace(self, rebalanced=is_wide).replace(merged(rows), days)
         return days
 
     def recover(self) -> None:

@@ -6,8 +6,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tapewright.operators import joins
 from tapewright.sources.folders import Folder
-from tapewright.sources.tables import Table
+from tapewright.sources.tables import FEW_DAYS, Table
 from tests.building import at, mapping
 from tests.stopping import Stopped, retry_with_stops
 
@@ -44,6 +45,21 @@ def test_upsert_updates_inserts_and_deletes(table, frame):
     assert not list(Path(f"{table.folder.path}.drafts").iterdir())
 
 
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS])
+def test_an_upsert_across_many_days_loses_and_doubles_no_row(spark, tmp_path, frame, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    table = Table(Folder(spark, str(tmp_path / "table")), "key bigint, dated date, value int", ["key"], F.col("dated"))
+
+    def rows(keys, value: int):
+        dated = [(key, key and date(2026, 2, 1 + key % (FEW_DAYS + 1)), value) for key in keys]
+        return frame("key int, dated date, value int", dated)
+
+    updated = [None, *range(1, 20), 200]
+    table.upsert(rows([None, *range(1, 100)], 1))
+    table.upsert(rows(updated, 2), deleting=rows([99], 1))
+    assert values(table) == dict.fromkeys(range(1, 99), 1) | dict.fromkeys(updated, 2)
+
+
 def test_an_empty_upsert_writes_nothing(table, frame):
     files = table.read().inputFiles()
     table.upsert(frame(SCHEMA, []))

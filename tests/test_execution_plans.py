@@ -1,6 +1,7 @@
 """The features of the plans on which the jobs' cost at scale depends. Small data would not show their loss."""
 
 import re
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from tapewright.analytics import queries as analytics
 from tapewright.audits import queries as audits
 from tapewright.lake import Lake
-from tapewright.models import marts, views
+from tapewright.models import marts, prices, views
 from tapewright.operators import sizing
 from tapewright.operators.joins import lookup
 from tapewright.plans.staging import price_staging
-from tapewright.session import SCALE_SETTINGS
+from tapewright.session import SCALE_SETTINGS, SHORT_SPLIT, SPLIT_SETTING, short_scan_tasks
 from tapewright.sources import datasets
-from tests.building import at
+from tapewright.sources.folders import Folder
+from tapewright.sources.tables import FEW_DAYS, Table
+from tests.building import at, frame, tick
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -64,6 +67,40 @@ def test_price_staging_sorts_by_columns_and_not_by_expressions_that_every_compar
     assert sort_keys and "(" not in "".join(sort_keys)
 
 
+def test_comparing_ticks_with_staging_shuffles_each_side_once_and_reads_no_stored_key(scaled_down, tmp_path):
+    lake = Lake(scaled_down, str(tmp_path))
+    raw = [(tick(f"T{number}", "02-03 14:30", 1.0), at("02-03 15:00")) for number in range(50)]
+    lake.raw_prices.append(frame(scaled_down, datasets.RAW_SCHEMA, raw), "first")
+    price_staging(lake).refresh()
+    plan = final_plan(prices.latest_versions(prices.parse_ticks(lake.raw_prices.read()), lake.price_staging.read()))
+    assert shuffles(plan) == 2 and "transaction_id:string" not in plan
+
+
+def test_an_upsert_across_many_days_shuffles_only_the_stored_rows_that_it_may_meet(scaled_down, tmp_path):
+    day = F.date_from_unix_date((F.col("id") % (FEW_DAYS + 1)).cast("int"))
+    table = Table(Folder(scaled_down, str(tmp_path / "table")), "id bigint", ["id"], day)
+    table.overwrite(scaled_down.range(10_000))
+    with patch.object(Table, "replace", autospec=True) as replace:
+        table.upsert(scaled_down.range(100))
+    target, rows, _ = replace.call_args.args
+    filed = target._filed(rows)
+    final_plan(filed)
+    plan = scaled_down._jvm.PythonSQLUtils.explainString(filed._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan))) < 1_000
+    assert filed.count() == 10_000
+
+
+def test_short_scan_tasks_end_with_their_block_and_leave_a_chosen_size_alone(plain_session):
+    with pytest.raises(ZeroDivisionError), short_scan_tasks(plain_session):
+        assert plain_session.conf.get(SPLIT_SETTING) == SHORT_SPLIT
+        raise ZeroDivisionError
+    assert plain_session.conf.get(SPLIT_SETTING, None) is None
+    plain_session.conf.set(SPLIT_SETTING, "1g")
+    with short_scan_tasks(plain_session):
+        assert plain_session.conf.get(SPLIT_SETTING) == "1g"
+    assert plain_session.conf.get(SPLIT_SETTING) == "1g"
+
+
 def test_a_small_dimension_is_broadcast(spark, small_dir):
     fact = marts.fact_stock_prices(views.price_staging(spark, small_dir), views.dimension(spark, small_dir))
     assert "BroadcastHashJoin" in final_plan(fact)
