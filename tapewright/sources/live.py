@@ -70,7 +70,7 @@ class LiveTable:
         wanted = rows.select(*on, F.explode(periods).alias("period"))
         days = dict(wanted.select("period", _day()).distinct().collect())
         stored = self._stored(set(days.values())).where(F.col("period").isin(list(days)))
-        return self._current(sift(stored, wanted, *on, "period"))
+        return self._current(sift(stored, wanted, *on, "period") if on else stored)
 
     def before(self, batch: Batch) -> LiveTable:
         """The table as a batch finds it, to be written by that batch. It looks the same when the batch is replayed."""
@@ -83,7 +83,11 @@ class LiveTable:
     def upsert(self, rows: DataFrame) -> None:
         """Store the batch's winning rows. Call it once per batch, on the result of ``before``."""
         filed = rows.withColumn("period", _period(self.time)).to(StructType.fromDDL(self._folded.schema))
-        winners = latest_per_key(filed, self._folded.key, self._order)
+        if self.version:
+            winners = latest_per_key(filed, self._folded.key, self._order)
+        else:
+            # No row supersedes another by its version, and readers drop copies, so ranking is not worth a shuffle.
+            winners = filed.sortWithinPartitions("period")
         marking_writer(winners).parquet((self._recent / self.own_turn).path)
 
     @property

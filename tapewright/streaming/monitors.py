@@ -11,7 +11,7 @@ from tapewright.functions.numbers import safe_double
 from tapewright.functions.times import MINUTE, datetime_from_micros, floor_instant, micros
 from tapewright.ingest.messages import SEND_KEYS, feed_ticks, sends_in_log, sends_in_topic
 from tapewright.lake import Lake
-from tapewright.operators.joins import lookup
+from tapewright.operators.joins import lookup, sift
 from tapewright.sources.live import Batch, LiveTable
 from tapewright.sources.scratch import cached
 from tapewright.streaming.runner import start_batches
@@ -123,19 +123,21 @@ def with_landing(sends: DataFrame, landings: DataFrame, deadline: timedelta = LA
 
     Time is cut into slots of the deadline's length. Only the last landing in a send's own slot and the first
     in the next can decide, so each send meets one summary row, however often it was sent or landed.
+    The slots that no send asks for are sifted out before any shuffle.
     """
     width = micros(deadline)
     landed, sent = F.unix_micros("ingestion_time"), F.unix_micros("sent_at")
     own_slot = F.unix_micros(floor_instant("ingestion_time", deadline))
+    slotted = sends.withColumn("slot", F.unix_micros(floor_instant("sent_at", deadline)))
+    in_both_slots = landings.withColumn("slot", F.explode(F.array(own_slot, own_slot - width)))
     slots = (
-        landings.withColumn("slot", F.explode(F.array(own_slot, own_slot - width)))
+        sift(in_both_slots, slotted, *SEND_KEYS, "slot")
         .groupBy(*SEND_KEYS, "slot")
         .agg(
             F.max(F.when(F.col("slot") == own_slot, landed)).alias("last_in_slot"),
             F.min(F.when(F.col("slot") < own_slot, landed)).alias("first_in_next"),
         )
     )
-    slotted = sends.withColumn("slot", F.unix_micros(floor_instant("sent_at", deadline)))
     is_in_time = (F.col("last_in_slot") >= sent) | (F.col("first_in_next") <= sent + width)
     is_landed = is_in_time.eqNullSafe(True).alias("is_landed")
     return lookup(slotted, slots, [*SEND_KEYS, "slot"]).select(*sends.columns, is_landed)
@@ -152,7 +154,8 @@ def stream_overdue_messages(
         waiting, landings = (table.before(batch) for table in tables)
         new_sends, new_landings = (rows.where(table.time.isNotNull()).select(*table.key) for table in tables)
         # New landings can settle the messages sent just before them, and new messages may have landed already.
-        old_sends = waiting.near(new_landings, SEND_KEYS, landings.time, -LANDING_DEADLINE)
+        # Those that wait are sought by time alone, as ``with_landing`` sifts the landings by their keys.
+        old_sends = waiting.near(new_landings, [], landings.time, -LANDING_DEADLINE)
         old_landings = landings.near(new_sends, SEND_KEYS, waiting.time, LANDING_DEADLINE)
         sends = new_sends.withColumn("is_stored", F.lit(False)).union(old_sends.withColumn("is_stored", F.lit(True)))
         changes = with_landing(sends, new_landings.union(old_landings)).where("is_landed = is_stored")

@@ -1,4 +1,6 @@
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from tapewright.sources.folders import Folder
 from tapewright.sources.live import Batch, LiveTable
 from tests.building import at, mapping
 from tests.stopping import retry_with_stops
+from tests.test_execution_plans import final_plan, shuffles
 
 SCHEMA = "key string, time timestamp, version int"
 MONDAY, TUESDAY = at("02-02 14:30"), at("02-03 14:30")
@@ -57,3 +60,20 @@ def test_searches_see_folded_and_recent_rows_but_no_deleted_ones(table, frame, m
     assert mapping(found, "key", "version") == {"c": 2, None: 1}
     assert not any("2026-02-02" in path for path in found.inputFiles())
     assert mapping(table.since(TUESDAY), "key", "version") == {"c": 2, "d": 1}
+
+
+def test_a_table_without_versions_is_written_without_a_shuffle_and_read_without_copies(table, frame):
+    table = replace(table, version=[])
+    rows = [("a", MONDAY, 1, False), ("b", MONDAY, 1, False), ("b", MONDAY, 1, True), (None, None, 1, None)]
+    with patch.object(live, "marking_writer", wraps=live.marking_writer) as writer:
+        table.before(Batch("stream", 0)).upsert(frame(f"{SCHEMA}, is_deleted boolean", rows * 2))
+    assert shuffles(final_plan(writer.call_args.args[0])) == 0
+    assert mapping(table.read(), "key", "version") == {"a": 1, None: 1}
+
+
+def test_a_search_by_time_alone_needs_no_sieve(table, frame):
+    wanted = frame(SCHEMA, [("other", MONDAY, 1)])
+    assert table.near(wanted, []).isEmpty()
+    table.before(Batch("stream", 0)).upsert(frame(SCHEMA, [("a", MONDAY, 1), ("b", at("02-02 14:35"), 1)]))
+    found = table.near(wanted, [])
+    assert "Join" not in final_plan(found) and mapping(found, "key", "version") == {"a": 1}

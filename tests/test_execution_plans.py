@@ -33,6 +33,12 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
 
+def largest_shuffle(rows: DataFrame) -> float:
+    """The most rows that passed through one shuffle, once ``final_plan`` has run them."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)), default=0)
+
+
 @pytest.fixture
 def plain_session(spark) -> SparkSession:
     """A session as a user would bring it, without the library's settings."""

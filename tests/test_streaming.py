@@ -18,6 +18,7 @@ from tapewright.streaming.replay import Archive, replay
 from tests.building import at, tick, tuples, wall
 from tests.comparing import assert_same_rows, run_sql
 from tests.stopping import retry_with_stops
+from tests.test_execution_plans import final_plan, largest_shuffle
 
 NEED_OFFSET_ORDER = ["stream_drop_resends", "stream_price_jump_alerts"]
 TAKE_ANY_ORDER = [
@@ -162,3 +163,35 @@ def test_either_stream_may_run_ahead_of_the_other(frame, lake, ahead):
         archives[name].release(0)
         monitors.stream_overdue_messages(archives["feed"].stream(), archives["log"].stream(), lake).awaitTermination()
     assert sorted(tuples(monitors.unlanded_messages(lake).read(), "ticker")) == [("EARLY",), ("LATE",)]
+
+
+def test_a_batch_scans_each_stored_table_once_and_shuffles_only_the_landings_that_a_message_awaits(frame, lake):
+    texts = [tick(f"T{number}", "02-18 14:30", processing_time="then") for number in range(400)]
+    # In the second batch an old message meets a new landing, and a new message an old landing.
+    messages = [(offset, at("02-18 14:30"), texts[number]) for offset, number in enumerate([1, 0])]
+    raw = [(text, at(f"02-18 14:3{number % 2}")) for number, text in enumerate(texts)]
+    feed = Archive(frame(MESSAGE_SCHEMA, messages), "message_offset", parts=2)
+    log = Archive(frame(RAW_SCHEMA, raw + raw[:100:2]), "ingestion_time", parts=2)
+    written, upsert = {}, live.LiveTable.upsert
+
+    def recording_upsert(table, rows):
+        written[table.folder.name] = final_plan(rows), largest_shuffle(rows)
+        upsert(table, rows)
+
+    with patch.object(live.LiveTable, "upsert", recording_upsert):
+        replay(partial(monitors.stream_overdue_messages, lake=lake), feed, log)
+    plan, shuffled_rows = written["unlanded_messages"]
+    assert plan.count("FileScan") == 2 and shuffled_rows < 20
+    assert monitors.unlanded_messages(lake).read().isEmpty()
+
+
+def test_copies_count_once_and_messages_that_lack_a_text_or_a_time_are_never_overdue(expect):
+    sent, event_time = at("02-18 14:31"), str(at("02-18 14:30"))
+    landed, lost, nameless = (tick(name, "02-18 14:30", processing_time="then") for name in ("LANDED", "LOST", None))
+    messages = [(0, sent, landed), (1, sent, lost), (2, sent, nameless), (3, sent, None), (4, None, lost)]
+    expect(
+        queries.stream_overdue_messages,
+        [(1, sent, "LOST", event_time), (None, sent, "LOST", event_time)],
+        tick_messages=[*messages, (None, sent, lost)] * 2,
+        stock_prices_json=[(landed, sent), (lost, None), (None, sent)] * 2,
+    )
