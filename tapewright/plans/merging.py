@@ -25,13 +25,21 @@ def find_changes(
     return changes.withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
 
 
-def merge_into(table: Table, updates: DataFrame, update_if: Column | None = None, sparse: bool = False) -> DataFrame:
+def merge_into(
+    table: Table,
+    updates: DataFrame,
+    update_if: Column | None = None,
+    sparse: bool = False,
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """Write the rows of ``find_changes`` to the table, and return them.
 
+    The updates are compared with ``stored``, by default the rows of their days. It must hold every key they can meet.
     For ``sparse`` updates, which meet few of their days' rows, the others are sifted out before the join's shuffle.
     """
     table.recover()
-    stored = table.read(table.days_of(updates))
+    if stored is None:
+        stored = table.read(table.days_of(updates))
     if sparse:
         stored = sift(stored, updates, *table.key)
     changes = materialize(find_changes(stored, updates, table.key, update_if))

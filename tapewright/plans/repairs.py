@@ -73,7 +73,14 @@ def recover_skipped_ticks(lake: Lake, since: datetime | None = None) -> DataFram
 def backfill_provider_bars(lake: Lake, minute_bars: DataFrame, tickers: DataFrame | Sequence[str]) -> DataFrame:
     """Fill the bars that staging lacks, or holds without a close, from the provider. Returns the rows written."""
     candidates = prices.provider_bars_as_staging(select_tickers(minute_bars, tickers))
-    return merge_into(lake.price_staging, candidates, update_if=F.col("old.close_price") == 0)
+    table = lake.price_staging
+    table.recover()
+    # The days come from the bars of all tickers, so that the join with the tickers runs only once.
+    staged = table.read(table.days_of(prices.provider_bars_as_staging(minute_bars)))
+    # A bar with a close is never replaced, so only its key has to pass through the merge's shuffle.
+    is_empty = F.col("close_price") == 0
+    values = {name: F.when(is_empty, F.col(name)) for name in staged.columns if name not in table.key}
+    return merge_into(table, candidates, update_if=F.col("old.close_price") == 0, stored=staged.withColumns(values))
 
 
 def compact_ticks(raw: DataFrame, before: datetime) -> DataFrame:
