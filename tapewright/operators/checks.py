@@ -1,10 +1,11 @@
 """Declared data tests: uniqueness, missing values and relationships.
 
-A check's ``tally`` gives partial counts of ``copies`` and ``failures`` for the report to add up, and its
-``failing_rows`` gives the rows behind those counts.
+A check's ``tally`` takes the ``value_counts`` of its column and adds each value's failures as the column ``into``,
+for the report to add up. Its ``failing_rows`` gives the rows behind those counts.
 """
 
 import tomllib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,8 +35,8 @@ class Unique:
     table: str
     column: str
 
-    def tally(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return value_counts(tables[self.table], self.column).withColumn("failures", _is_repeated().cast("long"))
+    def tally(self, counts: DataFrame, tables: Mapping[str, DataFrame], into: str) -> DataFrame:
+        return counts.withColumn(into, _is_repeated().cast("long"))
 
     def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         repeated = duplicate_keys(tables[self.table], self.column).select(F.col("value").alias(self.column))
@@ -50,8 +51,8 @@ class NotNull:
     table: str
     column: str
 
-    def tally(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return tables[self.table].select(F.lit(1).alias("copies"), F.isnull(self.column).cast("long").alias("failures"))
+    def tally(self, counts: DataFrame, tables: Mapping[str, DataFrame], into: str) -> DataFrame:
+        return counts.withColumn(into, F.when(F.isnull("value"), F.col("copies")))
 
     def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[self.table].where(F.isnull(self.column))
@@ -67,12 +68,12 @@ class Relationship:
     parent: str
     parent_column: str
 
-    def tally(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def tally(self, counts: DataFrame, tables: Mapping[str, DataFrame], into: str) -> DataFrame:
         # Both sides are counted first, so the join sees each value once, however hot it is.
         parents = value_counts(tables[self.parent], self.parent_column).withColumnRenamed("copies", "parents")
-        children = value_counts(tables[self.table], self.column).join(parents, "value", "left")
+        children = counts.join(parents, "value", "left")
         is_orphan = F.col("value").isNotNull() & F.col("parents").isNull()
-        return children.withColumn("failures", F.when(is_orphan, F.col("copies")))
+        return children.withColumn(into, F.when(is_orphan, F.col("copies"))).drop("parents")
 
     def failing_rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         return orphan_rows(tables[self.table], self.column, tables[self.parent], self.parent_column)
@@ -96,8 +97,15 @@ def tables_of(checks: Sequence[Check]) -> set[str]:
 
 
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One report row per check, with ``rows_checked``, ``failures`` and ``passed``. An empty table passes."""
-    return reduce(DataFrame.unionByName, (_report_row(check, tables) for check in checks))
+    """One report row per check, with ``rows_checked``, ``failures`` and ``passed``. An empty table passes.
+
+    The checks of one column share one pass over it. The rows come in the order of the checks.
+    """
+    by_column = defaultdict(dict)
+    for place, check in enumerate(checks):
+        by_column[check.table, check.column][place] = check
+    reports = (_report_rows(table, column, placed, tables) for (table, column), placed in by_column.items())
+    return reduce(DataFrame.unionByName, reports).coalesce(1).sortWithinPartitions("place").drop("place")
 
 
 def failing_rows(checks: Sequence[Check], tables: Mapping[str, DataFrame], table: str) -> DataFrame:
@@ -116,12 +124,25 @@ def _is_repeated() -> Column:
     return F.col("value").isNotNull() & (F.col("copies") > 1)
 
 
-def _report_row(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
-    totals = check.tally(tables).select(
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        F.zeroifnull(F.sum("copies")).alias("rows_checked"),
-        F.zeroifnull(F.sum("failures")).alias("failures"),
-    )
+def _report_rows(table: str, column: str, checks: Mapping[int, Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The report on one column. Its ``checks`` are keyed by their ``place`` in the whole report."""
+    if all(isinstance(check, NotNull) for check in checks.values()):
+        # Nulls can be counted without shuffling equal values together.
+        counts = tables[table].select(F.col(column).alias("value"), F.lit(1).alias("copies"))
+    else:
+        counts = value_counts(tables[table], column)
+    outcomes = []
+    for place, check in checks.items():
+        counts = check.tally(counts, tables, f"failures_{place}")
+        outcomes.append(
+            F.struct(
+                F.lit(place).alias("place"),
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(check.name).alias("check_name"),
+                F.zeroifnull(F.sum("copies")).alias("rows_checked"),
+                F.zeroifnull(F.sum(f"failures_{place}")).alias("failures"),
+            )
+        )
+    totals = counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return totals.withColumn("passed", F.col("failures") == 0)

@@ -1,7 +1,9 @@
 import pytest
 
 from tapewright.operators.checks import NotNull, Relationship, Unique, duplicate_keys, failing_rows, run_checks
+from tapewright.sources.scratch import materialize
 from tests.building import bag, tuples
+from tests.test_execution_plans import final_plan
 
 CHECKS = [Unique("child", "key"), NotNull("child", "key"), Relationship("child", "key", "parent", "id")]
 
@@ -29,3 +31,25 @@ def test_failing_rows_come_once_per_check(tables):
 
 def test_nulls_are_not_duplicates(tables):
     assert tuples(duplicate_keys(tables["child"], "key")) == [("a", 3)]
+
+
+def test_checks_that_share_a_column_keep_their_own_counts_and_their_order(tables):
+    itself = Relationship("child", "key", "child", "key")
+    checks = [CHECKS[2], NotNull("parent", "id"), itself, CHECKS[1], CHECKS[0], CHECKS[2]]
+    assert tuples(run_checks(checks, tables)) == [
+        ("child", "key", "relationships", 6, 1, False),
+        ("parent", "id", "not_null", 3, 1, False),
+        ("child", "key", "relationships", 6, 0, True),
+        ("child", "key", "not_null", 6, 2, False),
+        ("child", "key", "unique", 6, 1, False),
+        ("child", "key", "relationships", 6, 1, False),
+    ]
+
+
+def test_the_checks_of_a_column_scan_it_once(tables):
+    report = run_checks(CHECKS, tables | {"child": materialize(tables["child"])})
+    assert final_plan(report).count("FileScan") == 1
+
+
+def test_a_check_for_nulls_alone_shuffles_no_values(tables):
+    assert "hashpartitioning" not in final_plan(run_checks([NotNull("child", "key")], tables))
